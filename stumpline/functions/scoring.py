@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 BALLS_PER_OVER = 6
 WICKETS_PER_INNINGS = 10
+PLAYER_ROLES = ("batter", "non_striker", "bowler")
 
 # The dismissals that the laws of the game credit to the bowler.
 BOWLER_WICKET_KINDS = ("bowled", "caught", "caught and bowled", "lbw", "stumped", "hit wicket")
@@ -67,7 +68,10 @@ def ball_place() -> Column:
     return F.shiftleft(F.col("over_pos").cast("bigint"), 32) + F.col("ball_pos")
 
 
-def fielding_team() -> Column:
-    """The match's other team, or null if the batting ``country`` is neither of the two."""
-    batting, first, second = F.col("country"), F.col("first_team"), F.col("second_team")
-    return F.when(batting == first, second).when(batting == second, first)
+def fielding_team(first: str = "first_team", second: str = "second_team") -> Column:
+    """The match's other team, or null if the batting ``country`` is neither of the two.
+
+    ``first`` and ``second`` name the columns to answer with, such as the teams' ids.
+    """
+    first_bats, second_bats = F.expr("country = first_team"), F.expr("country = second_team")
+    return F.when(first_bats, F.col(second)).when(second_bats, F.col(first))

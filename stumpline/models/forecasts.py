@@ -16,7 +16,8 @@ from stumpline.functions.scoring import (
     total,
 )
 from stumpline.models.regression import fit_amount, fit_probability
-from stumpline.operators.documents import DOCUMENT
+from stumpline.operators.balls import per_role, unpack
+from stumpline.operators.documents import DOCUMENT, RECORD
 from stumpline.operators.lookups import collect_map
 from stumpline.operators.stages import checkpoint
 from stumpline.sources.matches import Matches
@@ -122,12 +123,12 @@ def first_innings_forecast(
 
 def _records_before_match(matches: Matches) -> DataFrame:
     """Per match and role, a map from name to the player's balls and hits on earlier days."""
-    roles = list(_PRIOR_BALLS)
+    roles = {role: role for role in _PRIOR_BALLS}
     outings = checkpoint(
-        matches.tally(*roles, is_boundary().alias("hit"), where=is_ball())
-        .unpivot(["match_id", "event_date", "hit", "n"], roles, "role", "player")
-        .groupBy("role", "player", "event_date", "match_id")
+        per_role(matches.tally(*roles, is_boundary().alias("hit"), where=is_ball()), **roles)
+        .groupBy(*DOCUMENT, "role", "player", "event_date")
         .agg(F.sum("n").alias("balls"), total("n", F.col("hit")).alias("hits"))
+        .drop(*RECORD)
     )
     # One row per day keeps a player's window within the calendar, however much they play.
     day = ["role", "player", "event_date"]
@@ -162,25 +163,24 @@ def boundary_chance_model(
     """
     matches = Matches.read(spark, data_dir, "event_date", "overs")
     matches = matches.having("event_date").where(F.col("overs") > 0)
-    balls = matches.joined(checkpoint(_records_before_match(matches))).delivery_rows(
+    packed = matches.joined(checkpoint(_records_before_match(matches))).tally(
         *_PRIOR_BALLS,
         is_boundary().alias("is_boundary"),
         F.col("player_out").isNotNull().alias("falls"),
         where=is_ball(),
     )
-    balls = balls.withColumns(
-        {f"{role}_records": F.try_element_at(f"{role}_records", role) for role in _PRIOR_BALLS}
-    )
+    records = {f"{role}_record": F.try_element_at(f"{role}_records", role) for role in _PRIOR_BALLS}
+    balls = unpack(packed.withColumns(records))
 
     def earlier(*within: str) -> WindowSpec:
         in_order = Window.partitionBy(*DOCUMENT, "innings_pos", *within)
         return in_order.orderBy("over_pos", "ball_pos").rowsBetween(Window.unboundedPreceding, -1)
 
-    faced = F.col("batter_records.balls") + F.count("*").over(earlier("batter"))
-    hit = F.col("batter_records.hits") + F.count_if("is_boundary").over(earlier("batter"))
+    faced = F.col("batter_record.balls") + F.count("*").over(earlier("batter"))
+    hit = F.col("batter_record.hits") + F.count_if("is_boundary").over(earlier("batter"))
     balls = balls.withColumns(
         {
-            "wickets_down": F.least(F.count_if("falls").over(earlier()), F.lit(WICKETS_PER_INNINGS)),
+            "wickets_down": F.count_if("falls").over(earlier()),
             "batter_odds": _boundary_odds("batter", faced, hit),
         }
     )
@@ -189,9 +189,9 @@ def boundary_chance_model(
         *(tenth, tenth < 2, tenth >= 8),
         F.col("overs") <= _SHORT_FORMAT_OVERS,
         ~in_main_innings(),
-        F.col("wickets_down"),
+        F.least("wickets_down", F.lit(WICKETS_PER_INNINGS)),
         F.col("batter_odds"),
-        _boundary_odds("bowler", F.col("bowler_records.balls"), F.col("bowler_records.hits")),
+        _boundary_odds("bowler", F.col("bowler_record.balls"), F.col("bowler_record.hits")),
     ]
     training = _is_training(held_out_from)
     chance = fit_probability(balls.where(training), features, F.col("is_boundary"))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from stumpline.functions.scoring import is_ball
+from stumpline.functions.scoring import is_ball, or_zero
 from stumpline.operators.stages import checkpoint, union_all
 from stumpline.reports.teams import RESULT_COLUMNS, outcome, per_team
 from stumpline.sources.matches import Matches
@@ -35,7 +35,7 @@ def _rate_year(ratings: DataFrame, fixtures: DataFrame) -> DataFrame:
 
     matches = F.sum("matches")
     damping = F.greatest(F.lit(1), matches / _FULL_YEAR_MATCHES)
-    rating = F.max("rating") + _POINTS_AT_STAKE * F.sum("surprise") / damping
+    rating = F.max("rating") + _POINTS_AT_STAKE * or_zero(F.sum("surprise")) / damping
     entry = F.struct(F.max("year").alias("year"), matches.alias("matches"), rating.alias("rating"))
     history = F.first("history", ignorenulls=True)
     return (

@@ -21,14 +21,15 @@ _PENALTY = 1e-4
 
 def _examples(rows: DataFrame, features: Sequence[Column], label: Column) -> DataFrame:
     """Equal examples as one weighted row, so coarse features keep the training set small."""
-    values = F.array(*(feature.cast("double") for feature in features))
-    weighted = rows.groupBy(values.alias("values"), label.cast("double").alias("label")).count()
-    return checkpoint(weighted).withColumn("features", array_to_vector("values"))
+    values = {f"feature_{n}": feature.cast("double") for n, feature in enumerate(features)}
+    labelled = rows.withColumns({**values, "label": label.cast("double")})
+    weighted = labelled.groupBy(*values, "label").count()
+    return checkpoint(weighted).withColumn("features", array_to_vector(F.array(*values)))
 
 
 def _linear(model, features: Sequence[Column]) -> Column:
     terms = zip(model.coefficients.toArray().tolist(), features, strict=True)
-    return sum((weight * feature.cast("double") for weight, feature in terms), F.lit(model.intercept))
+    return model.intercept + sum(weight * feature.cast("double") for weight, feature in terms)
 
 
 def fit_probability(rows: DataFrame, features: Sequence[Column], label: Column) -> Column:

@@ -26,7 +26,8 @@ def batter_style_clusters(
     The shares are standardised first, or the rare sixes would count for nothing.
     """
     shares = (
-        (total("n", F.col("runs") == runs) / F.sum("n")).alias(name) for name, runs in _SHARES.items()
+        (total("n", F.col("runs") == runs) / F.sum("n")).alias(name)
+        for name, runs in _SHARES.items()
     )
     batters = checkpoint(
         Matches.read(spark, data_dir)
@@ -42,7 +43,8 @@ def batter_style_clusters(
     vectors = VectorAssembler(inputCols=list(_SHARES), outputCol="shares").transform(batters)
     scaler = StandardScaler(inputCol="shares", outputCol="features", withMean=True)
     scaled = scaler.fit(vectors).transform(vectors)
-    learners = [KMeans(k=styles, seed=seed, tol=0.01, predictionCol="style") for seed in _SEEDS]
-    models = side_by_side(spark, *(partial(learner.fit, scaled) for learner in learners))
+    # Unlike the block solver, the row solver copes with fewer distinct batters than styles.
+    learner = partial(KMeans, k=styles, tol=0.01, solver="row", predictionCol="style")
+    models = side_by_side(spark, *(partial(learner(seed=seed).fit, scaled) for seed in _SEEDS))
     best = min(models, key=lambda model: model.summary.trainingCost)
     return best.transform(scaled).drop("shares", "features")

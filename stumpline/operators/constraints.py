@@ -41,6 +41,14 @@ def null_counts(rows: DataFrame, spec: TableSpec) -> DataFrame:
     )
 
 
+def row_rule_counts(rows: DataFrame, spec: TableSpec) -> DataFrame:
+    """Per required column and declared width, the rows that break it, from a single pass."""
+    rules = broken_row_rules(spec)
+    counts = rows.agg(*(F.count_if(broken).alias(name) for name, broken in rules.items()))
+    named = counts.withColumn("table_name", F.lit(spec.name))
+    return named.unpivot("table_name", list(rules), "rule", "violations")
+
+
 def key_violations(tables: Sequence[tuple[TableSpec, DataFrame]]) -> DataFrame:
     """Every value that breaks a primary key, or a foreign key among the given tables.
 

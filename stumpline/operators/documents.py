@@ -1,27 +1,21 @@
-"""Choose one document per match, and count each of its delivery rows once.
+"""Choose one document per match.
 
 A match may be sent again in another file, and a file may be loaded any number
-of times. Every operator here drops such copies before its shuffle, so a match
-or a file that makes up much of a table costs no task more than one document.
+of times. The choice is an aggregation, which each task starts on its own rows,
+so a match id that fills much of the table sends on one header per task.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stumpline.schemas import POSITIONS
-
 RECORD = ("stg_file_name", "stg_file_row_number")
 DOCUMENT = ("match_id", *RECORD)
 SENDING_ORDER = ("stg_modified_ts", *RECORD)
 
-# One 64-bit word has a bit for each of eight balls in each of eight overs.
-_WORD = ("shiftright(over_pos, 3) AS over_word", "shiftright(ball_pos, 3) AS ball_word")
-_BIT = "shiftleft(1L, (over_pos & 7) * 8 + (ball_pos & 7))"
-
 
 def with_match_id(rows: DataFrame) -> DataFrame:
     """Call the feed's ``match_type_number`` by the name it has beyond the curated layer."""
@@ -50,36 +44,3 @@ def latest_headers(headers: DataFrame, *columns: str) -> DataFrame:
 def of_documents(rows: DataFrame, headers: DataFrame) -> DataFrame:
     """Keep the rows that belong to the given documents, and add the headers' columns."""
     return with_match_id(rows).join(headers.drop("stg_modified_ts"), list(DOCUMENT))
-
-
-def tally(deliveries: DataFrame, *by: Column | str, extremes: Sequence[Column] = ()) -> DataFrame:
-    """Condense delivery rows to counts, ``n``, in which copies count once.
-
-    The result has the document, ``innings_pos``, ``extra_pos``, ``wicket_pos`` and
-    ``by``. A combination may take several rows, so sum ``n`` and weigh by it.
-    ``extremes`` are further aggregates that copies cannot change, such as ``max``.
-
-    Each row sets the bit of its place in the innings. Setting a bit twice changes
-    nothing, so one map-side aggregation both drops the copies and shrinks the
-    rows several times over. ``distinct`` would shuffle every ball.
-    """
-    keys = [*DOCUMENT, "innings_pos", "extra_pos", "wicket_pos", *by, *map(F.expr, _WORD)]
-    count = F.bit_count(F.bit_or(F.expr(_BIT))).cast("bigint").alias("n")
-    counted = with_match_id(deliveries).groupBy(*keys).agg(count, *extremes)
-    return counted.drop("over_word", "ball_word")
-
-
-def distinct_rows(
-    deliveries: DataFrame, headers: DataFrame, *columns: Column | str, on: Sequence[str] = DOCUMENT
-) -> DataFrame:
-    """Positions and ``columns`` of the documents' delivery rows, each once, with the headers'.
-
-    For work that needs single balls. A document's rows travel as one set, which
-    is no larger than the raw record they were flattened from. They are shuffled
-    once: the join here, and any later grouping or window whose keys include
-    ``on``, find them in place.
-    """
-    rows = F.collect_set(F.struct(*POSITIONS, *columns)).alias("rows")
-    packed = with_match_id(deliveries).groupBy(*on).agg(rows)
-    joined = packed.join(headers.drop("stg_modified_ts"), list(on))
-    return joined.select("*", F.inline("rows")).drop("rows")

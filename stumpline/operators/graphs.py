@@ -10,9 +10,10 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stumpline.operators.stages import checkpoint
+from stumpline.operators.stages import checkpoint, union_all
 
-_STEPS_PER_CYCLE = 16
+_STEPS_PER_JOB = 4
+_STEPS_PER_CYCLE = 4 * _STEPS_PER_JOB
 _MAX_CYCLES = 100
 
 
@@ -55,66 +56,79 @@ def page_rank(links: DataFrame, damping: float = 0.85, tolerance: float = 1e-8)
     links share their score among all. That only scales the result, so it is
     enough to solve ``x = 1 + damping * P x`` and divide by the sum.
 
-    Plain iteration needs over a hundred shuffles. Here a cycle of steps is
-    followed by reduced rank extrapolation, which picks the best mix of the
-    cycle's iterates from their inner products and cuts that to about a third.
-    It stops once a further step would change ``x`` by less than ``tolerance``, on
-    average (root mean square) over nodes whose values are all at least 1.
+    Plain iteration needs over a hundred shuffles. Here each cycle of steps is
+    followed by reduced rank extrapolation, which mixes the cycle's iterates so
+    that the least residual remains, and needs about half as many. It stops when
+    the residual's root mean square is below ``tolerance``; every ``x`` is at least 1.
     """
     links = checkpoint(links)
+    ends = "stack(2, source, 0L, weight, target, weight, 0L) AS (node, inward, outward)"
     degrees = (
-        links.selectExpr("stack(2, source, 0L, weight, target, weight, 0L) AS (node, inward, outward)")
+        links.selectExpr(ends)
         .groupBy("node")
         .agg(F.sum("inward").alias("incoming"), F.sum("outward").alias("outgoing"))
     )
-    passed = links.join(degrees, F.col("source") == F.col("node")).select(
-        "node", "target", (damping * F.col("weight") / F.col("outgoing")).alias("share")
+    if links.isEmpty():
+        return degrees.withColumn("score", F.lit(0.0))
+    share = (damping * F.col("weight") / F.col("outgoing")).alias("share")
+    flows = checkpoint(
+        links.join(degrees, F.col("source") == F.col("node")).select("node", "target", share)
     )
-    # A link without a share from each node to itself carries its earlier values along.
-    flows = checkpoint(passed.union(degrees.selectExpr("node", "node", "double(NULL)")))
 
-    values = degrees.selectExpr("node", "1D AS x0")
+    state = degrees.selectExpr("node", "0D AS x", "1D AS residual")
     for _ in range(_MAX_CYCLES):
-        iterates = checkpoint(_iterate(values, flows))
-        mix, change, total = _best_mix(iterates)
-        mixed = " + ".join(f"{weight!r}D * x{step}" for step, weight in enumerate(mix, start=1))
-        values = iterates.selectExpr("node", f"{mixed} AS x0")
-        if change < tolerance:
-            return degrees.join(values.select("node", (F.col("x0") / total).alias("score")), "node")
-    raise RuntimeError(f"PageRank still changes by {change} after {_MAX_CYCLES} cycles")
-
-
-def _iterate(values: DataFrame, flows: DataFrame) -> DataFrame:
-    """From ``x0``, the iterates ``x1``, ``x2``, ... of one cycle, at one shuffle each."""
-    for step in range(_STEPS_PER_CYCLE):
-        kept = [f"sum(if(share IS NULL, x{n}, NULL)) AS x{n}" for n in range(step + 1)]
-        received = f"1 + nvl(sum(share * x{step}), 0) AS x{step + 1}"
-        values = (
-            values.join(flows, "node")
-            .groupBy(F.col("target").alias("node"))
-            .agg(*map(F.expr, [*kept, received]))
-        )
-    return values
-
-
-def _best_mix(iterates: DataFrame) -> tuple[list[float], float, float]:
-    """The weights of the mix that a further step changes least, that change, and the mix's sum."""
-    steps = _STEPS_PER_CYCLE
-    upper = np.triu_indices(steps)
-    terms = [f"(x{i + 1} - x{i}) * (x{j + 1} - x{j})" for i, j in zip(*upper, strict=True)]
-    terms += [*(f"x{step + 1}" for step in range(steps)), "1D"]
-    summed = iterates.selectExpr(f"posexplode(array({', '.join(terms)}))").groupBy("pos").sum("col")
-    sums = np.array([value for _, value in sorted(summed.collect())])
-    if not sums.size:
-        return [1.0], 0.0, 1.0
-    products, totals, nodes = sums[: -steps - 1], sums[-steps - 1 : -1], sums[-1]
-
-    gram = np.zeros((steps, steps))
-    gram[upper] = products
+        state, remaining = _extrapolate(_follow_residual(state, flows))
+        if remaining < tolerance:
+            total = state.agg(F.sum("x")).first()[0]
+            return degrees.join(state.select("node", (F.col("x") / total).alias("score")), "node")
+    raise RuntimeError(f"PageRank is still off by {remaining} after {_MAX_CYCLES} cycles")
+
+
+def _follow_residual(state: DataFrame, flows: DataFrame) -> DataFrame:
+    """Per node, ``x`` and the residuals ``r0``, ``r1``, ... that one cycle's steps leave."""
+    latest = state.selectExpr("node", "residual", "0 AS step")
+    gathered = [state.withColumn("step", F.lit(0))]
+    for first in range(1, _STEPS_PER_CYCLE, _STEPS_PER_JOB):
+        steps = []
+        for step in range(first, first + _STEPS_PER_JOB):
+            passed = latest.join(flows, "node").groupBy(F.expr("target AS node"))
+            latest = passed.agg(F.expr("sum(share * residual) AS residual"))
+            # The next join adds this filter. Stated here, both uses of a step share one shuffle.
+            latest = latest.where("node IS NOT NULL")
+            steps.append(latest.selectExpr("*", f"{step} AS step"))
+        gathered.append(checkpoint(union_all(steps)))
+        latest = gathered[-1].where(f"step = {step}")
+    residuals = (f"sum(if(step = {n}, residual, 0)) AS r{n}" for n in range(_STEPS_PER_CYCLE + 1))
+    columns = map(F.expr, ["sum(x) AS x", *residuals])
+    return checkpoint(union_all(gathered).groupBy("node").agg(*columns))
+
+
+def _extrapolate(cycle: DataFrame) -> tuple[DataFrame, float]:
+    """The mix of a cycle's iterates with the least residual, and that residual's size.
+
+    Only the inner products of the cycle's residuals are collected.
+    """
+    size = _STEPS_PER_CYCLE + 1
+    upper = np.triu_indices(size)
+    products = ", ".join(f"r{i} * r{j}" for i, j in zip(*upper, strict=True))
+    means = cycle.selectExpr(f"posexplode(array({products}))").groupBy("pos").avg("col").collect()
+    gram = np.zeros((size, size))
+    gram[upper] = [mean for _, mean in sorted(means)]
     gram += np.triu(gram, 1).T
-    mix = np.eye(steps)[-1]
+
+    mix = np.eye(size)[-1]
     if gram.diagonal().all():
         scale = np.sqrt(gram.diagonal())
-        solved = np.linalg.solve(gram / np.outer(scale, scale) + 1e-13 * np.eye(steps), 1 / scale)
-        mix = solved / scale / (solved / scale).sum()
-    return mix.tolist(), float(np.sqrt(abs(mix @ gram @ mix) / nodes)), float(mix @ totals)
+        # Late residuals are tiny and nearly parallel, so the system is scaled and regularised.
+        cosines = gram / np.outer(scale, scale) + 1e-13 * np.eye(size)
+        mix = np.linalg.solve(cosines, 1 / scale) / scale
+        mix /= mix.sum()
+
+    def mixed(weights: np.ndarray) -> str:
+        return " + ".join(f"{weight!r}D * r{step}" for step, weight in enumerate(weights.tolist()))
+
+    # An iterate is ``x`` plus the residuals of all steps before it.
+    progress = mixed(1 - mix.cumsum())
+    state = cycle.selectExpr("node", f"x + {progress} AS x", f"{mixed(mix)} AS residual")
+    float_noise = 1e-15 * (mix**2 @ gram.diagonal())
+    return state, float(np.sqrt(abs(mix @ gram @ mix) + float_noise))

@@ -1,8 +1,8 @@
 """Joins between facts and dimensions.
 
-Dimensions grow with the data, so nothing here forces a broadcast. Spark
-broadcasts a dimension whose measured size allows it. Otherwise it shuffles, and
-adaptive execution splits the partitions of hot members.
+Dimensions grow with the data, so none is broadcast unless Spark or
+``fit_broadcast`` has measured it. Otherwise the join shuffles, and adaptive
+execution splits the partitions of hot members.
 """
 
 from __future__ import annotations
@@ -12,6 +12,23 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from stumpline.operators.stages import union_all
+
+# What a dimension's row takes in a hash table apart from its name.
+_BYTES_PER_MEMBER = 64
+
+
+def fit_broadcast(*names: DataFrame) -> bool:
+    """Whether dimensions, each given by its one text column, together fit a broadcast.
+
+    The limit is the session's. Spark's own estimate would go by compressed files.
+    """
+    spark = names[0].sparkSession
+    limit = spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    members = union_all(each.toDF("name") for each in names)
+    size = members.agg(F.sum(F.octet_length("name") + _BYTES_PER_MEMBER)).first()[0]
+    return (size or 0) <= limit
+
 
 def join_null_safe(
     left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner"

@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 import tempfile
-from collections.abc import Callable, Iterable
-from concurrent.futures import ThreadPoolExecutor
+from collections.abc import Callable, Iterable, Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
+from contextlib import contextmanager
 from functools import reduce
 from typing import Any
 from uuid import uuid4
@@ -38,7 +39,7 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def spread(rows: DataFrame, *keys: str) -> DataFrame:
+def spread(rows: DataFrame) -> DataFrame:
     """Deal a scan out to all cores before costly per-row work, if it has too few partitions.
 
     A large table has enough partitions already and is not shuffled.
@@ -46,7 +47,7 @@ def spread(rows: DataFrame, *keys: str) -> DataFrame:
     cores = rows.sparkSession.sparkContext.defaultParallelism
     if rows.isStreaming or 2 * rows.rdd.getNumPartitions() > cores:
         return rows
-    return rows.repartition(cores, *keys)
+    return rows.repartition(cores)
 
 
 def side_by_side(spark: SparkSession, *jobs: Callable[[], Any]) -> list[Any]:
@@ -56,6 +57,15 @@ def side_by_side(spark: SparkSession, *jobs: Callable[[], Any]) -> list[Any]:
     return [job.result() for job in running]
 
 
+@contextmanager
+def in_background(spark: SparkSession, job: Callable[[], Any]) -> Iterator[Future]:
+    """Run a job during a ``with`` block, at whose end it is awaited and its failure raised."""
+    with ThreadPoolExecutor(1) as pool:
+        running = pool.submit(inheritable_thread_target(spark)(job))
+        yield running
+    running.result()
+
+
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of several frames, matched by column name; a missing column is null."""
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), frames)

@@ -113,7 +113,7 @@ def flatten_deliveries(raw: DataFrame) -> DataFrame:
     The five positions say where a row stood in its document. Without them, two
     equal balls could not be told from one ball that was loaded twice.
     """
-    documents = parse_column(spread(raw, *RECORD), "info", "struct<match_type_number: bigint>")
+    documents = parse_column(spread(raw), "info", "struct<match_type_number: bigint>")
     extras = F.sort_array(F.map_entries("ball.extras"))
     rows = (
         parse_column(documents, "innings", _INNINGS)
@@ -163,25 +163,20 @@ def store_curated(table: Table, raw: DataFrame, loads: Sequence[Load]) -> None:
     table.write_checked(with_reason(FLATTEN[table.spec.name](raw), table.spec), loads)
 
 
-def replace_curated(table: Table, raw: DataFrame, load: Load = FULL_LOAD) -> DataFrame:
-    """Create or replace one curated table from all raw rows, and return it as written."""
-    store_curated(table, raw.withColumn("load", F.lit(load.number)), [load])
-    return table.rows()
-
-
-def rebuild_curated(warehouse: Warehouse, raw: DataFrame, load: Load = FULL_LOAD) -> None:
-    """Create or replace all three curated tables, and record the rows that break their keys."""
+def rebuild_curated(warehouse: Warehouse, raw: DataFrame, numbers: Sequence[int]) -> None:
+    """Create or replace all three tables from the numbered raw loads, and record broken keys."""
     tables = warehouse.curated_tables
-    side_by_side(warehouse.spark, *(partial(replace_curated, table, raw, load) for table in tables))
+    loads = [Load(number, replaces=number == numbers[0]) for number in numbers]
+    side_by_side(warehouse.spark, *(partial(store_curated, table, raw, loads) for table in tables))
     violations = key_violations([(table.spec, table.read()) for table in tables])
-    warehouse.curated_violations.write(violations, load)
+    warehouse.curated_violations.write(violations, FULL_LOAD)
 
 
 def catch_up_curated(warehouse: Warehouse) -> None:
     """Append to each curated table the raw loads that it does not have yet."""
 
     def catch_up(table: Table) -> None:
-        pending = warehouse.match_raw.loads(after=table.last_load())
+        pending = table.pending_from(warehouse.match_raw)
         if pending:
             store_curated(table, warehouse.match_raw.read(pending), [*map(Load, pending)])
 
@@ -212,26 +207,32 @@ def curated_summary(warehouse: Warehouse) -> DataFrame:
     )
 
 
+def _as_one_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, MATCH_RAW).withColumn("load", F.lit(FULL_LOAD.number))
+
+
+def _build(table: Table, data_dir: str) -> DataFrame:
+    store_curated(table, _as_one_load(table.spark, data_dir), [FULL_LOAD])
+    return table.rows()
+
+
 def match_detail_build(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Create or replace the header table from ``match_raw`` and return it."""
-    raw = read_table(spark, data_dir, MATCH_RAW)
-    return replace_curated(Warehouse(spark, root).match_details, raw)
+    return _build(Warehouse(spark, root).match_details, data_dir)
 
 
 def player_roster_build(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Create or replace the roster table from ``match_raw`` and return it."""
-    raw = read_table(spark, data_dir, MATCH_RAW)
-    return replace_curated(Warehouse(spark, root).match_players, raw)
+    return _build(Warehouse(spark, root).match_players, data_dir)
 
 
 def delivery_build(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Create or replace the delivery table from ``match_raw`` and return it."""
-    raw = read_table(spark, data_dir, MATCH_RAW)
-    return replace_curated(Warehouse(spark, root).deliveries, raw)
+    return _build(Warehouse(spark, root).deliveries, data_dir)
 
 
 def curated_layer_build(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Create or replace the whole curated layer from ``match_raw`` and summarise it."""
     warehouse = Warehouse(spark, root)
-    rebuild_curated(warehouse, read_table(spark, data_dir, MATCH_RAW))
+    rebuild_curated(warehouse, _as_one_load(spark, data_dir), [FULL_LOAD.number])
     return curated_summary(warehouse)

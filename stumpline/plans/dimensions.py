@@ -74,19 +74,10 @@ def store_players(warehouse: Warehouse, roster: DataFrame, load: Load) -> None:
     store_members(warehouse.player_dim, members, load)
 
 
-def store_teams_and_players(warehouse: Warehouse, roster: DataFrame, load: Load) -> None:
-    store_teams(warehouse, roster, load)
-    store_players(warehouse, roster, load)
-
-
-def store_dimensions(
-    warehouse: Warehouse, headers: DataFrame, roster: DataFrame, load: Load, players: bool = True
-) -> None:
-    """Bring the dimensions up to date. The match fact alone can do without ``players``."""
-    store_roster = store_teams_and_players if players else store_teams
+def store_header_dimensions(warehouse: Warehouse, headers: DataFrame, load: Load) -> None:
+    """Bring venues, match types and dates up to date; none depends on another."""
     side_by_side(
         warehouse.spark,
-        lambda: store_roster(warehouse, roster, load),
         lambda: store_venues(warehouse, headers, load),
         lambda: store_match_types(warehouse, headers, load),
         lambda: store_dates(warehouse, headers, load),
@@ -125,7 +116,8 @@ def player_dim_build(spark: SparkSession, data_dir: str, root: str | None = None
     """Create or replace the team and player dimensions; return the players with their teams."""
     warehouse = Warehouse(spark, root)
     roster = read_table(spark, data_dir, schemas.MATCH_PLAYERS)
-    store_teams_and_players(warehouse, roster, FULL_LOAD)
+    store_teams(warehouse, roster, FULL_LOAD)
+    store_players(warehouse, roster, FULL_LOAD)
     players = warehouse.player_dim.rows().join(warehouse.team_dim.rows(), "team_id")
     return players.select("player_id", "team_id", "team_name", "player_name")
 

@@ -1,4 +1,4 @@
-"""The two jobs that take landed files through every layer into the star."""
+"""The jobs that take landed files through every layer into the star."""
 
 from __future__ import annotations
 
@@ -24,11 +24,20 @@ def full_load(spark: SparkSession, landing: str, output: str) -> Warehouse:
     """
     warehouse = Warehouse(spark, output)
     load_all_files(warehouse, landing)
-    rebuild_curated(warehouse, warehouse.match_raw.rows())
+    rebuild(warehouse)
+    return warehouse
+
+
+def rebuild(warehouse: Warehouse) -> None:
+    """Create or replace the curated tables and the star from the raw table. Ids start afresh."""
+    loads = warehouse.match_raw.loads()
+    if not loads:
+        raise FileNotFoundError(f"{warehouse.match_raw.folder.path} has not been loaded")
+    rebuild_curated(warehouse, warehouse.match_raw.read(), loads)
     if not warehouse.curated_violations.read().isEmpty():
         log.warning("curated keys are broken; see %s", warehouse.curated_violations.folder.path)
-    rebuild_star(warehouse, Curated(*(table.rows() for table in warehouse.curated_tables)))
-    return warehouse
+    curated = Curated(*(table.read() for table in warehouse.curated_tables))
+    rebuild_star(warehouse, curated, Load(loads[-1], replaces=True))
 
 
 def refresh(warehouse: Warehouse, landing: str, prefix: str = "") -> Load | None:

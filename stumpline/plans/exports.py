@@ -7,7 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stumpline.operators.lookups import collect_map, look_up
+from stumpline.functions.scoring import PLAYER_ROLES
+from stumpline.operators.lookups import collect_map, fit_broadcast, look_up
 from stumpline.plans.star import store_star
 from stumpline.schemas import POSITIONS, SIDES, TableSpec, side_column, typed
 from stumpline.sources.tables import FULL_LOAD
@@ -27,7 +28,6 @@ _TEAM_LABELS = {
     "toss_winner_team_id": "toss_winner",
     "winner_team_id": "winner",
 }
-_ROLES = ("batter", "non_striker", "bowler")
 
 MATCH_EXPORT = TableSpec(
     "exports",
@@ -51,7 +51,7 @@ DELIVERY_EXPORT = TableSpec(
         "match_id": "bigint",
         **typed("int", *POSITIONS),
         "event_date": "date",
-        **typed("string", "match_type", "venue", "team", *_ROLES, "bowler_team"),
+        **typed("string", "match_type", "venue", "team", *PLAYER_ROLES, "bowler_team"),
         "over_no": "int",
         **typed("bigint", "runs", "extra_runs"),
         **typed("string", "extra_type", "player_out", "player_out_kind"),
@@ -96,39 +96,40 @@ def labelled_matches(warehouse: Warehouse) -> DataFrame:
     return _with_teams(matches, warehouse, *_TEAM_LABELS)
 
 
-def _labels_per_match(
-    fact: DataFrame, id_columns: Sequence[str], dimension: DataFrame, name: str
-) -> DataFrame:
-    """Per match, a map from the ids that its balls use to their labels in a two-column frame."""
+def _names_per_match(fact: DataFrame, id_columns: Sequence[str], names: DataFrame) -> DataFrame:
+    """Per match, a map from the ids that its balls use to their names in a two-column frame."""
     used = fact.select("match_id", F.explode(F.array(*id_columns)).alias("id")).distinct()
-    labelled = used.join(dimension.toDF("id", "label"), "id")
-    return labelled.groupBy("match_id").agg(collect_map("id", "label").alias(name))
+    named = used.join(names.toDF("id", "name"), "id")
+    return named.groupBy("match_id").agg(collect_map("id", "name").alias(f"{names.columns[1]}s"))
 
 
 def labelled_deliveries(warehouse: Warehouse) -> DataFrame:
     """The delivery fact with its match's setting and the names of its team and players.
 
-    All labels are gathered per match first, so the balls take part in a single
-    join, on a key that has no hot values.
+    The balls are shuffled once, by match, which has no hot values. Names that are
+    too many to broadcast are gathered per match and come along in that join.
     """
-    fact = warehouse.delivery_fact.rows()
-    player_names = warehouse.player_dim.read().select("player_id", "player_name")
-    teams = _labels_per_match(fact, ["team_id"], warehouse.team_dim.rows(), "teams")
-    players = _labels_per_match(fact, [f"{role}_id" for role in _ROLES], player_names, "players")
+    fact, teams = warehouse.delivery_fact.rows(), warehouse.team_dim.rows()
+    players = warehouse.player_dim.read().select("player_id", "player_name")
+    dimension_of = {"team": teams, **dict.fromkeys(PLAYER_ROLES, players)}
     matches = _with_setting(warehouse.match_fact.rows(), warehouse)
     matches = _with_teams(matches, warehouse, "team_a_id", "team_b_id")
-    labels = matches.join(teams, "match_id", "left").join(players, "match_id", "left")
-
-    batting = F.col("team_id")
-    return fact.join(labels, "match_id").withColumns(
-        {
-            "team": F.try_element_at("teams", batting),
-            **{role: F.try_element_at("players", f"{role}_id") for role in _ROLES},
-            "bowler_team": F.when(batting == F.col("team_a_id"), F.col("team_b")).when(
-                batting == F.col("team_b_id"), F.col("team_a")
-            ),
-        }
-    )
+
+    if fit_broadcast(teams.select("team_name"), players.select("player_name")):
+        rows = fact.join(matches.hint("shuffle_hash"), "match_id")
+        for role, names in dimension_of.items():
+            rows = rows.join(F.broadcast(names.toDF(f"{role}_id", role)), f"{role}_id", "left")
+    else:
+        for roles, names in ((["team"], teams), (PLAYER_ROLES, players)):
+            per_match = _names_per_match(fact, [f"{role}_id" for role in roles], names)
+            matches = matches.join(per_match, "match_id", "left")
+        rows = fact.join(matches.hint("shuffle_hash"), "match_id")
+        for role, names in dimension_of.items():
+            rows = rows.withColumn(role, F.try_element_at(f"{names.columns[1]}s", f"{role}_id"))
+
+    a_bats, b_bats = F.expr("team_id = team_a_id"), F.expr("team_id = team_b_id")
+    bowler_team = F.when(a_bats, F.col("team_b")).when(b_bats, F.col("team_a"))
+    return rows.withColumn("bowler_team", bowler_team)
 
 
 def _publish(warehouse: Warehouse, spec: TableSpec, rows: DataFrame) -> DataFrame:

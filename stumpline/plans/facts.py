@@ -8,21 +8,18 @@ from pyspark.sql import functions as F
 from stumpline.functions.labels import all_that_apply
 from stumpline.functions.scoring import (
     BALLS_PER_OVER,
+    PLAYER_ROLES,
     ball_score,
+    fielding_team,
     is_ball,
     is_wicket,
     or_zero,
     total,
 )
-from stumpline.operators.documents import (
-    DOCUMENT,
-    distinct_rows,
-    of_documents,
-    tally,
-    with_match_id,
-)
-from stumpline.operators.lookups import collect_map, look_up
-from stumpline.schemas import POSITIONS, SIDE_MEASURE_DIGITS, SIDES, side_column
+from stumpline.operators.balls import by_document, over_offset, tally, unpack
+from stumpline.operators.documents import DOCUMENT, of_documents, with_match_id
+from stumpline.operators.lookups import collect_map, fit_broadcast, look_up
+from stumpline.schemas import SIDE_MEASURE_DIGITS, SIDES, side_column
 
 # The fact describes every match as a one-day match, whatever its header says.
 SCHEDULED_OVERS = 50
@@ -38,6 +35,11 @@ _TEAM_ROLES = {
 _BATTING_SIDE = (*DOCUMENT, "country")
 
 
+def listed_teams(roster: DataFrame) -> DataFrame:
+    """A stand-in for the team dimension, for dry runs that only ask whether a team is known."""
+    return roster.selectExpr("0L AS team_id", "country AS team_name").distinct()
+
+
 def with_team_ids(headers: DataFrame, teams: DataFrame) -> DataFrame:
     """Look the team dimension up in its four roles."""
     for name, id_column in _TEAM_ROLES.items():
@@ -125,37 +127,61 @@ def match_fact_rows(
     )
 
 
-def _ids_by_side(
-    matches: DataFrame, deliveries: DataFrame, teams: DataFrame, players: DataFrame
+def _fielding_team_id() -> Column:
+    return fielding_team("team_a_id", "team_b_id")
+
+
+def _with_team_id(rows: DataFrame, teams: DataFrame) -> DataFrame:
+    return look_up(rows, teams, {"country": "team_name"}, {"team_id": "team_id"})
+
+
+def _keyed_by_broadcast(
+    packed: DataFrame, sides: DataFrame, teams: DataFrame, players: DataFrame
 ) -> DataFrame:
-    """Per batting side: its ``team_id``, and maps from name to id of ``batters`` and ``bowlers``.
+    """Look the four ids up row by row, in dimensions that are known to be small."""
+    rows = _with_team_id(by_document(packed, sides), F.broadcast(teams))
+    rows = rows.withColumn("fielding_team_id", _fielding_team_id())
+    for role in PLAYER_ROLES:
+        team = "fielding_team_id" if role == "bowler" else "team_id"
+        on = {team: "team_id", role: "player_name"}
+        rows = look_up(rows, F.broadcast(players), on, {f"{role}_id": "player_id"})
+    return rows
+
+
+def _keyed_per_match(
+    packed: DataFrame, deliveries: DataFrame, sides: DataFrame, teams: DataFrame, players: DataFrame
+) -> DataFrame:
+    """Look each match's few names up once, and hand their ids to its balls in a map.
 
-    A side has some twenty names on three hundred balls. Resolving the names here
-    spares the balls four shuffles once the dimensions are too large to broadcast.
+    This costs a second scan, but spares the balls four shuffles on skewed keys.
     """
     roles = F.expr("stack(3, false, batter, false, non_striker, true, bowler) AS (bowls, name)")
     names = with_match_id(deliveries).select(*_BATTING_SIDE, roles).distinct()
-    sides = matches.select(*DOCUMENT, "first_team", "second_team", "team_a_id", "team_b_id")
+    names = _with_team_id(of_documents(names, sides), teams)
+    bowls = F.col("bowls")
+    own_team = F.when(bowls, _fielding_team_id()).otherwise(F.col("team_id"))
     names = look_up(
-        of_documents(names, sides), teams, {"country": "team_name"}, {"team_id": "team_id"}
-    )
-
-    bowls, batting = F.col("bowls"), F.col("country")
-    own_team = (
-        F.when(~bowls, F.col("team_id"))
-        .when(batting == F.col("first_team"), F.col("team_b_id"))
-        .when(batting == F.col("second_team"), F.col("team_a_id"))
-    )
-    names = look_up(
-        names.withColumn("own_team_id", own_team),
+        names.withColumn("own_team", own_team),
         players,
-        {"own_team_id": "team_id", "name": "player_name"},
+        {"own_team": "team_id", "name": "player_name"},
         {"player_id": "player_id"},
     )
-    return names.groupBy(*_BATTING_SIDE).agg(
-        F.max("team_id").alias("team_id"),
-        collect_map("name", "player_id", ~bowls).alias("batters"),
-        collect_map("name", "player_id", bowls).alias("bowlers"),
+    ids = F.struct(
+        F.max("team_id").alias("team"),
+        collect_map("name", "player_id", ~bowls).alias("batting"),
+        collect_map("name", "player_id", bowls).alias("bowling"),
+    )
+    per_side = names.repartition(*DOCUMENT).groupBy(*_BATTING_SIDE).agg(ids.alias("ids"))
+    per_match = per_side.groupBy(*DOCUMENT).agg(collect_map("country", "ids").alias("ids"))
+
+    side = F.try_element_at("ids", "country")
+    return by_document(packed, per_match).withColumns(
+        {
+            "team_id": side["team"],
+            "batter_id": F.try_element_at(side["batting"], "batter"),
+            "non_striker_id": F.try_element_at(side["batting"], "non_striker"),
+            "bowler_id": F.try_element_at(side["bowling"], "bowler"),
+        }
     )
 
 
@@ -168,29 +194,27 @@ def delivery_fact_rows(
     a null id instead of losing the ball. Each run, extra and wicket appears on
     one of its ball's rows only, so every column can simply be summed or counted.
     """
-    rows = distinct_rows(
-        deliveries,
-        _ids_by_side(matches, deliveries, teams, players),
-        *("bowler", "batter", "non_striker", "over_no", "runs"),
-        *("extra_runs", "extra_type", "player_out", "player_out_kind"),
-        on=_BATTING_SIDE,
-    )
+    values = ("runs", "extra_runs", "extra_type", "player_out", "player_out_kind")
+    packed = tally(deliveries, over_offset(), "country", *PLAYER_ROLES, *values)
+    sides = matches.select(*DOCUMENT, "first_team", "second_team", "team_a_id", "team_b_id")
+    if fit_broadcast(teams.select("team_name"), players.select("player_name")):
+        keyed = _keyed_by_broadcast(packed, sides, teams, players)
+    else:
+        keyed = _keyed_per_match(packed, deliveries, sides, teams, players)
+
     shows_extra, shows_wicket = F.col("wicket_pos") == 0, F.col("extra_pos") == 0
 
     def label(name: str, shown: Column) -> Column:
-        return F.coalesce(F.when(shown, F.col(name)), F.lit(NO_ENTRY)).alias(name)
-
-    return rows.select(
-        "match_id",
-        *POSITIONS,
-        "team_id",
-        F.try_element_at("bowlers", "bowler").alias("bowler_id"),
-        F.try_element_at("batters", "batter").alias("batter_id"),
-        F.try_element_at("batters", "non_striker").alias("non_striker_id"),
-        "over_no",
-        F.when(is_ball(), F.col("runs")).otherwise(0).alias("runs"),
-        or_zero(F.when(shows_extra, F.col("extra_runs"))).alias("extra_runs"),
-        label("extra_type", shows_extra),
-        label("player_out", shows_wicket),
-        label("player_out_kind", shows_wicket),
+        return F.coalesce(F.when(shown, F.col(name)), F.lit(NO_ENTRY))
+
+    counted_once = keyed.withColumns(
+        {
+            "runs": F.when(is_ball(), F.col("runs")).otherwise(0),
+            "extra_runs": or_zero(F.when(shows_extra, F.col("extra_runs"))),
+            "extra_type": label("extra_type", shows_extra),
+            "player_out": label("player_out", shows_wicket),
+            "player_out_kind": label("player_out_kind", shows_wicket),
+        }
     )
+    # Sorted files let Parquet's statistics answer a lookup of one match.
+    return unpack(counted_once.sortWithinPartitions("match_id"))

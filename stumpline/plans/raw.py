@@ -11,7 +11,7 @@ from stumpline.functions.labels import first_that_applies
 from stumpline.operators.json_documents import split_records
 from stumpline.operators.stages import checkpoint
 from stumpline.sources.landing import list_files, read_files
-from stumpline.sources.tables import FULL_LOAD, Load, Table
+from stumpline.sources.tables import Load, Table
 from stumpline.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -93,8 +93,10 @@ def store_files(raw: Table, files: DataFrame, load: Load) -> None:
 
 def load_all_files(warehouse: Warehouse, landing: str, prefix: str = "") -> None:
     """Create or replace the raw table from every file in the landing folder."""
+    raw = warehouse.match_raw
     listing = checkpoint(list_files(warehouse.spark, landing, prefix))
-    store_files(warehouse.match_raw, read_files(listing, landing), FULL_LOAD)
+    # The numbering goes on, so that tables built from the old rows can tell that they are stale.
+    store_files(raw, read_files(listing, landing), raw.next_load(replaces=True))
 
 
 def load_new_files(warehouse: Warehouse, landing: str, prefix: str = "") -> Load | None:

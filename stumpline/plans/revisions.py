@@ -13,13 +13,8 @@ from pyspark.sql import functions as F
 
 from stumpline.functions.dates import is_before
 from stumpline.functions.scoring import ball_score, is_ball
-from stumpline.operators.documents import (
-    RECORD,
-    SENDING_ORDER,
-    distinct_rows,
-    latest_headers,
-    with_match_id,
-)
+from stumpline.operators.balls import by_document, over_offset, tally, unpack
+from stumpline.operators.documents import RECORD, SENDING_ORDER, latest_headers, with_match_id
 from stumpline.operators.stages import checkpoint
 from stumpline.plans.backfill import MIDPOINT
 from stumpline.schemas import DELIVERIES, MATCH_DETAILS, POSITIONS, TableSpec
@@ -61,8 +56,10 @@ class CurrentMatches:
         if not ranges:
             return
 
-        values = [name for name in DELIVERIES.columns if name not in (_KEY, *RECORD, *POSITIONS)]
-        balls = distinct_rows(deliveries, newer.select("match_id", *RECORD), *values)
+        placing = (_KEY, *RECORD, *POSITIONS, "over_no")
+        values = [name for name in DELIVERIES.columns if name not in placing]
+        packed = tally(deliveries, over_offset(), *values)
+        balls = unpack(by_document(packed, newer.select("match_id", *RECORD)))
         replaced = newer.select(F.col("match_id").alias(_KEY))
         for table, arrived in ((self.deliveries, balls), (self.headers, newer)):
             kept = table.read(ranges).join(replaced, _KEY, "left_anti")
@@ -95,8 +92,8 @@ def match_revision_upsert(
     current.merge(headers.where(is_early), deliveries)
     current.merge(headers.where(~is_early), deliveries)
 
-    balls = current.deliveries.read().where(is_ball())
-    scores = balls.groupBy(_KEY).agg(F.count("*").alias("balls"), F.sum(ball_score()).alias("score"))
+    balls = current.deliveries.read().where(is_ball()).groupBy(_KEY)
+    scores = balls.agg(F.count("*").alias("balls"), F.sum(ball_score()).alias("score"))
     action = F.when(F.col("revisions") > 0, "updated").when(is_early, "kept").otherwise("inserted")
     return (
         with_match_id(current.headers.read().join(scores, _KEY, "left"))

@@ -1,5 +1,6 @@
 -- One labelled row per delivery row of the loadable matches.
-SELECT match_id, innings_pos, over_pos, ball_pos, extra_pos, wicket_pos, event_date, match_type, venue,
+SELECT match_id, innings_pos, over_pos, ball_pos, extra_pos, wicket_pos, event_date, match_type,
+    venue,
     if(team_id IS NULL, NULL, country) AS team,
     if(batter_id IS NULL, NULL, batter) AS batter,
     if(non_striker_id IS NULL, NULL, non_striker) AS non_striker,

@@ -1,6 +1,7 @@
 -- Every day from the first match to the last.
 WITH days AS (
-    SELECT unnest(generate_series(min(event_date), max(event_date), INTERVAL 1 DAY))::DATE AS full_dt
+    SELECT unnest(generate_series(min(event_date), max(event_date), INTERVAL 1 DAY))::DATE
+        AS full_dt
     FROM match_details
 )
 SELECT full_dt - min(full_dt) OVER () + 1 AS date_id, full_dt, day(full_dt)::INT AS day,

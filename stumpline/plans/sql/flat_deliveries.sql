@@ -31,7 +31,8 @@ WITH sides AS (
 )
 SELECT COLUMNS('_pos$')::INT, COLUMNS('^stg_'), extra_type,
     try_cast(regexp_extract(
-        COLUMNS(['match_type_number', 'runs', 'extras', 'total', 'extra_runs']), '^-?\d+$') AS BIGINT),
+        COLUMNS(['match_type_number', 'runs', 'extras', 'total', 'extra_runs']),
+        '^-?\d+$') AS BIGINT),
     nullif(nullif(nullif(
         COLUMNS(['country', 'bowler', 'batter', 'non_striker', 'player_out', 'player_out_kind']),
         ''), 'null'), '\n'),

@@ -1,7 +1,8 @@
 -- Each match's latest document, after merging the files from 2012 on into the earlier ones.
 WITH latest AS (
     SELECT *, CASE WHEN stg_modified_ts < '2012-01-01' THEN 'kept'
-        WHEN min(stg_modified_ts) OVER (PARTITION BY match_type_number) < '2012-01-01' THEN 'updated'
+        WHEN min(stg_modified_ts) OVER (PARTITION BY match_type_number) < '2012-01-01'
+            THEN 'updated'
         ELSE 'inserted' END AS action
     FROM match_details
     WHERE match_type_number IS NOT NULL

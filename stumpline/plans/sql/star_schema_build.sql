@@ -6,7 +6,8 @@ UNION ALL SELECT 'player_dim', count(*), NULL FROM player_dim_build
 UNION ALL SELECT 'match_type_dim', count(*), NULL FROM match_type_dim_build
 UNION ALL SELECT 'date_dim', count(*), NULL FROM date_dim_build
 UNION ALL
-SELECT 'match_fact', count(*), coalesce(sum(total_score_by_team_a + total_score_by_team_b), 0)::BIGINT
+SELECT 'match_fact', count(*), coalesce(sum(total_score_by_team_a + total_score_by_team_b),
+    0)::BIGINT
 FROM match_fact_build
 UNION ALL
 SELECT 'delivery_fact', count(*), coalesce(sum(coalesce(runs, 0) + extra_runs), 0)::BIGINT

@@ -8,24 +8,23 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Iterable, Mapping, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stumpline.functions.scoring import or_zero
 from stumpline.operators.constraints import key_violations
-from stumpline.operators.documents import SENDING_ORDER, first_headers, of_documents, with_match_id
-from stumpline.operators.stages import checkpoint, side_by_side, union_all
-from stumpline.plans.dimensions import store_dimensions, store_players, store_teams
+from stumpline.operators.documents import DOCUMENT, SENDING_ORDER, first_headers, with_match_id
+from stumpline.operators.stages import checkpoint, in_background, side_by_side, union_all
+from stumpline.plans.dimensions import store_header_dimensions, store_players, store_teams
 from stumpline.plans.facts import delivery_fact_rows, match_fact_rows, screen_matches
-from stumpline.schemas import FACT_HEADER, POSITIONS
+from stumpline.schemas import FACT_HEADER
 from stumpline.sources.tables import FULL_LOAD, Load, Table
 from stumpline.warehouse import Curated, Warehouse, read_curated
 
 log = logging.getLogger(__name__)
 
-_ARRIVAL_ORDER = ("source_load", *SENDING_ORDER)
-
 # The columns that add up to a fact's runs.
 _FACT_RUNS = {
     "match_fact": ("total_score_by_team_a", "total_score_by_team_b"),
@@ -40,11 +39,11 @@ class BrokenStarError(RuntimeError):
 def choose_matches(warehouse: Warehouse, headers: DataFrame, load: Load) -> DataFrame:
     """Screen the first document of each match, record those skipped, and return the others.
 
-    If the headers have a ``source_load``, the earliest load wins before the earliest file.
+    If the headers know their ``load``, the earliest load wins before the earliest file.
     """
-    if "source_load" not in headers.columns:
-        headers = headers.withColumn("source_load", F.lit(load.number))
-    first = first_headers(headers, *FACT_HEADER, order=_ARRIVAL_ORDER)
+    arrival = F.col("load") if "load" in headers.columns else F.lit(load.number)
+    headers = headers.withColumn("source_load", arrival)
+    first = first_headers(headers, *FACT_HEADER, order=("source_load", *SENDING_ORDER))
     screened = checkpoint(screen_matches(first, warehouse.team_dim.read()))
     loadable = F.size("reasons") == 0
 
@@ -81,18 +80,45 @@ def store_match_fact(
         warehouse.match_fact.write(rows.sortWithinPartitions("match_id"), load)
 
 
-def store_delivery_fact(
+def _delivery_rows(warehouse: Warehouse, matches: DataFrame, deliveries: DataFrame) -> DataFrame:
+    teams, players = warehouse.team_dim.read(), warehouse.player_dim.read()
+    return delivery_fact_rows(matches, deliveries, teams, players)
+
+
+def store_facts(
     warehouse: Warehouse, matches: DataFrame, deliveries: DataFrame, load: Load, settled: int = 0
 ) -> None:
-    """Insert all balls of the matches that have none in the fact, as one load."""
-    absent = _absent(matches, warehouse.delivery_fact, load, settled)
-    if absent is None:
-        return
-    if not load.replaces and of_documents(deliveries, absent).isEmpty():
-        return
-    teams, players = warehouse.team_dim.read(), warehouse.player_dim.read()
-    rows = delivery_fact_rows(absent, deliveries, teams, players)
-    warehouse.delivery_fact.write(rows.sortWithinPartitions("match_id", *POSITIONS), load)
+    """Insert what each fact lacks. Both are computed at once; the match fact is published first."""
+    store_matches = partial(store_match_fact, warehouse, matches, deliveries, load, settled)
+    with in_background(warehouse.spark, store_matches) as match_fact:
+        absent = _absent(matches, warehouse.delivery_fact, load, settled)
+        if absent is not None and (load.replaces or _has_balls(absent, deliveries)):
+            rows = _delivery_rows(warehouse, absent, deliveries)
+            warehouse.delivery_fact.write(rows, load, not_before=match_fact)
+
+
+def _has_balls(matches: DataFrame, deliveries: DataFrame) -> bool:
+    """A match without balls stays absent from the delivery fact, which is no reason to write."""
+    documents = with_match_id(deliveries).select(*DOCUMENT).distinct()
+    return not matches.join(documents, list(DOCUMENT), "left_semi").isEmpty()
+
+
+def _prepare(
+    warehouse: Warehouse,
+    headers: DataFrame,
+    roster: DataFrame,
+    candidates: DataFrame,
+    load: Load,
+    players: bool = True,
+) -> DataFrame:
+    """Store the dimensions' new members, and return those ``candidates`` that can load."""
+    spark = warehouse.spark
+    with in_background(spark, partial(store_header_dimensions, warehouse, headers, load)):
+        store_teams(warehouse, roster, load)
+        jobs = [partial(choose_matches, warehouse, candidates, load)]
+        if players:
+            jobs.append(partial(store_players, warehouse, roster, load))
+        return side_by_side(spark, *jobs)[0]
 
 
 def store_star(warehouse: Warehouse, curated: Curated, load: Load, balls: bool = True) -> None:
@@ -100,11 +126,9 @@ def store_star(warehouse: Warehouse, curated: Curated, load: Load, balls: bool =
 
     Without ``balls``, the player dimension and the delivery fact are left out.
     """
-    store_dimensions(warehouse, curated.headers, curated.roster, load, players=balls)
-    matches = choose_matches(warehouse, curated.headers, load)
-    store_match_fact(warehouse, matches, curated.deliveries, load)
-    if balls:
-        store_delivery_fact(warehouse, matches, curated.deliveries, load)
+    matches = _prepare(warehouse, curated.headers, curated.roster, curated.headers, load, balls)
+    store = store_facts if balls else store_match_fact
+    store(warehouse, matches, curated.deliveries, load)
 
 
 def rebuild_star(warehouse: Warehouse, curated: Curated, load: Load = FULL_LOAD) -> None:
@@ -126,21 +150,20 @@ def catch_up_star(warehouse: Warehouse) -> Load | None:
     """
     settled = warehouse.delivery_fact.last_load()
     load = Load(min(table.last_load() for table in warehouse.curated_tables))
-    if load.number <= settled:
+    pending = warehouse.delivery_fact.pending_from(warehouse.match_details)
+    new = [number for number in pending if number <= load.number]
+    if not new:
         return None
-    new = warehouse.match_details.loads(after=settled, through=load.number)
-    headers = warehouse.match_details.read(new)
-    store_dimensions(warehouse, headers, warehouse.match_players.read(new), load)
+    headers, roster = warehouse.match_details.read(new), warehouse.match_players.read(new)
 
-    arrived = with_match_id(headers).withColumnRenamed("load", "source_load")
+    skipped = warehouse.skipped_matches.rows().withColumnRenamed("source_load", "load")
     loaded = warehouse.match_fact.read().where(F.col("load") <= settled).select("match_id")
-    candidates = union_all([arrived, warehouse.skipped_matches.rows()])
-    matches = choose_matches(warehouse, candidates.join(loaded, "match_id", "left_anti"), load)
+    candidates = union_all([with_match_id(headers), skipped]).join(loaded, "match_id", "left_anti")
+    matches = _prepare(warehouse, headers, roster, candidates, load)
 
     sources = matches.agg(F.collect_set("source_load")).first()[0]
     deliveries = warehouse.deliveries.read(sorted(sources))
-    store_match_fact(warehouse, matches, deliveries, load, settled)
-    store_delivery_fact(warehouse, matches, deliveries, load, settled)
+    store_facts(warehouse, matches, deliveries, load, settled)
     warehouse.delivery_fact.mark(load)
     log.info("the star is settled up to load %d", load.number)
     return load
@@ -180,10 +203,8 @@ def delivery_fact_build(spark: SparkSession, data_dir: str, root: str | None = N
     """Create or replace the delivery fact and its two dimensions, and return the fact."""
     warehouse, curated = Warehouse(spark, root), read_curated(spark, data_dir)
     store_teams(warehouse, curated.roster, FULL_LOAD)
-    matches, _ = side_by_side(
-        spark,
-        lambda: choose_matches(warehouse, curated.headers, FULL_LOAD),
-        lambda: store_players(warehouse, curated.roster, FULL_LOAD),
-    )
-    store_delivery_fact(warehouse, matches, curated.deliveries, FULL_LOAD)
+    with in_background(spark, partial(store_players, warehouse, curated.roster, FULL_LOAD)):
+        matches = choose_matches(warehouse, curated.headers, FULL_LOAD)
+    rows = _delivery_rows(warehouse, matches, curated.deliveries)
+    warehouse.delivery_fact.write(rows, FULL_LOAD)
     return warehouse.delivery_fact.rows()

@@ -79,12 +79,14 @@ def json_path_profile(
     The keys of the objects at ``maps`` are data, and appear as ``*``. Copies of a
     document are dropped after counting, when they are small.
     """
-    raw = spread(read_table(spark, data_dir, MATCH_RAW), *RECORD)
+    raw = spread(read_table(spark, data_dir, MATCH_RAW))
     counts = F.concat(*(_path_counter(name, maps)(name) for name in ("meta", "info", "innings")))
     return (
         raw.select(*RECORD, counts.alias("counts"))
         .distinct()
-        .select(F.inline("counts"))
+        # A plain inline would make Spark add a size filter that counts the paths again.
+        .select(F.inline_outer("counts"))
+        .dropna()
         .groupBy("json_path", "kind")
         .agg(
             F.sum("value_count").alias("value_count"),

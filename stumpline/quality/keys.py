@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stumpline import schemas
-from stumpline.operators.constraints import key_violations, null_counts
+from stumpline.operators.constraints import key_violations, null_counts, with_reason
 from stumpline.operators.documents import RECORD
 from stumpline.operators.stages import union_all
 from stumpline.plans.curated import FLATTEN
@@ -24,6 +24,19 @@ def check_not_null(spark: SparkSession, data_dir: str) -> DataFrame:
     return counts.withColumn("passed", F.col("null_count") == 0)
 
 
+def curated_reject_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which raw records lose roster or delivery rows, and why, so that they can be sent again."""
+    raw = read_table(spark, data_dir, schemas.MATCH_RAW)
+    checked = union_all(
+        with_reason(FLATTEN[spec.name](raw), spec).selectExpr(
+            *RECORD, f"'{spec.name}' AS table_name", "reason"
+        )
+        for spec in (schemas.MATCH_PLAYERS, schemas.DELIVERIES)
+    )
+    rejected = checked.where(F.col("reason").isNotNull())
+    return rejected.groupBy(rejected.columns).agg(F.count("*").alias("rejected_rows"))
+
+
 def check_primary_key(spark: SparkSession, data_dir: str) -> DataFrame:
     """The match ids that are null or occur in several headers.
 

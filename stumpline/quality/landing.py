@@ -86,7 +86,7 @@ def load_report(records: DataFrame) -> DataFrame:
 
 def raw_load_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """A dry run of the raw load over the ``landed_files`` table."""
-    files = spread(read_table(spark, data_dir, LANDED_FILES), "file_name")
+    files = spread(read_table(spark, data_dir, LANDED_FILES))
     return load_report(raw_records(files))
 
 

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from stumpline.functions.labels import first_that_applies
 from stumpline.functions.scoring import (
+    PLAYER_ROLES,
     WICKETS_PER_INNINGS,
     ball_score,
     in_main_innings,
@@ -15,13 +16,13 @@ from stumpline.functions.scoring import (
     or_zero,
     total,
 )
+from stumpline.operators.balls import per_role, tally
 from stumpline.operators.documents import (
     DOCUMENT,
     RECORD,
     SENDING_ORDER,
     identified,
     of_documents,
-    tally,
     with_match_id,
 )
 from stumpline.operators.stages import checkpoint
@@ -82,12 +83,12 @@ def over_gap_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 def unlisted_player_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Who bats or bowls without being on the right team sheet, and how they may be listed."""
     matches = Matches.read(spark, data_dir)
-    roles = ["batter", "non_striker", "bowler"]
+    roles = {role: role for role in PLAYER_ROLES}
     seen = (
-        matches.tally(F.col("country").alias("batting_team"), *roles)
-        .unpivot(["match_id", "batting_team", "n"], roles, "role", "player_name")
-        .groupBy("match_id", "batting_team", "role", "player_name")
+        per_role(matches.tally(F.col("country").alias("batting_team"), *roles), **roles)
+        .groupBy(*DOCUMENT, "batting_team", "role", F.col("player").alias("player_name"))
         .agg(F.sum("n").alias("delivery_rows"))
+        .drop(*RECORD)
     )
     sheets = matches.team_sheets().selectExpr("match_id AS sheet", "team", "player_name AS listed")
 

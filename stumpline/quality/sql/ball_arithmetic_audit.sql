@@ -1,7 +1,8 @@
 -- Balls whose counts are missing or do not add up.
 WITH itemised AS (
     SELECT *, sum(coalesce(extra_runs, 0)) OVER (PARTITION BY
-        stg_file_name, stg_file_row_number, innings_pos, over_pos, ball_pos)::BIGINT AS itemised_extras
+        stg_file_name, stg_file_row_number, innings_pos, over_pos,
+        ball_pos)::BIGINT AS itemised_extras
     FROM (SELECT DISTINCT * FROM deliveries WHERE wicket_pos = 0)
 )
 SELECT stg_file_name, stg_file_row_number, innings_pos, over_pos, ball_pos,

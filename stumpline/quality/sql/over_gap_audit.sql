@@ -1,6 +1,7 @@
 -- Runs of missing over numbers, found by listing every number that should be there.
 WITH missing AS (
-    SELECT stg_file_name, stg_file_row_number, innings_pos, unnest(range(1, max(over_no))) AS over_no
+    SELECT stg_file_name, stg_file_row_number, innings_pos,
+        unnest(range(1, max(over_no))) AS over_no
     FROM deliveries
     GROUP BY stg_file_name, stg_file_row_number, innings_pos
     EXCEPT SELECT stg_file_name, stg_file_row_number, innings_pos, over_no FROM deliveries

@@ -16,7 +16,8 @@ WITH ranked AS (
     SELECT match_type_number, CASE WHEN a.n IS NULL THEN 'added' WHEN b.n IS NULL THEN 'removed'
         WHEN a.ball IS DISTINCT FROM b.ball THEN 'changed' ELSE 'same' END AS change
     FROM (FROM balls WHERE n = 1) a
-    FULL JOIN (FROM balls WHERE n = documents) b USING (match_type_number, innings_pos, over_pos, ball_pos)
+    FULL JOIN (FROM balls WHERE n = documents) b
+        USING (match_type_number, innings_pos, over_pos, ball_pos)
 )
 SELECT match_type_number AS match_id, a.documents, a.stg_file_name AS first_file,
     b.stg_file_name AS last_file, a.header IS DISTINCT FROM b.header AS header_changed,

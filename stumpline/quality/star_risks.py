@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 
 from stumpline.functions.labels import all_that_apply
 from stumpline.functions.scoring import or_zero
+from stumpline.operators.balls import tally
 from stumpline.operators.constraints import exceeds_digits
-from stumpline.operators.documents import DOCUMENT, first_headers, tally
-from stumpline.plans.facts import obstacles, with_side_measures, with_team_ids
+from stumpline.operators.documents import DOCUMENT, first_headers
+from stumpline.plans.facts import listed_teams, obstacles, with_side_measures, with_team_ids
 from stumpline.schemas import FACT_HEADER, SIDE_MEASURE_DIGITS, SIDES, side_column
 from stumpline.warehouse import read_curated
 
@@ -19,7 +20,7 @@ _ROLES = ("bowler", "batter", "non_striker")
 def match_measure_width_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """The side measures that need more digits than the match fact declares."""
     curated = read_curated(spark, data_dir)
-    matches = with_side_measures(first_headers(curated.headers, *SIDES.values()), curated.deliveries)
+    headers = first_headers(curated.headers, *SIDES.values())
     measures = (
         F.struct(
             F.lit(side).alias("side"),
@@ -31,7 +32,12 @@ def match_measure_width_check(spark: SparkSession, data_dir: str) -> DataFrame:
         for side in SIDES
         for measure, digits in SIDE_MEASURE_DIGITS.items()
     )
-    return matches.select("match_id", F.inline(F.array(*measures))).where("overflows").drop("overflows")
+    return (
+        with_side_measures(headers, curated.deliveries)
+        .select("match_id", F.inline(F.array(*measures)))
+        .where("overflows")
+        .drop("overflows")
+    )
 
 
 def star_lookup_loss_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -40,10 +46,8 @@ def star_lookup_loss_report(spark: SparkSession, data_dir: str) -> DataFrame:
     This star keeps the matches that only lack a city, a winner or balls.
     """
     curated = read_curated(spark, data_dir)
-    teams = curated.roster.selectExpr("country AS team_name").distinct()
-    matches = with_team_ids(
-        first_headers(curated.headers, *FACT_HEADER), teams.withColumn("team_id", F.lit(0))
-    )
+    headers = first_headers(curated.headers, *FACT_HEADER)
+    matches = with_team_ids(headers, listed_teams(curated.roster))
     sizes = tally(curated.deliveries).groupBy(*DOCUMENT).agg(F.sum("n").alias("delivery_rows"))
 
     losses = obstacles()
@@ -71,9 +75,10 @@ def namesake_fanout_report(spark: SparkSession, data_dir: str) -> DataFrame:
         )
         .where(F.col("team_count") > 1)
     )
+    counts = (F.count_if(F.col("role") == n).alias(f"{role}_rows") for n, role in enumerate(_ROLES))
     uses = (
         curated.deliveries.select(F.posexplode(F.array(*_ROLES)).alias("role", "player_name"))
         .groupBy("player_name")
-        .agg(*(F.count_if(F.col("role") == n).alias(f"{role}_rows") for n, role in enumerate(_ROLES)))
+        .agg(*counts)
     )
     return namesakes.join(uses, "player_name", "left").fillna(0)

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from stumpline.functions.scoring import ball_place, is_ball, or_zero, total
+from stumpline.operators.balls import per_role, unpack
 from stumpline.operators.documents import DOCUMENT
 from stumpline.operators.sequences import leaders, look_back, running_totals
 from stumpline.sources.matches import Matches
@@ -13,12 +14,6 @@ from stumpline.sources.matches import Matches
 _FIFTY, _HUNDRED = 50, 100
 
 
-def _per_role(rows: DataFrame, **roles: Column) -> DataFrame:
-    """Repeat each row for every ``role`` in which it names a ``player``."""
-    named = F.create_map(*(part for role, name in roles.items() for part in (F.lit(role), name)))
-    return rows.select("*", F.explode(named).alias("role", "player")).dropna(subset="player")
-
-
 def batting_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     """The batting card of every innings: order, balls, runs, boundaries and dismissal."""
     counts = Matches.read(spark, data_dir).tally(
@@ -27,28 +22,36 @@ def batting_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
         where=F.col("extra_pos") == 0,
         extremes=[F.min(ball_place()).alias("first"), F.max(ball_place()).alias("last")],
     )
-    roles = _per_role(
+    roles = per_role(
         counts,
         faces=F.when(is_ball(), F.col("batter")),
         backs_up=F.when(is_ball(), F.col("non_striker")),
         is_out=F.col("player_out"),
     )
     faces, is_out = F.col("role") == "faces", F.col("role") == "is_out"
-    kind = F.coalesce("player_out_kind", F.lit("unknown")).alias("kind")
-    innings = ["match_id", "innings_pos", "team"]
-    cards = roles.groupBy(*innings, "player").agg(
+    kind = F.when(is_out, F.coalesce("player_out_kind", F.lit("unknown"))).alias("kind")
+    innings = [*DOCUMENT, "innings_pos", "team"]
+    measures = {
+        "balls": F.sum("n"),
+        "runs": F.sum(F.col("n") * F.col("runs")),
+        "fours": total("n", F.col("runs") == 4),
+        "sixes": total("n", F.col("runs") == 6),
+    }
+    # Numbers first: Spark hashes those, and sorts only the few rows that remain for the structs.
+    parts = roles.groupBy(*innings, "player", "role", "wicket_pos", kind).agg(
+        F.min("first").alias("first"),
+        F.max("last").alias("last"),
+        *(measure.alias(name) for name, measure in measures.items()),
+    )
+    cards = parts.groupBy(*innings, "player").agg(
         F.min(F.when(~is_out, F.struct("first", ~faces))).alias("entrance"),
-        total("n", faces).alias("balls"),
-        total(F.col("n") * F.col("runs"), faces).alias("runs"),
-        total("n", faces & (F.col("runs") == 4)).alias("fours"),
-        total("n", faces & (F.col("runs") == 6)).alias("sixes"),
-        F.max(F.when(is_out, F.struct("last", "wicket_pos", kind))).alias("dismissal"),
+        F.max(F.when(is_out, F.struct("last", "wicket_pos", "kind"))).alias("dismissal"),
+        *(total(name, faces).alias(name) for name in measures),
     )
     return cards.dropna(subset="entrance").select(
-        *innings,
-        "player",
+        *("match_id", "innings_pos", "team", "player"),
         F.row_number().over(Window.partitionBy(innings).orderBy("entrance")).alias("batting_order"),
-        *("balls", "runs", "fours", "sixes"),
+        *measures,
         F.coalesce("dismissal.kind", F.lit("not out")).alias("how_out"),
     )
 
@@ -60,7 +63,7 @@ def batting_career(spark: SparkSession, data_dir: str) -> DataFrame:
         *("batter", "runs", "player_out"),
         where=F.col("extra_pos") == 0,
     )
-    roles = _per_role(counts, faces=F.when(is_ball(), F.col("batter")), is_out=F.col("player_out"))
+    roles = per_role(counts, faces=F.when(is_ball(), F.col("batter")), is_out=F.col("player_out"))
     faces, runs = F.col("role") == "faces", F.col("runs")
     innings = roles.groupBy("team", F.col("player").alias("batter"), *DOCUMENT, "innings_pos").agg(
         total("n", faces).alias("balls"),
@@ -112,8 +115,11 @@ def batter_rolling_form(spark: SparkSession, data_dir: str, recent: int = 10) ->
 def fastest_hundreds(spark: SparkSession, data_dir: str, places: int = 20) -> DataFrame:
     """The hundreds of each match type that took the fewest balls. Ties share a place."""
     matches = Matches.read(spark, data_dir, "match_type").having("match_type")
-    balls = matches.delivery_rows("batter", or_zero("runs").alias("runs"), where=is_ball())
+    counts = matches.tally("batter", or_zero("runs").alias("runs"), where=is_ball())
     knock = [*DOCUMENT, "innings_pos", "batter"]
+    # Few batters score enough, and only their balls need to be put in order.
+    scored = F.sum(F.col("n") * F.greatest("runs", F.lit(0))).over(Window.partitionBy(knock))
+    balls = unpack(counts.withColumn("scored", scored).where(F.col("scored") >= _HUNDRED))
     so_far = (
         Window.partitionBy(knock)
         .orderBy("over_pos", "ball_pos")

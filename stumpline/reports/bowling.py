@@ -16,6 +16,7 @@ from stumpline.functions.scoring import (
     or_zero,
     total,
 )
+from stumpline.operators.balls import per_role
 from stumpline.operators.documents import DOCUMENT, RECORD
 from stumpline.operators.lookups import join_null_safe
 from stumpline.operators.sequences import leaders
@@ -87,8 +88,7 @@ def batter_bowler_matchups(spark: SparkSession, data_dir: str) -> DataFrame:
     counts = Matches.read(spark, data_dir).tally(
         "bowler", striker, victim, "runs", where=F.col("extra_pos") == 0
     )
-    roles = counts.selectExpr("*", "stack(2, true, striker, false, victim) AS (faces, batter)")
-    faces = F.col("faces")
+    faces = F.col("role") == "faces"
     measures = {
         "balls": total("n", faces),
         "runs": total(F.col("n") * F.col("runs"), faces),
@@ -97,8 +97,8 @@ def batter_bowler_matchups(spark: SparkSession, data_dir: str) -> DataFrame:
         "dismissals": total("n", ~faces),
     }
     per_match = (
-        roles.dropna(subset="batter")
-        .groupBy("batter", "bowler", *DOCUMENT)
+        per_role(counts, faces="striker", is_out="victim")
+        .groupBy(F.col("player").alias("batter"), "bowler", *DOCUMENT)
         .agg(*(measure.alias(name) for name, measure in measures.items()))
     )
     met = F.col("balls") > 0
@@ -120,13 +120,11 @@ def fielding_credits(spark: SparkSession, data_dir: str) -> DataFrame:
     strings = F.filter(listed, lambda name: F.schema_of_variant(name) == "STRING")
     names = F.array_remove(F.array_distinct(strings.cast("array<string>")), "")
     fielders = F.when(kind == _RETURN_CATCH, F.array("bowler")).otherwise(names)
+    counts = (total("n", kind.isin(*each)).alias(name) for name, each in _FIELDING_CREDITS.items())
     return (
         wickets.withColumn("fielder", F.explode(fielders))
         .groupBy("fielder")
-        .agg(
-            *(total("n", kind.isin(*kinds)).alias(name) for name, kinds in _FIELDING_CREDITS.items()),
-            F.count_distinct("match_id").alias("matches"),
-        )
+        .agg(*counts, F.count_distinct("match_id").alias("matches"))
     )
 
 

@@ -14,7 +14,7 @@ from stumpline.functions.scoring import (
     or_zero,
     total,
 )
-from stumpline.operators.documents import DOCUMENT
+from stumpline.operators.documents import DOCUMENT, RECORD
 from stumpline.sources.matches import Matches
 
 EXTRA_TYPES = ("wides", "noballs", "byes", "legbyes", "penalty")
@@ -141,7 +141,7 @@ def scoring_cube(spark: SparkSession, data_dir: str) -> DataFrame:
     match = ["match_id", "year", "match_type"]
     cells = (
         counts.withColumn("year", F.year("event_date"))
-        .groupBy(*match, "team", "phase")
+        .groupBy(*match, *RECORD, "team", "phase")
         .agg(
             F.sum("n").alias("balls"),
             F.sum(F.col("n") * ball_score()).alias("score"),

@@ -1,6 +1,7 @@
 -- The batting card of every innings.
 WITH crease AS (
-    SELECT *, unnest([batter, non_striker]) AS player, unnest([true, false]) AS faces FROM first_balls
+    SELECT *, unnest([batter, non_striker]) AS player,
+        unnest([true, false]) AS faces FROM first_balls
 ), cards AS (
     SELECT match_id, innings_pos, country AS team, player,
         min((over_pos, ball_pos, NOT faces)) AS entrance, count(*) FILTER (faces) AS balls,
@@ -15,6 +16,7 @@ WITH crease AS (
     GROUP BY ALL
 )
 SELECT * EXCLUDE (entrance, kind), coalesce(kind, 'not out') AS how_out,
-    row_number() OVER (PARTITION BY match_id, innings_pos, team ORDER BY entrance)::INT AS batting_order
+    row_number() OVER (PARTITION BY match_id, innings_pos, team ORDER BY entrance)::INT
+        AS batting_order
 FROM cards
 LEFT JOIN outs USING (match_id, innings_pos, team, player)

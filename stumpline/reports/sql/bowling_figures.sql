@@ -12,7 +12,8 @@ WITH faults AS (
     GROUP BY ALL
 )
 SELECT match_id, innings_pos, bowler, sum(legal)::BIGINT AS legal_balls,
-    count(*) FILTER (legal >= 6 AND conceded = 0) AS maidens, sum(conceded)::BIGINT AS runs_conceded,
+    count(*) FILTER (legal >= 6 AND conceded = 0) AS maidens,
+    sum(conceded)::BIGINT AS runs_conceded,
     (SELECT count(*) FROM first_wickets w WHERE by_bowler AND w.match_id = o.match_id
         AND w.innings_pos = o.innings_pos AND w.bowler = o.bowler) AS wickets,
     6 * runs_conceded / nullif(legal_balls, 0) AS economy

@@ -1,6 +1,7 @@
 -- Matches on every day, with trailing and yearly totals.
 WITH days AS (
-    SELECT unnest(generate_series(min(event_date), max(event_date), INTERVAL 1 DAY))::DATE AS full_dt
+    SELECT unnest(generate_series(min(event_date), max(event_date), INTERVAL 1 DAY))::DATE
+        AS full_dt
     FROM first_headers
 ), daily AS (
     SELECT full_dt, count(match_id) AS matches,

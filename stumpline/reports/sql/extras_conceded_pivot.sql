@@ -1,6 +1,7 @@
 -- Extras given away per team and year.
 WITH entries AS (
-    SELECT CASE country WHEN first_team THEN second_team WHEN second_team THEN first_team END AS team,
+    SELECT CASE country WHEN first_team THEN second_team WHEN second_team THEN first_team END
+        AS team,
         year(event_date)::INT AS year, extra_type, coalesce(extra_runs, 0) AS given
     FROM first_rows
     WHERE extra_type IS NOT NULL AND wicket_pos = 0

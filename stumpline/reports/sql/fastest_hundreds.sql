@@ -5,7 +5,8 @@ WITH progress AS (
     WHERE match_type IS NOT NULL
     WINDOW knock AS (PARTITION BY match_id, innings_pos, batter ORDER BY over_pos, ball_pos)
 ), hundreds AS (
-    SELECT match_id, innings_pos, batter, match_type, min(faced) FILTER (made >= 100) AS balls_to_hundred,
+    SELECT match_id, innings_pos, batter, match_type,
+        min(faced) FILTER (made >= 100) AS balls_to_hundred,
         sum(runs)::BIGINT AS final_runs
     FROM progress
     GROUP BY ALL

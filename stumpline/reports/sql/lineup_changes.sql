@@ -1,6 +1,7 @@
 -- Each team sheet against the one before it.
 WITH picks AS (
-    SELECT *, row_number() OVER (PARTITION BY team, player_name ORDER BY event_date, match_id) AS cap
+    SELECT *, row_number() OVER (PARTITION BY team, player_name ORDER BY event_date, match_id)
+        AS cap
     FROM first_sheets
     WHERE event_date IS NOT NULL
 ), sheets AS (

@@ -1,7 +1,8 @@
 -- Each innings over by over.
 WITH overs AS (
     SELECT match_id, innings_pos, over_no,
-        sum(if(extra_pos = 0 AND wicket_pos = 0, coalesce(runs, 0) + coalesce(extras, 0), 0))::BIGINT
+        sum(if(extra_pos = 0 AND wicket_pos = 0, coalesce(runs, 0) + coalesce(extras, 0),
+        0))::BIGINT
             AS score,
         count(player_out) FILTER (extra_pos = 0) AS wickets
     FROM first_rows

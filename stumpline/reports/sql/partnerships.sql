@@ -9,6 +9,7 @@ SELECT match_id, innings_pos, partnership_no,
     first(least(batter, non_striker) ORDER BY over_pos, ball_pos) AS player_1,
     first(greatest(batter, non_striker) ORDER BY over_pos, ball_pos) AS player_2,
     count(*) AS balls, sum(score)::BIGINT AS score,
-    last(so_far ORDER BY over_pos, ball_pos)::BIGINT AS score_at_end, count(player_out) = 0 AS unbroken
+    last(so_far ORDER BY over_pos, ball_pos)::BIGINT AS score_at_end,
+    count(player_out) = 0 AS unbroken
 FROM numbered
 GROUP BY ALL

@@ -10,7 +10,8 @@ WITH careers AS (
     JOIN first_sheets b USING (match_id, team)
     WHERE a.player_name <> b.player_name
     GROUP BY team, a.player_name, b.player_name
-    QUALIFY row_number() OVER (PARTITION BY team, a.player_name ORDER BY together DESC, top_teammate) = 1
+    QUALIFY row_number() OVER (PARTITION BY team, a.player_name ORDER BY together DESC,
+        top_teammate) = 1
 )
 SELECT * EXCLUDE (together), coalesce(together, 0) AS matches_together
 FROM careers

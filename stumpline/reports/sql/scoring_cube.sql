@@ -4,7 +4,8 @@ SELECT grouping(team, year, match_type, phase)::INT AS rolled_up, team, year, ma
     count(*) FILTER (runs = 4) AS fours, count(*) FILTER (runs = 6) AS sixes
 FROM (
     SELECT *, country AS team, year(event_date)::INT AS year,
-        CASE WHEN over_no <= 10 THEN 'opening' WHEN over_no <= 40 THEN 'middle' ELSE 'closing' END AS phase
+        CASE WHEN over_no <= 10 THEN 'opening' WHEN over_no <= 40 THEN 'middle' ELSE 'closing' END
+            AS phase
     FROM first_balls
 )
 GROUP BY CUBE (team, year, match_type, phase)

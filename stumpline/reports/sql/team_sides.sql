@@ -2,7 +2,8 @@
 SELECT *, CASE WHEN winner = team THEN 'won' WHEN winner = opponent THEN 'lost'
     WHEN match_result = 'Tie' THEN 'tied' ELSE 'undecided' END AS outcome
 FROM (
-    SELECT *, unnest([first_team, second_team]) AS team, unnest([second_team, first_team]) AS opponent
+    SELECT *, unnest([first_team, second_team]) AS team,
+        unnest([second_team, first_team]) AS opponent
     FROM first_headers
     WHERE first_team <> second_team
 )

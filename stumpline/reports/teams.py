@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from stumpline.functions.labels import first_that_applies
 from stumpline.functions.scoring import BALLS_PER_OVER, ball_score, in_main_innings, is_ball, total
-from stumpline.operators.documents import DOCUMENT, tally
+from stumpline.operators.balls import tally
+from stumpline.operators.documents import DOCUMENT
 from stumpline.operators.lookups import join_null_safe
 from stumpline.operators.sequences import running_totals
 from stumpline.operators.stages import checkpoint

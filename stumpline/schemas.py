@@ -16,6 +16,7 @@ class TableSpec:
 
     ``foreign_keys`` maps a column to the name of the table whose primary key it
     holds. ``widths`` limits text to so many characters and integers to so many digits.
+    ``options`` go to the Parquet writer.
     """
 
     layer: str
@@ -25,6 +26,7 @@ class TableSpec:
     foreign_keys: Mapping[str, str] = field(default_factory=dict)
     required: tuple[str, ...] = ()
     widths: Mapping[str, int] = field(default_factory=dict)
+    options: Mapping[str, str] = field(default_factory=dict)
 
     @property
     def ddl(self) -> str:
@@ -80,7 +82,13 @@ LANDED_FILES = TableSpec(
     },
 )
 
-MATCH_RAW = TableSpec("raw", "match_raw", {**LINEAGE, **typed("string", "meta", "info", "innings")})
+MATCH_RAW = TableSpec(
+    "raw",
+    "match_raw",
+    {**LINEAGE, **typed("string", "meta", "info", "innings")},
+    # Spark reads up to 4096 rows of a row group at once, which of these would be 300 MB.
+    options={"parquet.block.row.count.limit": "500"},
+)
 
 MATCH_DETAILS = TableSpec(
     "curated",

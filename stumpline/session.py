@@ -17,6 +17,8 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.files.openCostInBytes": str(256 * 1024),
     # Lets a task write accepted and rejected rows side by side instead of sorting them first.
     "spark.sql.maxConcurrentOutputFileWriters": "12",
+    # A refresh compiles more classes than the default cache holds, and the next needs the same.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every expression triples the time to declare a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

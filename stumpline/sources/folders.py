@@ -45,7 +45,12 @@ class Folder:
         """The names directly inside this folder; none if it does not exist."""
         if not self.exists():
             return []
-        return [entry.getPath().getName() for entry in self._file_system.listStatus(self._location)]
+        # Printed inside the JVM, since fetching thousands of entries singly would take seconds.
+        jvm = self.spark._jvm
+        entries = self._file_system.listStatus(self._location)
+        paths = getattr(jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(entries)
+        printed = getattr(jvm, "org.apache.commons.lang3.ArrayUtils").toString(paths)
+        return f",{printed[1:-1]}".split(f",{self.qualified()}/")[1:]
 
     def create(self) -> None:
         self._file_system.mkdirs(self._location)

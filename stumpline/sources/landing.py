@@ -45,13 +45,18 @@ def _open_folders(entries: DataFrame, uri: str, recursive: bool) -> DataFrame:
         def contents(name: str) -> Iterator[dict]:
             found = [file_system.get_file_info(posixpath.join(root, name).rstrip("/"))]
             if not found[0].is_file:
-                selector = arrow_fs.FileSelector(found[0].path, True, recursive)
-                found = file_system.get_file_info(selector)
+                found = file_system.get_file_info(
+                    arrow_fs.FileSelector(found[0].path, allow_not_found=True, recursive=recursive)
+                )
             for entry in found:
                 relative = entry.path[len(root) :].lstrip("/")
-                if not any(part.startswith((".", "_")) for part in relative.split("/")):
-                    micros = entry.mtime_ns // 1000 if entry.is_file else None
+                if any(part.startswith((".", "_")) for part in relative.split("/")):
+                    continue
+                if entry.is_file:
+                    micros = entry.mtime_ns // 1000
                     yield {"file_name": relative, "size_bytes": entry.size, "micros": micros}
+                elif not recursive:
+                    yield {"file_name": relative}
 
         for batch in batches:
             yield batch.filter(batch["size_bytes"].is_valid())

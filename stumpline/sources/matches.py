@@ -7,7 +7,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
-from stumpline.operators import documents
+from stumpline.operators import balls, documents
 from stumpline.schemas import DELIVERIES, MATCH_DETAILS, MATCH_PLAYERS
 from stumpline.sources.tables import read_table
 
@@ -50,13 +50,13 @@ class Matches:
     def tally(
         self, *by: Column | str, where: Column | None = None, extremes: Sequence[Column] = ()
     ) -> DataFrame:
-        """Counts, ``n``, of the delivery rows; see ``documents.tally``."""
-        counts = documents.tally(self._deliveries(where), *by, extremes=extremes)
-        return documents.of_documents(counts, self.headers)
+        """Counts, ``n``, of the delivery rows, partitioned by document; see ``balls.tally``."""
+        counts = balls.tally(self._deliveries(where), *by, extremes=extremes)
+        return balls.by_document(counts, self.headers)
 
     def delivery_rows(self, *columns: Column | str, where: Column | None = None) -> DataFrame:
-        """Single delivery rows; see ``documents.distinct_rows``."""
-        return documents.distinct_rows(self._deliveries(where), self.headers, *columns)
+        """Single delivery rows, each once, with their positions and ``columns``."""
+        return balls.unpack(self.tally(*columns, where=where))
 
     def _deliveries(self, condition: Column | None) -> DataFrame:
         rows = read_table(self.headers.sparkSession, self.data_dir, DELIVERIES)

@@ -13,6 +13,7 @@ Stored rows are never deleted. Whatever a write replaces is kept under
 from __future__ import annotations
 
 from collections.abc import Sequence
+from concurrent.futures import Future
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -25,6 +26,10 @@ _LOAD_PREFIX = "load="
 _ACCEPTED = "accepted"
 
 
+class StaleTableError(RuntimeError):
+    """A table cannot be extended, because the table it was built from has been replaced."""
+
+
 @dataclass(frozen=True)
 class Load:
     """One write to a table: its number, and whether it replaces what the table held."""
@@ -61,18 +66,25 @@ class Table:
         columns = {**self.spec.columns, "reason": "string"}
         return Table(self.root, TableSpec(self.spec.layer, f"{self.spec.name}_rejects", columns))
 
-    def loads(self, after: int = 0, through: int | None = None) -> list[int]:
-        """The numbers of the stored loads in a range, ascending."""
+    def loads(self, after: int = 0) -> list[int]:
+        """The numbers of the stored loads, ascending."""
         names = (name for name in self.folder.names() if name.startswith(_LOAD_PREFIX))
         numbers = sorted(int(name.removeprefix(_LOAD_PREFIX)) for name in names)
-        return [n for n in numbers if n > after and (through is None or n <= through)]
+        return [number for number in numbers if number > after]
 
     def last_load(self) -> int:
         """The highest stored load, or 0 for a table that was never written."""
         return max(self.loads(), default=0)
 
-    def next_load(self) -> Load:
-        return Load(self.last_load() + 1)
+    def next_load(self, replaces: bool = False) -> Load:
+        return Load(self.last_load() + 1, replaces)
+
+    def pending_from(self, source: Table) -> list[int]:
+        """The loads of the table that feeds this one which this one has not taken yet."""
+        taken, offered = self.last_load(), source.loads()
+        if taken and taken not in offered:
+            raise StaleTableError(f"{source.spec.name} was replaced; rebuild {self.spec.name}")
+        return [number for number in offered if number > taken]
 
     def read(self, loads: Sequence[int] | None = None) -> DataFrame:
         """All rows, or those of some loads, with their ``load``. Other loads are not listed."""
@@ -105,10 +117,16 @@ class Table:
         number = F.regexp_extract("_metadata.file_path", f"/{_LOAD_PREFIX}([0-9]+)/[^/]+$", 1)
         return reader.parquet(self.folder.path).withColumn("load", number.cast("int"))
 
-    def write(self, rows: DataFrame, load: Load) -> None:
-        """Store rows as one load. Columns are bound by name and cast to their declared types."""
+    def write(self, rows: DataFrame, load: Load, not_before: Future | None = None) -> None:
+        """Store rows as one load. Columns are bound by name and cast to their declared types.
+
+        With ``not_before``, the load is published only once that other job has succeeded.
+        """
+        writer = rows.selectExpr(*self.spec.casts).write
         with self.layer.staging(self.spec.name) as staged:
-            rows.selectExpr(*self.spec.casts).write.parquet(staged.path)
+            writer.options(**self.spec.options).parquet(staged.path)
+            if not_before:
+                not_before.result()
             self.publish(staged, load)
 
     def write_checked(self, rows: DataFrame, loads: Sequence[Load]) -> None:
@@ -117,9 +135,9 @@ class Table:
         Each row goes to the one of ``loads`` that its ``load`` column numbers.
         """
         reason = f"nvl(reason, '{_ACCEPTED}') AS reason"
-        labelled = rows.selectExpr(*self.spec.casts, "load", reason)
+        writer = rows.selectExpr(*self.spec.casts, "load", reason).write
         with self.layer.staging(self.spec.name) as staged:
-            labelled.write.partitionBy("load", "reason").parquet(staged.path)
+            writer.options(**self.spec.options).partitionBy("load", "reason").parquet(staged.path)
             for load in loads:
                 self._publish_checked(staged, load)
 

@@ -6,6 +6,8 @@ be filled by one and kept current by the other.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -19,12 +21,16 @@ from stumpline.warehouse import Warehouse
 
 
 def start_file_ingest(
-    warehouse: Warehouse, landing: str, every: str | None = EVERY_THREE_MINUTES
+    warehouse: Warehouse,
+    landing: str,
+    every: str | None = EVERY_THREE_MINUTES,
+    then: Callable[[Warehouse], object] | None = None,
 ) -> StreamingQuery:
     """Append files to the raw table as they land, however far they are backdated.
 
     Each micro-batch is checked against the raw table. So a file loads once even
     if Spark repeats the batch, the checkpoint is lost, or a bulk load came first.
+    ``then`` is called after each batch, for instance to carry it on into the star.
     """
     raw = warehouse.match_raw
 
@@ -35,6 +41,8 @@ def start_file_ingest(
                 store_files(raw, files, raw.next_load())
         finally:
             files.unpersist()
+        if then:
+            then(warehouse)
 
     return feed(raw, watch_files(warehouse.spark, landing), store, every)
 
@@ -46,7 +54,7 @@ def start_curated_consumer(
     raw = warehouse.match_raw
 
     def store(batch: DataFrame, _: int) -> None:
-        rows = batch.where(F.col("load") > table.last_load())
+        rows = batch.where(F.col("load").isin(table.pending_from(raw)))
         loads = sorted(rows.agg(F.collect_set("load")).first()[0])
         if loads:
             store_curated(table, rows, [*map(Load, loads)])

@@ -36,6 +36,6 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tabl
 
 def _in_order(rows: DataFrame | pa.Table) -> pa.Table:
     table = rows.toArrow() if isinstance(rows, DataFrame) else rows
-    floats_last = sorted(table.schema, key=lambda field: (pa.types.is_floating(field.type), field.name))
-    names = [field.name for field in floats_last]
+    # Floats come last, so that their small differences cannot change the order.
+    names = sorted(table.column_names, key=lambda name: (table[name].type == pa.float64(), name))
     return table.select(names).sort_by([(name, "ascending") for name in names])
