@@ -30,12 +30,12 @@ def total(value: Column | str, where: Column) -> Column:
 
 def is_ball() -> Column:
     """The one row that stands for its ball. Wides and no-balls are balls too."""
-    return (F.col("extra_pos") == 0) & (F.col("wicket_pos") == 0)
+    return F.expr("extra_pos = 0 AND wicket_pos = 0")
 
 
 def is_wicket() -> Column:
     """The one row that stands for a dismissal."""
-    return F.col("player_out").isNotNull() & (F.col("extra_pos") == 0)
+    return F.expr("player_out IS NOT NULL AND extra_pos = 0")
 
 
 def is_bowler_wicket() -> Column:
@@ -45,17 +45,17 @@ def is_bowler_wicket() -> Column:
 
 def is_extra_entry() -> Column:
     """The one row that stands for one type of extra on a ball."""
-    return F.col("extra_type").isNotNull() & (F.col("wicket_pos") == 0)
+    return F.expr("extra_type IS NOT NULL AND wicket_pos = 0")
 
 
 def is_boundary() -> Column:
     """Whether the batter scored four or six; false if the runs are unknown."""
-    return or_zero("runs").isin(4, 6)
+    return F.expr("coalesce(runs, 0) IN (4, 6)")
 
 
 def in_main_innings() -> Column:
     """Leaves out the one-over deciders that follow a tie."""
-    return F.col("innings_pos").isin(0, 1)
+    return F.expr("innings_pos IN (0, 1)")
 
 
 def ball_score() -> Column:
@@ -65,7 +65,7 @@ def ball_score() -> Column:
 
 def ball_place() -> Column:
     """One number that sorts the balls of an innings into playing order."""
-    return F.shiftleft(F.col("over_pos").cast("bigint"), 32) + F.col("ball_pos")
+    return F.expr("shiftleft(bigint(over_pos), 32) + ball_pos")
 
 
 def fielding_team(first: str = "first_team", second: str = "second_team") -> Column:

@@ -12,6 +12,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from stumpline.operators.lookups import fit_broadcast
+
 RECORD = ("stg_file_name", "stg_file_row_number")
 DOCUMENT = ("match_id", *RECORD)
 SENDING_ORDER = ("stg_modified_ts", *RECORD)
@@ -44,3 +46,14 @@ def latest_headers(headers: DataFrame, *columns: str) -> DataFrame:
 def of_documents(rows: DataFrame, headers: DataFrame) -> DataFrame:
     """Keep the rows that belong to the given documents, and add the headers' columns."""
     return with_match_id(rows).join(headers.drop("stg_modified_ts"), list(DOCUMENT))
+
+
+def narrow_to(rows: DataFrame, headers: DataFrame) -> DataFrame:
+    """Drop other matches' rows during the scan, if the wanted ids are few enough to broadcast.
+
+    This only saves work. The caller must still join with the headers.
+    """
+    rows, wanted = with_match_id(rows), headers.select("match_id")
+    if fit_broadcast(wanted):
+        return rows.join(F.broadcast(wanted), "match_id", "left_semi")
+    return rows

@@ -14,20 +14,23 @@ from pyspark.sql import functions as F
 
 from stumpline.operators.stages import union_all
 
-# What a dimension's row takes in a hash table apart from its name.
-_BYTES_PER_MEMBER = 64
+# What a row takes in a hash table apart from its text.
+_BYTES_PER_ROW = 64
 
 
-def fit_broadcast(*names: DataFrame) -> bool:
-    """Whether dimensions, each given by its one text column, together fit a broadcast.
+def fit_broadcast(*sides: DataFrame) -> bool:
+    """Whether narrow frames together stay within the session's broadcast limit.
 
-    The limit is the session's. Spark's own estimate would go by compressed files.
+    They are measured. Spark's own estimate goes by compressed files and, after a
+    join or a checkpoint, can be off by orders of magnitude.
     """
-    spark = names[0].sparkSession
-    limit = spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    members = union_all(each.toDF("name") for each in names)
-    size = members.agg(F.sum(F.octet_length("name") + _BYTES_PER_MEMBER)).first()[0]
-    return (size or 0) <= limit
+
+    def row_sizes(rows: DataFrame) -> DataFrame:
+        text = F.concat_ws("", *(name for name, kind in rows.dtypes if kind == "string"))
+        return rows.select((F.octet_length(text) + _BYTES_PER_ROW).alias("bytes"))
+
+    limit = sides[0].sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return (union_all(map(row_sizes, sides)).agg(F.sum("bytes")).first()[0] or 0) <= limit
 
 
 def join_null_safe(

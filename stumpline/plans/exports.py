@@ -115,7 +115,7 @@ def labelled_deliveries(warehouse: Warehouse) -> DataFrame:
     matches = _with_setting(warehouse.match_fact.rows(), warehouse)
     matches = _with_teams(matches, warehouse, "team_a_id", "team_b_id")
 
-    if fit_broadcast(teams.select("team_name"), players.select("player_name")):
+    if fit_broadcast(teams, players):
         rows = fact.join(matches.hint("shuffle_hash"), "match_id")
         for role, names in dimension_of.items():
             rows = rows.join(F.broadcast(names.toDF(f"{role}_id", role)), f"{role}_id", "left")

@@ -197,7 +197,7 @@ def delivery_fact_rows(
     values = ("runs", "extra_runs", "extra_type", "player_out", "player_out_kind")
     packed = tally(deliveries, over_offset(), "country", *PLAYER_ROLES, *values)
     sides = matches.select(*DOCUMENT, "first_team", "second_team", "team_a_id", "team_b_id")
-    if fit_broadcast(teams.select("team_name"), players.select("player_name")):
+    if fit_broadcast(teams, players):
         keyed = _keyed_by_broadcast(packed, sides, teams, players)
     else:
         keyed = _keyed_per_match(packed, deliveries, sides, teams, players)

@@ -14,7 +14,13 @@ from pyspark.sql import functions as F
 from stumpline.functions.dates import is_before
 from stumpline.functions.scoring import ball_score, is_ball
 from stumpline.operators.balls import by_document, over_offset, tally, unpack
-from stumpline.operators.documents import RECORD, SENDING_ORDER, latest_headers, with_match_id
+from stumpline.operators.documents import (
+    RECORD,
+    SENDING_ORDER,
+    latest_headers,
+    narrow_to,
+    with_match_id,
+)
 from stumpline.operators.stages import checkpoint
 from stumpline.plans.backfill import MIDPOINT
 from stumpline.schemas import DELIVERIES, MATCH_DETAILS, POSITIONS, TableSpec
@@ -58,7 +64,7 @@ class CurrentMatches:
 
         placing = (_KEY, *RECORD, *POSITIONS, "over_no")
         values = [name for name in DELIVERIES.columns if name not in placing]
-        packed = tally(deliveries, over_offset(), *values)
+        packed = tally(narrow_to(deliveries, newer), over_offset(), *values)
         balls = unpack(by_document(packed, newer.select("match_id", *RECORD)))
         replaced = newer.select(F.col("match_id").alias(_KEY))
         for table, arrived in ((self.deliveries, balls), (self.headers, newer)):

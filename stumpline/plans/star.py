@@ -15,7 +15,13 @@ from pyspark.sql import functions as F
 
 from stumpline.functions.scoring import or_zero
 from stumpline.operators.constraints import key_violations
-from stumpline.operators.documents import DOCUMENT, SENDING_ORDER, first_headers, with_match_id
+from stumpline.operators.documents import (
+    DOCUMENT,
+    SENDING_ORDER,
+    first_headers,
+    narrow_to,
+    with_match_id,
+)
 from stumpline.operators.stages import checkpoint, in_background, side_by_side, union_all
 from stumpline.plans.dimensions import store_header_dimensions, store_players, store_teams
 from stumpline.plans.facts import delivery_fact_rows, match_fact_rows, screen_matches
@@ -47,9 +53,11 @@ def choose_matches(warehouse: Warehouse, headers: DataFrame, load: Load) -> Data
     screened = checkpoint(screen_matches(first, warehouse.team_dim.read()))
     loadable = F.size("reasons") == 0
 
-    skipped = _absent(screened.where(~loadable), warehouse.skipped_matches, load)
-    if skipped is not None:
-        warehouse.skipped_matches.write(skipped, load)
+    skipped, recorded = screened.where(~loadable), warehouse.skipped_matches
+    if not load.replaces and recorded.last_load():
+        skipped = _lacking(skipped, recorded.read())
+    if load.replaces or not skipped.isEmpty():
+        recorded.write(skipped, load)
     return screened.where(loadable).drop("reasons")
 
 
@@ -59,25 +67,34 @@ def waiting_matches(warehouse: Warehouse) -> DataFrame:
     return warehouse.skipped_matches.rows().join(loaded, "match_id", "left_anti")
 
 
-def _absent(matches: DataFrame, table: Table, load: Load, after: int = 0) -> DataFrame | None:
-    """The matches without a row in the table's loads ``after`` a number; ``None`` if idle."""
-    if load.replaces:
-        return matches
-    if table.loads(after):
-        present = table.kept_by(load, after).select("match_id").distinct()
-        matches = checkpoint(matches.join(present, "match_id", "left_anti"))
-    return None if matches.isEmpty() else matches
+def _lacking(matches: DataFrame, stored: DataFrame) -> DataFrame:
+    return checkpoint(matches.join(stored.select("match_id").distinct(), "match_id", "left_anti"))
+
+
+def _still_to_store(
+    fact: Table, matches: DataFrame, deliveries: DataFrame, load: Load, settled: int
+) -> tuple[DataFrame, DataFrame]:
+    """The matches that a fact lacks, and delivery rows that include theirs.
+
+    The loads up to ``settled`` are known to hold none of the matches and are not read.
+    """
+    unsettled = [] if load.replaces else fact.loads(after=settled)
+    if not unsettled:
+        return matches, deliveries
+    matches = _lacking(matches, fact.read(unsettled))
+    return matches, narrow_to(deliveries, matches)
 
 
 def store_match_fact(
     warehouse: Warehouse, matches: DataFrame, deliveries: DataFrame, load: Load, settled: int = 0
 ) -> None:
-    """Insert the matches that the fact lacks. Loads up to ``settled`` are known to lack them."""
-    absent = _absent(matches, warehouse.match_fact, load, settled)
-    if absent is not None:
+    """Insert the matches that the match fact lacks."""
+    fact = warehouse.match_fact
+    matches, deliveries = _still_to_store(fact, matches, deliveries, load, settled)
+    if load.replaces or not matches.isEmpty():
         dimensions = warehouse.date_dim, warehouse.match_type_dim, warehouse.venue_dim
-        rows = match_fact_rows(absent, deliveries, *(table.read() for table in dimensions))
-        warehouse.match_fact.write(rows.sortWithinPartitions("match_id"), load)
+        rows = match_fact_rows(matches, deliveries, *(table.read() for table in dimensions))
+        fact.write(rows.sortWithinPartitions("match_id"), load)
 
 
 def _delivery_rows(warehouse: Warehouse, matches: DataFrame, deliveries: DataFrame) -> DataFrame:
@@ -91,10 +108,10 @@ def store_facts(
     """Insert what each fact lacks. Both are computed at once; the match fact is published first."""
     store_matches = partial(store_match_fact, warehouse, matches, deliveries, load, settled)
     with in_background(warehouse.spark, store_matches) as match_fact:
-        absent = _absent(matches, warehouse.delivery_fact, load, settled)
-        if absent is not None and (load.replaces or _has_balls(absent, deliveries)):
-            rows = _delivery_rows(warehouse, absent, deliveries)
-            warehouse.delivery_fact.write(rows, load, not_before=match_fact)
+        fact = warehouse.delivery_fact
+        matches, deliveries = _still_to_store(fact, matches, deliveries, load, settled)
+        if load.replaces or _has_balls(matches, deliveries):
+            fact.write(_delivery_rows(warehouse, matches, deliveries), load, not_before=match_fact)
 
 
 def _has_balls(matches: DataFrame, deliveries: DataFrame) -> bool:

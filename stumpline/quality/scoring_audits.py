@@ -16,13 +16,13 @@ from stumpline.functions.scoring import (
     or_zero,
     total,
 )
-from stumpline.operators.balls import per_role, tally
+from stumpline.operators.balls import by_document, per_role, tally
 from stumpline.operators.documents import (
     DOCUMENT,
     RECORD,
     SENDING_ORDER,
     identified,
-    of_documents,
+    narrow_to,
     with_match_id,
 )
 from stumpline.operators.stages import checkpoint
@@ -158,20 +158,26 @@ def resent_match_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     versions = resent.unpivot("match_id", ["first", "last"], "version", "header").select(
         "match_id", "version", *(f"header.{name}" for name in RECORD)
     )
-    balls = of_documents(read_table(spark, data_dir, DELIVERIES).where(is_ball()), versions)
-    readings = balls.groupBy("match_id", *_PLACE, *_COMPARED_BALL).agg(
-        *(F.bool_or(F.col("version") == name).alias(f"in_{name}") for name in ("first", "last"))
-    )
-    places = readings.groupBy("match_id", *_PLACE).agg(
-        F.when(F.count("*") > 1, "changed")
-        .when(~F.bool_or("in_first"), "added")
-        .when(~F.bool_or("in_last"), "removed")
-        .otherwise("same")
-        .alias("change")
-    )
-    changes = ("added", "removed", "changed", "same")
-    counts = places.groupBy("match_id").agg(
-        *(F.count_if(F.col("change") == name).alias(name) for name in changes)
+    balls = narrow_to(read_table(spark, data_dir, DELIVERIES).where(is_ball()), resent)
+    packed = by_document(tally(balls, *_COMPARED_BALL), versions)
+
+    # A packed row has a bit for each place where its document has that very ball.
+    stretch = ["match_id", "innings_pos", "over_word", "ball_word"]
+    readings = packed.groupBy(*stretch, *_COMPARED_BALL).agg(
+        F.expr("bit_or(if(version = 'first', places, 0)) AS was"),
+        F.expr("bit_or(if(version = 'last', places, 0)) AS now"),
+    )
+    changes = {
+        "added": "bit_or(now) & ~bit_or(was)",
+        "removed": "bit_or(was) & ~bit_or(now)",
+        "changed": "bit_or(was) & bit_or(now) & ~bit_or(was & now)",
+        "same": "bit_or(was & now)",
+    }
+    counts = (
+        readings.groupBy(stretch)
+        .agg(*(F.bit_count(F.expr(places)).alias(name) for name, places in changes.items()))
+        .groupBy("match_id")
+        .agg(*(F.sum(name).alias(name) for name in changes))
     )
     return resent.join(counts, "match_id", "left").select(
         "match_id",

@@ -19,6 +19,8 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.maxConcurrentOutputFileWriters": "12",
     # A refresh compiles more classes than the default cache holds, and the next needs the same.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # A job that runs for weeks must not keep every intermediate result it ever checkpointed.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording the Python call site of every expression triples the time to declare a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

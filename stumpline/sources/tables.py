@@ -102,11 +102,9 @@ class Table:
         """All rows, with the declared columns only."""
         return self.read().select(*self.spec.columns)
 
-    def kept_by(self, load: Load, after: int = 0) -> DataFrame:
-        """The rows, of loads after a given one, that writing ``load`` leaves in place."""
-        if load.replaces:
-            return self.read([])
-        return self.read(self.loads(after) if after else None)
+    def kept_by(self, load: Load) -> DataFrame:
+        """The stored rows that writing ``load`` leaves in place."""
+        return self.read([] if load.replaces else None)
 
     def read_stream(self) -> DataFrame:
         """The table as a stream. A micro-batch always holds whole loads."""
