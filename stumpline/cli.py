@@ -17,9 +17,10 @@ from stumpline.quality import landing as landing_checks
 from stumpline.quality.star_integrity import broken_rules
 from stumpline.reports import batting, bowling, dashboard, estimates, innings, squads, teams
 from stumpline.session import build_session
+from stumpline.streaming import live_tables
 from stumpline.streaming.layers import start_file_ingest
 from stumpline.streaming.runs import EVERY_THREE_MINUTES, await_all
-from stumpline.warehouse import Warehouse, read_curated
+from stumpline.warehouse import Curated, Warehouse, read_curated
 
 
 def full_load(spark: SparkSession, landing: str, warehouse: str) -> DataFrame:
@@ -40,6 +41,19 @@ def watch(
     await_all([start_file_ingest(target, landing, every, then=end_to_end.carry_forward)])
 
 
+def live(spark: SparkSession, warehouse: str, every: str = EVERY_THREE_MINUTES) -> None:
+    """Keep the scoreboard, team results and document readiness current from the curated tables."""
+    target = Warehouse(spark, warehouse)
+    streams = Curated(*(table.read_stream() for table in target.curated_tables))
+    await_all(
+        [
+            live_tables.start_scoreboard(target, streams.deliveries, every),
+            live_tables.start_team_results(target, streams.headers, every),
+            live_tables.start_document_readiness(target, streams, every),
+        ]
+    )
+
+
 def rebuild(spark: SparkSession, warehouse: str) -> None:
     """Create the curated tables and the star anew from the raw table."""
     end_to_end.rebuild(Warehouse(spark, warehouse))
@@ -86,6 +100,7 @@ COMMANDS = (
     full_load,
     refresh,
     watch,
+    live,
     rebuild,
     merge_corrections,
     export,

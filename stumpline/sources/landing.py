@@ -22,13 +22,12 @@ from pyspark.sql import functions as F
 
 from stumpline.functions.dates import utc_from_micros
 from stumpline.sources.folders import Folder
+from stumpline.sources.tables import ANY_FILE_AGE
 
 # Folder levels that are dealt out among tasks; below them a task walks its whole subtree.
 _SHARED_LEVELS = 2
 _BYTES_PER_TASK = 512 * 1024 * 1024
 _BYTES_PER_BATCH = 8 * 1024 * 1024
-# Spark's default of seven days would silently skip files that are backdated further.
-ANY_FILE_AGE = "365000d"
 
 
 def _arrow_uri(spark: SparkSession, landing: str) -> str:

@@ -22,6 +22,9 @@ from pyspark.sql import functions as F
 from stumpline.schemas import TableSpec
 from stumpline.sources.folders import Folder
 
+# A file stream's default of seven days would silently skip files that are backdated further.
+ANY_FILE_AGE = "365000d"
+
 _LOAD_PREFIX = "load="
 _ACCEPTED = "accepted"
 
@@ -109,11 +112,11 @@ class Table:
     def read_stream(self) -> DataFrame:
         """The table as a stream. A micro-batch always holds whole loads."""
         self.folder.create()
-        reader = self.spark.readStream.schema(self.spec.ddl).option("recursiveFileLookup", True)
+        rows = watch_table(self.spark, self.folder.path, self.spec)
         # The number is taken from the path, because a stream that starts on an
         # empty table would never learn that ``load`` is a partition column.
         number = F.regexp_extract("_metadata.file_path", f"/{_LOAD_PREFIX}([0-9]+)/[^/]+$", 1)
-        return reader.parquet(self.folder.path).withColumn("load", number.cast("int"))
+        return rows.withColumn("load", number.cast("int"))
 
     def write(self, rows: DataFrame, load: Load, not_before: Future | None = None) -> None:
         """Store rows as one load. Columns are bound by name and cast to their declared types.
@@ -186,3 +189,9 @@ def read_table(spark: SparkSession, data_dir: str, spec: TableSpec) -> DataFrame
     if stored.folder.exists():
         return stored.rows()
     raise FileNotFoundError(f"neither {loose.path} nor {stored.folder.path} exists")
+
+
+def watch_table(spark: SparkSession, folder: str, spec: TableSpec) -> DataFrame:
+    """Stream the Parquet files that appear anywhere under a folder, with a declared schema."""
+    reader = spark.readStream.schema(spec.ddl)
+    return reader.options(recursiveFileLookup=True, maxFileAge=ANY_FILE_AGE).parquet(folder)

@@ -38,7 +38,8 @@ class KeyedTable:
         """
         earlier = self.table.loads()
         if len(earlier) < self.compact_after:
-            self.table.write(changes, load)
+            # A stream has one partition per state store, and each would leave a tiny file.
+            self.table.write(changes.hint("rebalance"), load)
             return
         added = changes.selectExpr(*self.table.spec.casts, f"{load.number} AS load")
         self.table.write(self.latest(self.table.read().unionByName(added)), load)

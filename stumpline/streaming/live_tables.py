@@ -12,9 +12,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from stumpline.functions.dates import monday_of, seconds_between
-from stumpline.functions.scoring import ball_place, ball_score, is_ball, is_wicket
+from stumpline.functions.scoring import ball_place, ball_score, is_ball, is_wicket, total
 from stumpline.operators.documents import DOCUMENT, RECORD, first_headers, identified
-from stumpline.operators.stages import union_all
+from stumpline.operators.stages import checkpoint, union_all
 from stumpline.reports.teams import per_team
 from stumpline.schemas import TableSpec, typed
 from stumpline.sources.tables import Load
@@ -24,6 +24,8 @@ from stumpline.warehouse import Curated, Warehouse
 
 _BACKDATED_AFTER_SECONDS = 24 * 60 * 60
 _RECORD = {"stg_file_name": "string", "stg_file_row_number": "bigint"}
+_RESULT = {**typed("string", "first_team", "second_team", "winner"), "event_date": "date"}
+_MATCH_LEDGER = TableSpec("live", "match_ledger", {"match_id": "bigint", **_RESULT, "sign": "int"})
 
 
 def _live_table(
@@ -79,40 +81,41 @@ def start_team_results(
 
     A match counts once, by its earliest document. If that arrives late it takes
     the place of the one counted so far, which may have named other teams. So
-    every team that a changed match has ever named is counted afresh.
+    matches are posted to a ledger with a ``sign``, in which a replaced document is
+    reversed, and the results of the teams that a batch touches are summed from it.
     """
-    values = {**typed("string", "first_team", "second_team", "winner"), "event_date": "date"}
-    counted = _live_table(warehouse, "counted_matches", {"match_id": "bigint"}, values)
-    results = _team_results(warehouse)
-
-    def recount(changed: DataFrame) -> DataFrame:
-        before = counted.read()
-        withdrawn = before.join(changed, "match_id", "left_semi")
-        teams = per_team(withdrawn.unionByName(changed)).select("team").distinct()
-        after = before.join(changed, "match_id", "left_anti").unionByName(changed)
-        totals = (
-            per_team(after)
-            .groupBy("team")
-            .agg(
-                F.count("*").alias("played"),
-                F.count_if(F.col("winner") == F.col("team")).alias("won"),
-                F.count_if(F.col("winner") == F.col("opponent")).alias("lost"),
-                F.max("event_date").alias("last_date"),
-            )
-        )
-        return teams.join(totals, "team", "left").fillna(0)
+    ledger, results = warehouse.table(_MATCH_LEDGER), _team_results(warehouse)
 
     def upsert(batch: DataFrame, load: Load) -> None:
-        changed = batch.select("match_id", *values).persist()
-        try:
-            # The matches go last: until they are stored, a repeat can still see what to withdraw.
-            if load.number > results.table.last_load():
-                results.upsert(recount(changed), load)
-            counted.upsert(changed, load)
-        finally:
-            changed.unpersist()
-
-    return feed_changes(counted.table, first_headers(headers, *values), upsert, every)
+        changed = checkpoint(batch.selectExpr("match_id", *_RESULT, "1 AS sign").hint("rebalance"))
+        if load.number > ledger.last_load():
+            ledger.write(_new_entries(ledger.rows(), changed), load)
+        results.upsert(_balances(ledger.read(), touched=ledger.read([load.number])), load)
+
+    return feed_changes(results.table, first_headers(headers, *_RESULT), upsert, every)
+
+
+def _new_entries(ledger: DataFrame, changed: DataFrame) -> DataFrame:
+    """Reverse what the changed matches stand at and post them anew. A mere repeat cancels out."""
+    reversals = ledger.join(changed, "match_id", "left_semi").withColumn("sign", -F.col("sign"))
+    entries = reversals.unionByName(changed).groupBy("match_id", *_RESULT)
+    return entries.agg(F.sum("sign").alias("sign")).where("sign <> 0")
+
+
+def _balances(ledger: DataFrame, touched: DataFrame) -> DataFrame:
+    """The results of the teams in some entries. Days are summed first, as one may net to zero."""
+    counts = {"played": "true", "won": "winner = team", "lost": "winner = opponent"}
+    return (
+        per_team(ledger)
+        .groupBy("team", "event_date")
+        .agg(*(total("sign", F.expr(holds)).alias(name) for name, holds in counts.items()))
+        .join(per_team(touched).select("team").distinct(), "team", "left_semi")
+        .groupBy("team")
+        .agg(
+            F.max(F.when(F.col("played") > 0, F.col("event_date"))).alias("last_date"),
+            *(F.sum(name).alias(name) for name in counts),
+        )
+    )
 
 
 def landing_weeks(warehouse: Warehouse) -> KeyedTable:

@@ -145,9 +145,13 @@ def _document(random: Random, number: int) -> dict:
         ball("A1", "A2", "B1", 1, extras={"penalty": 5, "noballs": 1}, wickets=[caught, caught]),
         ball("A2", "A1", "B1", 0, extras={}, wickets=[]),
     ]
+    # Some opponents have a team sheet only in another document.
+    opponent, listed = f"Club {number % 20}", f"Club {number * 3 % 19}"
     return record(
         random.choice([number, str(number), number // 2]),
-        [innings("Avalon", over, [], over), innings("Borealis", over)],
+        [innings("Avalon", over, [], over), innings(opponent, over)],
+        teams=["Avalon", opponent],
+        players={"Avalon": ["A1", "A2"], listed: ["B1", "B1"]},
         dates=[random.choice(["2020-02-29", "2021-02-29", "2021", "2021-3-4", "2021-03-04"])],
         season=random.choice([2020, "2020/21"]),
         overs=random.choice([50, "20", "unlimited", 2**40]),
@@ -156,7 +160,7 @@ def _document(random: Random, number: int) -> dict:
         outcome=random.choice(
             [
                 {"winner": "Avalon", "by": {"runs": 20}},
-                {"winner": "Avalon", "by": {"wickets": "1"}},
+                {"winner": f"Club {number % 7}", "by": {"wickets": "1"}},
                 *({"result": word} for word in ("tie", "no result", "TIE", "draw")),
             ]
         ),
@@ -181,8 +185,13 @@ def _json_tables(random: Random) -> dict[str, list[dict]]:
         raw += [lineage | members] * random.choice([1, 1, 1, 2])
         texts.append(json.dumps(_corrupt(random, random.choice([document, [document] * 3]), share)))
     files = [
-        {"file_name": f"{n}.json", "file_text": text, "modified_ts": moment, "landed_ts": moment}
-        for n, text in enumerate(texts)
+        {
+            "file_name": f"{number + 40}.json",
+            "file_text": text,
+            "modified_ts": datetime(2005 + number * 7 % 17, 3, 9, 2, 30),
+            "landed_ts": datetime(2006 + number * 5 % 16, 1, 1),
+        }
+        for number, text in enumerate(texts)
     ]
     return {"match_raw": raw, "landed_files": files}
 

@@ -5,7 +5,9 @@ from __future__ import annotations
 import pytest
 
 from stumpline.cli import REPORTS, build_parser, main
+from stumpline.plans.revisions import CurrentMatches
 from stumpline.sources.tables import Load
+from stumpline.streaming import live_tables
 from tests.builders import ball, innings, land, record, values
 
 
@@ -33,6 +35,11 @@ def test_watch_rebuild_report_and_check(spark, warehouse, landing, tmp_path, cap
     main(["rebuild", root], spark)
     assert values(warehouse.match_fact.read(), "match_id", "total_score_by_team_a") == [(7, 1000)]
 
+    main(["live", root, "--every", ""], spark)
+    assert values(live_tables.scoreboard(warehouse).read(), "team", "score") == [("Avalon", 1000)]
+    main(["merge-corrections", root], spark)
+    assert values(CurrentMatches.of(warehouse).headers.read(), "stg_file_name") == ["7.json"]
+
     main(["status", root], spark)
     assert "delivery_fact" in capsys.readouterr().out
     trace = written("report", "match-trace-lookup", root, "--match-id", "7")

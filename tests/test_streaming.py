@@ -12,7 +12,7 @@ from pyspark.errors import StreamingQueryException
 
 from stumpline import schemas
 from stumpline.plans.raw import load_new_files
-from stumpline.sources.tables import Table
+from stumpline.sources.tables import Table, watch_table
 from stumpline.streaming import live_tables
 from stumpline.streaming.layers import (
     start_curated_consumer,
@@ -40,7 +40,7 @@ class Source:
     def __init__(self, spark, parent: Path, spec: schemas.TableSpec):
         self._spec, self._folder, self._numbers = spec, parent / spec.name, count()
         self._folder.mkdir()
-        self.stream = spark.readStream.schema(spec.ddl).parquet(str(self._folder))
+        self.stream = watch_table(spark, str(self._folder), spec)
 
     def send(self, *rows: dict) -> None:
         path = self._folder / f"{next(self._numbers)}.parquet"
