@@ -109,12 +109,13 @@ def _extrapolate(cycle: DataFrame) -> tuple[DataFrame, float]:
     Only the inner products of the cycle's residuals are collected.
     """
     size = _STEPS_PER_CYCLE + 1
-    upper = np.triu_indices(size)
-    products = ", ".join(f"r{i} * r{j}" for i, j in zip(*upper, strict=True))
-    means = cycle.selectExpr(f"posexplode(array({products}))").groupBy("pos").avg("col").collect()
-    gram = np.zeros((size, size))
-    gram[upper] = [mean for _, mean in sorted(means)]
-    gram += np.triu(gram, 1).T
+    residuals = [f"r{step}" for step in range(size)]
+    products = (
+        cycle.select(F.posexplode(F.array(residuals)).alias("step", "own"), *residuals)
+        .groupBy("step")
+        .agg(*(F.expr(f"avg(own * {other})") for other in residuals))
+    )
+    gram = np.array(sorted(products.collect()))[:, 1:]
 
     mix = np.eye(size)[-1]
     if gram.diagonal().all():

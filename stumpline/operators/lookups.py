@@ -33,6 +33,11 @@ def fit_broadcast(*sides: DataFrame) -> bool:
     return (union_all(map(row_sizes, sides)).agg(F.sum("bytes")).first()[0] or 0) <= limit
 
 
+def broadcast_if_small(side: DataFrame) -> DataFrame:
+    """Mark the smaller side of a join: to be broadcast if it fits, else hashed after a shuffle."""
+    return side.hint("broadcast" if fit_broadcast(side) else "shuffle_hash")
+
+
 def join_null_safe(
     left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner"
 ) -> DataFrame:

@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stumpline.functions.scoring import PLAYER_ROLES
-from stumpline.operators.lookups import collect_map, fit_broadcast, look_up
+from stumpline.operators.lookups import broadcast_if_small, collect_map, fit_broadcast, look_up
+from stumpline.operators.stages import checkpoint
 from stumpline.plans.star import store_star
 from stumpline.schemas import POSITIONS, SIDES, TableSpec, side_column, typed
 from stumpline.sources.tables import FULL_LOAD
@@ -106,17 +107,20 @@ def _names_per_match(fact: DataFrame, id_columns: Sequence[str], names: DataFram
 def labelled_deliveries(warehouse: Warehouse) -> DataFrame:
     """The delivery fact with its match's setting and the names of its team and players.
 
-    The balls are shuffled once, by match, which has no hot values. Names that are
-    too many to broadcast are gathered per match and come along in that join.
+    The balls are shuffled at most once, by match, which has no hot values. Names
+    that are too many to broadcast are gathered per match and come along in that join.
     """
     fact, teams = warehouse.delivery_fact.rows(), warehouse.team_dim.rows()
     players = warehouse.player_dim.read().select("player_id", "player_name")
     dimension_of = {"team": teams, **dict.fromkeys(PLAYER_ROLES, players)}
     matches = _with_setting(warehouse.match_fact.rows(), warehouse)
-    matches = _with_teams(matches, warehouse, "team_a_id", "team_b_id")
+    matches = _with_teams(matches, warehouse, "team_a_id", "team_b_id").select(
+        *("match_id", "event_date", "match_type", "venue"),
+        *("team_a_id", "team_a", "team_b_id", "team_b"),
+    )
 
     if fit_broadcast(teams, players):
-        rows = fact.join(matches.hint("shuffle_hash"), "match_id")
+        rows = fact.join(broadcast_if_small(checkpoint(matches)), "match_id")
         for role, names in dimension_of.items():
             rows = rows.join(F.broadcast(names.toDF(f"{role}_id", role)), f"{role}_id", "left")
     else:

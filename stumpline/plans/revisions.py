@@ -13,14 +13,16 @@ from pyspark.sql import functions as F
 
 from stumpline.functions.dates import is_before
 from stumpline.functions.scoring import ball_score, is_ball
-from stumpline.operators.balls import by_document, over_offset, tally, unpack
+from stumpline.operators.balls import over_offset, tally, unpack
 from stumpline.operators.documents import (
+    DOCUMENT,
     RECORD,
     SENDING_ORDER,
     latest_headers,
     narrow_to,
     with_match_id,
 )
+from stumpline.operators.lookups import broadcast_if_small
 from stumpline.operators.stages import checkpoint
 from stumpline.plans.backfill import MIDPOINT
 from stumpline.schemas import DELIVERIES, MATCH_DETAILS, POSITIONS, TableSpec
@@ -65,11 +67,14 @@ class CurrentMatches:
         placing = (_KEY, *RECORD, *POSITIONS, "over_no")
         values = [name for name in DELIVERIES.columns if name not in placing]
         packed = tally(narrow_to(deliveries, newer), over_offset(), *values)
-        balls = unpack(by_document(packed, newer.select("match_id", *RECORD)))
-        replaced = newer.select(F.col("match_id").alias(_KEY))
-        for table, arrived in ((self.deliveries, balls), (self.headers, newer)):
+        packed = packed.join(newer, list(DOCUMENT), "left_semi").withColumnRenamed("match_id", _KEY)
+        newer = newer.withColumnRenamed("match_id", _KEY)
+        replaced = broadcast_if_small(newer.select(_KEY))
+        for table, arrived in (
+            (self.deliveries, unpack(self.deliveries.cluster(packed).sortWithinPartitions(_KEY))),
+            (self.headers, self.headers.cluster(newer)),
+        ):
             kept = table.read(ranges).join(replaced, _KEY, "left_anti")
-            arrived = arrived.withColumnRenamed("match_id", _KEY)
             table.replace_ranges(kept.unionByName(arrived), ranges)
 
     def _newer(self, headers: DataFrame) -> DataFrame:

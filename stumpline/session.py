@@ -17,6 +17,8 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.files.openCostInBytes": str(256 * 1024),
     # Lets a task write accepted and rejected rows side by side instead of sorting them first.
     "spark.sql.maxConcurrentOutputFileWriters": "12",
+    # A file stream would otherwise start one task for each new file just to look up its size.
+    "spark.sql.sources.parallelPartitionDiscovery.parallelism": "64",
     # A refresh compiles more classes than the default cache holds, and the next needs the same.
     "spark.sql.codegen.cache.maxEntries": "2000",
     # A job that runs for weeks must not keep every intermediate result it ever checkpointed.

@@ -38,8 +38,7 @@ class KeyedTable:
         """
         earlier = self.table.loads()
         if len(earlier) < self.compact_after:
-            # A stream has one partition per state store, and each would leave a tiny file.
-            self.table.write(changes.hint("rebalance"), load)
+            self.table.write(changes, load)
             return
         added = changes.selectExpr(*self.table.spec.casts, f"{load.number} AS load")
         self.table.write(self.latest(self.table.read().unionByName(added)), load)
@@ -58,7 +57,7 @@ class RangedTable:
     table: Table
     key: str
     keys_per_range: int = 100_000
-    files_per_range: int = 8
+    files_per_range: int = 16
 
     def range_of(self, key: str) -> Column:
         return F.expr(f"`{key}` div {self.keys_per_range}").alias("key_range")
@@ -73,13 +72,19 @@ class RangedTable:
             rows = rows.where(F.col("key_range").isin(list(ranges)))
         return rows.drop("key_range")
 
+    def cluster(self, rows: DataFrame) -> DataFrame:
+        """Gather new rows by range, or every task would write a file into every range."""
+        file_no = F.pmod(self.key, F.lit(self.files_per_range))
+        return rows.repartition(self.range_of(self.key), file_no)
+
     def replace_ranges(self, rows: DataFrame, ranges: Sequence[int]) -> None:
-        """Make ``rows`` the whole content of ``ranges``, even of those that end up empty."""
+        """Make ``rows`` the whole content of ``ranges``, even of those that end up empty.
+
+        The rows are not shuffled, so they should come from ``read`` or ``cluster``.
+        """
         placed = rows.selectExpr(*self.table.spec.casts).select("*", self.range_of(self.key))
-        placed = placed.repartition("key_range", F.pmod(self.key, F.lit(self.files_per_range)))
         with self.table.layer.staging(self.table.spec.name) as staged:
-            in_order = placed.sortWithinPartitions("key_range", self.key)
-            in_order.write.partitionBy("key_range").parquet(staged.path)
+            placed.write.partitionBy("key_range").parquet(staged.path)
             for number in ranges:
                 (staged / f"key_range={number}").create()
             staged.move_to(self._ready)

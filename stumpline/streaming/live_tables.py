@@ -87,7 +87,7 @@ def start_team_results(
     ledger, results = warehouse.table(_MATCH_LEDGER), _team_results(warehouse)
 
     def upsert(batch: DataFrame, load: Load) -> None:
-        changed = checkpoint(batch.selectExpr("match_id", *_RESULT, "1 AS sign").hint("rebalance"))
+        changed = checkpoint(batch.selectExpr("match_id", *_RESULT, "1 AS sign"))
         if load.number > ledger.last_load():
             ledger.write(_new_entries(ledger.rows(), changed), load)
         results.upsert(_balances(ledger.read(), touched=ledger.read([load.number])), load)
