@@ -19,8 +19,8 @@ def full_load(spark: SparkSession, landing: str, output: str) -> Warehouse:
     """Create or replace the whole warehouse in ``output`` from the files in ``landing``.
 
     Bad files, records and rows are kept in each table's ``rejects``, matches
-    that cannot load in ``skipped_matches``, and broken keys in the two
-    violation tables. None of them stops the load.
+    that cannot load in ``skipped_matches``, and the feed's broken keys in
+    ``curated_violations``. None of them stops the load.
     """
     warehouse = Warehouse(spark, output)
     load_all_files(warehouse, landing)

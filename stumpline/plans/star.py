@@ -39,7 +39,7 @@ _FACT_RUNS = {
 
 
 class BrokenStarError(RuntimeError):
-    """The written star breaks one of its declared keys."""
+    """A newly built star breaks one of its declared keys."""
 
 
 def choose_matches(warehouse: Warehouse, headers: DataFrame, load: Load) -> DataFrame:
@@ -149,12 +149,18 @@ def store_star(warehouse: Warehouse, curated: Curated, load: Load, balls: bool =
 
 
 def rebuild_star(warehouse: Warehouse, curated: Curated, load: Load = FULL_LOAD) -> None:
-    """Create or replace all seven tables, then validate their primary and foreign keys."""
-    store_star(warehouse, curated, load)
-    found = key_violations([(table.spec, table.read()) for table in warehouse.star_tables])
-    warehouse.star_violations.write(found, load)
-    if not warehouse.star_violations.read().isEmpty():
-        raise BrokenStarError(f"see {warehouse.star_violations.folder.path}")
+    """Create or replace the whole star, provided that its primary and foreign keys hold.
+
+    Ids start afresh, so old facts must never meet new dimensions. The star is
+    therefore built and checked out of sight, and its folder swapped in as a whole.
+    """
+    with warehouse.root.staging("star") as staged:
+        draft = Warehouse(warehouse.spark, staged.path)
+        store_star(draft, curated, load)
+        broken = key_violations([(table.spec, table.read()) for table in draft.star_tables]).first()
+        if broken:
+            raise BrokenStarError(f"the new star was not published because of {broken}")
+        warehouse.replace_star(draft)
 
 
 def catch_up_star(warehouse: Warehouse) -> Load | None:

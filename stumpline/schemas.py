@@ -253,7 +253,7 @@ FACT_HEADER = {
 
 # Matches that the facts could not take, with all that a later attempt needs.
 SKIPPED_MATCHES = TableSpec(
-    "quality",
+    "star",
     "skipped_matches",
     {
         "match_id": "bigint",
@@ -267,14 +267,13 @@ SKIPPED_MATCHES = TableSpec(
 )
 
 CURATED_VIOLATIONS = TableSpec(
-    "quality",
-    "curated_key_violations",
+    "curated",
+    "key_violations",
     {
         **typed("string", "table_name", "column_name", "violation"),
         **typed("bigint", "key_value", "row_count"),
     },
 )
-STAR_VIOLATIONS = replace(CURATED_VIOLATIONS, name="star_key_violations")
 
 # Dimensions handed over by an earlier warehouse, whose ids must be kept.
 STORED_TEAMS = replace(TEAM_DIM, name="stored_teams")

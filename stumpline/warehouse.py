@@ -49,11 +49,17 @@ class Warehouse:
 
         self.skipped_matches = self.table(schemas.SKIPPED_MATCHES)
         self.curated_violations = self.table(schemas.CURATED_VIOLATIONS)
-        self.star_violations = self.table(schemas.STAR_VIOLATIONS)
 
     def table(self, spec: schemas.TableSpec) -> Table:
         return Table(self.root, spec)
 
+    def replace_star(self, draft: Warehouse) -> None:
+        """Take over another warehouse's star, and keep the present one under ``_replaced``."""
+        star = self.match_fact.layer
+        if star.exists():
+            star.move_to((self.root / "_replaced").new_name("star"))
+        draft.match_fact.layer.move_to(star)
+
     @property
     def curated_tables(self) -> tuple[Table, ...]:
         return self.match_details, self.match_players, self.deliveries

@@ -6,12 +6,14 @@ from datetime import date
 
 import pytest
 
+from stumpline.plans import dimensions
 from stumpline.plans.end_to_end import full_load
 from stumpline.plans.exports import export_deliveries, export_matches
 from stumpline.plans.legacy import delivery_fact_as_written, match_fact_as_written
-from stumpline.plans.star import table_totals
+from stumpline.plans.star import BrokenStarError, rebuild_star, table_totals
 from stumpline.schemas import SIDE_MEASURE_DIGITS, side_column
-from tests.builders import ball, innings, land, record, values
+from stumpline.warehouse import read_curated
+from tests.builders import ball, files_under, innings, land, record, values
 
 CAUGHT = {"player_out": "A1", "kind": "caught", "fielders": [{"name": "B1"}]}
 TWO_OUT = [{"player_out": "B2", "kind": "run out"}, {"player_out": "B1", "kind": "retired hurt"}]
@@ -178,3 +180,15 @@ def test_namesakes_stay_apart(loaded):
     assert values(batters, "match_id", "batter_id") == [(2, 3), (4, 1)]
     labelled = export_deliveries(loaded).where("match_id = 4")
     assert values(labelled, "team", "batter", "bowler_team") == [("Arcadia", "A1", "Borealis")]
+
+
+def test_a_rebuild_that_breaks_a_key_leaves_the_old_star(spark, loaded, monkeypatch):
+    monkeypatch.setattr(dimensions, "number_rows", give_everyone_one_id)
+    before = files_under(loaded.match_fact.layer.path)
+    with pytest.raises(BrokenStarError, match="duplicate"):
+        rebuild_star(loaded, read_curated(spark, loaded.root.path))
+    assert files_under(loaded.match_fact.layer.path) == before
+
+
+def give_everyone_one_id(rows, order, name, after):
+    return rows.selectExpr("*", f"1L AS {name}"), 1
