@@ -43,7 +43,7 @@ def _at_least_zero(value: Column) -> Column:
 def _after_each_over(matches: Matches, innings: Column) -> DataFrame:
     """The state of play after every over of some innings, and how that innings ended."""
     counts = matches.tally(
-        *("country", "over_pos"),
+        "country", "over_pos",
         ball_score().alias("score"),
         F.col("player_out").isNotNull().alias("falls"),
         where=is_ball() & innings,
@@ -105,7 +105,7 @@ def first_innings_forecast(
     matches = _limited_overs(spark, data_dir, "Result Declared", "Tie")
     states = checkpoint(
         _after_each_over(matches, F.col("innings_pos") == 0).select(
-            *("match_id", "event_date", "over_pos", "score_so_far", "overs_left", "in_hand"),
+            "match_id", "event_date", "over_pos", "score_so_far", "overs_left", "in_hand",
             F.col("to_beat").alias("final_score"),
         )
     )
@@ -116,7 +116,7 @@ def first_innings_forecast(
     training = _is_training(held_out_from)
     to_come = fit_amount(states.where(training), features, F.col("final_score") - score)
     return states.where(~training).select(
-        *("match_id", "over_pos", "score_so_far", "final_score"),
+        "match_id", "over_pos", "score_so_far", "final_score",
         (score + _at_least_zero(to_come)).alias("forecast"),
     )
 
@@ -186,7 +186,7 @@ def boundary_chance_model(
     )
     tenth = F.least(F.floor(10.0 * F.col("over_pos") / F.col("overs")), F.lit(9))
     features = [
-        *(tenth, tenth < 2, tenth >= 8),
+        tenth, tenth < 2, tenth >= 8,
         F.col("overs") <= _SHORT_FORMAT_OVERS,
         ~in_main_innings(),
         F.least("wickets_down", F.lit(WICKETS_PER_INNINGS)),
@@ -196,6 +196,6 @@ def boundary_chance_model(
     training = _is_training(held_out_from)
     chance = fit_probability(balls.where(training), features, F.col("is_boundary"))
     return balls.where(~training).select(
-        *("match_id", "innings_pos", "over_pos", "ball_pos", "is_boundary"),
+        "match_id", "innings_pos", "over_pos", "ball_pos", "is_boundary",
         chance.alias("probability"),
     )

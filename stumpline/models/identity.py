@@ -87,6 +87,6 @@ def player_identity_resolution(
         F.count_distinct("stint").alias("person_teams"),
     )
     return members.join(persons, "component").select(
-        *("team", "player_name", "person_id", "person_name", "person_teams"),
-        *("matches", "first_date", "last_date"),
+        "team", "player_name", "person_id", "person_name", "person_teams",
+        "matches", "first_date", "last_date",
     )

@@ -71,8 +71,8 @@ def match_fact_refresh(
     return labelled_matches(warehouse).select(
         "match_id",
         F.col("load").alias("load_run"),
-        *("event_date", "venue", "team_a", "team_b"),
-        *("score_a", "score_b", "wickets_a", "wickets_b"),
+        "event_date", "venue", "team_a", "team_b",
+        "score_a", "score_b", "wickets_a", "wickets_b",
     )
 
 

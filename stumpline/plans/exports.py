@@ -23,6 +23,7 @@ _MEASURES = {
     "fours": "fours",
     "sixes": "sixes",
 }
+_SIDE_IDS = ("team_a_id", "team_b_id")
 _TEAM_LABELS = {
     "team_a_id": "team_a",
     "team_b_id": "team_b",
@@ -97,43 +98,52 @@ def labelled_matches(warehouse: Warehouse) -> DataFrame:
     return _with_teams(matches, warehouse, *_TEAM_LABELS)
 
 
-def _names_per_match(fact: DataFrame, id_columns: Sequence[str], names: DataFrame) -> DataFrame:
-    """Per match, a map from the ids that its balls use to their names in a two-column frame."""
-    used = fact.select("match_id", F.explode(F.array(*id_columns)).alias("id")).distinct()
-    named = used.join(names.toDF("id", "name"), "id")
-    return named.groupBy("match_id").agg(collect_map("id", "name").alias(f"{names.columns[1]}s"))
+def _named_by_broadcast(
+    fact: DataFrame, matches: DataFrame, teams: DataFrame, players: DataFrame
+) -> DataFrame:
+    """Look the names up row by row, in dimensions that are known to be small."""
+    rows = fact.join(broadcast_if_small(checkpoint(matches)), "match_id")
+    rows = look_up(rows, F.broadcast(teams), {"team_id": "team_id"}, {"team": "team_name"})
+    players = F.broadcast(players)
+    for role in PLAYER_ROLES:
+        rows = look_up(rows, players, {f"{role}_id": "player_id"}, {role: "player_name"})
+    return rows
+
+
+def _named_per_match(
+    fact: DataFrame, matches: DataFrame, teams: DataFrame, players: DataFrame
+) -> DataFrame:
+    """Gather each match's few names in maps, which reach its balls in the join on the match."""
+
+    def names(dimension: DataFrame, kind: str, roles: Sequence[str]) -> DataFrame:
+        ids = F.explode(F.array(*(f"{role}_id" for role in roles))).alias(f"{kind}_id")
+        used = fact.select("match_id", ids).distinct().join(dimension, f"{kind}_id")
+        by_id = collect_map(f"{kind}_id", f"{kind}_name").alias(f"{kind}_names")
+        return used.groupBy("match_id").agg(by_id)
+
+    matches = matches.join(names(teams, "team", ["team"]), "match_id", "left")
+    matches = matches.join(names(players, "player", PLAYER_ROLES), "match_id", "left")
+    return fact.join(matches.hint("shuffle_hash"), "match_id").withColumns(
+        {
+            "team": F.try_element_at("team_names", "team_id"),
+            **{role: F.try_element_at("player_names", f"{role}_id") for role in PLAYER_ROLES},
+        }
+    )
 
 
 def labelled_deliveries(warehouse: Warehouse) -> DataFrame:
     """The delivery fact with its match's setting and the names of its team and players.
 
-    The balls are shuffled at most once, by match, which has no hot values. Names
-    that are too many to broadcast are gathered per match and come along in that join.
+    The balls are shuffled at most once, by match, which has no hot values.
     """
-    fact, teams = warehouse.delivery_fact.rows(), warehouse.team_dim.rows()
-    players = warehouse.player_dim.read().select("player_id", "player_name")
-    dimension_of = {"team": teams, **dict.fromkeys(PLAYER_ROLES, players)}
+    teams, players = warehouse.team_dim.rows(), warehouse.player_dim.rows()
     matches = _with_setting(warehouse.match_fact.rows(), warehouse)
-    matches = _with_teams(matches, warehouse, "team_a_id", "team_b_id").select(
-        *("match_id", "event_date", "match_type", "venue"),
-        *("team_a_id", "team_a", "team_b_id", "team_b"),
-    )
-
-    if fit_broadcast(teams, players):
-        rows = fact.join(broadcast_if_small(checkpoint(matches)), "match_id")
-        for role, names in dimension_of.items():
-            rows = rows.join(F.broadcast(names.toDF(f"{role}_id", role)), f"{role}_id", "left")
-    else:
-        for roles, names in ((["team"], teams), (PLAYER_ROLES, players)):
-            per_match = _names_per_match(fact, [f"{role}_id" for role in roles], names)
-            matches = matches.join(per_match, "match_id", "left")
-        rows = fact.join(matches.hint("shuffle_hash"), "match_id")
-        for role, names in dimension_of.items():
-            rows = rows.withColumn(role, F.try_element_at(f"{names.columns[1]}s", f"{role}_id"))
-
-    a_bats, b_bats = F.expr("team_id = team_a_id"), F.expr("team_id = team_b_id")
-    bowler_team = F.when(a_bats, F.col("team_b")).when(b_bats, F.col("team_a"))
-    return rows.withColumn("bowler_team", bowler_team)
+    matches = matches.select("match_id", "event_date", "match_type", "venue", *_SIDE_IDS)
+    matches = _with_teams(matches, warehouse, *_SIDE_IDS)
+    add_names = _named_by_broadcast if fit_broadcast(teams, players) else _named_per_match
+    rows = add_names(warehouse.delivery_fact.rows(), matches, teams, players)
+    other_team = "CASE team_id WHEN team_a_id THEN team_b WHEN team_b_id THEN team_a END"
+    return rows.withColumn("bowler_team", F.expr(other_team))
 
 
 def _publish(warehouse: Warehouse, spec: TableSpec, rows: DataFrame) -> DataFrame:

@@ -16,15 +16,15 @@ from pyspark.sql import functions as F
 
 from stumpline.functions.scoring import or_zero
 from stumpline.operators.documents import identified, with_match_id
-from stumpline.operators.lookups import look_up
+from stumpline.operators.lookups import fit_broadcast, look_up
 from stumpline.operators.stages import checkpoint
 from stumpline.plans.facts import NO_ENTRY
 from stumpline.schemas import FACT_HEADER, SIDES, side_column
 from stumpline.warehouse import Curated, read_curated
 
 _SIDE_SUMS = (
-    *("rows", "last_over", "rows_with_extras", "fours", "sixes", "outs"),
-    *("runs", "extras", "extra_runs"),
+    "rows", "last_over", "rows_with_extras", "fours", "sixes", "outs",
+    "runs", "extras", "extra_runs",
 )
 
 
@@ -107,16 +107,27 @@ def match_fact_as_written(spark: SparkSession, data_dir: str) -> DataFrame:
 def delivery_fact_as_written(spark: SparkSession, data_dir: str) -> DataFrame:
     """The legacy delivery fact of the curated tables, with the team of each player it matched."""
     curated = read_curated(spark, data_dir)
-    rows = with_match_id(curated.deliveries)
-    rows = rows.join(_surviving_headers(curated).select("match_id"), "match_id")
-    rows = rows.join(curated.roster.select("country").distinct(), "country", "left_semi")
-
-    players = curated.roster.select("player_name", "country").distinct()
-    named = []
-    for role in ("bowler", "batter", "non_striker"):
-        rows = rows.join(players.toDF(role, f"{role}_team"), role)
-        named += [role, f"{role}_team"]
+    players = checkpoint(curated.roster.select("player_name", "country").distinct())
+    few_players = fit_broadcast(players)
+    roles = ("bowler", "batter", "non_striker")
+
+    def look_up_all(rows: DataFrame) -> DataFrame:
+        rows = rows.join(_surviving_headers(curated).select("match_id"), "match_id")
+        lookups = [(players.select("country").distinct(), "country")]
+        lookups += [(players.toDF(role, f"{role}_team"), role) for role in roles]
+        for members, key in lookups:
+            rows = rows.join(F.broadcast(members) if few_players else members, key)
+        return rows
 
+    rows = with_match_id(curated.deliveries)
+    if few_players:
+        rows = look_up_all(rows)
+    else:
+        # The balls are shuffled once, on all five keys together, instead of on each hot key.
+        cast = ["match_id", "country", *roles]
+        rows = rows.join(look_up_all(rows.select(cast).distinct()), cast)
+
+    named = [name for role in roles for name in (role, f"{role}_team")]
     texts = ["extra_type", "player_out", "player_out_kind"]
     return rows.select(
         "match_id", F.col("country").alias("team"), *named, "over_no", "runs", "extra_runs", *texts

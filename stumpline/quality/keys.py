@@ -60,8 +60,8 @@ def check_primary_key(spark: SparkSession, data_dir: str) -> DataFrame:
 def check_foreign_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Match ids without a header, and stored players' team ids without a stored team."""
     specs = (
-        *(schemas.MATCH_DETAILS, schemas.MATCH_PLAYERS, schemas.DELIVERIES),
-        *(schemas.STORED_TEAMS, schemas.STORED_PLAYERS),
+        schemas.MATCH_DETAILS, schemas.MATCH_PLAYERS, schemas.DELIVERIES,
+        schemas.STORED_TEAMS, schemas.STORED_PLAYERS,
     )
     violations = key_violations([(spec, read_table(spark, data_dir, spec)) for spec in specs])
     return violations.where(F.col("violation") == "orphan").selectExpr(

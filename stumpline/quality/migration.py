@@ -85,5 +85,5 @@ def legacy_migration_diff(spark: SparkSession, data_dir: str) -> DataFrame:
         "match_id",
         first_that_applies(verdict).alias("verdict"),
         or_zero("legacy_rows").alias("legacy_rows"),
-        *("legacy_runs", "runs", "legacy_wickets", "wickets"),
+        "legacy_runs", "runs", "legacy_wickets", "wickets",
     )

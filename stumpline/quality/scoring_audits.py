@@ -16,68 +16,70 @@ from stumpline.functions.scoring import (
     or_zero,
     total,
 )
-from stumpline.operators.balls import by_document, per_role, tally
-from stumpline.operators.documents import (
-    DOCUMENT,
-    RECORD,
-    SENDING_ORDER,
-    identified,
-    narrow_to,
-    with_match_id,
-)
+from stumpline.operators.balls import by_document, per_role, tally, unpack
+from stumpline.operators.documents import DOCUMENT, RECORD, SENDING_ORDER, identified, narrow_to
 from stumpline.operators.stages import checkpoint
 from stumpline.schemas import DELIVERIES, MATCH_DETAILS
 from stumpline.sources.matches import Matches
 from stumpline.sources.tables import read_table
 
-_PLACE = ("innings_pos", "over_pos", "ball_pos")
 _MARGIN = r"\A([0-9]{1,9}) (runs|wickets)\z"
 
 _COMPARED_HEADER = ("event_date", "venue", "city", "first_team", "second_team", "winner", "margin")
 _COMPARED_BALL = ("country", "batter", "bowler", "non_striker", "runs", "extras", "player_out")
 
 
-def ball_arithmetic_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The balls, in any document, whose run counts are missing or do not add up."""
-    rows = with_match_id(read_table(spark, data_dir, DELIVERIES)).where(F.col("wicket_pos") == 0)
-    ball = [*RECORD, *_PLACE]
-    # A ball's own row holds its first extra. Only the rare further ones need a join.
-    further = (
-        rows.where(F.col("extra_pos") != 0)
-        .select(*ball, "extra_pos", "extra_runs")
-        .distinct()
-        .groupBy(ball)
-        .agg(F.sum("extra_runs").alias("further_extras"))
-    )
+def _arithmetic_fault(itemised_extras: Column) -> Column:
     runs, extras, declared = F.col("runs"), F.col("extras"), F.col("total")
-    itemised = or_zero("extra_runs") + or_zero("further_extras")
-    fault = first_that_applies(
+    return first_that_applies(
         {
             "missing_count": runs.isNull() | extras.isNull() | declared.isNull(),
             "wrong_total": ~F.try_add(runs, extras).eqNullSafe(declared),
-            "wrong_extras": extras != itemised,
+            "wrong_extras": extras != itemised_extras,
         }
     )
+
+
+def ball_arithmetic_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The balls, in any document, whose run counts are missing or do not add up."""
+    counts = ("runs", "extras", "total")
+    rows = read_table(spark, data_dir, DELIVERIES).where(F.col("wicket_pos") == 0)
+    packed = tally(rows, *counts, or_zero("extra_runs").alias("extra_runs")).repartition(*RECORD)
+
+    # Only balls whose own row is faulty, or that have further extras, need to be unpacked.
+    word = Window.partitionBy(*RECORD, "innings_pos", "over_word", "ball_word")
+    is_suspect = ~is_ball() | _arithmetic_fault(F.col("extra_runs")).isNotNull()
+    suspects = F.bit_or(F.when(is_suspect, F.col("places"))).over(word)
+    narrowed = packed.withColumn("places", F.col("places").bitwiseAND(suspects))
+
+    ball = [*RECORD, "innings_pos", "over_pos", "ball_pos"]
     return (
-        rows.where(is_ball())
-        .join(further, ball, "left")
-        .withColumns({"fault": fault, "itemised_extras": itemised})
-        .where(F.col("fault").isNotNull())
-        .select(*ball, "match_id", "fault", runs, extras, declared, "itemised_extras")
-        .distinct()
+        unpack(narrowed.where(F.col("places") != 0))
+        .withColumn("itemised_extras", F.sum("extra_runs").over(Window.partitionBy(ball)))
+        .withColumn("fault", _arithmetic_fault(F.col("itemised_extras")))
+        .where(is_ball() & F.col("fault").isNotNull())
+        .select(*ball, "match_id", "fault", *counts, "itemised_extras")
     )
 
 
 def over_gap_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each run of over numbers that is missing between 1 and an innings' highest."""
     innings, over = [*RECORD, "innings_pos"], F.col("over_no")
-    overs = read_table(spark, data_dir, DELIVERIES).where(over >= 1).select(*innings, over)
-    previous = F.lag(over, default=0).over(Window.partitionBy(innings).orderBy(over))
-    return (
-        overs.distinct()
-        .select(*innings, (previous + 1).alias("first_missing"), (over - 1).alias("last_missing"))
-        .where(F.col("first_missing") <= F.col("last_missing"))
+    # With a bit per over number, an innings crosses the network as a single row.
+    overs = (
+        read_table(spark, data_dir, DELIVERIES)
+        .where(over >= 1)
+        .groupBy(*innings, F.shiftright(over, 6).alias("word"))
+        .agg(F.expr("bit_or(shiftleft(1L, over_no & 63)) AS seen"))
+        .repartition(*innings)
+        .selectExpr("*", "explode(sequence(0, 63)) AS bit")
+        .where("bit_get(seen, bit) = 1")
+        .selectExpr(*innings, "word * 64 + bit AS over_no")
     )
+    previous = F.lag(over, default=0).over(Window.partitionBy(innings).orderBy(over))
+    return overs.select(
+        *innings, (previous + 1).alias("first_missing"), (over - 1).alias("last_missing")
+    ).where("first_missing <= last_missing")
 
 
 def unlisted_player_audit(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -18,7 +18,7 @@ def batting_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     """The batting card of every innings: order, balls, runs, boundaries and dismissal."""
     counts = Matches.read(spark, data_dir).tally(
         F.col("country").alias("team"),
-        *("batter", "non_striker", "runs", "player_out", "player_out_kind"),
+        "batter", "non_striker", "runs", "player_out", "player_out_kind",
         where=F.col("extra_pos") == 0,
         extremes=[F.min(ball_place()).alias("first"), F.max(ball_place()).alias("last")],
     )
@@ -49,7 +49,7 @@ def batting_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
         *(total(name, faces).alias(name) for name in measures),
     )
     return cards.dropna(subset="entrance").select(
-        *("match_id", "innings_pos", "team", "player"),
+        "match_id", "innings_pos", "team", "player",
         F.row_number().over(Window.partitionBy(innings).orderBy("entrance")).alias("batting_order"),
         *measures,
         F.coalesce("dismissal.kind", F.lit("not out")).alias("how_out"),
@@ -60,7 +60,7 @@ def batting_career(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each batter's career for a team: runs, milestones, average and strike rate."""
     counts = Matches.read(spark, data_dir).tally(
         F.col("country").alias("team"),
-        *("batter", "runs", "player_out"),
+        "batter", "runs", "player_out",
         where=F.col("extra_pos") == 0,
     )
     roles = per_role(counts, faces=F.when(is_ball(), F.col("batter")), is_out=F.col("player_out"))
@@ -106,9 +106,9 @@ def batter_rolling_form(spark: SparkSession, data_dir: str, recent: int = 10) ->
 
     return look_back(careers, batter, "innings_no", recent, before).select(
         *batter,
-        *("match_id", "innings_pos", "runs", "innings_no"),
+        "match_id", "innings_pos", "runs", "innings_no",
         (F.col("career_runs") - F.col("runs")).alias("career_runs_before"),
-        *("form", "days_since_last"),
+        "form", "days_since_last",
     )
 
 

@@ -49,7 +49,7 @@ def over_progression(spark: SparkSession, data_dir: str) -> DataFrame:
         over_totals(Matches.read(spark, data_dir), "over_no")
         .withColumn("target", target)
         .select(
-            *("match_id", "innings_pos", "over_no", "score", "wickets"),
+            "match_id", "innings_pos", "over_no", "score", "wickets",
             runs.alias("total_runs"),
             F.sum("wickets").over(so_far).alias("total_wickets"),
             (runs / F.count("*").over(so_far)).alias("run_rate"),

@@ -70,7 +70,7 @@ def player_appearances(spark: SparkSession, data_dir: str) -> DataFrame:
     met_once = F.col("first_teammate").isNotNull().cast("bigint")
     return careers.join(_regular_teammates(listed, careers), _PLAYER, "left").select(
         *_PLAYER,
-        *("matches", "wins", "debut", "last_match"),
+        "matches", "wins", "debut", "last_match",
         F.coalesce("regular.teammate", "first_teammate").alias("top_teammate"),
         F.coalesce("regular.together", met_once).alias("matches_together"),
     )

@@ -21,9 +21,9 @@ _ARROW_TYPES = {
     "timestamp_ntz": pa.timestamp("us"),
 }
 _INPUT_TABLES = (
-    *(schemas.LANDED_FILES, schemas.MATCH_RAW),
-    *(schemas.MATCH_DETAILS, schemas.MATCH_PLAYERS, schemas.DELIVERIES),
-    *(schemas.STORED_TEAMS, schemas.STORED_VENUES, schemas.STORED_PLAYERS),
+    schemas.LANDED_FILES, schemas.MATCH_RAW,
+    schemas.MATCH_DETAILS, schemas.MATCH_PLAYERS, schemas.DELIVERIES,
+    schemas.STORED_TEAMS, schemas.STORED_VENUES, schemas.STORED_PLAYERS,
 )
 
 

@@ -36,7 +36,10 @@ def test_result_matches_its_definition(spark, request, name, folder):
     "name",
     [
         "dashboard_delivery_export",
+        "delivery_fact_as_written",
         "delivery_fact_build",
+        "match_revision_upsert",
+        "resent_match_diff",
         "batter_rolling_form",
         "event_standings",
         "lineup_changes",

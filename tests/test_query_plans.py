@@ -14,6 +14,7 @@ from stumpline.operators.documents import narrow_to
 from stumpline.operators.lookups import fit_broadcast
 from stumpline.plans import curated
 from stumpline.plans.facts import with_team_ids
+from stumpline.plans.legacy import delivery_fact_as_written
 from stumpline.quality.json_profile import json_path_profile
 from stumpline.quality.keys import match_trace_lookup
 from stumpline.reports import batting, bowling, innings
@@ -22,6 +23,9 @@ from stumpline.sources.tables import read_table
 from tests.builders import as_frame, ball_row, sent
 
 DECLARATIVE = [report for report in REPORTS if ".models." not in report.__module__]
+RAW_BALLS_SHUFFLED = re.compile(
+    r"Exchange .*\n(?:.*(?:Project|Filter|Generate|Expand) .*\n)*.*deliveries\.parquet"
+)
 
 
 def plan_of(rows: DataFrame) -> str:
@@ -34,11 +38,13 @@ def large_and_verbose(as_if_large, configure):
 
 
 @pytest.mark.parametrize("report", DECLARATIVE)
-def test_no_report_pairs_all_rows_orders_in_one_task_or_leaves_the_jvm(spark, awkward_data, report):
+def test_a_report_has_no_step_that_fails_at_scale(spark, awkward_data, report):
     plan = plan_of(report(spark, awkward_data))
     assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", plan)
     assert not re.search(r"Sort .*\n.*Exchange SinglePartition", plan)
     assert plan.count("ArrowEvalPython") == (report is json_path_profile)
+    # Only a result that has a row for every copy of every ball may shuffle them as they are.
+    assert len(RAW_BALLS_SHUFFLED.findall(plan)) == (report is delivery_fact_as_written)
 
 
 @pytest.mark.parametrize(
