@@ -5,6 +5,7 @@ from __future__ import annotations
 import importlib
 import inspect
 import pkgutil
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
@@ -22,13 +23,29 @@ DEFINED = {
 }
 
 
+@pytest.fixture(scope="module")
+def results(spark, request):
+    """Run the selected cases several at a time, since each alone leaves most cores idle."""
+
+    def run(name: str, data_dir: str):
+        return DEFINED[name](spark, data_dir).toArrow()
+
+    cases = [
+        (item.callspec.params["name"], item.callspec.params["folder"])
+        for item in request.session.items
+        if item.function is test_result_matches_its_definition
+    ]
+    pool = ThreadPoolExecutor(4)
+    yield {case: pool.submit(run, case[0], request.getfixturevalue(case[1])) for case in cases}
+    pool.shutdown(cancel_futures=True)
+
+
 @pytest.mark.parametrize("folder", ["archive", "awkward_data"])
 @pytest.mark.parametrize("name", sorted(DEFINED))
-def test_result_matches_its_definition(spark, request, name, folder):
-    data_dir = request.getfixturevalue(folder)
-    expected = run_sql(STATEMENTS[name], data_dir)
+def test_result_matches_its_definition(results, request, name, folder):
+    expected = run_sql(STATEMENTS[name], request.getfixturevalue(folder))
     assert expected.num_rows, "the data does not exercise this query"
-    assert_same_rows(DEFINED[name](spark, data_dir), expected)
+    assert_same_rows(results[name, folder].result(), expected)
 
 
 @pytest.mark.usefixtures("as_if_large")
