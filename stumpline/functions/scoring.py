@@ -14,6 +14,11 @@ BALLS_PER_OVER = 6
 WICKETS_PER_INNINGS = 10
 PLAYER_ROLES = ("batter", "non_striker", "bowler")
 
+# The values of a header's ``match_result`` that have a meaning; other words pass through.
+RESULT_DECLARED = "Result Declared"
+TIE = "Tie"
+NO_RESULT = "No Result"
+
 # The dismissals that the laws of the game credit to the bowler.
 BOWLER_WICKET_KINDS = ("bowled", "caught", "caught and bowled", "lbw", "stumped", "hit wicket")
 

@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from stumpline.functions.scoring import (
     BALLS_PER_OVER,
+    RESULT_DECLARED,
+    TIE,
     WICKETS_PER_INNINGS,
     ball_score,
     in_main_innings,
@@ -76,7 +78,7 @@ def chase_win_probability(
     spark: SparkSession, data_dir: str, held_out_from: str = HELD_OUT_FROM
 ) -> DataFrame:
     """The chasing side's chance after each over, from the runs, balls and wickets that remain."""
-    matches = _limited_overs(spark, data_dir, "Result Declared")
+    matches = _limited_overs(spark, data_dir, RESULT_DECLARED)
     states = checkpoint(
         _after_each_over(matches, in_main_innings())
         .where((F.col("innings_pos") == 1) & F.col("to_beat").isNotNull())
@@ -102,7 +104,7 @@ def first_innings_forecast(
     The model learns the runs still to come from the overs and wickets that
     remain and the run rate so far, and adds them to the score.
     """
-    matches = _limited_overs(spark, data_dir, "Result Declared", "Tie")
+    matches = _limited_overs(spark, data_dir, RESULT_DECLARED, TIE)
     states = checkpoint(
         _after_each_over(matches, F.col("innings_pos") == 0).select(
             "match_id", "event_date", "over_pos", "score_so_far", "overs_left", "in_hand",

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stumpline.functions.json_values import as_date, as_text
-from stumpline.functions.scoring import or_zero
+from stumpline.functions.scoring import NO_RESULT, RESULT_DECLARED, TIE, or_zero
 from stumpline.operators.constraints import key_violations, with_reason
 from stumpline.operators.documents import RECORD
 from stumpline.operators.json_documents import parse_column
@@ -80,8 +80,9 @@ def flatten_headers(raw: DataFrame) -> DataFrame:
         **{name: _text(f"info.{name}") for name in ("city", "venue", "gender")},
         "first_team": as_text(F.get("info.teams", 0)),
         "second_team": as_text(F.get("info.teams", 1)),
-        "match_result": F.when(winner.isNotNull(), "Result Declared")
-        .when(result.isin("tie", "no result"), F.initcap(result))
+        "match_result": F.when(winner.isNotNull(), RESULT_DECLARED)
+        .when(result == "tie", TIE)
+        .when(result == "no result", NO_RESULT)
         .otherwise(result),
         "winner": F.coalesce(winner, not_available),
         "margin": F.coalesce(*margins, not_available),

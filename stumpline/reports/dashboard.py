@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from stumpline.functions.scoring import BALLS_PER_OVER
+from stumpline.functions.scoring import BALLS_PER_OVER, NO_RESULT, TIE
 from stumpline.operators.lookups import look_up
 from stumpline.operators.sequences import calendar_days, look_back
 from stumpline.operators.stages import checkpoint
@@ -46,8 +46,8 @@ def team_measures(warehouse: Warehouse) -> DataFrame:
         "matches": F.count("*"),
         "won": F.count_if(won),
         "lost": F.count_if(F.col("winner_team_id") == F.col("opponent_id")),
-        "tied": F.count_if(F.col("match_result") == "Tie"),
-        "no_results": F.count_if(F.col("match_result") == "No Result"),
+        "tied": F.count_if(F.col("match_result") == TIE),
+        "no_results": F.count_if(F.col("match_result") == NO_RESULT),
         "tosses_won": F.count_if(won_toss),
         "won_after_toss": F.count_if(won & won_toss),
         "runs_scored": runs,

@@ -6,7 +6,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stumpline.functions.labels import first_that_applies
-from stumpline.functions.scoring import BALLS_PER_OVER, ball_score, in_main_innings, is_ball, total
+from stumpline.functions.scoring import (
+    BALLS_PER_OVER,
+    NO_RESULT,
+    TIE,
+    ball_score,
+    in_main_innings,
+    is_ball,
+    total,
+)
 from stumpline.operators.balls import tally
 from stumpline.operators.documents import DOCUMENT
 from stumpline.operators.lookups import join_null_safe
@@ -36,7 +44,7 @@ def outcome() -> Column:
     decided = {
         "won": F.col("winner") == F.col("team"),
         "lost": F.col("winner") == F.col("opponent"),
-        "tied": F.col("match_result") == "Tie",
+        "tied": F.col("match_result") == TIE,
     }
     return F.coalesce(first_that_applies(decided), F.lit("undecided"))
 
@@ -150,7 +158,7 @@ def event_standings(spark: SparkSession, data_dir: str) -> DataFrame:
     bats = F.col("country") == F.col("team")
     points = (
         F.when(F.col("winner") == F.col("team"), _POINTS_FOR_WIN)
-        .when(F.col("match_result").isin("Tie", "No Result"), _POINTS_FOR_SHARED)
+        .when(F.col("match_result").isin(TIE, NO_RESULT), _POINTS_FOR_SHARED)
         .otherwise(0)
     )
     sides = (

@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import math
 import posixpath
+import re
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -24,6 +25,8 @@ from stumpline.functions.dates import utc_from_micros
 from stumpline.sources.folders import Folder
 from stumpline.sources.tables import ANY_FILE_AGE
 
+# Hidden names at any level, and the name that Hadoop gives a file while it copies it.
+_NOT_DATA = re.compile(r"(^|/)[._]|\._COPYING_$")
 # Folder levels that are dealt out among tasks; below them a task walks its whole subtree.
 _SHARED_LEVELS = 2
 _BYTES_PER_TASK = 512 * 1024 * 1024
@@ -49,7 +52,7 @@ def _open_folders(entries: DataFrame, uri: str, recursive: bool) -> DataFrame:
                 )
             for entry in found:
                 relative = entry.path[len(root) :].lstrip("/")
-                if any(part.startswith((".", "_")) for part in relative.split("/")):
+                if _NOT_DATA.search(relative):
                     continue
                 if entry.is_file:
                     micros = entry.mtime_ns // 1000
@@ -95,7 +98,7 @@ def read_files(listing: DataFrame, landing: str) -> DataFrame:
     checkpoint it first; a retried task then also reads the same files again.
     """
     spark = listing.sparkSession
-    uri, batch_bytes = _arrow_uri(spark, landing), _BYTES_PER_BATCH
+    uri = _arrow_uri(spark, landing)
 
     def fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         file_system, root = arrow_fs.FileSystem.from_uri(uri)
@@ -105,7 +108,7 @@ def read_files(listing: DataFrame, landing: str) -> DataFrame:
                 with file_system.open_input_stream(f"{root}/{name}", compression=None) as stream:
                     contents.append(stream.read())
                 held += len(contents[-1])
-                if held >= batch_bytes or end == len(batch):
+                if held >= _BYTES_PER_BATCH or end == len(batch):
                     described = batch.slice(end - len(contents), len(contents))
                     yield described.append_column("content", pa.array(contents, pa.binary()))
                     contents, held = [], 0

@@ -19,7 +19,8 @@ ODD_NAMES = ["a b (2).json", "deep/er/and/deeper/100%+#?.json", "it's [1]{x}*.js
 
 
 def test_listing_finds_odd_empty_and_deep_files_but_no_unfinished_uploads(spark, landing):
-    for name in [*ODD_NAMES, ".upload.json", "_temporary/1.json", "deep/er/and/_2.json"]:
+    unfinished = [".upload.json", "_temporary/1.json", "deep/er/and/_2.json", "3.json._COPYING_"]
+    for name in ODD_NAMES + unfinished:
         land(landing, name, b"")
     listed = list_files(spark, str(landing))
     assert values(listed) == [(name, 0, datetime(2023, 2, 1)) for name in ODD_NAMES]

@@ -121,3 +121,15 @@ def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         shared_folder(SimpleNamespace(sparkContext=context, conf={}))
+
+
+@pytest.mark.parametrize(
+    ("master", "settings", "expected"),
+    [("yarn", {"spark.checkpoint.dir": "hdfs:///shared"}, "hdfs:"), ("local[8]", {}, "/")],
+)
+def test_the_shared_folder_is_the_named_one_or_locally_a_new_one(master, settings, expected):
+    chosen = [None]
+    context = SimpleNamespace(
+        master=master, getCheckpointDir=lambda: chosen[-1], setCheckpointDir=chosen.append
+    )
+    assert shared_folder(SimpleNamespace(sparkContext=context, conf=settings)).startswith(expected)
