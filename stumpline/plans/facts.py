@@ -9,7 +9,6 @@ from stumpline.functions.labels import all_that_apply
 from stumpline.functions.scoring import (
     BALLS_PER_OVER,
     PLAYER_ROLES,
-    ball_score,
     fielding_team,
     is_ball,
     is_wicket,
@@ -72,7 +71,8 @@ def side_totals(deliveries: DataFrame) -> DataFrame:
     """The eight measures per document and batting ``country``.
 
     Wides count as balls, a started over counts whole, and every kind of
-    dismissal counts as a lost wicket.
+    dismissal counts as a lost wicket. Runs that overflow their column give null,
+    since an error would stop this load and every one after it.
     """
     counts = tally(
         deliveries,
@@ -83,22 +83,28 @@ def side_totals(deliveries: DataFrame) -> DataFrame:
         extremes=[F.max("over_no").alias("last_over")],
     )
     ball, n = is_ball(), F.col("n")
+    runs, extras = (total(n * F.col(name).cast("decimal(19)"), ball) for name in ("runs", "extras"))
     return counts.groupBy(*_BATTING_SIDE).agg(
         F.max("last_over").cast("bigint").alias("overs_played"),
         total(n, ball).alias("bowls_played"),
         total(n, ball & (F.col("extras") != 0)).alias("extra_bowls_played"),
-        total(n * F.col("extras"), ball).alias("extra_runs_scored"),
+        extras.try_cast("bigint").alias("extra_runs_scored"),
         total(n, ball & (F.col("runs") == 4)).alias("fours"),
         total(n, ball & (F.col("runs") == 6)).alias("sixes"),
-        total(n * ball_score(), ball).alias("total_score"),
+        (runs + extras).try_cast("bigint").alias("total_score"),
         total(n, F.col("is_wicket")).alias("wicket_lost"),
     )
 
 
 def with_side_measures(matches: DataFrame, deliveries: DataFrame) -> DataFrame:
     """Add both sides' measures to one header per match. A side that did not bat has zeros."""
+
+    def of_side(measure: str, team: str) -> Column:
+        bats = f"country = {team}"
+        return F.expr(f"if(bool_or({bats}), max({measure}) FILTER (WHERE {bats}), 0)")
+
     measures = [
-        total(measure, F.col("country") == F.col(team)).alias(side_column(measure, side))
+        of_side(measure, team).alias(side_column(measure, side))
         for side, team in SIDES.items()
         for measure in SIDE_MEASURE_DIGITS
     ]

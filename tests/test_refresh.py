@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 from datetime import date, datetime
 
 import pytest
@@ -15,7 +16,18 @@ from stumpline.plans.star import catch_up_star, store_star, table_totals, waitin
 from stumpline.schemas import DELIVERIES, MATCH_DETAILS
 from stumpline.sources.tables import Load, Table
 from stumpline.warehouse import Warehouse, read_curated
-from tests.builders import as_frame, ball_row, files_under, header_row, land, record, sent, values
+from tests.builders import (
+    as_frame,
+    ball,
+    ball_row,
+    files_under,
+    header_row,
+    innings,
+    land,
+    record,
+    sent,
+    values,
+)
 
 NEWCOMERS = {"teams": ["Avalon", "Arcadia"], "players": {"Avalon": ["A1"], "Arcadia": ["C1"]}}
 
@@ -143,3 +155,25 @@ def test_a_correction_replaces_its_match_whole_and_rewrites_only_its_range(spark
     before = files_under(warehouse.root.path)
     merge(corrections)
     assert files_under(warehouse.root.path) == before
+
+
+def test_no_extreme_value_stops_a_refresh(warehouse, landing):
+    # Each of these made-up records would stop every later run as well if it stopped one.
+    largest = 2**63 - 1
+    too_many_runs = [ball("A1", "A2", "B1", largest, extras={"byes": largest})] * 2
+    half_a_character = [ball("A\ud800", "A\x00", "B1", 1)]
+    deep = json.loads("[" * 400 + "]" * 400)
+    records = [
+        record(1, [innings("Avalon", too_many_runs)]),
+        record(2, [innings("Avalon", half_a_character)], venue="\udc00"),
+        record(3, [innings("Avalon") | {"notes": deep}], notes=deep),
+        record(largest, dates=["1582-10-10"]),
+    ]
+    for number, content in enumerate(records):
+        land(landing, f"{number}.json", [content])
+    land(landing, "deeper.json", b"[" * 100_000 + b"]" * 100_000)
+    refresh(warehouse, str(landing))
+
+    scores = values(warehouse.match_fact.read(), "match_id", "total_score_by_team_a")
+    assert scores == [(1, None), (2, 1), (3, 0), (largest, 4)]
+    assert values(warehouse.match_raw.rejects.read(), "reason") == ["bad_json"]

@@ -88,6 +88,18 @@ def test_each_file_is_ingested_once(warehouse, landing, drain_and_die):
     assert files_under(raw.folder.path) == before
 
 
+def test_a_running_ingest_picks_up_files_as_they_land(warehouse, landing):
+    query = start_file_ingest(warehouse, str(landing), every="1 second")
+    try:
+        query.processAllAvailable()
+        land(landing, ".upload", record(1))
+        (landing / ".upload").rename(landing / "1.json")
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    assert values(warehouse.match_raw.read(), "stg_file_name") == ["1.json"]
+
+
 def test_consumers_keep_their_own_positions(warehouse, landing, drain_and_die):
     await_all(start_curated_consumers(warehouse, every=None))
     land(landing, "1.json", record(1))
