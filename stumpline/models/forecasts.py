@@ -145,7 +145,7 @@ def _records_before_match(matches: Matches) -> DataFrame:
         collect_map("player", "record", F.col("role") == role).alias(f"{role}_records")
         for role in roles
     )
-    return outings.join(records, day).groupBy("match_id").agg(*maps)
+    return outings.join(records.hint("shuffle_hash"), day).groupBy("match_id").agg(*maps)
 
 
 def _boundary_odds(role: str, balls: Column, hits: Column) -> Column:

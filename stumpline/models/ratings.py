@@ -84,7 +84,8 @@ def _fit_effects(pairs: DataFrame, role: str, opponents: DataFrame | None) -> Da
     unexplained = F.col("surplus")
     if opponents is not None:
         other = opponents.columns[0]
-        pairs = pairs.join(opponents.select(other, "effect"), other)
+        # Hashing the effects spares the far more numerous pairs a sort in every sweep.
+        pairs = pairs.join(opponents.select(other, "effect").hint("shuffle_hash"), other)
         unexplained -= F.col("balls") * F.col("effect")
     return pairs.groupBy(role).agg(
         F.sum("balls").alias("balls"),

@@ -15,7 +15,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stumpline.operators.documents import DOCUMENT, of_documents, with_match_id
+from stumpline.operators.documents import DOCUMENT, with_match_id
 
 # One 64-bit word has a bit for each of eight balls in each of eight overs.
 _WORD = ("shiftright(over_pos, 3) AS over_word", "shiftright(ball_pos, 3) AS ball_word")
@@ -55,15 +55,6 @@ def unpack(packed: DataFrame) -> DataFrame:
     return rows
 
 
-def by_document(rows: DataFrame, headers: DataFrame) -> DataFrame:
-    """Like ``of_documents``, and also bring each document's rows into one partition.
-
-    Later groupings and windows whose keys include the document need no shuffle.
-    ``rows`` must be free of copies, so that no document is larger than its file.
-    """
-    return of_documents(rows, headers.hint("shuffle_hash"))
-
-
 def per_role(rows: DataFrame, **roles: Column | str) -> DataFrame:
     """Repeat each row for every ``role`` in which it names a ``player``.
 

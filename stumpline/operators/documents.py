@@ -43,9 +43,14 @@ def latest_headers(headers: DataFrame, *columns: str) -> DataFrame:
     return identified(headers).groupBy("match_id").agg(latest).select("match_id", "header.*")
 
 
-def of_documents(rows: DataFrame, headers: DataFrame) -> DataFrame:
-    """Keep the rows that belong to the given documents, and add the headers' columns."""
-    return with_match_id(rows).join(headers.drop("stg_modified_ts"), list(DOCUMENT))
+def by_document(rows: DataFrame, headers: DataFrame) -> DataFrame:
+    """The rows of the given documents with the headers' columns, each document in one partition.
+
+    Later groupings and windows whose keys include the document need no shuffle.
+    ``rows`` must be free of copies, so that no document is larger than its file.
+    """
+    headers = headers.drop("stg_modified_ts").hint("shuffle_hash")
+    return with_match_id(rows).join(headers, list(DOCUMENT))
 
 
 def narrow_to(rows: DataFrame, headers: DataFrame) -> DataFrame:

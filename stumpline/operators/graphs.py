@@ -1,7 +1,7 @@
 """Graph calculations as joins and aggregations.
 
 Neighbours are only ever combined by ``min`` or ``sum``, which Spark starts in
-each task, so a node with a third of all links needs no special care.
+each task, so a hub's neighbours are never gathered in one row.
 """
 
 from __future__ import annotations
@@ -84,6 +84,17 @@ def page_rank(links: DataFrame, damping: float = 0.85, tolerance: float = 1e-8)
     raise RuntimeError(f"PageRank is still off by {remaining} after {_MAX_CYCLES} cycles")
 
 
+def _pass_on(residuals: DataFrame, flows: DataFrame) -> DataFrame:
+    """One step: what each node receives of its neighbours' residuals."""
+    return (
+        flows.join(residuals.hint("shuffle_hash"), "node")
+        .groupBy(F.expr("target AS node"))
+        .agg(F.expr("sum(share * residual) AS residual"))
+        # The next join adds this filter. Stated here, both uses of a step share one shuffle.
+        .where("node IS NOT NULL")
+    )
+
+
 def _follow_residual(state: DataFrame, flows: DataFrame) -> DataFrame:
     """Per node, ``x`` and the residuals ``r0``, ``r1``, ... that one cycle's steps leave."""
     latest = state.selectExpr("node", "residual", "0 AS step")
@@ -91,10 +102,7 @@ def _follow_residual(state: DataFrame, flows: DataFrame) -> DataFrame:
     for first in range(1, _STEPS_PER_CYCLE, _STEPS_PER_JOB):
         steps = []
         for step in range(first, first + _STEPS_PER_JOB):
-            passed = latest.join(flows, "node").groupBy(F.expr("target AS node"))
-            latest = passed.agg(F.expr("sum(share * residual) AS residual"))
-            # The next join adds this filter. Stated here, both uses of a step share one shuffle.
-            latest = latest.where("node IS NOT NULL")
+            latest = _pass_on(latest, flows)
             steps.append(latest.selectExpr("*", f"{step} AS step"))
         gathered.append(checkpoint(union_all(steps)))
         latest = gathered[-1].where(f"step = {step}")

@@ -15,8 +15,8 @@ from stumpline.functions.scoring import (
     or_zero,
     total,
 )
-from stumpline.operators.balls import by_document, over_offset, tally, unpack
-from stumpline.operators.documents import DOCUMENT, of_documents, with_match_id
+from stumpline.operators.balls import over_offset, tally, unpack
+from stumpline.operators.documents import DOCUMENT, by_document, with_match_id
 from stumpline.operators.lookups import collect_map, fit_broadcast, look_up
 from stumpline.schemas import SIDE_MEASURE_DIGITS, SIDES, side_column
 
@@ -163,7 +163,7 @@ def _keyed_per_match(
     """
     roles = F.expr("stack(3, false, batter, false, non_striker, true, bowler) AS (bowls, name)")
     names = with_match_id(deliveries).select(*_BATTING_SIDE, roles).distinct()
-    names = _with_team_id(of_documents(names, sides), teams)
+    names = _with_team_id(by_document(names, sides), teams)
     bowls = F.col("bowls")
     own_team = F.when(bowls, _fielding_team_id()).otherwise(F.col("team_id"))
     names = look_up(

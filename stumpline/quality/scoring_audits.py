@@ -16,8 +16,15 @@ from stumpline.functions.scoring import (
     or_zero,
     total,
 )
-from stumpline.operators.balls import by_document, per_role, tally, unpack
-from stumpline.operators.documents import DOCUMENT, RECORD, SENDING_ORDER, identified, narrow_to
+from stumpline.operators.balls import per_role, tally, unpack
+from stumpline.operators.documents import (
+    DOCUMENT,
+    RECORD,
+    SENDING_ORDER,
+    by_document,
+    identified,
+    narrow_to,
+)
 from stumpline.operators.stages import checkpoint
 from stumpline.schemas import DELIVERIES, MATCH_DETAILS
 from stumpline.sources.matches import Matches

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from stumpline.functions.scoring import or_zero
-from stumpline.operators.documents import DOCUMENT
+from stumpline.operators.documents import DOCUMENT, RECORD
 from stumpline.operators.sequences import look_back, number_rows
 from stumpline.operators.stages import checkpoint
 from stumpline.sources.matches import Matches
@@ -80,8 +80,8 @@ def lineup_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every team sheet against the team's previous one: who stayed, came, went or made a debut."""
     listed = Matches.read(spark, data_dir, "event_date").having("event_date").team_sheets()
     order = ["team", "event_date", "match_id"]
-    sheets = listed.groupBy(order).agg(F.collect_list("player_name").alias("names"))
-    sheets, _ = number_rows(sheets, order, "sheet_no")
+    sheets = listed.groupBy(*order, *RECORD).agg(F.collect_list("player_name").alias("names"))
+    sheets, _ = number_rows(sheets.drop(*RECORD), order, "sheet_no")
 
     debuts = (
         sheets.select("team", "sheet_no", F.explode("names").alias("player_name"))

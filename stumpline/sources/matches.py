@@ -45,14 +45,14 @@ class Matches:
         listed = documents.with_match_id(roster).selectExpr(
             *documents.DOCUMENT, "country AS team", "player_name"
         )
-        return documents.of_documents(listed.distinct(), self.headers)
+        return documents.by_document(listed.distinct(), self.headers)
 
     def tally(
         self, *by: Column | str, where: Column | None = None, extremes: Sequence[Column] = ()
     ) -> DataFrame:
         """Counts, ``n``, of the delivery rows, partitioned by document; see ``balls.tally``."""
         counts = balls.tally(self._deliveries(where), *by, extremes=extremes)
-        return balls.by_document(counts, self.headers)
+        return documents.by_document(counts, self.headers)
 
     def delivery_rows(self, *columns: Column | str, where: Column | None = None) -> DataFrame:
         """Single delivery rows, each once, with their positions and ``columns``."""
