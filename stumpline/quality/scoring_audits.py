@@ -110,7 +110,7 @@ def unlisted_player_audit(spark: SparkSession, data_dir: str) -> DataFrame:
         & ((F.col("team") != F.col("batting_team")) == (F.col("role") == "bowler"))
     )
     return (
-        seen.join(sheets, may_be_meant, "left")
+        seen.join(sheets.hint("shuffle_hash"), may_be_meant, "left")
         .groupBy(*seen.columns)
         .agg(
             F.min("listed").alias("suggested_name"),
