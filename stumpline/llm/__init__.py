@@ -4,5 +4,8 @@ import sys
 
 from pyspark import cloudpickle
 
-# Tasks carry their own code, so executors need not have the package installed.
+from stumpline.operators import stages
+
+# Tasks carry their own code and what it refers to, so executors need not have it installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
+cloudpickle.register_pickle_by_value(stages)

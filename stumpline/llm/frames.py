@@ -23,7 +23,8 @@ def settle(rows: DataFrame) -> DataFrame:
     """Checkpoint rows, then have Spark release the shuffles that led to them.
 
     Shuffle files otherwise stay until the next garbage collection, so a job's
-    disk would be the sum of its steps instead of its largest step.
+    disk would be the sum of its steps instead of its largest step. Settling an
+    aggregate before a join on its key also lets adaptive execution split hot keys.
     """
     stored = checkpoint(rows)
     rows.rdd.cleanShuffleDependencies(blocking=True)
