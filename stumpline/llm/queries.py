@@ -1,32 +1,94 @@
-"""Each corpus operator applied to a folder of tables, with its result in checkable digests."""
+"""The corpus operators applied to a folder of tables, with bulky results as digests."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stumpline.llm.entropy_mixing import cycling_weights, plan_mix
+from stumpline.llm.jaccard_join import near_duplicate_groups
 from stumpline.llm.lempel_ziv import remove_repeated_passages
+from stumpline.llm.neighbour_search import build_index
+from stumpline.llm.packing import pack
+from stumpline.llm.rule_ensemble import fit_quality_rules
 from stumpline.llm.suffix_arrays import remove_repeated_bytes
+from stumpline.llm.suffix_tree_model import train_suffix_tree
+from stumpline.llm.tokens import token_pieces
 
+SOURCE_WEIGHTS = (3, 1, 2)
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+
+def read_table(spark: SparkSession, corpus_dir: str, name: str) -> DataFrame:
     """The table ``NAME.parquet`` of a corpus folder."""
-    return spark.read.parquet(f"{data_dir}/{name}.parquet")
+    return spark.read.parquet(f"{corpus_dir}/{name}.parquet")
+
+
+def in_fold(fold: int, folds: int) -> Column:
+    """Whether the CRC-32 of the id's digits picks this fold. A null id is held out of all."""
+    return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % folds == fold, F.lit(True))
+
+
+def nearest_embeddings(spark: SparkSession, corpus_dir: str) -> DataFrame:
+    """For every embedding whose id is divisible by 20, the 20 nearest among all the others."""
+    embeddings = read_table(spark, corpus_dir, "embeddings")
+    return build_index(embeddings).search(embeddings.where(F.col("vec_id") % 20 == 0))
 
 
-def repeated_passage_removal(spark: SparkSession, data_dir: str) -> DataFrame:
+def source_mix(spark: SparkSession, corpus_dir: str) -> DataFrame:
+    """Per document, the words taken by a mix that weighs the sources 3, 1, 2 in turn."""
+    plan = plan_mix(read_table(spark, corpus_dir, "documents"), cycling_weights(SOURCE_WEIGHTS))
+    taken = (F.col("size") * F.col("copies")).alias("taken")
+    return plan.select("doc_id", "size", "source_size", "target", taken, "source", "rate", "copies")
+
+
+def language_model_scores(spark: SparkSession, corpus_dir: str) -> DataFrame:
+    """Every document's log10 probability under a suffix tree learned from nine tenths of them."""
+    docs, held_out = read_table(spark, corpus_dir, "documents"), in_fold(0, 10)
+    model = train_suffix_tree(docs.where(~held_out))
+    return model.score(docs).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        "n_tokens",
+        "n_known",
+        F.lit(model.train_tokens).cast("long").alias("train_tokens"),
+        "base_score",
+        "score",
+    )
+
+
+def repeated_passage_removal(spark: SparkSession, corpus_dir: str) -> DataFrame:
     """Per document, how many words lie in repeated passages of 35, and a digest of the rest."""
-    cut = remove_repeated_passages(read_table(spark, data_dir, "documents").select("doc_id", "text"))
+    docs = read_table(spark, corpus_dir, "documents").select("doc_id", "text")
     single_spaced = F.trim(F.regexp_replace("kept_text", r"[\x20\x09-\x0D]{2,}|[\x09-\x0D]", " "))
-    return cut.select(
+    return remove_repeated_passages(docs).select(
         "doc_id", "n_words", "n_removed", F.sha2(single_spaced, 256).alias("kept_sha256")
     )
 
 
-def repeated_byte_removal(spark: SparkSession, data_dir: str) -> DataFrame:
+def quality_scores(spark: SparkSession, corpus_dir: str) -> DataFrame:
+    """Every document's chance of being good, by rules learned from two thirds of the labels."""
+    docs = read_table(spark, corpus_dir, "documents").select("doc_id", "text")
+    held_out = in_fold(1, 3)
+    model = fit_quality_rules(docs, read_table(spark, corpus_dir, "labels").where(~held_out))
+    predicted = (F.col("score") >= 0.5).cast("int").alias("predicted")
+    return model.score(docs).select("doc_id", held_out.alias("held_out"), "score", predicted)
+
+
+def sequence_packing(spark: SparkSession, corpus_dir: str) -> DataFrame:
+    """Where each piece of each document lies in sequences of 2048 tokens, and its checksum."""
+    pieces = token_pieces(read_table(spark, corpus_dir, "documents"))
+    return pack(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
+
+
+def near_duplicate_components(spark: SparkSession, corpus_dir: str) -> DataFrame:
+    """Every document's group among those linked by 75% of their five-word shingles."""
+    return near_duplicate_groups(read_table(spark, corpus_dir, "documents"))
+
+
+def repeated_byte_removal(spark: SparkSession, corpus_dir: str) -> DataFrame:
     """Per document, how many bytes lie in repeated strings of 400, and a digest of the rest."""
-    cut = remove_repeated_bytes(read_table(spark, data_dir, "documents").select("doc_id", "text"))
-    return cut.select(
+    docs = read_table(spark, corpus_dir, "documents").select("doc_id", "text")
+    return remove_repeated_bytes(docs).select(
         "doc_id",
         "n_bytes",
         "n_removed",
