@@ -84,6 +84,38 @@ class FrequentSequences:
         return self.extend(len(numbers), numbers[-1], numbers[0], bounds)[2]
 
 
+@dataclass(frozen=True)
+class _Followers:
+    """One level's sequences: the ``context`` and count of each, and each context's total."""
+
+    context: np.ndarray
+    counts: np.ndarray
+    totals: np.ndarray
+
+    def observed(self) -> np.ndarray:
+        return self.counts / self.totals[self.context]
+
+    def diverge_from(self, expected: np.ndarray, evidence: float) -> np.ndarray:
+        """For which contexts the count times the Kullback-Leibler divergence is large enough."""
+        observed, listed = self.observed(), self._sum(None)
+        rest = self._rest(observed)
+        divergence = self._sum(observed * np.log(observed / expected))
+        divergence = divergence + rest * np.log(rest / self._rest(expected))
+        return (listed > 0) & (self.totals * divergence >= evidence * listed)
+
+    def smoothed(self, inherited: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Each sequence's chance, and each context's factor for the tokens it does not list."""
+        draws = self.totals[self.context] + _PRIOR_DRAWS
+        chances = (self.counts - _DISCOUNT + _PRIOR_DRAWS * inherited) / draws
+        return chances, self._rest(chances) / self._rest(inherited)
+
+    def _sum(self, values: np.ndarray | None) -> np.ndarray:
+        return np.bincount(self.context, values, len(self.totals))
+
+    def _rest(self, chances: np.ndarray) -> np.ndarray:
+        return np.maximum(1 - self._sum(chances), 1e-15)
+
+
 class SuffixTree:
     """The retained contexts and their smoothed distributions of the next token.
 
@@ -93,42 +125,28 @@ class SuffixTree:
 
     def __init__(self, sequences: FrequentSequences, root_total: float, evidence: float) -> None:
         self.sequences = sequences
-        chances = (sequences.counts[0] + _ROOT_PSEUDOCOUNT) / root_total
+        chances = observed = (sequences.counts[0] + _ROOT_PSEUDOCOUNT) / root_total
         # Indexed by level: ``listed`` by a sequence's number, the other two by a context's.
         self.listed, self.backoff, self.retained = [np.log10(chances)], [None], [None]
         suffixes = [None]
         for level in range(1, len(sequences.keys)):
-            context, last = np.divmod(sequences.keys[level].to_numpy(), len(sequences.keys[0]))
+            context, suffix = np.divmod(sequences.keys[level].to_numpy(), len(sequences.keys[0]))
             if level > 1:
-                suffix_keys = suffixes[-1][context] * len(sequences.keys[0]) + last
-                last = sequences.keys[level - 1].get_indexer(suffix_keys)
-            suffixes.append(last)
-            chances = self._add_states(level, context, chances[suffixes[-1]], evidence)
+                suffix_keys = suffixes[-1][context] * len(sequences.keys[0]) + suffix
+                suffix = sequences.keys[level - 1].get_indexer(suffix_keys)
+            suffixes.append(suffix)
+
+            followers = _Followers(context, sequences.counts[level], sequences.counts[level - 1])
+            self.retained.append(followers.diverge_from(observed[suffix], evidence))
+            chances, backoff = followers.smoothed(chances[suffix])
+            observed = followers.observed()
+            self.listed.append(np.log10(chances))
+            self.backoff.append(np.log10(backoff))
 
         # A state needs its suffixes, even those that did not pass the test themselves.
         for level in range(len(sequences.keys) - 1, 1, -1):
             self.retained[level - 1][suffixes[level - 1][self.retained[level]]] = True
 
-    def _add_states(
-        self, level: int, context: np.ndarray, inherited: np.ndarray, evidence: float
-    ) -> np.ndarray:
-        counts, totals = self.sequences.counts[level], self.sequences.counts[level - 1]
-
-        def per_context(values: np.ndarray | None = None) -> np.ndarray:
-            return np.bincount(context, values, len(totals))
-
-        chances = (counts - _DISCOUNT + _PRIOR_DRAWS * inherited) / (totals[context] + _PRIOR_DRAWS)
-        inherited_rest = np.maximum(1 - per_context(inherited), 1e-15)
-        self.listed.append(np.log10(chances))
-        self.backoff.append(np.log10(np.maximum(1 - per_context(chances), 1e-15) / inherited_rest))
-
-        # A context's count times the divergence of what follows it from what its suffix predicts.
-        rest = totals - per_context(counts)
-        divergence = per_context(counts * np.log(counts / totals[context] / inherited))
-        divergence = divergence + rest * np.log(np.maximum(rest, 1) / totals / inherited_rest)
-        self.retained.append((per_context() > 0) & (divergence >= evidence * per_context()))
-        return chances
-
     def log_chances(self, tokens: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, ...]:
         """Which tokens are rare, and all log10 chances at the root and in the longest state.
 
