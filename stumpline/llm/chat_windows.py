@@ -97,13 +97,14 @@ def _sections(rows: DataFrame, history: int, size: int) -> DataFrame:
     if long.isEmpty():
         return _whole(rows)
     long = F.broadcast(long) if fit_broadcast(long) else long
-    short_rows, long_rows = (join_null_safe(rows, long, ["conv_id"], how) for how in ("anti", "semi"))
+    short_rows = join_null_safe(rows, long, ["conv_id"], "anti")
+    long_rows = join_null_safe(rows, long, ["conv_id"], "semi")
     return _whole(short_rows).unionByName(_cut(long_rows, history, size))
 
 
 def _in_order(*order: str) -> Column:
-    turns = F.array_sort(F.collect_list(F.struct(*order, F.struct("role", "text", "tokens").alias("own"))))
-    return turns["own"].alias("turns")
+    own = F.struct("role", "text", "tokens").alias("own")
+    return F.array_sort(F.collect_list(F.struct(*order, own)))["own"].alias("turns")
 
 
 def _whole(rows: DataFrame) -> DataFrame:
@@ -143,7 +144,8 @@ class _Windows:
         )
         system = F.expr("int(turns[0].role = 'system')")
         summed = sections.withColumns({"before": prefix_sums, "system": system})
-        spanned = summed.withColumns({"spans": self._spans(), "turns": F.transform("turns", _rendered)})
+        rendered = F.transform("turns", _rendered)
+        spanned = summed.withColumns({"spans": self._spans(), "turns": rendered})
         windows = spanned.select("conv_id", F.inline(F.transform("spans", self._window)))
         return windows.select(
             "conv_id",
@@ -174,8 +176,8 @@ class _Windows:
 
         def take(spans: Column, turn: Column) -> Column:
             fits = self._tokens(F.element_at(spans, -1).since, turn + 1) <= self.budget
-            opens_section = turn <= F.greatest(own, F.col("system"))
-            return F.when(fits | opens_section, spans).otherwise(F.concat(spans, self._opened_at(turn)))
+            stays = fits | (turn <= F.greatest(own, F.col("system")))
+            return F.when(stays, spans).otherwise(F.concat(spans, self._opened_at(turn)))
 
         return F.aggregate(F.sequence(own, F.size("turns") - 1), self._opened_at(own), take)
 
@@ -208,7 +210,8 @@ def _loss_spans(shown: Column, repeated: Column) -> Column:
     def pass_turn(so_far: Column, number: Column) -> Column:
         turn, size = shown[number], F.length(shown[number].text)
         start, length = so_far.at + turn["head"], size - turn["head"] - len(TURN_END)
-        with_own = F.array_append(so_far.spans, F.struct(start.alias("start"), length.alias("length")))
+        own = F.struct(start.alias("start"), length.alias("length"))
+        with_own = F.array_append(so_far.spans, own)
         counts = turn.is_target & (number >= repeated)
         return state(so_far.at + size, F.when(counts, with_own).otherwise(so_far.spans))
 

@@ -85,10 +85,13 @@ def gather(cells: DataFrame, reduce: Callable[[pa.Table], pa.Table], returns: st
 
 def unpack(cells: pa.Table, column: str, dtype: type) -> np.ndarray:
     """All entries of one column that ``scatter`` packed."""
-    return np.concatenate([arrays.from_binary(part)[0] for part in cells[column].chunks]).view(dtype)
+    parts = [arrays.from_binary(part)[0] for part in cells[column].chunks]
+    return np.concatenate(parts).view(dtype)
 
 
-def whole_groups(batches: Iterable[pa.RecordBatch], key: str, rows: int) -> Iterator[pa.RecordBatch]:
+def whole_groups(
+    batches: Iterable[pa.RecordBatch], key: str, rows: int
+) -> Iterator[pa.RecordBatch]:
     """Recut batches sorted by ``key`` at the first change of key after every ``rows`` rows."""
     held = None
     for batch in batches:

@@ -165,7 +165,7 @@ def _rerank(queries: pa.Table, stored: pa.Table, k: int) -> pa.Table:
 def _without_surplus_copies(
     stored: pa.Table, dimension: int, needed: int
 ) -> tuple[np.ndarray, np.ndarray]:
-    """Ids and vectors. Equal vectors tie, so only the first few of them can be among the nearest."""
+    """Ids and vectors. Equal vectors tie, so only the first few can be among the nearest."""
     vectors = _matrix(stored, dimension)
     kinds = np.unique(vectors.view(f"V{8 * dimension}").ravel(), return_inverse=True)[1]
     order = np.argsort(kinds, kind="stable")

@@ -74,7 +74,8 @@ class SpotSigner:
         anchored = arrays.per_row(np.maximum, is_anchor, words.bounds)
         spots = np.flatnonzero(is_anchor | ~anchored[rows])
 
-        content, content_before = np.append(hashes[is_content], np.uint64(0)), arrays.bounds_of(is_content)
+        content = np.append(hashes[is_content], np.uint64(0))
+        content_before = arrays.bounds_of(is_content)
         text_end = content_before[words.bounds[rows[spots] + 1]]
         chains = hashes[spots]
         for link in range(1, self.chain + 1):
@@ -82,7 +83,7 @@ class SpotSigner:
             chains = arrays.mix(chains) + content[np.where(place < text_end, place, -1)]
 
         wordless = np.flatnonzero((np.diff(words.bounds) == 0) & (np.diff(words.byte_bounds) > 0))
-        whole = text.split_words(texts.take(wordless), in_word=lambda data: data == data).hashes()
+        whole = text.split_words(texts.take(wordless), in_word=_any_byte).hashes()
         bounds = np.searchsorted(spots, words.bounds)
         chains = np.insert(chains, bounds[wordless], whole)
         bounds += np.searchsorted(wordless, np.arange(len(bounds)))
@@ -156,5 +157,9 @@ def _words(texts: pa.Array) -> text.Words:
     return text.split_words(texts, lower=True, in_word=text.is_alphanumeric)
 
 
+def _any_byte(data: np.ndarray) -> np.ndarray:
+    return np.ones(len(data), bool)
+
+
 def _among(hashes: np.ndarray, words: tuple[str, ...]) -> np.ndarray:
     return pd.Index(hashes).isin(_words(pa.array(words, pa.string())).hashes())

@@ -49,8 +49,10 @@ def _measure(texts: pa.Array) -> pa.Array:
     word_counts = np.diff(words.bounds)
     has_letter = text.is_alphanumeric(words.data[[words.starts, words.ends - 1]]).any(axis=0)
 
-    runs = arrays.run_bounds(arrays.sorted_rows(hashes, words.bounds), arrays.row_numbers(words.bounds))
+    in_order = arrays.sorted_rows(hashes, words.bounds)
+    runs = arrays.run_bounds(in_order, arrays.row_numbers(words.bounds))
     runs_per_text = np.searchsorted(runs[:-1], words.bounds)
+    top_counts = arrays.per_row(np.maximum, np.diff(runs), runs_per_text)
     trigram_counts = np.maximum(word_counts - 2, 0)
     trigrams = arrays.gram_hashes(hashes, 3)[arrays.ranges(words.bounds[:-1], trigram_counts)]
 
@@ -62,7 +64,7 @@ def _measure(texts: pa.Array) -> pa.Array:
         "short_word_share": _mean(sizes <= 3, words.bounds),
         "letterless_word_share": _mean(~has_letter, words.bounds),
         "distinct_word_share": _ratio(np.diff(runs_per_text), word_counts),
-        "top_word_share": _ratio(arrays.per_row(np.maximum, np.diff(runs), runs_per_text), word_counts),
+        "top_word_share": _ratio(top_counts, word_counts),
         "distinct_trigram_share": _distinct_share(trigrams, arrays.bounds_of(trigram_counts)),
         "words_per_line": _ratio(word_counts, np.diff(lines.bounds)),
         "distinct_line_share": _distinct_share(lines.hashes(), lines.bounds),
