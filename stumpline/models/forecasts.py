@@ -20,7 +20,7 @@ from stumpline.functions.scoring import (
 from stumpline.models.regression import fit_amount, fit_probability
 from stumpline.operators.balls import per_role, unpack
 from stumpline.operators.documents import DOCUMENT, RECORD
-from stumpline.operators.lookups import collect_map
+from stumpline.operators.lookups import collect_map, hash_if_small
 from stumpline.operators.stages import checkpoint
 from stumpline.sources.matches import Matches
 
@@ -145,7 +145,7 @@ def _records_before_match(matches: Matches) -> DataFrame:
         collect_map("player", "record", F.col("role") == role).alias(f"{role}_records")
         for role in roles
     )
-    return outings.join(records.hint("shuffle_hash"), day).groupBy("match_id").agg(*maps)
+    return outings.join(hash_if_small(records), day).groupBy("match_id").agg(*maps)
 
 
 def _boundary_odds(role: str, balls: Column, hits: Column) -> Column:

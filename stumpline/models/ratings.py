@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from stumpline.functions.scoring import is_ball, or_zero
+from stumpline.operators.lookups import hash_if_small
 from stumpline.operators.stages import checkpoint, union_all
 from stumpline.reports.teams import RESULT_COLUMNS, outcome, per_team
 from stumpline.sources.matches import Matches
@@ -85,7 +86,7 @@ def _fit_effects(pairs: DataFrame, role: str, opponents: DataFrame | None) -> Da
     if opponents is not None:
         other = opponents.columns[0]
         # Hashing the effects spares the far more numerous pairs a sort in every sweep.
-        pairs = pairs.join(opponents.select(other, "effect").hint("shuffle_hash"), other)
+        pairs = pairs.join(hash_if_small(opponents.select(other, "effect")), other)
         unexplained -= F.col("balls") * F.col("effect")
     return pairs.groupBy(role).agg(
         F.sum("balls").alias("balls"),

@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stumpline.operators.lookups import fit_broadcast
+from stumpline.operators.lookups import fit_broadcast, hash_if_small
 
 RECORD = ("stg_file_name", "stg_file_row_number")
 DOCUMENT = ("match_id", *RECORD)
@@ -49,7 +49,7 @@ def by_document(rows: DataFrame, headers: DataFrame) -> DataFrame:
     Later groupings and windows whose keys include the document need no shuffle.
     ``rows`` must be free of copies, so that no document is larger than its file.
     """
-    headers = headers.drop("stg_modified_ts").hint("shuffle_hash")
+    headers = hash_if_small(headers.drop("stg_modified_ts"))
     return with_match_id(rows).join(headers, list(DOCUMENT))
 
 

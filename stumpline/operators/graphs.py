@@ -87,7 +87,7 @@ def page_rank(links: DataFrame, damping: float = 0.85, tolerance: float = 1e-8)
 def _pass_on(residuals: DataFrame, flows: DataFrame) -> DataFrame:
     """One step: what each node receives of its neighbours' residuals."""
     return (
-        flows.join(residuals.hint("shuffle_hash"), "node")
+        flows.join(residuals.hint("merge"), "node")
         .groupBy(F.expr("target AS node"))
         .agg(F.expr("sum(share * residual) AS residual"))
         # The next join adds this filter. Stated here, both uses of a step share one shuffle.

@@ -16,6 +16,8 @@ from stumpline.operators.stages import union_all
 
 # What a row takes in a hash table apart from its text.
 _BYTES_PER_ROW = 64
+# Parquet may compress thirtyfold, so this much makes a hash table of up to 240 MB.
+_STORED_BYTES_PER_HASH = 8 * 1024 * 1024
 
 
 def fit_broadcast(*sides: DataFrame) -> bool:
@@ -33,9 +35,21 @@ def fit_broadcast(*sides: DataFrame) -> bool:
     return (union_all(map(row_sizes, sides)).agg(F.sum("bytes")).first()[0] or 0) <= limit
 
 
+def hash_if_small(side: DataFrame) -> DataFrame:
+    """Mark the smaller side of a join for a shuffle: hashed if its partitions fit, else sorted.
+
+    A hash table cannot spill. The side must be no larger than what it reads, whose
+    size Spark knows without running anything; where it does not, sorting is chosen.
+    """
+    sources = side._jdf.queryExecution().analyzed().collectLeaves()
+    stored = sum(int(str(sources.apply(n).stats().sizeInBytes())) for n in range(sources.size()))
+    partitions = int(side.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return side.hint("shuffle_hash" if stored <= partitions * _STORED_BYTES_PER_HASH else "merge")
+
+
 def broadcast_if_small(side: DataFrame) -> DataFrame:
-    """Mark the smaller side of a join: to be broadcast if it fits, else hashed after a shuffle."""
-    return side.hint("broadcast" if fit_broadcast(side) else "shuffle_hash")
+    """Mark the smaller side of a join: to be broadcast if it fits, else shuffled."""
+    return side.hint("broadcast") if fit_broadcast(side) else hash_if_small(side)
 
 
 def join_null_safe(

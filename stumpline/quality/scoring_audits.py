@@ -25,6 +25,7 @@ from stumpline.operators.documents import (
     identified,
     narrow_to,
 )
+from stumpline.operators.lookups import hash_if_small
 from stumpline.operators.stages import checkpoint
 from stumpline.schemas import DELIVERIES, MATCH_DETAILS
 from stumpline.sources.matches import Matches
@@ -110,7 +111,7 @@ def unlisted_player_audit(spark: SparkSession, data_dir: str) -> DataFrame:
         & ((F.col("team") != F.col("batting_team")) == (F.col("role") == "bowler"))
     )
     return (
-        seen.join(sheets.hint("shuffle_hash"), may_be_meant, "left")
+        seen.join(hash_if_small(sheets), may_be_meant, "left")
         .groupBy(*seen.columns)
         .agg(
             F.min("listed").alias("suggested_name"),
