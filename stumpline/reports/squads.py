@@ -12,6 +12,7 @@ from stumpline.operators.stages import checkpoint
 from stumpline.sources.matches import Matches
 
 _PLAYER = ["team", "player_name"]
+_PLAYERS_PER_BLOCK = 32
 
 
 def _regular_teammates(listed: DataFrame, careers: DataFrame) -> DataFrame:
@@ -19,7 +20,7 @@ def _regular_teammates(listed: DataFrame, careers: DataFrame) -> DataFrame:
 
     Only players with several matches can have done so, and a line-up that was
     fielded many times is looked at once. Teammates are compared within single
-    line-ups, never across a team's squad.
+    line-ups, never across a team's squad, and a long line-up is shared among tasks.
     """
     regulars = careers.where(F.col("matches") > 1)
     line_ups = (
@@ -29,8 +30,13 @@ def _regular_teammates(listed: DataFrame, careers: DataFrame) -> DataFrame:
         .groupBy("team", "names")
         .count()
     )
+    starts = F.expr(f"sequence(1, size(names), {_PLAYERS_PER_BLOCK})")
+    # The blocks are small and their pairs many, so Spark must not merge their partitions.
+    tasks = int(listed.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     together = (
-        line_ups.withColumn("player_name", F.explode("names"))
+        line_ups.withColumn("start", F.explode(starts))
+        .repartition(tasks, "team", "names", "start")
+        .withColumn("player_name", F.explode(F.slice("names", "start", _PLAYERS_PER_BLOCK)))
         .withColumn("teammate", F.explode("names"))
         .where(F.col("teammate") != F.col("player_name"))
         .groupBy(*_PLAYER, "teammate")

@@ -11,16 +11,16 @@ from pyspark.sql import functions as F
 from stumpline.cli import REPORTS
 from stumpline.operators.balls import tally
 from stumpline.operators.documents import narrow_to
-from stumpline.operators.lookups import fit_broadcast
+from stumpline.operators.lookups import fit_broadcast, hash_if_small
 from stumpline.plans import curated
 from stumpline.plans.facts import with_team_ids
 from stumpline.plans.legacy import delivery_fact_as_written
 from stumpline.quality.json_profile import json_path_profile
 from stumpline.quality.keys import match_trace_lookup
-from stumpline.reports import batting, bowling, innings
+from stumpline.reports import batting, bowling, innings, squads
 from stumpline.schemas import DELIVERIES, MATCH_RAW
 from stumpline.sources.tables import read_table
-from tests.builders import as_frame, ball_row, sent
+from tests.builders import as_frame, ball_row, header_row, sent, sheet_rows, write_tables
 
 DECLARATIVE = [report for report in REPORTS if ".models." not in report.__module__]
 RAW_BALLS_SHUFFLED = re.compile(
@@ -104,3 +104,19 @@ def test_only_a_measured_small_side_is_broadcast(spark, configure):
     rows = spark.range(1000).toDF("match_id")
     assert narrow_to(rows, rows.where("match_id < 5")).count() == 5
     assert "Broadcast" not in plan_of(narrow_to(rows, rows.where("match_id < 500")))
+
+
+@pytest.mark.parametrize(("size", "join"), [(1000, "ShuffledHashJoin"), (10**9, "SortMergeJoin")])
+def test_only_a_side_whose_partitions_fit_is_hashed(spark, size, join):
+    assert join in plan_of(spark.range(10**10).join(hash_if_small(spark.range(size)), "id"))
+
+
+def test_a_long_team_sheet_is_dealt_out_before_its_pairs_are_formed(spark, tmp_path):
+    names, documents = [f"P{number:03}" for number in range(300)], [sent(1), sent(2)]
+    roster = [row for each in documents for row in sheet_rows(each, "Avalon", *names)]
+    headers = [*map(header_row, documents)]
+    data_dir = write_tables(tmp_path, match_details=headers, match_players=roster)
+    players = squads.player_appearances(spark, data_dir)
+    dealt = r"explode\(slice\(names.*\n.*Exchange hashpartitioning\(.*start.*REPARTITION_BY_NUM"
+    assert re.search(dealt, plan_of(players))
+    assert sorted(row[-2:] for row in players.collect()) == [("P000", 2)] * 299 + [("P001", 2)]
