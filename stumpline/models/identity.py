@@ -13,8 +13,13 @@ _NAMESAKES = ["name_key", "gender"]
 
 
 def _loosely(name: str) -> Column:
-    """A name that compares without regard to case, accents, spaces and punctuation."""
-    return F.collate(F.regexp_replace(name, r"[\p{P}\p{Z}\s]+", ""), "UNICODE_CI_AI")
+    """A name's words, compared without regard to case, accents, punctuation or spacing.
+
+    Initials form one word, so ``A. S. Hah`` is ``AS Hah`` but not ``A Shah``.
+    """
+    words = F.trim(F.regexp_replace(F.regexp_replace(name, "['’]", ""), r"[\p{P}\p{Z}\s]+", " "))
+    joined = F.regexp_replace(words, r"(?<=^\p{L}| \p{L}) (?=\p{L} )", "")
+    return F.collate(joined, "UNICODE_CI_AI")
 
 
 def _transfers(stints: DataFrame, longest_break: int) -> DataFrame:
@@ -44,28 +49,41 @@ def _transfers(stints: DataFrame, longest_break: int) -> DataFrame:
     )
 
 
+def _without_rivals(members: DataFrame, sheets: DataFrame) -> DataFrame:
+    """Split each career back into its stints if two of them met in a match, dated or not."""
+    moved = members.groupBy("component").agg(F.expr("min(stint) <> max(stint) AS moved"))
+    careers = members.join(moved.where("moved"), "component", "left_semi")
+    impossible = (
+        sheets.join(careers, ["team", "player_name"])
+        .groupBy("component", "match_id")
+        .agg(F.expr("min(stint) <> max(stint) AS met"))
+        .where("met")
+        .select("component", "met")
+        .distinct()
+    )
+    judged = members.join(impossible, "component", "left")
+    return judged.withColumn("component", F.expr("if(met, stint, component)"))
+
+
 def player_identity_resolution(
     spark: SparkSession, data_dir: str, longest_break_days: int = 730
 ) -> DataFrame:
     """Give every team and listed name a ``person_id``, so that careers can follow transfers.
 
-    Within a team, spellings that differ only in case, accents, spaces or
+    Within a team, spellings that differ only in case, accents, spacing or
     punctuation are one stint. Stints at different teams are one person if they
-    have the same name and gender, one starts soon after the other ends, and no
-    namesake fits as well. Anything else stays apart, since merging two careers
-    wrongly does more harm than leaving one split. ``person_name`` is the most used
-    spelling and ``person_teams`` the number of teams in the whole career.
+    have the same name and gender, one starts soon after the other ends, no
+    namesake fits as well, and no two stints of the career played in one match.
+    Anything else stays apart, since merging two careers wrongly does more harm
+    than leaving one split. ``person_name`` is the most used spelling and
+    ``person_teams`` the number of teams in the whole career.
     """
-    spellings = (
-        Matches.read(spark, data_dir, "event_date", "gender")
-        .team_sheets()
-        .groupBy("team", "player_name")
-        .agg(
-            F.count("*").alias("matches"),
-            F.min("event_date").alias("first_date"),
-            F.max("event_date").alias("last_date"),
-            F.mode("gender", deterministic=True).alias("gender"),
-        )
+    sheets = Matches.read(spark, data_dir, "event_date", "gender").team_sheets()
+    spellings = sheets.groupBy("team", "player_name").agg(
+        F.count("*").alias("matches"),
+        F.min("event_date").alias("first_date"),
+        F.max("event_date").alias("last_date"),
+        F.mode("gender", deterministic=True).alias("gender"),
     )
     keys = {"name_key": _loosely("player_name"), "team_key": _loosely("team")}
     spellings = checkpoint(spellings.withColumns(keys))
@@ -81,6 +99,7 @@ def player_identity_resolution(
     members = checkpoint(
         spellings.join(stints.select(*keys, "stint"), list(keys)).join(people, "stint")
     )
+    members = checkpoint(_without_rivals(members, sheets))
     persons = members.groupBy("component").agg(
         F.min("stint").alias("person_id"),
         F.min(F.struct(-F.col("matches"), "player_name"))["player_name"].alias("person_name"),

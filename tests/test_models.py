@@ -207,3 +207,21 @@ def test_spellings_and_transfers_are_one_person_and_namesakes_are_not(spark, tmp
         found[row.person_id].add((row.team, row.player_name))
     expected = [{pick[:2] for pick in person} for person in people]
     assert sorted(map(sorted, found.values())) == sorted(map(sorted, expected))
+
+
+def test_other_words_and_rivals_in_an_undated_match_are_other_people(spark, tmp_path):
+    team_mates = ["A Shah", "AS Hah", "S Ali", "Sali"]
+    headers = [header_row(sent(n), event_date=date(2001 + n, 1, 1)) for n in range(3)]
+    headers.append(header_row(sent(3), event_date=None))
+    roster = [
+        *sheet_rows(sent(0), "Avalon", "K Bral", *team_mates),
+        *sheet_rows(sent(1), "Borealis", "K Bral"),
+        *sheet_rows(sent(2), "Dunmore", "K Bral"),
+        *sheet_rows(sent(3), "Avalon", "K Bral", "A. S. Hah"),
+        *sheet_rows(sent(3), "Dunmore", "K Bral"),
+    ]
+    data_dir = write_tables(tmp_path, match_details=headers, match_players=roster)
+    resolved = player_identity_resolution(spark, data_dir).collect()
+    people = {(row.team, row.player_name): row.person_id for row in resolved}
+    assert people.pop(("Avalon", "A. S. Hah")) == people["Avalon", "AS Hah"]
+    assert len(set(people.values())) == len(people) == 7
