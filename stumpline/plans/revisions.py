@@ -46,9 +46,12 @@ class CurrentMatches:
     deliveries: RangedTable
 
     @classmethod
-    def of(cls, warehouse: Warehouse, matches_per_folder: int = 100_000) -> CurrentMatches:
+    def of(
+        cls, warehouse: Warehouse, matches_per_folder: int = 100_000, folders: int = 16
+    ) -> CurrentMatches:
+        """Give a large archive more ``folders``, and always the same number."""
         tables = map(warehouse.table, (CURRENT_HEADERS, CURRENT_DELIVERIES))
-        return cls(*(RangedTable(table, _KEY, matches_per_folder) for table in tables))
+        return cls(*(RangedTable(table, _KEY, matches_per_folder, folders) for table in tables))
 
     def merge(self, headers: DataFrame, deliveries: DataFrame) -> None:
         """Insert unseen matches and replace those for which ``headers`` has a newer document.

@@ -48,19 +48,20 @@ class KeyedTable:
 
 @dataclass(frozen=True)
 class RangedTable:
-    """For changes that must leave no old row behind: one folder per range of an integer key.
+    """For changes that must leave no old row behind: folders by ranges of an integer key.
 
     Only the ranges that change are written again. The feed numbers its matches
-    as they are played, so new and corrected ones fall into few ranges.
+    as they are played, so new and corrected ones fall into few ranges. The ranges
+    take turns among a fixed number of ``folders``, however far apart the keys lie.
     """
 
     table: Table
     key: str
     keys_per_range: int = 100_000
-    files_per_range: int = 16
+    folders: int = 16
 
     def range_of(self, key: str) -> Column:
-        return F.expr(f"`{key}` div {self.keys_per_range}").alias("key_range")
+        return F.expr(f"pmod(`{key}` div {self.keys_per_range}, {self.folders}) AS key_range")
 
     def read(self, ranges: Sequence[int] | None = None) -> DataFrame:
         """All rows, or those of some ranges."""
@@ -73,9 +74,12 @@ class RangedTable:
         return rows.drop("key_range")
 
     def cluster(self, rows: DataFrame) -> DataFrame:
-        """Gather new rows by range, or every task would write a file into every range."""
-        file_no = F.pmod(self.key, F.lit(self.files_per_range))
-        return rows.repartition(self.range_of(self.key), file_no)
+        """Gather new rows by range, or every task would write a file into every range.
+
+        Adaptive execution shares a large range among as many tasks as it needs.
+        """
+        ranged = rows.select("*", self.range_of(self.key))
+        return ranged.hint("rebalance", "key_range").drop("key_range")
 
     def replace_ranges(self, rows: DataFrame, ranges: Sequence[int]) -> None:
         """Make ``rows`` the whole content of ``ranges``, even of those that end up empty.
