@@ -52,6 +52,10 @@ class Folder:
         printed = getattr(jvm, "org.apache.commons.lang3.ArrayUtils").toString(paths)
         return f",{printed[1:-1]}".split(f",{self.qualified()}/")[1:]
 
+    def size(self) -> int:
+        """The bytes of all files below this folder."""
+        return self._file_system.getContentSummary(self._location).getLength()
+
     def create(self) -> None:
         self._file_system.mkdirs(self._location)
 

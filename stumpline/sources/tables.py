@@ -6,27 +6,35 @@ therefore never see half a load, and the highest load number tells a restarted
 job how far its predecessor came. This needs one writer per table and a file
 system that renames folders atomically.
 
+Settled loads can be merged into one folder, and a folder can be rewritten without
+some rows, by one rename as well (see ``parts``). Rows keep their load numbers.
+
 Stored rows are never deleted. Whatever a write replaces is kept under
 ``_replaced`` beside the table, where the operator can restore or expire it.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from concurrent.futures import Future
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stumpline.schemas import TableSpec
 from stumpline.sources.folders import Folder
+from stumpline.sources.parts import Part, sort_parts
 
 # A file stream's default of seven days would silently skip files that are backdated further.
 ANY_FILE_AGE = "365000d"
 
 _LOAD_PREFIX = "load="
 _ACCEPTED = "accepted"
+# In a rewritten folder, the column that keeps each row's load number.
+_MERGED_LOAD = "merged_load"
+_BYTES_PER_FILE = 256 * 1024 * 1024
 
 
 class StaleTableError(RuntimeError):
@@ -50,6 +58,7 @@ class Table:
 
     root: Folder
     spec: TableSpec
+    subfolders: tuple[str, ...] = ()
 
     @property
     def spark(self) -> SparkSession:
@@ -67,17 +76,20 @@ class Table:
     def rejects(self) -> Table:
         """The companion table of rows that were set aside, each with its ``reason``."""
         columns = {**self.spec.columns, "reason": "string"}
-        return Table(self.root, TableSpec(self.spec.layer, f"{self.spec.name}_rejects", columns))
+        spec = TableSpec(self.spec.layer, f"{self.spec.name}_rejects", columns)
+        return Table(self.root, spec, subfolders=("reason",))
+
+    def parts(self) -> list[Part]:
+        """The folders that hold the table's rows, in the order of their loads."""
+        return sort_parts(self.folder.names())[0]
 
     def loads(self, after: int = 0) -> list[int]:
         """The numbers of the stored loads, ascending."""
-        names = (name for name in self.folder.names() if name.startswith(_LOAD_PREFIX))
-        numbers = sorted(int(name.removeprefix(_LOAD_PREFIX)) for name in names)
-        return [number for number in numbers if number > after]
+        return [number for part in self.parts() for number in part.loads if number > after]
 
     def last_load(self) -> int:
         """The highest stored load, or 0 for a table that was never written."""
-        return max(self.loads(), default=0)
+        return max((part.last for part in self.parts()), default=0)
 
     def next_load(self, replaces: bool = False) -> Load:
         return Load(self.last_load() + 1, replaces)
@@ -91,15 +103,14 @@ class Table:
 
     def read(self, loads: Sequence[int] | None = None) -> DataFrame:
         """All rows, or those of some loads, with their ``load``. Other loads are not listed."""
-        schema = f"{self.spec.ddl}, load int"
         if loads is None:
-            paths = [self.folder.path] if self.folder.exists() else []
-        else:
-            paths = [self.load_folder(number).path for number in loads]
-        if not paths:
-            # The limit lets the optimizer see that there are no rows and drop joins with them.
-            return self.spark.createDataFrame([], schema).limit(0)
-        return self.spark.read.schema(schema).option("basePath", self.folder.path).parquet(*paths)
+            return self._read_parts(self.parts())
+        wanted = set(loads)
+        stored = self.parts() if wanted else []
+        parts = [part for part in stored if not wanted.isdisjoint(part.loads)]
+        rows = self._read_parts(parts)
+        whole = all(wanted.issuperset(part.loads) for part in parts)
+        return rows if whole else rows.where(F.col("load").isin(list(loads)))
 
     def rows(self) -> DataFrame:
         """All rows, with the declared columns only."""
@@ -110,13 +121,17 @@ class Table:
         return self.read([] if load.replaces else None)
 
     def read_stream(self) -> DataFrame:
-        """The table as a stream. A micro-batch always holds whole loads."""
+        """The table as a stream. A micro-batch always holds whole loads.
+
+        Rows come again when their loads are merged or rewritten, under the same ``load``.
+        """
         self.folder.create()
-        rows = watch_table(self.spark, self.folder.path, self.spec)
+        stored = replace(self.spec, columns={**self.spec.columns, _MERGED_LOAD: "int"})
+        rows = watch_table(self.spark, self.folder.path, stored)
         # The number is taken from the path, because a stream that starts on an
         # empty table would never learn that ``load`` is a partition column.
         number = F.regexp_extract("_metadata.file_path", f"/{_LOAD_PREFIX}([0-9]+)/[^/]+$", 1)
-        return rows.withColumn("load", number.cast("int"))
+        return rows.withColumn("load", _load_number(number)).drop(_MERGED_LOAD)
 
     def write(self, rows: DataFrame, load: Load, not_before: Future | None = None) -> None:
         """Store rows as one load. Columns are bound by name and cast to their declared types.
@@ -152,6 +167,56 @@ class Table:
         """Record that a load is done, even if it brought this table no rows."""
         self.load_folder(load.number).create()
 
+    def compact(self, through: int) -> None:
+        """Merge the loads up to ``through`` into one folder of few files.
+
+        A large folder from an earlier merge stays until the loads after it have
+        half its size. So folders and rewrites of a row both grow only
+        logarithmically. If there is nothing to merge, nothing is written.
+        """
+        merged, size = [], 0
+        for part in reversed([part for part in self.parts() if part.last <= through]):
+            own = (self.folder / part.name).size()
+            if part.first < part.last and own > max(2 * size, _BYTES_PER_FILE):
+                break
+            merged.insert(0, part)
+            size += own
+        if len(merged) > 1 or (merged and not merged[0].revision):
+            rows = self._read_parts(merged).coalesce(max(1, math.ceil(size / _BYTES_PER_FILE)))
+            writer = rows.withColumnRenamed("load", _MERGED_LOAD).write.options(**self.spec.options)
+            with self.layer.staging(self.spec.name) as staged:
+                writer.partitionBy(*self.subfolders).parquet(staged.path)
+                staged.move_to(self.folder / Part(merged[0].first, merged[-1].last, 1).name)
+        self._retire_superseded()
+
+    def replace_rows(self, keys: DataFrame, added: DataFrame | None = None) -> None:
+        """Remove the rows that match a row of ``keys``, and put ``added`` into the last load.
+
+        Only the folders that change are written again, each taking effect at once.
+        """
+        parts = self.parts()
+        holding = self._read_parts(parts, labelled=True).join(keys, keys.columns, "left_semi")
+        labels = holding.agg(F.collect_set("part")).first()[0]
+        if added is not None and not added.isEmpty():
+            parts = parts or [Part(FULL_LOAD.number, FULL_LOAD.number)]
+            (self.folder / parts[-1].name).create()
+            labels.append(parts[-1].label)
+            placing = f"{parts[-1].last} AS load", f"'{parts[-1].label}' AS part"
+            added = added.selectExpr(*self.spec.casts, *placing)
+        else:
+            added = self._read_parts([], labelled=True)
+
+        if changed := [part for part in parts if part.label in labels]:
+            kept = self._read_parts(changed, labelled=True).join(keys, keys.columns, "left_anti")
+            rows = kept.unionByName(added).withColumnRenamed("load", _MERGED_LOAD)
+            writer = rows.write.options(**self.spec.options).partitionBy("part", *self.subfolders)
+            with self.layer.staging(self.spec.name) as staged:
+                writer.parquet(staged.path)
+                for part in changed:
+                    (staged / f"part={part.label}").create()
+                    (staged / f"part={part.label}").move_to(self.folder / part.revised().name)
+        self._retire_superseded()
+
     def set_aside(self, part: Folder) -> None:
         """Move the table, or a part of it, to ``_replaced`` if it exists."""
         if part.exists():
@@ -160,6 +225,25 @@ class Table:
     def load_folder(self, number: int) -> Folder:
         return self.folder / f"{_LOAD_PREFIX}{number}"
 
+    def _read_parts(self, parts: Sequence[Part], labelled: bool = False) -> DataFrame:
+        """The rows of some folders with their ``load`` and, if wanted, their folder as ``part``."""
+        if not parts:
+            schema = f"{self.spec.ddl}, load int" + (", part string" if labelled else "")
+            # The limit lets the optimizer see that there are no rows and drop joins with them.
+            return self.spark.createDataFrame([], schema).limit(0)
+        reader = self.spark.read.option("basePath", self.folder.path)
+        paths = [(self.folder / part.name).path for part in parts]
+        if not labelled and not any(part.revision for part in parts):
+            return reader.schema(f"{self.spec.ddl}, load int").parquet(*paths)
+        rows = reader.schema(f"{self.spec.ddl}, {_MERGED_LOAD} int, load string").parquet(*paths)
+        label = [F.col("load").alias("part")] if labelled else []
+        return rows.select(*self.spec.columns, _load_number(F.col("load")).alias("load"), *label)
+
+    def _retire_superseded(self) -> None:
+        retired = (self.layer / "_replaced").new_name(self.spec.name)
+        for part in sort_parts(self.folder.names())[1]:
+            (self.folder / part.name).move_to(retired / part.name)
+
     def _publish_checked(self, staged: Folder, load: Load) -> None:
         """Publish the rejects first, so that a load which this table has is complete in both."""
         target, rejects = self.load_folder(load.number), self.rejects
@@ -180,6 +264,10 @@ class Table:
         self.publish(accepted, load)
 
 
+def _load_number(folder_label: Column) -> Column:
+    return F.coalesce(_MERGED_LOAD, folder_label.try_cast("int"))
+
+
 def read_table(spark: SparkSession, data_dir: str, spec: TableSpec) -> DataFrame:
     """Read a declared table from a folder of ``NAME.parquet`` tables, or from a warehouse."""
     root = Folder(spark, data_dir)
@@ -192,6 +280,9 @@ def read_table(spark: SparkSession, data_dir: str, spec: TableSpec) -> DataFrame
 
 
 def watch_table(spark: SparkSession, folder: str, spec: TableSpec) -> DataFrame:
-    """Stream the Parquet files that appear anywhere under a folder, with a declared schema."""
-    reader = spark.readStream.schema(spec.ddl)
+    """Stream the Parquet files that appear anywhere under a folder, with a declared schema.
+
+    A file may be merged into another before it is read, and is then passed over.
+    """
+    reader = spark.readStream.schema(spec.ddl).option("ignoreMissingFiles", True)
     return reader.options(recursiveFileLookup=True, maxFileAge=ANY_FILE_AGE).parquet(folder)
