@@ -19,7 +19,8 @@ from stumpline.operators.documents import DOCUMENT, with_match_id
 
 # One 64-bit word has a bit for each of eight balls in each of eight overs.
 _WORD = ("shiftright(over_pos, 3) AS over_word", "shiftright(ball_pos, 3) AS ball_word")
-_PLACES = "bit_or(shiftleft(1L, (over_pos & 7) * 8 + (ball_pos & 7)))"
+PLACE_BIT = "shiftleft(1L, (over_pos & 7) * 8 + (ball_pos & 7))"
+_PLACES = f"bit_or({PLACE_BIT})"
 
 
 def tally(deliveries: DataFrame, *by: Column | str, extremes: Sequence[Column] = ()) -> DataFrame:

@@ -19,6 +19,11 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.maxConcurrentOutputFileWriters": "12",
     # A file stream would otherwise start one task for each new file just to look up its size.
     "spark.sql.sources.parallelPartitionDiscovery.parallelism": "64",
+    # The live tables keep state for good, which must not fill the executors' heap.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # A refresh compiles more classes than the default cache holds, and the next needs the same.
     "spark.sql.codegen.cache.maxEntries": "2000",
     # A job that runs for weeks must not keep every intermediate result it ever checkpointed.

@@ -2,7 +2,7 @@
 
 An old match may arrive today, so there are no watermarks and state is kept for
 good. It is kept small instead: one entry per innings, match, document or week.
-Use Spark's RocksDB state store once that outgrows the executors' memory.
+The recommended settings hold it in RocksDB, off the executors' heap.
 """
 
 from __future__ import annotations
@@ -13,11 +13,13 @@ from pyspark.sql.streaming import StreamingQuery
 
 from stumpline.functions.dates import monday_of, seconds_between
 from stumpline.functions.scoring import ball_place, ball_score, is_ball, is_wicket, total
-from stumpline.operators.documents import DOCUMENT, RECORD, first_headers, identified
+from stumpline.operators.balls import PLACE_BIT
+from stumpline.operators.documents import DOCUMENT, RECORD, SENDING_ORDER, identified
+from stumpline.operators.lookups import broadcast_if_small
 from stumpline.operators.stages import checkpoint, union_all
 from stumpline.reports.teams import per_team
 from stumpline.schemas import TableSpec, typed
-from stumpline.sources.tables import Load
+from stumpline.sources.tables import Load, Table
 from stumpline.sources.upserts import KeyedTable
 from stumpline.streaming.runs import EVERY_THREE_MINUTES, feed_changes
 from stumpline.warehouse import Curated, Warehouse
@@ -26,6 +28,11 @@ _BACKDATED_AFTER_SECONDS = 24 * 60 * 60
 _RECORD = {"stg_file_name": "string", "stg_file_row_number": "bigint"}
 _RESULT = {**typed("string", "first_team", "second_team", "winner"), "event_date": "date"}
 _MATCH_LEDGER = TableSpec("live", "match_ledger", {"match_id": "bigint", **_RESULT, "sign": "int"})
+_COUNTS = {"played": "true", "won": "winner = team", "lost": "winner = opponent"}
+_LAST_DATE = "max(if(played > 0, event_date, NULL)) AS last_date"
+# The scoreboard's bitmaps cover 128 overs, and up to seven runs off a ball.
+_WORDS = 16
+_SCORE_BITS = 3
 
 
 def _live_table(
@@ -46,18 +53,35 @@ def start_scoreboard(
 ) -> StreamingQuery:
     """Keep ``scoreboard`` current from a stream of delivery rows.
 
-    An innings' state is the set of its balls and wickets, which a repeated row
-    cannot change. That is some three hundred times fewer entries than
-    ``dropDuplicates`` would keep.
+    An innings' state has one bit for each place of a ball and three for its score,
+    which a repeated row cannot change. Only the wickets, and the rare balls that
+    lie outside those bitmaps, are kept singly.
     """
-    ball = F.struct(ball_place().alias("place"), ball_score().alias("score"))
-    wicket = F.struct(ball_place().alias("place"), "wicket_pos")
-    balls = F.collect_set(F.when(is_ball(), ball))
-    score = F.aggregate(balls, F.lit(0).cast("bigint"), lambda runs, each: runs + each["score"])
-    innings = deliveries.groupBy(*RECORD, "innings_pos", F.col("country").alias("team")).agg(
-        F.size(balls).alias("balls"),
+    score = ball_score()
+    fits = F.col("over_pos").between(0, 8 * _WORDS - 1) & F.col("ball_pos").between(0, 7)
+    fits &= score.between(0, 2**_SCORE_BITS - 1)
+    rows = deliveries.select(
+        *RECORD,
+        "innings_pos",
+        F.col("country").alias("team"),
+        "over_no",
         score.alias("score"),
-        F.size(F.collect_set(F.when(is_wicket(), wicket))).alias("wickets"),
+        F.when(is_ball() & fits, F.expr("over_pos div 8")).alias("word"),
+        F.expr(PLACE_BIT).alias("bit"),
+        F.when(is_ball() & ~fits, F.struct(ball_place(), score.alias("score"))).alias("rare"),
+        F.when(is_wicket(), F.struct(ball_place(), "wicket_pos")).alias("wicket"),
+    )
+
+    def bits_set(condition: str) -> str:
+        words = (f"bit_or(if(word = {n} AND {condition}, bit, 0))" for n in range(_WORDS))
+        return " + ".join(f"bit_count({word})" for word in words)
+
+    planes = (f"{2**n} * ({bits_set(f'bit_get(score, {n}) = 1')})" for n in range(_SCORE_BITS))
+    rare_runs = "aggregate(collect_set(rare), 0L, (runs, ball) -> runs + ball.score)"
+    innings = rows.groupBy(*RECORD, "innings_pos", "team").agg(
+        F.expr(f"{bits_set('true')} + size(collect_set(rare)) AS balls"),
+        F.expr(f"{' + '.join(planes)} + {rare_runs} AS score"),
+        F.size(F.collect_set("wicket")).alias("wickets"),
         F.max("over_no").alias("last_over"),
     )
     board = scoreboard(warehouse)
@@ -82,40 +106,63 @@ def start_team_results(
     A match counts once, by its earliest document. If that arrives late it takes
     the place of the one counted so far, which may have named other teams. So
     matches are posted to a ledger with a ``sign``, in which a replaced document is
-    reversed, and the results of the teams that a batch touches are summed from it.
+    reversed. A batch's entries are added to the stored results. Earlier entries are
+    looked up only for a match that comes again, or a team that lost its latest match.
     """
     ledger, results = warehouse.table(_MATCH_LEDGER), _team_results(warehouse)
 
     def upsert(batch: DataFrame, load: Load) -> None:
-        changed = checkpoint(batch.selectExpr("match_id", *_RESULT, "1 AS sign"))
+        changed = checkpoint(batch.selectExpr("match_id", "first.*", "sendings", "1 AS sign"))
         if load.number > ledger.last_load():
-            ledger.write(_new_entries(ledger.rows(), changed), load)
-        results.upsert(_balances(ledger.read(), touched=ledger.read([load.number])), load)
-
-    return feed_changes(results.table, first_headers(headers, *_RESULT), upsert, every)
-
-
-def _new_entries(ledger: DataFrame, changed: DataFrame) -> DataFrame:
-    """Reverse what the changed matches stand at and post them anew. A mere repeat cancels out."""
-    reversals = ledger.join(changed, "match_id", "left_semi").withColumn("sign", -F.col("sign"))
-    entries = reversals.unionByName(changed).groupBy("match_id", *_RESULT)
-    return entries.agg(F.sum("sign").alias("sign")).where("sign <> 0")
-
-
-def _balances(ledger: DataFrame, touched: DataFrame) -> DataFrame:
-    """The results of the teams in some entries. Days are summed first, as one may net to zero."""
-    counts = {"played": "true", "won": "winner = team", "lost": "winner = opponent"}
-    return (
-        per_team(ledger)
-        .groupBy("team", "event_date")
-        .agg(*(total("sign", F.expr(holds)).alias(name) for name, holds in counts.items()))
-        .join(per_team(touched).select("team").distinct(), "team", "left_semi")
+            ledger.write(_new_entries(ledger, changed), load)
+        results.upsert(_new_results(results, ledger, load), load)
+        if load.number % results.compact_after == 0:
+            ledger.compact(load.number - 1)
+
+    first = F.min(F.struct(*SENDING_ORDER, *_RESULT)).alias("first")
+    matches = identified(headers).groupBy("match_id").agg(first, F.count("*").alias("sendings"))
+    return feed_changes(results.table, matches, upsert, every)
+
+
+def _new_entries(ledger: Table, changed: DataFrame) -> DataFrame:
+    """Post the changed matches, reversing what they stood at. A mere repeat cancels out."""
+    entries = changed.select("match_id", *_RESULT, "sign")
+    resent = changed.where("sendings > 1").select("match_id")
+    if resent.isEmpty():
+        return entries
+    posted = ledger.rows().join(broadcast_if_small(resent), "match_id", "left_semi")
+    both = posted.withColumn("sign", -F.col("sign")).unionByName(entries)
+    return both.groupBy("match_id", *_RESULT).agg(F.sum("sign").alias("sign")).where("sign <> 0")
+
+
+def _per_day(entries: DataFrame) -> DataFrame:
+    """What entries add to each team's results on each day, which may net to zero or less."""
+    totals = (total("sign", F.expr(holds)).alias(name) for name, holds in _COUNTS.items())
+    return entries.groupBy("team", "event_date").agg(*totals)
+
+
+def _new_results(results: KeyedTable, ledger: Table, load: Load) -> DataFrame:
+    """The stored results of the teams in one load of the ledger, with that load added."""
+    days = _per_day(per_team(ledger.read([load.number])))
+    touched = broadcast_if_small(days.select("team").distinct())
+    stored = results.latest(results.table.read().join(touched, "team", "left_semi"))
+    added = checkpoint(
+        union_all([days, stored.withColumnRenamed("last_date", "event_date")])
         .groupBy("team")
         .agg(
-            F.max(F.when(F.col("played") > 0, F.col("event_date"))).alias("last_date"),
-            *(F.sum(name).alias(name) for name in counts),
+            *(F.sum(name).alias(name) for name in _COUNTS),
+            F.expr(_LAST_DATE),
+            F.expr("max(if(played < 0, event_date, NULL)) AS withdrawn"),
         )
     )
+    in_doubt = F.expr("nvl(withdrawn >= last_date, false)")
+    doubtful = added.where(in_doubt)
+    if doubtful.isEmpty():
+        return added
+    history = per_team(ledger.rows()).join(broadcast_if_small(doubtful.select("team")), "team")
+    dates = _per_day(history).groupBy("team").agg(F.expr(_LAST_DATE))
+    redated = doubtful.drop("last_date").join(dates, "team", "left")
+    return added.where(~in_doubt).unionByName(redated)
 
 
 def landing_weeks(warehouse: Warehouse) -> KeyedTable:
