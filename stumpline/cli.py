@@ -6,11 +6,13 @@ import argparse
 import inspect
 import logging
 from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from stumpline.functions.json_values import NULL_TOKENS
 from stumpline.models import forecasts, identity, networks, ratings, styles
-from stumpline.plans import end_to_end, exports, legacy, star
+from stumpline.plans import end_to_end, exports, legacy, maintenance, star
 from stumpline.plans.revisions import CurrentMatches
 from stumpline.quality import json_profile, keys, migration, scoring_audits, spellings, star_risks
 from stumpline.quality import landing as landing_checks
@@ -23,22 +25,44 @@ from stumpline.streaming.runs import EVERY_THREE_MINUTES, await_all
 from stumpline.warehouse import Curated, Warehouse, read_curated
 
 
-def full_load(spark: SparkSession, landing: str, warehouse: str) -> DataFrame:
-    """Create or replace a warehouse from all landed files."""
-    return star.table_totals(end_to_end.full_load(spark, landing, warehouse).all_tables)
-
-
-def refresh(spark: SparkSession, landing: str, warehouse: str, prefix: str = "") -> None:
+def full_load(
+    spark: SparkSession,
+    landing: str,
+    warehouse: str,
+    prefix: str = "",
+    unfinished: str = "",
+    null_tokens: Sequence[str] = NULL_TOKENS,
+) -> DataFrame:
+    """Create or replace a warehouse from all landed files, or those under a prefix."""
+    loaded = end_to_end.full_load(spark, landing, warehouse, prefix, unfinished, null_tokens)
+    return star.table_totals(loaded.all_tables)
+
+
+def refresh(
+    spark: SparkSession,
+    landing: str,
+    warehouse: str,
+    prefix: str = "",
+    unfinished: str = "",
+    null_tokens: Sequence[str] = NULL_TOKENS,
+) -> None:
     """Carry newly landed files into the facts, once."""
-    end_to_end.refresh(Warehouse(spark, warehouse), landing, prefix)
+    end_to_end.refresh(Warehouse(spark, warehouse), landing, prefix, unfinished, null_tokens)
 
 
 def watch(
-    spark: SparkSession, landing: str, warehouse: str, every: str = EVERY_THREE_MINUTES
+    spark: SparkSession,
+    landing: str,
+    warehouse: str,
+    every: str = EVERY_THREE_MINUTES,
+    prefix: str = "",
+    unfinished: str = "",
+    null_tokens: Sequence[str] = NULL_TOKENS,
 ) -> None:
     """Keep carrying files into the facts as they land; with an empty interval, until caught up."""
     target = Warehouse(spark, warehouse)
-    await_all([start_file_ingest(target, landing, every, then=end_to_end.carry_forward)])
+    onward = partial(end_to_end.carry_forward, null_tokens=null_tokens)
+    await_all([start_file_ingest(target, landing, every, onward, prefix, unfinished)])
 
 
 def live(spark: SparkSession, warehouse: str, every: str = EVERY_THREE_MINUTES) -> None:
@@ -54,9 +78,19 @@ def live(spark: SparkSession, warehouse: str, every: str = EVERY_THREE_MINUTES)
     )
 
 
-def rebuild(spark: SparkSession, warehouse: str) -> None:
+def rebuild(spark: SparkSession, warehouse: str, null_tokens: Sequence[str] = NULL_TOKENS) -> None:
     """Create the curated tables and the star anew from the raw table."""
-    end_to_end.rebuild(Warehouse(spark, warehouse))
+    end_to_end.rebuild(Warehouse(spark, warehouse), null_tokens)
+
+
+def compact(spark: SparkSession, warehouse: str, keep_loads: int = 3) -> None:
+    """Merge the small files of all settled loads but the newest."""
+    maintenance.compact_warehouse(Warehouse(spark, warehouse), keep_loads)
+
+
+def withdraw(spark: SparkSession, warehouse: str, files: Sequence[str] = ()) -> None:
+    """Back faulty files out of the curated tables and the facts."""
+    maintenance.withdraw_files(Warehouse(spark, warehouse), files)
 
 
 def merge_corrections(spark: SparkSession, warehouse: str) -> None:
@@ -91,9 +125,10 @@ def team_measures(spark: SparkSession, warehouse: str) -> DataFrame:
     return dashboard.team_measures(Warehouse(spark, warehouse))
 
 
-def manifest(spark: SparkSession, landing: str, warehouse: str) -> DataFrame:
+def manifest(spark: SparkSession, landing: str, warehouse: str, unfinished: str = "") -> DataFrame:
     """Reconcile the landing folder with the raw table."""
-    return landing_checks.manifest(landing, Warehouse(spark, warehouse).match_raw.read())
+    raw = Warehouse(spark, warehouse).match_raw.read()
+    return landing_checks.manifest(landing, raw, unfinished)
 
 
 COMMANDS = (
@@ -102,6 +137,8 @@ COMMANDS = (
     watch,
     live,
     rebuild,
+    compact,
+    withdraw,
     merge_corrections,
     export,
     status,
@@ -184,6 +221,7 @@ def _add_command(commands, job: Callable) -> None:
             parser.add_argument(
                 f"--{name.replace('_', '-')}",
                 type=int if isinstance(parameter.default, int) else str,
+                nargs="*" if isinstance(parameter.default, tuple) else None,
                 default=parameter.default,
                 help="default: %(default)r",
             )

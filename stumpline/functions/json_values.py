@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -13,6 +15,7 @@ _END_MARK = "end-of-text:7c1e59b2f04d"
 
 _KIND_BY_FIRST_CHARACTER = {
     "{": "object",
+    "[": "array",
     '"': "string",
     "t": "boolean",
     "f": "boolean",
@@ -20,9 +23,9 @@ _KIND_BY_FIRST_CHARACTER = {
 }
 
 
-def as_text(value: Column) -> Column:
+def as_text(value: Column, null_tokens: Sequence[str] = NULL_TOKENS) -> Column:
     """The string as it stands, or null if it is a null token."""
-    return F.when(~value.isin(*NULL_TOKENS), value)
+    return F.when(~value.isin(list(null_tokens)), value)
 
 
 def as_integer(value: Column, kind: str = "bigint") -> Column:
@@ -49,12 +52,9 @@ def parse_whole(text: Column, kind: str) -> Column:
     return F.get(F.get(whole, 0)["values"], 0)
 
 
-def kind_of(variant: Column) -> Column:
+def kind_of(text: Column) -> Column:
     """``object``, ``array``, ``string``, ``number``, ``boolean``, ``null`` or ``missing``."""
-    # Arrays are the large values here, and this cast recognises one without printing it.
-    is_array = F.try_variant_get(variant, "$", "array<struct<>>").isNotNull()
-    kind = F.when(variant.isNull(), "missing").when(is_array, "array")
-    first_character = F.substring(F.to_json(variant), 1, 1)
+    kind = F.when(text.isNull(), "missing")
     for character, name in _KIND_BY_FIRST_CHARACTER.items():
-        kind = kind.when(first_character == character, name)
+        kind = kind.when(text.startswith(character), name)
     return kind.otherwise("number")

@@ -1,4 +1,4 @@
-"""Turn JSON text into records and typed values without ever failing on bad input."""
+"""Turn JSON text into typed values without ever failing on bad input."""
 
 from __future__ import annotations
 
@@ -16,37 +16,7 @@ from pyspark.sql.types import (
 
 from stumpline.functions.json_values import as_integer, parse_whole
 
-
-def split_records(files: DataFrame, members: str) -> DataFrame:
-    """Replace ``file_text`` by one row per record: the whole file, or each element of its array.
-
-    Adds ``record_number`` (from 1), ``record_text``, and ``record``, which is the
-    record cast to the struct type ``members`` or null if it is no object. A file
-    without records keeps one row with a null number, and ``is_json`` tells an
-    empty array from a malformed file.
-    """
-    text = F.col("file_text")
-    carried = [name for name in files.columns if name != "file_text"]
-    is_array = text.rlike(r"\A\s*\[")
-    as_array = F.when(is_array, text).otherwise(F.concat(F.lit("["), text, F.lit("]")))
-    parsed = files.withColumns(
-        {
-            "is_array": is_array,
-            "records": parse_whole(F.when(F.is_valid_utf8(text), as_array), f"array<{members}>"),
-        }
-    )
-    is_json = F.col("records").isNotNull() & (F.col("is_array") | (F.size("records") == 1))
-    texts = F.when(F.col("is_array"), F.from_json(text, "array<string>")).otherwise(F.array(text))
-    pairs = F.when(is_json, F.arrays_zip("records", texts.alias("texts")))
-    return parsed.select(
-        *carried, is_json.alias("is_json"), F.posexplode_outer(pairs).alias("position", "pair")
-    ).select(
-        *carried,
-        "is_json",
-        (F.col("position") + 1).cast("bigint").alias("record_number"),
-        F.col("pair.records").alias("record"),
-        F.col("pair.texts").alias("record_text"),
-    )
+_FRACTION_OR_EXPONENT = "[0-9][.eE][-+]?[0-9]"
 
 
 def parse_column(rows: DataFrame, column: str, kind: str) -> DataFrame:
@@ -55,7 +25,8 @@ def parse_column(rows: DataFrame, column: str, kind: str) -> DataFrame:
     Digit strings count as integers. Any other part that does not fit becomes
     null and takes nothing else with it. Most documents fit as they are and need
     only Spark's streaming parser. The rest go through a variant, which is about
-    three times slower but recovers at every single value.
+    three times slower but recovers at every single value. So do all that hold a
+    fraction, which the two would print differently.
     """
     text = F.col(column)
     strict = F.from_json(
@@ -65,7 +36,8 @@ def parse_column(rows: DataFrame, column: str, kind: str) -> DataFrame:
     )
     wanted = DataType.fromDDL(kind)
     lenient = _read_integers(parse_whole(text, _integers_as_text(wanted).simpleString()), wanted)
-    value = F.when(F.col("strict.misfit").isNull(), F.col("strict.value")).otherwise(lenient)
+    fits = F.col("strict.misfit").isNull() & ~text.rlike(_FRACTION_OR_EXPONENT)
+    value = F.when(fits, F.col("strict.value")).otherwise(F.coalesce(lenient, "strict.value"))
     return rows.withColumn("strict", strict).withColumn(column, value).drop("strict")
 
 

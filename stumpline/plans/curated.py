@@ -7,27 +7,28 @@ carried over to each row, which is how lineage travels.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stumpline.functions.json_values import as_date, as_text
+from stumpline.functions.json_values import NULL_TOKENS, as_date, as_text
 from stumpline.functions.scoring import NO_RESULT, RESULT_DECLARED, TIE, or_zero
 from stumpline.operators.constraints import key_violations, with_reason
 from stumpline.operators.documents import RECORD
 from stumpline.operators.json_documents import parse_column
+from stumpline.operators.lookups import broadcast_if_small
 from stumpline.operators.stages import side_by_side, spread, union_all
-from stumpline.schemas import MATCH_RAW
+from stumpline.plans.raw import MEMBERS
+from stumpline.schemas import MATCH_RAW, WITHDRAWN_FILES
+from stumpline.sources.folders import Folder
 from stumpline.sources.tables import FULL_LOAD, Load, Table, read_table
-from stumpline.warehouse import Warehouse
+from stumpline.warehouse import TableInUseError, Warehouse
 
 # What the curated tables show for an absent stage, winner or margin.
 NOT_AVAILABLE = "NA"
 
-_MEMBERS = ("meta", "info", "innings")
-
 _HEADER = """struct<
     match_type_number: bigint, match_type: string, season: string, team_type: string,
     overs: int, city: string, venue: string, gender: string,
@@ -49,51 +50,52 @@ _INNINGS = f"""array<struct<
 
 
 def _carried(raw: DataFrame) -> list[str]:
-    return [name for name in raw.columns if name not in _MEMBERS]
+    return [name for name in raw.columns if name not in MEMBERS]
 
 
-def _text(path: str) -> Column:
-    return as_text(F.col(path))
+def _reader(null_tokens: Sequence[str]) -> Callable[[str], Column]:
+    """Reads the string that an expression gives, as null if it is one of the tokens."""
+    return lambda expression: as_text(F.expr(expression), null_tokens)
 
 
-def flatten_headers(raw: DataFrame) -> DataFrame:
+def flatten_headers(raw: DataFrame, null_tokens: Sequence[str] = NULL_TOKENS) -> DataFrame:
     """One typed header row per raw row."""
-    not_available = F.lit(NOT_AVAILABLE)
+    text, not_available = _reader(null_tokens), F.lit(NOT_AVAILABLE)
     day = as_date(F.get("info.dates", 0))
-    winner, result = _text("info.outcome.winner"), _text("info.outcome.result")
+    winner, result = text("info.outcome.winner"), text("info.outcome.result")
     margins = [
         F.concat(F.col(f"info.outcome.by.{unit}").cast("string"), F.lit(f" {unit}"))
         for unit in ("runs", "wickets")
     ]
     columns = {
         "match_type_number": F.col("info.match_type_number"),
-        "event_name": _text("info.event.name"),
+        "event_name": text("info.event.name"),
         "match_stage": F.coalesce(
-            _text("info.event.match_number"), _text("info.event.stage"), not_available
+            text("info.event.match_number"), text("info.event.stage"), not_available
         ),
         "event_date": day,
         "event_year": F.year(day),
         "event_month": F.month(day),
         "event_day": F.dayofmonth(day),
-        **{name: _text(f"info.{name}") for name in ("match_type", "season", "team_type")},
+        **{name: text(f"info.{name}") for name in ("match_type", "season", "team_type")},
         "overs": F.col("info.overs"),
-        **{name: _text(f"info.{name}") for name in ("city", "venue", "gender")},
-        "first_team": as_text(F.get("info.teams", 0)),
-        "second_team": as_text(F.get("info.teams", 1)),
+        **{name: text(f"info.{name}") for name in ("city", "venue", "gender")},
+        "first_team": text("get(info.teams, 0)"),
+        "second_team": text("get(info.teams, 1)"),
         "match_result": F.when(winner.isNotNull(), RESULT_DECLARED)
         .when(result == "tie", TIE)
         .when(result == "no result", NO_RESULT)
         .otherwise(result),
         "winner": F.coalesce(winner, not_available),
         "margin": F.coalesce(*margins, not_available),
-        "toss_winner": _text("info.toss.winner"),
-        "toss_decision": F.initcap(_text("info.toss.decision")),
+        "toss_winner": text("info.toss.winner"),
+        "toss_decision": F.initcap(text("info.toss.decision")),
     }
     named = (column.alias(name) for name, column in columns.items())
     return parse_column(raw, "info", _HEADER).select(*named, *_carried(raw))
 
 
-def flatten_roster(raw: DataFrame) -> DataFrame:
+def flatten_roster(raw: DataFrame, null_tokens: Sequence[str] = NULL_TOKENS) -> DataFrame:
     """One row per name on each team sheet, including rows that lack a required value."""
     return (
         parse_column(raw, "info", _TEAM_SHEETS)
@@ -102,13 +104,13 @@ def flatten_roster(raw: DataFrame) -> DataFrame:
         .select(
             "info.match_type_number",
             "country",
-            _text("name").alias("player_name"),
+            as_text(F.col("name"), null_tokens).alias("player_name"),
             *_carried(raw),
         )
     )
 
 
-def flatten_deliveries(raw: DataFrame) -> DataFrame:
+def flatten_deliveries(raw: DataFrame, null_tokens: Sequence[str] = NULL_TOKENS) -> DataFrame:
     """One row per ball, extra type and wicket, including rows that lack a required value.
 
     The five positions say where a row stood in its document. Without them, two
@@ -125,8 +127,8 @@ def flatten_deliveries(raw: DataFrame) -> DataFrame:
         .select("*", F.posexplode_outer(extras).alias("extra_pos", "extra"))
         .select("*", F.posexplode_outer("ball.wickets").alias("wicket_pos", "wicket"))
     )
-    fielders = F.col("wicket.fielders")
-    names_fielders = as_text(fielders.try_cast("string")).isNotNull()
+    text, fielders = _reader(null_tokens), F.col("wicket.fielders")
+    names_fielders = text("try_cast(wicket.fielders AS string)").isNotNull()
     return rows.select(
         "info.match_type_number",
         "innings_pos",
@@ -134,16 +136,16 @@ def flatten_deliveries(raw: DataFrame) -> DataFrame:
         "ball_pos",
         or_zero("extra_pos").alias("extra_pos"),
         or_zero("wicket_pos").alias("wicket_pos"),
-        _text("side.team").alias("country"),
+        text("side.team").alias("country"),
         F.try_add("over.over", F.lit(1)).alias("over_no"),
-        *(_text(f"ball.{role}").alias(role) for role in ("bowler", "batter", "non_striker")),
+        *(text(f"ball.{role}").alias(role) for role in ("bowler", "batter", "non_striker")),
         F.col("ball.runs.batter").alias("runs"),
         "ball.runs.extras",
         "ball.runs.total",
         F.col("extra.key").alias("extra_type"),
         F.col("extra.value").alias("extra_runs"),
-        _text("wicket.player_out").alias("player_out"),
-        _text("wicket.kind").alias("player_out_kind"),
+        text("wicket.player_out").alias("player_out"),
+        text("wicket.kind").alias("player_out_kind"),
         F.when(names_fielders, F.to_json(fielders)).alias("player_out_fielders"),
         *_carried(raw),
     )
@@ -156,30 +158,42 @@ FLATTEN = {
 }
 
 
-def store_curated(table: Table, raw: DataFrame, loads: Sequence[Load]) -> None:
-    """Flatten raw loads into one curated table. Incomplete rows go to its rejects.
+def store_curated(
+    table: Table, raw: DataFrame, loads: Sequence[Load], null_tokens: Sequence[str] = NULL_TOKENS
+) -> None:
+    """Flatten raw loads, less withdrawn files, into one table. Incomplete rows go to its rejects.
 
     A curated load has the number of the raw load that it came from.
     """
-    table.write_checked(with_reason(FLATTEN[table.spec.name](raw), table.spec), loads)
-
-
-def rebuild_curated(warehouse: Warehouse, raw: DataFrame, numbers: Sequence[int]) -> None:
+    withdrawn = Table(table.root, WITHDRAWN_FILES)
+    if withdrawn.last_load():
+        raw = raw.join(broadcast_if_small(withdrawn.rows()), "stg_file_name", "left_anti")
+    table.write_checked(with_reason(FLATTEN[table.spec.name](raw, null_tokens), table.spec), loads)
+
+
+def rebuild_curated(
+    warehouse: Warehouse,
+    raw: DataFrame,
+    numbers: Sequence[int],
+    null_tokens: Sequence[str] = NULL_TOKENS,
+) -> None:
     """Create or replace all three tables from the numbered raw loads, and record broken keys."""
     tables = warehouse.curated_tables
     loads = [Load(number, replaces=number == numbers[0]) for number in numbers]
-    side_by_side(warehouse.spark, *(partial(store_curated, table, raw, loads) for table in tables))
+    jobs = (partial(store_curated, table, raw, loads, null_tokens) for table in tables)
+    side_by_side(warehouse.spark, *jobs)
     violations = key_violations([(table.spec, table.read()) for table in tables])
     warehouse.curated_violations.write(violations, FULL_LOAD)
 
 
-def catch_up_curated(warehouse: Warehouse) -> None:
+def catch_up_curated(warehouse: Warehouse, null_tokens: Sequence[str] = NULL_TOKENS) -> None:
     """Append to each curated table the raw loads that it does not have yet."""
 
     def catch_up(table: Table) -> None:
         pending = table.pending_from(warehouse.match_raw)
         if pending:
-            store_curated(table, warehouse.match_raw.read(pending), [*map(Load, pending)])
+            raw = warehouse.match_raw.read(pending)
+            store_curated(table, raw, [*map(Load, pending)], null_tokens)
 
     side_by_side(warehouse.spark, *(partial(catch_up, table) for table in warehouse.curated_tables))
 
@@ -208,12 +222,15 @@ def curated_summary(warehouse: Warehouse) -> DataFrame:
     )
 
 
-def _as_one_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, MATCH_RAW).withColumn("load", F.lit(FULL_LOAD.number))
+def _as_one_load(root: Folder, data_dir: str) -> DataFrame:
+    """Raw rows to build from. A warehouse with raw loads of its own must follow their numbers."""
+    if Table(root, MATCH_RAW).last_load():
+        raise TableInUseError(f"{root.path} is fed from its own raw table; rebuild it as a whole")
+    return read_table(root.spark, data_dir, MATCH_RAW).withColumn("load", F.lit(FULL_LOAD.number))
 
 
 def _build(table: Table, data_dir: str) -> DataFrame:
-    store_curated(table, _as_one_load(table.spark, data_dir), [FULL_LOAD])
+    store_curated(table, _as_one_load(table.root, data_dir), [FULL_LOAD])
     return table.rows()
 
 
@@ -235,5 +252,5 @@ def delivery_build(spark: SparkSession, data_dir: str, root: str | None = None)
 def curated_layer_build(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Create or replace the whole curated layer from ``match_raw`` and summarise it."""
     warehouse = Warehouse(spark, root)
-    rebuild_curated(warehouse, _as_one_load(spark, data_dir), [FULL_LOAD.number])
+    rebuild_curated(warehouse, _as_one_load(warehouse.root, data_dir), [FULL_LOAD.number])
     return curated_summary(warehouse)

@@ -3,6 +3,7 @@
 A full build and a refresh are the same step: number the members that the table
 lacks, in the order of their natural key, upwards from its highest id. Stored
 members are never updated or removed, so an id stays valid once a fact holds it.
+A single build refuses to renumber a dimension whose ids another table holds.
 """
 
 from __future__ import annotations
@@ -87,6 +88,7 @@ def store_header_dimensions(warehouse: Warehouse, headers: DataFrame, load: Load
 def venue_dim_build(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Create or replace the venue dimension and return it."""
     warehouse = Warehouse(spark, root)
+    warehouse.check_replaceable(warehouse.venue_dim)
     store_venues(warehouse, read_table(spark, data_dir, schemas.MATCH_DETAILS), FULL_LOAD)
     return warehouse.venue_dim.rows()
 
@@ -94,6 +96,7 @@ def venue_dim_build(spark: SparkSession, data_dir: str, root: str | None = None)
 def match_type_dim_build(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Create or replace the match type dimension and return it."""
     warehouse = Warehouse(spark, root)
+    warehouse.check_replaceable(warehouse.match_type_dim)
     store_match_types(warehouse, read_table(spark, data_dir, schemas.MATCH_DETAILS), FULL_LOAD)
     return warehouse.match_type_dim.rows()
 
@@ -101,6 +104,7 @@ def match_type_dim_build(spark: SparkSession, data_dir: str, root: str | None =
 def date_dim_build(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Create or replace the calendar that spans all match dates and return it."""
     warehouse = Warehouse(spark, root)
+    warehouse.check_replaceable(warehouse.date_dim)
     store_dates(warehouse, read_table(spark, data_dir, schemas.MATCH_DETAILS), FULL_LOAD)
     return warehouse.date_dim.rows()
 
@@ -108,6 +112,7 @@ def date_dim_build(spark: SparkSession, data_dir: str, root: str | None = None)
 def team_dim_build(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Create or replace the team dimension and return it."""
     warehouse = Warehouse(spark, root)
+    warehouse.check_replaceable(warehouse.team_dim)
     store_teams(warehouse, read_table(spark, data_dir, schemas.MATCH_PLAYERS), FULL_LOAD)
     return warehouse.team_dim.rows()
 
@@ -115,6 +120,7 @@ def team_dim_build(spark: SparkSession, data_dir: str, root: str | None = None)
 def player_dim_build(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Create or replace the team and player dimensions; return the players with their teams."""
     warehouse = Warehouse(spark, root)
+    warehouse.check_replaceable(warehouse.team_dim, warehouse.player_dim)
     roster = read_table(spark, data_dir, schemas.MATCH_PLAYERS)
     store_teams(warehouse, roster, FULL_LOAD)
     store_players(warehouse, roster, FULL_LOAD)

@@ -3,10 +3,13 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Sequence
 
 from pyspark.sql import SparkSession
 
+from stumpline.functions.json_values import NULL_TOKENS
 from stumpline.plans.curated import catch_up_curated, rebuild_curated
+from stumpline.plans.maintenance import compact_warehouse
 from stumpline.plans.raw import load_all_files, load_new_files
 from stumpline.plans.star import catch_up_star, rebuild_star
 from stumpline.sources.tables import Load
@@ -14,46 +17,73 @@ from stumpline.warehouse import Curated, Warehouse
 
 log = logging.getLogger(__name__)
 
+_LOADS_PER_COMPACTION = 24
 
-def full_load(spark: SparkSession, landing: str, output: str) -> Warehouse:
+
+def full_load(
+    spark: SparkSession,
+    landing: str,
+    output: str,
+    prefix: str = "",
+    unfinished: str = "",
+    null_tokens: Sequence[str] = NULL_TOKENS,
+) -> Warehouse:
     """Create or replace the whole warehouse in ``output`` from the files in ``landing``.
 
     Bad files, records and rows are kept in each table's ``rejects``, matches
     that cannot load in ``skipped_matches``, and the feed's broken keys in
     ``curated_violations``. None of them stops the load.
+
+    ``prefix`` narrows the load to one folder; names stay relative to ``landing``,
+    so a refresh can add the rest later. Names in which the regular expression
+    ``unfinished`` occurs are skipped. Strings among ``null_tokens`` read as null.
     """
     warehouse = Warehouse(spark, output)
-    load_all_files(warehouse, landing)
-    rebuild(warehouse)
+    load_all_files(warehouse, landing, prefix, unfinished)
+    rebuild(warehouse, null_tokens)
     return warehouse
 
 
-def rebuild(warehouse: Warehouse) -> None:
+def rebuild(warehouse: Warehouse, null_tokens: Sequence[str] = NULL_TOKENS) -> None:
     """Create or replace the curated tables and the star from the raw table. Ids start afresh."""
     loads = warehouse.match_raw.loads()
     if not loads:
         raise FileNotFoundError(f"{warehouse.match_raw.folder.path} has not been loaded")
-    rebuild_curated(warehouse, warehouse.match_raw.read(), loads)
+    rebuild_curated(warehouse, warehouse.match_raw.read(), loads, null_tokens)
     if not warehouse.curated_violations.read().isEmpty():
         log.warning("curated keys are broken; see %s", warehouse.curated_violations.folder.path)
     curated = Curated(*(table.read() for table in warehouse.curated_tables))
     rebuild_star(warehouse, curated, Load(loads[-1], replaces=True))
 
 
-def refresh(warehouse: Warehouse, landing: str, prefix: str = "") -> Load | None:
+def refresh(
+    warehouse: Warehouse,
+    landing: str,
+    prefix: str = "",
+    unfinished: str = "",
+    null_tokens: Sequence[str] = NULL_TOKENS,
+) -> Load | None:
     """Carry newly landed files into the facts, leaving all that is loaded as it is.
 
     Meant to be called every few minutes, one run at a time, on an empty
     warehouse or after ``full_load``. The tables themselves record how far
     earlier runs came, so a stopped run is finished by the next. Returns the
     load that reached the facts, or ``None`` after an idle run, which writes
-    nothing to the warehouse.
+    nothing to the warehouse. The options are those of ``full_load``.
     """
-    load_new_files(warehouse, landing, prefix)
-    return carry_forward(warehouse)
+    for folder in warehouse.leftovers():
+        log.warning("a killed run left %s behind; it is not read and can be removed", folder)
+    load_new_files(warehouse, landing, prefix, unfinished)
+    return carry_forward(warehouse, null_tokens)
 
 
-def carry_forward(warehouse: Warehouse) -> Load | None:
-    """Take whatever the raw table has gained through the curated tables into the star."""
-    catch_up_curated(warehouse)
-    return catch_up_star(warehouse)
+def carry_forward(warehouse: Warehouse, null_tokens: Sequence[str] = NULL_TOKENS) -> Load | None:
+    """Take whatever the raw table has gained through the curated tables into the star.
+
+    Every so many loads it also merges the settled ones, which keeps the folders few.
+    """
+    catch_up_curated(warehouse, null_tokens)
+    load = catch_up_star(warehouse)
+    if load:
+        compact_warehouse(warehouse, at_least=_LOADS_PER_COMPACTION)
+    return load

@@ -8,12 +8,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stumpline.functions.scoring import PLAYER_ROLES
-from stumpline.operators.lookups import broadcast_if_small, collect_map, fit_broadcast, look_up
+from stumpline.operators.lookups import (
+    broadcast_if_small,
+    collect_map,
+    fit_broadcast,
+    hash_if_small,
+    look_up,
+)
 from stumpline.operators.stages import checkpoint
-from stumpline.plans.star import store_star
+from stumpline.plans.star import star_to_read
 from stumpline.schemas import POSITIONS, SIDES, TableSpec, side_column, typed
 from stumpline.sources.tables import FULL_LOAD
-from stumpline.warehouse import Warehouse, read_curated
+from stumpline.warehouse import Warehouse
 
 # A dashboard's name for a measure, and the match fact's.
 _MEASURES = {
@@ -123,7 +129,7 @@ def _named_per_match(
 
     matches = matches.join(names(teams, "team", ["team"]), "match_id", "left")
     matches = matches.join(names(players, "player", PLAYER_ROLES), "match_id", "left")
-    return fact.join(matches.hint("shuffle_hash"), "match_id").withColumns(
+    return fact.join(hash_if_small(matches), "match_id").withColumns(
         {
             "team": F.try_element_at("team_names", "team_id"),
             **{role: F.try_element_at("player_names", f"{role}_id") for role in PLAYER_ROLES},
@@ -165,16 +171,14 @@ def export_deliveries(warehouse: Warehouse) -> DataFrame:
 def dashboard_match_export(
     spark: SparkSession, data_dir: str, root: str | None = None
 ) -> DataFrame:
-    """Build the match fact from the curated tables and publish it with its labels."""
-    warehouse = Warehouse(spark, root)
-    store_star(warehouse, read_curated(spark, data_dir), FULL_LOAD, balls=False)
-    return export_matches(warehouse)
+    """Publish the match fact in ``root``, or else that of the curated tables, with its labels."""
+    rows = labelled_matches(star_to_read(spark, data_dir, root, balls=False))
+    return _publish(Warehouse(spark, root), MATCH_EXPORT, rows)
 
 
 def dashboard_delivery_export(
     spark: SparkSession, data_dir: str, root: str | None = None
 ) -> DataFrame:
-    """Build the star from the curated tables and publish the delivery fact with its labels."""
-    warehouse = Warehouse(spark, root)
-    store_star(warehouse, read_curated(spark, data_dir), FULL_LOAD)
-    return export_deliveries(warehouse)
+    """Publish the delivery fact in ``root``, or else that of the curated tables, with labels."""
+    rows = labelled_deliveries(star_to_read(spark, data_dir, root))
+    return _publish(Warehouse(spark, root), DELIVERY_EXPORT, rows)

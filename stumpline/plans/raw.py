@@ -4,14 +4,15 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
+from stumpline.functions.json_values import kind_of
 from stumpline.functions.labels import first_that_applies
-from stumpline.operators.json_documents import split_records
-from stumpline.operators.stages import checkpoint
-from stumpline.sources.landing import list_files, read_files
-from stumpline.sources.tables import Load, Table
+from stumpline.operators.json_records import TOO_LARGE, split_records
+from stumpline.operators.stages import checkpoint, union_all
+from stumpline.sources.landing import is_unfinished, list_files, read_files
+from stumpline.sources.tables import Load, StaleTableError, Table
 from stumpline.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -19,14 +20,21 @@ log = logging.getLogger(__name__)
 # An empty array is no fault. It is noted among the rejects so that it is not opened again.
 NO_RECORDS = "no_records"
 
-# The innings are nearly all of a record, so they are only checked here and copied as text.
-_MEMBERS = "struct<meta:variant,info:variant,innings:array<struct<>>>"
+MEMBERS = ("meta", "info", "innings")
+
+# Spark's JSON parsers can read any text below this size; beyond it, their limits may apply.
+_SURELY_PARSED_BYTES = 16_000_000
+
+
+def _is_too_large(text: Column) -> Column:
+    return (F.octet_length(text) > _SURELY_PARSED_BYTES) & F.try_parse_json(text).isNull()
 
 
 def raw_records(files: DataFrame) -> DataFrame:
     """Raw rows for the files' records, with the ``reason`` of each that cannot be loaded.
 
-    A file without records gives one rejected row without a record number.
+    A file without records gives one rejected row without a record number. A valid
+    record that the curated layer could not parse for its size is ``too_large``.
     """
     with_lineage = files.select(
         F.col("file_name").alias("stg_file_name"),
@@ -34,46 +42,47 @@ def raw_records(files: DataFrame) -> DataFrame:
         F.col("modified_ts").alias("stg_modified_ts"),
         "file_text",
     )
-    records = split_records(with_lineage, _MEMBERS).withColumns(
-        {
-            "stg_file_row_number": F.col("record_number"),
-            "meta": F.to_json("record.meta"),
-            "info": F.to_json("record.info"),
-            "innings": F.get_json_object("record_text", "$.innings"),
-        }
-    )
+    meta, info, innings = map(F.col, MEMBERS)
     reason = first_that_applies(
         {
-            "bad_json": ~F.col("is_json"),
             NO_RECORDS: F.col("record_number").isNull(),
-            "not_object": F.col("record").isNull(),
-            "bad_meta": F.col("meta").isNull() | ~F.col("meta").startswith("{"),
-            "bad_info": F.col("info").isNull() | (F.col("info") == "null"),
-            "bad_innings": F.col("record.innings").isNull(),
+            "not_object": ~F.col("is_object"),
+            "bad_meta": kind_of(meta) != "object",
+            "bad_info": kind_of(info).isin("missing", "null"),
+            "bad_innings": kind_of(innings) != "array",
+            TOO_LARGE: _is_too_large(info) | _is_too_large(innings),
         }
     )
-    return records.withColumn("reason", reason).drop(
-        "is_json", "record_number", "record", "record_text"
+    return (
+        split_records(with_lineage, MEMBERS)
+        .withColumn("reason", F.coalesce("file_fault", reason))
+        .withColumnRenamed("record_number", "stg_file_row_number")
+        .drop("file_fault", "is_object")
     )
 
 
-def unseen_files(files: DataFrame, raw: Table) -> DataFrame:
-    """The files that no earlier load has dealt with.
+def note_seen_files(warehouse: Warehouse) -> None:
+    """Bring ``seen_files`` up to date, reading only the raw loads that it lacks."""
+    raw, seen = warehouse.match_raw, warehouse.seen_files
+    try:
+        loads, replaces = seen.pending_from(raw), False
+    except StaleTableError:
+        loads, replaces = raw.loads(), True
+    if loads:
+        name = "stg_file_name AS file_name"
+        loaded = raw.read(loads).selectExpr(name)
+        rejected = raw.rejects.read(loads).selectExpr(name, "stg_modified_ts AS rejected_ts")
+        seen.write(union_all([loaded, rejected]).distinct(), Load(loads[-1], replaces))
+
+
+def unseen_files(files: DataFrame, seen: DataFrame) -> DataFrame:
+    """The listed files that no earlier load has dealt with.
 
     A name with rows in the raw table is never loaded again, whatever it holds
     now. A file that was rejected whole gets another chance once it is modified.
     """
-    name = F.col("stg_file_name").alias("file_name")
-    loaded = raw.read().select(name).distinct()
-    rejected = (
-        raw.rejects.read()
-        .where(F.col("load") <= raw.last_load())
-        .select(name, F.col("stg_modified_ts").alias("modified_ts"))
-        .distinct()
-    )
-    return files.join(loaded, "file_name", "left_anti").join(
-        rejected, ["file_name", "modified_ts"], "left_anti"
-    )
+    dealt_with = F.expr("file_name = seen_name AND nvl(rejected_ts = modified_ts, true)")
+    return files.join(seen.withColumnRenamed("file_name", "seen_name"), dealt_with, "left_anti")
 
 
 def store_files(raw: Table, files: DataFrame, load: Load) -> None:
@@ -83,31 +92,45 @@ def store_files(raw: Table, files: DataFrame, load: Load) -> None:
         seen,
         F.count_if(F.col("reason").isNull()).alias("accepted"),
         F.count("reason").alias("rejected"),
+        F.count_if(F.col("reason") == TOO_LARGE).alias(TOO_LARGE),
     )
     raw.write_checked(records.withColumn("load", F.lit(load.number)), [load])
     counts, written = seen.get, raw.read([load.number]).count()
     if written != counts["accepted"]:
         raise RuntimeError(f"raw load {load.number} has {written} of {counts['accepted']} rows")
     log.info("raw load %d: %d loaded, %d rejected", load.number, written, counts["rejected"])
+    if counts[TOO_LARGE]:
+        log.warning("%d records are too large; see %s", counts[TOO_LARGE], raw.rejects.folder.path)
 
 
-def load_all_files(warehouse: Warehouse, landing: str, prefix: str = "") -> None:
-    """Create or replace the raw table from every file in the landing folder."""
+def load_all_files(
+    warehouse: Warehouse, landing: str, prefix: str = "", unfinished: str = ""
+) -> None:
+    """Create or replace the raw table from every file under ``prefix`` in the landing folder.
+
+    Names in which the regular expression ``unfinished`` occurs are left for later.
+    """
     raw = warehouse.match_raw
-    listing = checkpoint(list_files(warehouse.spark, landing, prefix))
+    listing = list_files(warehouse.spark, landing, prefix).where(~is_unfinished(unfinished))
     # The numbering goes on, so that tables built from the old rows can tell that they are stale.
     store_files(raw, read_files(listing, landing), raw.next_load(replaces=True))
+    note_seen_files(warehouse)
 
 
-def load_new_files(warehouse: Warehouse, landing: str, prefix: str = "") -> Load | None:
+def load_new_files(
+    warehouse: Warehouse, landing: str, prefix: str = "", unfinished: str = ""
+) -> Load | None:
     """Append the files that the raw table has not seen; the others are not even opened.
 
     Returns the load that was written, or ``None`` if there was nothing to do.
+    Only names are compared, and not with the raw table but with ``seen_files``.
     """
-    raw = warehouse.match_raw
-    listing = checkpoint(unseen_files(list_files(warehouse.spark, landing, prefix), raw))
+    note_seen_files(warehouse)
+    listing = list_files(warehouse.spark, landing, prefix).where(~is_unfinished(unfinished))
+    listing = checkpoint(unseen_files(listing, warehouse.seen_files.rows()))
     if listing.isEmpty():
         return None
-    load = raw.next_load()
-    store_files(raw, read_files(listing, landing), load)
+    load = warehouse.match_raw.next_load()
+    store_files(warehouse.match_raw, read_files(listing, landing), load)
+    note_seen_files(warehouse)
     return load

@@ -27,7 +27,7 @@ from stumpline.plans.dimensions import store_header_dimensions, store_players, s
 from stumpline.plans.facts import delivery_fact_rows, match_fact_rows, screen_matches
 from stumpline.schemas import FACT_HEADER
 from stumpline.sources.tables import FULL_LOAD, Load, Table
-from stumpline.warehouse import Curated, Warehouse, read_curated
+from stumpline.warehouse import Curated, TableInUseError, Warehouse, read_curated
 
 log = logging.getLogger(__name__)
 
@@ -92,12 +92,18 @@ def store_match_fact(
     fact = warehouse.match_fact
     matches, deliveries = _still_to_store(fact, matches, deliveries, load, settled)
     if load.replaces or not matches.isEmpty():
-        dimensions = warehouse.date_dim, warehouse.match_type_dim, warehouse.venue_dim
-        rows = match_fact_rows(matches, deliveries, *(table.read() for table in dimensions))
+        rows = match_rows(warehouse, matches, deliveries)
         fact.write(rows.sortWithinPartitions("match_id"), load)
 
 
-def _delivery_rows(warehouse: Warehouse, matches: DataFrame, deliveries: DataFrame) -> DataFrame:
+def match_rows(warehouse: Warehouse, matches: DataFrame, deliveries: DataFrame) -> DataFrame:
+    """The match fact's rows for screened matches, keyed by the stored dimensions."""
+    dimensions = warehouse.date_dim, warehouse.match_type_dim, warehouse.venue_dim
+    return match_fact_rows(matches, deliveries, *(table.read() for table in dimensions))
+
+
+def delivery_rows(warehouse: Warehouse, matches: DataFrame, deliveries: DataFrame) -> DataFrame:
+    """The delivery fact's rows for screened matches, keyed by the stored dimensions."""
     teams, players = warehouse.team_dim.read(), warehouse.player_dim.read()
     return delivery_fact_rows(matches, deliveries, teams, players)
 
@@ -111,7 +117,7 @@ def store_facts(
         fact = warehouse.delivery_fact
         matches, deliveries = _still_to_store(fact, matches, deliveries, load, settled)
         if load.replaces or _has_balls(matches, deliveries):
-            fact.write(_delivery_rows(warehouse, matches, deliveries), load, not_before=match_fact)
+            fact.write(delivery_rows(warehouse, matches, deliveries), load, not_before=match_fact)
 
 
 def _has_balls(matches: DataFrame, deliveries: DataFrame) -> bool:
@@ -163,6 +169,21 @@ def rebuild_star(warehouse: Warehouse, curated: Curated, load: Load = FULL_LOAD)
         warehouse.replace_star(draft)
 
 
+def star_to_read(
+    spark: SparkSession, data_dir: str, root: str | None, balls: bool = True
+) -> Warehouse:
+    """The star stored in ``root``. If there is none, one is built from ``data_dir`` in scratch.
+
+    Reports, exports and checks get their star here, so none can change a stored one.
+    """
+    stored = Warehouse(spark, root)
+    if stored.match_fact.last_load() and (stored.delivery_fact.last_load() or not balls):
+        return stored
+    scratch = Warehouse(spark)
+    store_star(scratch, read_curated(spark, data_dir), FULL_LOAD, balls)
+    return scratch
+
+
 def catch_up_star(warehouse: Warehouse) -> Load | None:
     """Carry new curated loads into the star; return the load written, or ``None`` if idle.
 
@@ -211,6 +232,8 @@ def table_totals(
 def star_schema_build(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Create or replace the whole star from the curated tables and return its control totals."""
     warehouse = Warehouse(spark, root)
+    if warehouse.match_raw.last_load():
+        raise TableInUseError(f"{root} is fed from its own raw table; rebuild it as a whole")
     rebuild_star(warehouse, read_curated(spark, data_dir))
     return table_totals(warehouse.star_tables)
 
@@ -218,6 +241,8 @@ def star_schema_build(spark: SparkSession, data_dir: str, root: str | None = Non
 def match_fact_build(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Create or replace the match fact and its four dimensions, and return the fact."""
     warehouse = Warehouse(spark, root)
+    setting = warehouse.date_dim, warehouse.match_type_dim, warehouse.venue_dim
+    warehouse.check_replaceable(warehouse.match_fact, warehouse.team_dim, *setting)
     store_star(warehouse, read_curated(spark, data_dir), FULL_LOAD, balls=False)
     return warehouse.match_fact.rows()
 
@@ -225,9 +250,10 @@ def match_fact_build(spark: SparkSession, data_dir: str, root: str | None = None
 def delivery_fact_build(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Create or replace the delivery fact and its two dimensions, and return the fact."""
     warehouse, curated = Warehouse(spark, root), read_curated(spark, data_dir)
+    warehouse.check_replaceable(warehouse.delivery_fact, warehouse.team_dim, warehouse.player_dim)
     store_teams(warehouse, curated.roster, FULL_LOAD)
     with in_background(spark, partial(store_players, warehouse, curated.roster, FULL_LOAD)):
         matches = choose_matches(warehouse, curated.headers, FULL_LOAD)
-    rows = _delivery_rows(warehouse, matches, curated.deliveries)
+    rows = delivery_rows(warehouse, matches, curated.deliveries)
     warehouse.delivery_fact.write(rows, FULL_LOAD)
     return warehouse.delivery_fact.rows()

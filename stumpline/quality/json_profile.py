@@ -38,7 +38,7 @@ def _path_counter(root: str, maps: Collection[str]):
         try:
             # ``int`` refuses NaN and Infinity, which Python would otherwise take for JSON.
             document = json.loads(text, parse_int=float, parse_constant=int)
-        except (TypeError, ValueError, RecursionError):
+        except (TypeError, ValueError):
             return []
         counts, pending, paths = [], {root: [document]}, [root]
         while paths:

@@ -9,29 +9,29 @@ from stumpline.functions.json_values import kind_of
 from stumpline.functions.labels import first_that_applies
 from stumpline.functions.scoring import or_zero
 from stumpline.operators.documents import RECORD
-from stumpline.operators.json_documents import split_records
-from stumpline.operators.stages import checkpoint, spread
-from stumpline.plans.raw import NO_RECORDS, raw_records
+from stumpline.operators.json_records import split_records
+from stumpline.operators.stages import spread, union_all
+from stumpline.plans.raw import MEMBERS, NO_RECORDS, raw_records
 from stumpline.schemas import LANDED_FILES, MATCH_RAW
-from stumpline.sources.landing import list_files, read_files
+from stumpline.sources.landing import is_unfinished, list_files, read_files
 from stumpline.sources.tables import read_table
 
 
-def _landed(spark: SparkSession, landing: str, prefix: str = "") -> DataFrame:
-    return read_files(checkpoint(list_files(spark, landing, prefix)), landing)
-
-
-def manifest(landing: str, raw: DataFrame) -> DataFrame:
+def manifest(landing: str, raw: DataFrame, unfinished: str = "") -> DataFrame:
     """Every file name that is landed or loaded, as ``new``, ``loaded``, ``changed`` or ``removed``.
 
     A changed file needs attention, because loads never open a known name again.
+    Names that loads with this ``unfinished`` pattern skip have that status and no key.
     """
-    landed = _landed(raw.sparkSession, landing).select(
+    listing, skipped = list_files(raw.sparkSession, landing), is_unfinished(unfinished)
+    opened = read_files(listing.where(~skipped), landing).select(
         "file_name", "size_bytes", F.md5("file_text").alias("content_key"), "modified_ts"
     )
+    landed = union_all([opened, listing.where(skipped)])
     loaded = raw.groupBy(F.col("stg_file_name").alias("file_name"), "stg_file_hashkey").count()
     same_content = F.bool_or(F.col("content_key") == F.col("stg_file_hashkey"))
     status = {
+        "unfinished": skipped & F.col("size_bytes").isNotNull(),
         "new": F.sum("count").isNull(),
         "removed": F.col("content_key").isNull(),
         "loaded": same_content,
@@ -49,13 +49,9 @@ def inspect_records(spark: SparkSession, landing: str, prefix: str = "") -> Data
 
     ``prefix`` names one file or subfolder; by default the whole folder is read.
     """
-    members = "struct<meta:variant,info:variant,innings:variant>"
-    records = split_records(_landed(spark, landing, prefix), members)
-    kinds = (
-        kind_of(F.col(f"record.{name}")).alias(f"{name}_kind")
-        for name in ("meta", "info", "innings")
-    )
-    info = F.nullif(F.to_json("record.info"), F.lit("null"))
+    records = split_records(read_files(list_files(spark, landing, prefix), landing), MEMBERS)
+    kinds = (kind_of(F.col(name)).alias(f"{name}_kind") for name in MEMBERS)
+    info = F.nullif(F.col("info"), F.lit("null"))
     return records.where(F.col("record_number").isNotNull()).select(
         "file_name", "record_number", "modified_ts", *kinds, info.alias("info_json")
     )

@@ -9,10 +9,9 @@ from stumpline.functions.scoring import is_ball, or_zero
 from stumpline.operators.constraints import key_violations, row_rule_counts
 from stumpline.operators.stages import union_all
 from stumpline.plans.facts import NO_ENTRY
-from stumpline.plans.star import store_star
+from stumpline.plans.star import star_to_read
 from stumpline.schemas import SIDES, side_column
-from stumpline.sources.tables import FULL_LOAD
-from stumpline.warehouse import Warehouse, read_curated
+from stumpline.warehouse import Warehouse
 
 
 def _disagreements(warehouse: Warehouse) -> DataFrame:
@@ -62,7 +61,5 @@ def broken_rules(warehouse: Warehouse) -> DataFrame:
 
 
 def star_integrity_report(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
-    """Build the star from the curated tables and return the rules that it breaks."""
-    warehouse = Warehouse(spark, root)
-    store_star(warehouse, read_curated(spark, data_dir), FULL_LOAD)
-    return broken_rules(warehouse)
+    """The rules that the star in ``root`` breaks, or else one built from the curated tables."""
+    return broken_rules(star_to_read(spark, data_dir, root))

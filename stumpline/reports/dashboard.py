@@ -9,11 +9,10 @@ from stumpline.functions.scoring import BALLS_PER_OVER, NO_RESULT, TIE
 from stumpline.operators.lookups import look_up
 from stumpline.operators.sequences import calendar_days, look_back
 from stumpline.operators.stages import checkpoint
-from stumpline.plans.star import store_star
+from stumpline.plans.star import star_to_read
 from stumpline.schemas import SIDE_MEASURE_DIGITS, side_column
 from stumpline.sources.matches import Matches
-from stumpline.sources.tables import FULL_LOAD
-from stumpline.warehouse import Warehouse, read_curated
+from stumpline.warehouse import Warehouse
 
 _TRAILING_DAYS = 30
 
@@ -75,10 +74,8 @@ def team_measures(warehouse: Warehouse) -> DataFrame:
 def dashboard_report_measures(
     spark: SparkSession, data_dir: str, root: str | None = None
 ) -> DataFrame:
-    """Build the match fact from the curated tables and compute the dashboard's team figures."""
-    warehouse = Warehouse(spark, root)
-    store_star(warehouse, read_curated(spark, data_dir), FULL_LOAD, balls=False)
-    return team_measures(warehouse)
+    """The dashboard's team figures from the star in ``root``, or else from the curated tables."""
+    return team_measures(star_to_read(spark, data_dir, root, balls=False))
 
 
 def calendar_activity(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -90,6 +90,11 @@ MATCH_RAW = TableSpec(
     options={"parquet.block.row.count.limit": "500"},
 )
 
+# Every file that a load has opened. ``rejected_ts`` is its time if none of its records loaded.
+SEEN_FILES = TableSpec("raw", "seen_files", {"file_name": "string", "rejected_ts": "timestamp_ntz"})
+
+WITHDRAWN_FILES = TableSpec("raw", "withdrawn_files", {"stg_file_name": "string"})
+
 MATCH_DETAILS = TableSpec(
     "curated",
     "match_details",

@@ -5,30 +5,27 @@ folder in tasks and treat the listing as a table. They can then join it with
 what is already loaded and open only the rest. Spark's own file sources allow
 neither, and do not report empty files.
 
-As everywhere in Spark, names that start with ``.`` or ``_`` are not data. Upload
-a file under such a name and rename it when it is complete.
+Every name is data. Where uploads take a temporary name until they are complete,
+pass a pattern for it as ``unfinished`` to the loads.
 """
 
 from __future__ import annotations
 
 import math
+import os
 import posixpath
-import re
 from collections.abc import Iterator
+from itertools import chain, islice
 
 import pyarrow as pa
 from pyarrow import fs as arrow_fs
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stumpline.functions.dates import utc_from_micros
+from stumpline.operators.stages import checkpoint, union_all
 from stumpline.sources.folders import Folder
-from stumpline.sources.tables import ANY_FILE_AGE
 
-# Hidden names at any level, and the name that Hadoop gives a file while it copies it.
-_NOT_DATA = re.compile(r"(^|/)[._]|\._COPYING_$")
-# Folder levels that are dealt out among tasks; below them a task walks its whole subtree.
-_SHARED_LEVELS = 2
 _BYTES_PER_TASK = 512 * 1024 * 1024
 _BYTES_PER_BATCH = 8 * 1024 * 1024
 
@@ -38,57 +35,79 @@ def _arrow_uri(spark: SparkSession, landing: str) -> str:
     return f"{'s3' if scheme == 's3a' else scheme}:{rest}"
 
 
-def _open_folders(entries: DataFrame, uri: str, recursive: bool) -> DataFrame:
-    """Replace each entry without a size by the file it names or by the folder's contents."""
+def _open_folders(folders: DataFrame, uri: str, entries_per_task: int) -> DataFrame:
+    """The files below the named folders. A task that has done its share hands the rest back.
+
+    Those unopened folders are the entries without a size.
+    """
 
     def expand(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         file_system, root = arrow_fs.FileSystem.from_uri(uri)
 
-        def contents(name: str) -> Iterator[dict]:
-            found = [file_system.get_file_info(posixpath.join(root, name).rstrip("/"))]
-            if not found[0].is_file:
-                found = file_system.get_file_info(
-                    arrow_fs.FileSelector(found[0].path, allow_not_found=True, recursive=recursive)
-                )
-            for entry in found:
-                relative = entry.path[len(root) :].lstrip("/")
-                if _NOT_DATA.search(relative):
-                    continue
-                if entry.is_file:
-                    micros = entry.mtime_ns // 1000
-                    yield {"file_name": relative, "size_bytes": entry.size, "micros": micros}
-                elif not recursive:
-                    yield {"file_name": relative}
+        def contents(name: str) -> Iterator[arrow_fs.FileInfo]:
+            own = file_system.get_file_info(posixpath.join(root, name).rstrip("/"))
+            if own.type != arrow_fs.FileType.Directory:
+                yield own
+            elif isinstance(file_system, arrow_fs.LocalFileSystem):
+                # Unlike Arrow's listing, this does not hold all of a folder's names at once.
+                with os.scandir(own.path) as found:
+                    yield from (file_system.get_file_info(entry.path) for entry in found)
+            else:
+                yield from file_system.get_file_info(arrow_fs.FileSelector(own.path))
+
+        def entries(name: str) -> Iterator[dict]:
+            waiting, seen = [name], 0
+            while waiting and seen < entries_per_task:
+                for seen, entry in enumerate(contents(waiting.pop()), start=seen + 1):
+                    relative = entry.path[len(root) :].lstrip("/")
+                    if entry.is_file:
+                        micros = entry.mtime_ns // 1000
+                        yield {"file_name": relative, "size_bytes": entry.size, "micros": micros}
+                    elif entry.type == arrow_fs.FileType.Directory and seen < entries_per_task:
+                        waiting.append(relative)
+                    elif entry.type == arrow_fs.FileType.Directory:
+                        yield {"file_name": relative}
+            yield from ({"file_name": unopened} for unopened in waiting)
 
         for batch in batches:
-            yield batch.filter(batch["size_bytes"].is_valid())
-            for name in batch.filter(batch["size_bytes"].is_null())["file_name"].to_pylist():
-                yield pa.RecordBatch.from_pylist(list(contents(name)), batch.schema)
+            found = chain.from_iterable(map(entries, batch["file_name"].to_pylist()))
+            while some := list(islice(found, entries_per_task)):
+                yield pa.RecordBatch.from_pylist(some, batch.schema)
 
-    return entries.mapInArrow(expand, "file_name string, size_bytes bigint, micros bigint")
+    return folders.mapInArrow(expand, "file_name string, size_bytes bigint, micros bigint")
 
 
-def list_files(spark: SparkSession, landing: str, prefix: str = "") -> DataFrame:
-    """List ``file_name``, ``size_bytes`` and ``modified_ts`` of the landed files.
+def list_files(
+    spark: SparkSession, landing: str, prefix: str = "", entries_per_task: int = 10_000
+) -> DataFrame:
+    """List ``file_name``, ``size_bytes`` and ``modified_ts`` of every landed file, as of now.
 
     ``prefix`` narrows the listing to one subfolder or one file. Names are always
-    relative to ``landing``.
+    relative to ``landing``. A task descends into subfolders only for its first
+    ``entries_per_task`` entries. The others are dealt out anew, at any depth.
     """
     if not Folder(spark, landing).exists():
         raise FileNotFoundError(f"landing folder {landing} does not exist")
-    uri = _arrow_uri(spark, landing)
+    uri, listed = _arrow_uri(spark, landing), []
     unknown = F.lit(None).cast("bigint")
-    entries = spark.range(1, numPartitions=1).select(
+    folders = spark.range(1, numPartitions=1).select(
         F.lit(prefix.strip("/")).alias("file_name"),
         unknown.alias("size_bytes"),
         unknown.alias("micros"),
     )
-    for _ in range(_SHARED_LEVELS):
-        entries = _open_folders(entries, uri, recursive=False)
-        entries = entries.repartition(spark.sparkContext.defaultParallelism, "file_name")
-    return _open_folders(entries, uri, recursive=True).select(
-        "file_name", "size_bytes", utc_from_micros(F.col("micros")).alias("modified_ts")
-    )
+    while not listed or not folders.isEmpty():
+        if listed:
+            folders = folders.repartition(spark.sparkContext.defaultParallelism, "file_name")
+        entries = checkpoint(_open_folders(folders, uri, entries_per_task))
+        listed.append(entries.where("size_bytes IS NOT NULL"))
+        folders = entries.where("size_bytes IS NULL")
+    modified = utc_from_micros(F.col("micros")).alias("modified_ts")
+    return union_all(listed).select("file_name", "size_bytes", modified)
+
+
+def is_unfinished(pattern: str) -> Column:
+    """Whether a regular expression occurs in the ``file_name``. An empty one never does."""
+    return F.col("file_name").rlike(pattern) if pattern else F.lit(False)
 
 
 def read_files(listing: DataFrame, landing: str) -> DataFrame:
@@ -123,20 +142,3 @@ def read_files(listing: DataFrame, landing: str) -> DataFrame:
         .withColumn("file_text", F.col("content").cast("string"))
         .drop("content")
     )
-
-
-def watch_files(spark: SparkSession, landing: str) -> DataFrame:
-    """Stream the non-empty files as they land, with the columns of ``read_files``."""
-    root = Folder(spark, landing).qualified()
-    files = (
-        spark.readStream.format("binaryFile")
-        .schema("path string, modificationTime timestamp, length bigint, content binary")
-        .options(recursiveFileLookup=True, maxFileAge=ANY_FILE_AGE)
-        .load(root)
-    )
-    return files.select(
-        F.substr("path", F.lit(len(root) + 2)).alias("file_name"),
-        F.col("length").alias("size_bytes"),
-        utc_from_micros(F.unix_micros("modificationTime")).alias("modified_ts"),
-        F.col("content").cast("string").alias("file_text"),
-    )

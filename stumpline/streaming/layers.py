@@ -12,11 +12,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from stumpline.operators.stages import scratch_folder
 from stumpline.plans.curated import store_curated
-from stumpline.plans.raw import store_files, unseen_files
-from stumpline.sources.landing import watch_files
+from stumpline.plans.raw import load_new_files
 from stumpline.sources.tables import Load, Table
-from stumpline.streaming.runs import EVERY_THREE_MINUTES, feed
+from stumpline.streaming.runs import EVERY_THREE_MINUTES, feed, start_batches
 from stumpline.warehouse import Warehouse
 
 
@@ -25,26 +25,25 @@ def start_file_ingest(
     landing: str,
     every: str | None = EVERY_THREE_MINUTES,
     then: Callable[[Warehouse], object] | None = None,
+    prefix: str = "",
+    unfinished: str = "",
 ) -> StreamingQuery:
     """Append files to the raw table as they land, however far they are backdated.
 
-    Each micro-batch is checked against the raw table. So a file loads once even
-    if Spark repeats the batch, the checkpoint is lost, or a bulk load came first.
-    ``then`` is called after each batch, for instance to carry it on into the star.
+    Spark's file source keeps every name on one machine, passes over some names and
+    empty files, and reads a file before it can be told to be loaded. So the stream
+    only sets the pace, and each trigger runs ``load_new_files``. What is loaded is
+    remembered in the warehouse, and a file loads once even if a trigger is repeated.
+    ``then`` is called after each trigger, for instance to carry it on into the star.
     """
-    raw = warehouse.match_raw
 
-    def store(batch: DataFrame, _: int) -> None:
-        files = unseen_files(batch, raw).persist()
-        try:
-            if files.count():
-                store_files(raw, files, raw.next_load())
-        finally:
-            files.unpersist()
+    def store(_ticks: DataFrame, _number: int) -> None:
+        load_new_files(warehouse, landing, prefix, unfinished)
         if then:
             then(warehouse)
 
-    return feed(raw, watch_files(warehouse.spark, landing), store, every)
+    ticks = warehouse.spark.readStream.format("rate-micro-batch").option("rowsPerBatch", 1).load()
+    return start_batches(ticks, store, scratch_folder(warehouse.spark, "ingest"), every)
 
 
 def start_curated_consumer(

@@ -12,28 +12,36 @@ from stumpline.sources.tables import Load, Table
 EVERY_THREE_MINUTES = "3 minutes"
 
 
-def feed(
-    table: Table,
+def start_batches(
     stream: DataFrame,
     store: Callable[[DataFrame, int], None],
+    checkpoints: str,
     every: str | None,
     output_mode: str = "append",
 ) -> StreamingQuery:
-    """Call ``store`` for each micro-batch, at an interval or, without one, until caught up.
-
-    The query's position and state are kept beside the table it feeds, so
-    starting it again resumes where it stopped.
-    """
+    """Call ``store`` for each micro-batch, at an interval or, without one, until caught up."""
     trigger = {"processingTime": every} if every else {"availableNow": True}
     return (
         stream.writeStream.outputMode(output_mode)
-        .option("checkpointLocation", (table.layer / "_checkpoints" / table.spec.name).path)
+        .option("checkpointLocation", checkpoints)
         .foreachBatch(store)
         .trigger(**trigger)
         .start()
     )
 
 
+def feed(
+    table: Table,
+    stream: DataFrame,
+    store: Callable[[DataFrame, int], None],
+    every: str | None,
+    output_mode: str = "append",
+) -> StreamingQuery:
+    """Start batches whose position and state are kept beside a table, so that they resume."""
+    checkpoints = table.layer / "_checkpoints" / table.spec.name
+    return start_batches(stream, store, checkpoints.path, every, output_mode)
+
+
 def feed_changes(
     table: Table, changes: DataFrame, upsert: Callable[[DataFrame, Load], None], every: str | None
 ) -> StreamingQuery:

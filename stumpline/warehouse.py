@@ -12,6 +12,10 @@ from stumpline.sources.folders import Folder
 from stumpline.sources.tables import Table, read_table
 
 
+class TableInUseError(RuntimeError):
+    """A table cannot be replaced on its own, because other stored tables depend on it."""
+
+
 class Curated(NamedTuple):
     """Rows of the three curated tables."""
 
@@ -34,6 +38,8 @@ class Warehouse:
         self.root = Folder(spark, root or scratch_folder(spark, "warehouse"))
 
         self.match_raw = self.table(schemas.MATCH_RAW)
+        self.seen_files = self.table(schemas.SEEN_FILES)
+        self.withdrawn_files = self.table(schemas.WITHDRAWN_FILES)
 
         self.match_details = self.table(schemas.MATCH_DETAILS)
         self.match_players = self.table(schemas.MATCH_PLAYERS)
@@ -53,6 +59,20 @@ class Warehouse:
     def table(self, spec: schemas.TableSpec) -> Table:
         return Table(self.root, spec)
 
+    def check_replaceable(self, *tables: Table) -> None:
+        """Refuse to build star tables anew while a stored one outside them holds their ids."""
+        names = {table.spec.name for table in tables}
+        for other in self.star_tables:
+            used = sorted(names.intersection(other.spec.foreign_keys.values()))
+            if used and other.spec.name not in names and other.last_load():
+                raise TableInUseError(f"{other.spec.name} holds ids of {used[0]}; rebuild the star")
+
+    def leftovers(self) -> list[str]:
+        """The staging folders of writers that were killed. They are never read, and can go."""
+        parents = self.root, self.match_raw.layer, self.match_details.layer, self.match_fact.layer
+        staging = (parent / "_staging" for parent in parents)
+        return [(folder / name).path for folder in staging for name in folder.names()]
+
     def replace_star(self, draft: Warehouse) -> None:
         """Take over another warehouse's star, and keep the present one under ``_replaced``."""
         star = self.match_fact.layer
@@ -69,6 +89,11 @@ class Warehouse:
         dimensions = self.venue_dim, self.team_dim, self.player_dim, self.match_type_dim
         return *dimensions, self.date_dim, self.match_fact, self.delivery_fact
 
+    @property
+    def side_tables(self) -> tuple[Table, ...]:
+        """What the loads append to besides the three layers."""
+        return self.seen_files, self.skipped_matches
+
     @property
     def all_tables(self) -> tuple[Table, ...]:
         return self.match_raw, *self.curated_tables, *self.star_tables

@@ -11,7 +11,8 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from stumpline.functions.json_values import as_date, as_integer, as_text, kind_of, parse_whole
-from stumpline.operators.json_documents import parse_column, split_records
+from stumpline.operators.json_documents import parse_column
+from stumpline.operators.json_records import split_records
 from tests.builders import values
 
 
@@ -46,7 +47,7 @@ def test_kinds(spark):
         **{"{}": "object", "[]": "array", "[1, {}]": "array", '"[]"': "string", "-1.5e3": "number"},
         **{"true": "boolean", "false": "boolean", "null": "null", None: "missing"},
     }
-    assert evaluate(spark, lambda text: kind_of(F.parse_json(text)), expected) == expected
+    assert evaluate(spark, kind_of, expected) == expected
 
 
 def test_files_split_into_numbered_records(spark):
@@ -57,14 +58,27 @@ def test_files_split_into_numbered_records(spark):
         "two values": '{"a": 1}, {"a": 2}',
     }
     rows = spark.createDataFrame(list(files.items()), "name string, file_text string")
-    records = split_records(rows, "struct<a:int>")
-    assert values(records, "name", "is_json", "record_number", "record.a") == [
-        *(("array", True, n, a) for n, a in enumerate([2, None, None, None, 3], start=1)),
-        ("empty array", True, None, None),
-        ("object", True, 1, 1),
-        ("two values", False, None, None),
+    records = split_records(rows, ["a"])
+    assert values(records, "name", "file_fault", "record_number", "a") == [
+        *(("array", None, n, a) for n, a in enumerate(["2", None, None, None, "3"], start=1)),
+        ("empty array", None, None, None),
+        ("object", None, 1, "1"),
+        ("two values", "bad_json", None, None),
     ]
-    assert values(records.where("record_number = 5"), "record_text") == ['{"a":3}']
+
+
+def test_nothing_but_strict_json_is_split(spark):
+    texts = ["[1,]", "[,1]", "[1 2]", '{"a":1,}', "{1:2}", '{"a" 1}', "[NaN]", "{'a':1}", "[01]"]
+    texts += ['["\t"]', "[1]]", "\f[]", '{"a":[}', "", None]
+    rows = spark.createDataFrame(list(enumerate(texts)), "name int, file_text string")
+    assert values(split_records(rows, ["a"]), "file_fault") == ["bad_json"] * len(texts)
+
+
+def test_a_number_gives_one_text_whatever_stands_beside_it(spark):
+    texts = [(f'{{"season": 2019.0, "id": {number}}}',) for number in ("7", '"7"')]
+    rows = spark.createDataFrame(texts, "text string")
+    parsed = parse_column(rows, "text", "struct<season:string,id:int>")
+    assert values(parsed, "text.season", "text.id") == [("2019", 7)] * 2
 
 
 ANY_JSON = st.recursive(

@@ -12,18 +12,50 @@ from stumpline.plans.raw import load_all_files, load_new_files
 from stumpline.quality.landing import inspect_records, manifest, raw_table_preview
 from stumpline.schemas import MATCH_RAW
 from stumpline.sources.landing import list_files
-from stumpline.sources.tables import Load, read_table
+from stumpline.sources.tables import Load, Table, read_table
 from tests.builders import files_under, land, record, values
 
 ODD_NAMES = ["a b (2).json", "deep/er/and/deeper/100%+#?.json", "it's [1]{x}*.json.gz"]
+HIDDEN_NAMES = ["_a.json", ".c.json", "json/_late/b.json", "2020-01-01T10:00.json"]
 
 
-def test_listing_finds_odd_empty_and_deep_files_but_no_unfinished_uploads(spark, landing):
-    unfinished = [".upload.json", "_temporary/1.json", "deep/er/and/_2.json", "3.json._COPYING_"]
-    for name in ODD_NAMES + unfinished:
+@pytest.mark.parametrize("entries_per_task", [10_000, 1])
+def test_listing_finds_every_file_however_it_is_shared_out(spark, landing, entries_per_task):
+    for name in ODD_NAMES + HIDDEN_NAMES:
         land(landing, name, b"")
-    listed = list_files(spark, str(landing))
-    assert values(listed) == [(name, 0, datetime(2023, 2, 1)) for name in ODD_NAMES]
+    listed = list_files(spark, str(landing), entries_per_task=entries_per_task)
+    in_order = sorted(ODD_NAMES + HIDDEN_NAMES)
+    assert values(listed) == [(name, 0, datetime(2023, 2, 1)) for name in in_order]
+
+
+def test_every_name_loads_unless_it_is_declared_unfinished(warehouse, landing):
+    for name in [*HIDDEN_NAMES, "d.json._COPYING_"]:
+        land(landing, name, record(1))
+    load_all_files(warehouse, str(landing), unfinished="_COPYING_$")
+    files = manifest(str(landing), warehouse.match_raw.read(), unfinished="_COPYING_$")
+    expected = dict.fromkeys(HIDDEN_NAMES, "loaded") | {"d.json._COPYING_": "unfinished"}
+    assert dict(values(files, "file_name", "status")) == expected
+
+
+def test_the_size_of_a_file_sets_no_limit(warehouse, landing):
+    land(landing, "batch.json", [record(number, notes="x" * 2**20) for number in range(140)])
+    load_all_files(warehouse, str(landing))
+    assert values(warehouse.match_raw.read(), "stg_file_row_number") == list(range(1, 141))
+
+
+def test_a_record_beyond_the_parser_is_reported_as_such(warehouse, landing, caplog):
+    land(landing, "1.json", [record(1, notes="x" * 21_000_000), record(2)])
+    load_all_files(warehouse, str(landing))
+    assert values(warehouse.match_raw.rejects.read(), "reason") == ["too_large"]
+    assert values(warehouse.match_raw.read(), "stg_file_row_number") == [2]
+    assert "1 records are too large" in caplog.text
+
+
+def test_members_are_kept_letter_for_letter(warehouse, landing):
+    innings = '[ 0.1234567890123456789012345, 1E400, "\\u00e9" ]'
+    land(landing, "1.json", f'{{"meta": {{}}, "info": 1.0, "innings": {innings} }}'.encode())
+    load_all_files(warehouse, str(landing))
+    assert values(warehouse.match_raw.read(), "info", "innings") == [("1.0", innings)]
 
 
 def test_a_missing_landing_folder_is_an_error(spark, landing):
@@ -76,13 +108,15 @@ def test_each_reject_has_its_reason(warehouse, landing):
     assert values(warehouse.match_raw.read(), "stg_file_name") == ["good"]
 
 
-def test_only_unseen_and_repaired_files_are_loaded(warehouse, landing):
+def test_only_unseen_and_repaired_files_are_loaded(warehouse, landing, monkeypatch):
     for name, content in {"kept": record(1), "edited": record(2), "cut": b"{", "none": []}.items():
         land(landing, name, content)
     assert load_new_files(warehouse, str(landing)) == Load(1)
 
-    before = files_under(warehouse.root.path)
+    before, read, tables_read = files_under(warehouse.root.path), Table.read, []
+    monkeypatch.setattr(Table, "read", lambda *a: tables_read.append(a[0].spec.name) or read(*a))
     assert load_new_files(warehouse, str(landing)) is None
+    assert tables_read == ["seen_files"]
     assert files_under(warehouse.root.path) == before
 
     land(landing, "edited", record(22), datetime(2023, 3, 1))

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 from datetime import date, datetime
+from pathlib import Path
 
 import pytest
 
@@ -104,6 +105,30 @@ def test_a_refresh_that_is_stopped_again_and_again_ends_complete(warehouse, land
     }
 
 
+def test_a_refresh_reports_and_ignores_what_a_killed_writer_left(warehouse, landing, caplog):
+    land(landing, "1.json", record(1))
+    load_new_files(warehouse, str(landing))
+    # A made-up half of a file, where a killed writer would have left it.
+    leftover = f"{warehouse.deliveries.layer.path}/_staging/deliveries-killed"
+    land(Path(leftover), "load=1/reason=accepted/part-0.parquet", b"PAR1")
+    assert refresh(warehouse, str(landing)) == Load(1)
+    assert values(warehouse.delivery_fact.read(), "match_id", "runs") == [(1, 4)]
+    assert warehouse.leftovers() == [leftover] and leftover in caplog.text
+
+
+def test_a_refresh_completes_a_full_load_of_one_folder(spark, landing, tmp_path):
+    land(landing, "2023/1.json", record(1, city="n/a"))
+    land(landing, "2022/2.json", [record(2, city="null"), record(3, city="n/a")])
+    warehouse = full_load(spark, str(landing), str(tmp_path / "w"), "2023/", null_tokens=["n/a"])
+    assert refresh(warehouse, str(landing), "2023/") is None
+    refresh(warehouse, str(landing), null_tokens=["n/a"])
+    assert values(warehouse.match_details.read(), "load", "stg_file_name", "city") == [
+        (1, "2023/1.json", None),
+        (2, "2022/2.json", "null"),
+        (2, "2022/2.json", None),
+    ]
+
+
 def test_facts_wait_for_the_slowest_curated_table(warehouse, landing):
     land(landing, "1.json", record(1))
     load = load_new_files(warehouse, str(landing))
@@ -157,6 +182,14 @@ def test_a_correction_replaces_its_match_whole_and_rewrites_only_its_range(spark
     assert files_under(warehouse.root.path) == before
 
 
+def test_sparse_match_ids_share_a_bounded_number_of_folders(spark, warehouse):
+    current, documents = CurrentMatches.of(warehouse), [sent(n * 1_000_003) for n in range(400)]
+    headers = as_frame(spark, MATCH_DETAILS, [*map(header_row, documents)])
+    current.merge(headers, as_frame(spark, DELIVERIES, [*map(ball_row, documents)]))
+    assert current.deliveries.read().count() == 400
+    assert 1 < len(current.deliveries.table.folder.names()) <= 16
+
+
 def test_no_extreme_value_stops_a_refresh(warehouse, landing):
     # Each of these made-up records would stop every later run as well if it stopped one.
     largest = 2**63 - 1
@@ -176,4 +209,4 @@ def test_no_extreme_value_stops_a_refresh(warehouse, landing):
 
     scores = values(warehouse.match_fact.read(), "match_id", "total_score_by_team_a")
     assert scores == [(1, None), (2, 1), (3, 0), (largest, 4)]
-    assert values(warehouse.match_raw.rejects.read(), "reason") == ["bad_json"]
+    assert values(warehouse.match_raw.rejects.read(), "reason") == ["too_large"]

@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 from datetime import date, datetime, timedelta
+from functools import partial
 from itertools import count
 from pathlib import Path
+from queue import Queue
 
 import pyarrow.parquet as pq
 import pytest
@@ -88,13 +90,32 @@ def test_each_file_is_ingested_once(warehouse, landing, drain_and_die):
     assert files_under(raw.folder.path) == before
 
 
+def test_the_ingest_takes_odd_empty_and_repaired_files_as_a_batch_load_does(warehouse, landing):
+    for name, content in {"10:00.json": record(1), "_a.json": record(2), "cut": b""}.items():
+        land(landing, f"in/{name}", content)
+    land(landing, "elsewhere.json", record(9))
+    ingest = partial(start_file_ingest, prefix="in")
+    drain(ingest, warehouse, str(landing))
+    land(landing, "in/cut", record(3), datetime(2023, 3, 1))
+    drain(ingest, warehouse, str(landing))
+    raw = warehouse.match_raw
+    loaded = [(1, "in/10:00.json"), (1, "in/_a.json"), (2, "in/cut")]
+    assert values(raw.read(), "load", "stg_file_name") == loaded
+    assert values(raw.rejects.read(), "stg_file_name", "reason") == [("in/cut", "bad_json")]
+
+
 def test_a_running_ingest_picks_up_files_as_they_land(warehouse, landing):
-    query = start_file_ingest(warehouse, str(landing), every="1 second")
+    loads = Queue()
+
+    def note(fed) -> None:
+        loads.put(fed.match_raw.last_load())
+
+    query = start_file_ingest(warehouse, str(landing), "1 second", note, unfinished=r"^\.")
     try:
-        query.processAllAvailable()
+        assert loads.get(timeout=120) == 0
         land(landing, ".upload", record(1))
         (landing / ".upload").rename(landing / "1.json")
-        query.processAllAvailable()
+        assert 1 in (loads.get(timeout=120) for _ in range(5))
     finally:
         query.stop()
     assert values(warehouse.match_raw.read(), "stg_file_name") == ["1.json"]
@@ -133,6 +154,16 @@ def test_the_scoreboard_counts_a_repeated_row_once(spark, warehouse, tmp_path, d
     assert values(board.table.read([2]), "stg_file_name") == ["1.json"]
 
 
+def test_the_scoreboard_counts_balls_outside_its_bitmaps(spark, warehouse, tmp_path):
+    source = Source(spark, tmp_path, schemas.DELIVERIES)
+    places = [(0, 0, 7), (7, 7, 1), (127, 7, 6), (128, 0, 1), (0, 8, 2), (0, 1, 8), (0, 2, -3)]
+    balls = [ball_row(sent(1), over, ball, runs=runs) for over, ball, runs in places]
+    for batch in (balls[2:], balls):
+        source.send(*batch)
+        drain(live_tables.start_scoreboard, warehouse, source.stream)
+    assert values(live_tables.scoreboard(warehouse).read(), "balls", "score") == [(7, 22)]
+
+
 def test_an_earlier_document_withdraws_the_later_one(spark, warehouse, tmp_path, drain_and_die):
     source = Source(spark, tmp_path, schemas.MATCH_DETAILS)
     resent = header_row(sent(1, "again", 2015), second_team="Typo", event_date=date(2015, 1, 1))
