@@ -40,12 +40,17 @@ def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: st
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut every passage of 35 words or more that occurs twice; drop what that leaves wordless.
 
-    All other documents keep their text exactly, also a null or empty one.
+    A cut document's ``n_chars`` is counted again. All others stay exactly as they
+    are, also those with a null or empty text.
     """
     without_text = F.col("stowed").withField("text", F.lit(""))
     stowed = frames.stow(docs, "doc_id", "text").withColumn("stowed", without_text)
     left = remove_repeated_passages(stowed).where("n_removed = 0 OR n_removed < n_words")
-    return frames.unstow(left, text=F.col("kept_text"))
+    changed = {"text": F.col("kept_text")}
+    if "n_chars" in docs.columns:
+        recounted = F.length("kept_text").cast(docs.schema["n_chars"].dataType)
+        changed["n_chars"] = F.coalesce(F.when(F.col("n_removed") > 0, recounted), "stowed.n_chars")
+    return frames.unstow(left, **changed)
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
