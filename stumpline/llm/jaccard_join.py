@@ -30,7 +30,8 @@ from stumpline.operators.stages import spread
 
 _SET_KEY = ["digest", "size"]
 _SET = "digest long, size int, shingles array<long>"
-_TEXT_BYTES_PER_SCATTER = 8 << 20
+_POSTINGS = "bucket int, shingle binary, digest binary, size binary"
+_TEXT_BYTES_PER_SCATTER = 4 << 20
 # A set with more shingles than this counts as several towards the size of its block.
 _SHINGLES_PER_PLACE = 1024
 
@@ -100,7 +101,8 @@ def _grouped(docs: DataFrame, width: int, percent: int, block_sets: int) -> Data
     homed = _link_at_home(_rarest_first(candidates, percent), percent, block_sets)
     links = _link_visitors(homed, _visits(homed, percent), percent, block_sets)
     linked = links.select(F.explode(F.array(*links.columns)).alias("label")).distinct()
-    components = homed.join(connected_components(linked, links), "label", "left").select(
+    merged = settle(connected_components(linked, links))
+    components = homed.join(merged, "label", "left").select(
         *_SET_KEY, F.coalesce("component", "label").alias("component")
     )
 
@@ -136,10 +138,9 @@ def _candidates(texts: DataFrame, width: int, percent: int, buckets: int) -> Dat
             for part in text.slices(batch["text"], _TEXT_BYTES_PER_SCATTER):
                 yield _postings(batch["text"][part], width, buckets)
 
-    returns = "bucket int, shingle binary, digest binary, size binary, shared binary"
-    parts = frames.gather(texts.select("text").mapInArrow(post, returns), _shared_shingles, _SET)
-    whole = F.array_distinct(F.flatten(F.collect_list("shingles"))).alias("shingles")
-    return settle(parts.groupBy(*_SET_KEY).agg(whole).where(_prefix_length(percent) > 0))
+    posted = texts.select("text").mapInArrow(post, f"{_POSTINGS}, shared binary")
+    shared = frames.gather(posted, lambda cells: _shared_postings(cells, buckets), _POSTINGS)
+    return settle(frames.gather(shared, _as_sets, _SET).where(_prefix_length(percent) > 0))
 
 
 def _postings(texts: pa.Array, width: int, buckets: int) -> pa.RecordBatch:
@@ -162,7 +163,8 @@ def _postings(texts: pa.Array, width: int, buckets: int) -> pa.RecordBatch:
     return frames.scatter(route, buckets, shingle=shingle, **owner, shared=shared)
 
 
-def _shared_shingles(cells: pa.Table) -> pa.Table:
+def _shared_postings(cells: pa.Table, buckets: int) -> pa.Table:
+    """The postings of shingles that different sets have, each once, scattered by their set."""
     shingle, digest = (frames.unpack(cells, name, np.int64) for name in ("shingle", "digest"))
     shared = frames.unpack(cells, "shared", bool)
     order = np.argsort(shingle)
@@ -174,11 +176,21 @@ def _shared_shingles(cells: pa.Table) -> pa.Table:
         shared[side[np.repeat(several_owners, np.diff(runs))]] = True
 
     kept = np.flatnonzero(shared)
-    kept = kept[np.lexsort((shingle[kept], digest[kept]))]
-    kept = kept[arrays.run_bounds(digest[kept], shingle[kept])[:-1]]
-    digest, size = digest[kept], frames.unpack(cells, "size", np.int32)[kept]
+    pairs = arrays.mix(shingle[kept].view(np.uint64)).view(np.int64) ^ digest[kept]
+    order = np.argsort(pairs)
+    kept = np.sort(kept[order[arrays.run_bounds(pairs[order])[:-1]]])
+    owner = {"digest": digest[kept], "size": frames.unpack(cells, "size", np.int32)[kept]}
+    route = owner["digest"].view(np.uint64)
+    return pa.table(frames.scatter(route, buckets, shingle=shingle[kept], **owner))
+
+
+def _as_sets(cells: pa.Table) -> pa.Table:
+    shingle, digest = (frames.unpack(cells, name, np.int64) for name in ("shingle", "digest"))
+    size = frames.unpack(cells, "size", np.int32)
+    order = np.argsort(digest + size)
+    digest, size = digest[order], size[order]
     sets = arrays.run_bounds(digest, size)
-    shingles = arrays.to_lists(shingle[kept], sets)
+    shingles = arrays.to_lists(*arrays.row_sets(shingle[order], sets))
     return pa.table({"digest": digest[sets[:-1]], "size": size[sets[:-1]], "shingles": shingles})
 
 
@@ -194,7 +206,9 @@ def _rarest_first(sets: DataFrame, percent: int) -> DataFrame:
     named most often. Near copies agree on that whichever few shingles they lack.
     """
     postings = sets.select(*_SET_KEY, F.explode("shingles").alias("shingle"))
-    holders = postings.groupBy("shingle").agg(F.count("*").alias("n"), F.min("digest").alias("least"))
+    holders = postings.groupBy("shingle").agg(
+        F.count("*").alias("n"), F.min("digest").alias("least")
+    )
     return settle(
         postings.join(settle(holders.where("n > 1")), "shingle")
         .repartition(*_SET_KEY)
@@ -264,7 +278,9 @@ def _visits(homed: DataFrame, percent: int) -> DataFrame:
         F.size("shingles").alias("kept"),
         F.posexplode(F.slice("shingles", 1, _prefix_length(percent))).alias("pos", "shingle"),
     ).select(*_SET_KEY, "block", "rank", "shingle", reach.alias("reach"))
-    spanned = prefixes.groupBy("shingle").agg(F.min("rank").alias("low"), F.max("rank").alias("top"))
+    spanned = prefixes.groupBy("shingle").agg(
+        F.min("rank").alias("low"), F.max("rank").alias("top")
+    )
     contested = settle(prefixes.join(settle(spanned.where("low != top")), "shingle"))
 
     hosts = (
