@@ -9,7 +9,7 @@ from pyspark.sql import SparkSession
 
 from stumpline.functions.json_values import NULL_TOKENS
 from stumpline.plans.curated import catch_up_curated, rebuild_curated
-from stumpline.plans.maintenance import compact_warehouse
+from stumpline.plans.maintenance import compact_tables, compact_warehouse
 from stumpline.plans.raw import load_all_files, load_new_files
 from stumpline.plans.star import catch_up_star, rebuild_star
 from stumpline.sources.tables import Load
@@ -50,6 +50,8 @@ def rebuild(warehouse: Warehouse, null_tokens: Sequence[str] = NULL_TOKENS) -> N
     if not loads:
         raise FileNotFoundError(f"{warehouse.match_raw.folder.path} has not been loaded")
     rebuild_curated(warehouse, warehouse.match_raw.read(), loads, null_tokens)
+    if len(loads) > _LOADS_PER_COMPACTION:
+        compact_tables(warehouse.curated_tables, through=loads[-1])
     if not warehouse.curated_violations.read().isEmpty():
         log.warning("curated keys are broken; see %s", warehouse.curated_violations.folder.path)
     curated = Curated(*(table.read() for table in warehouse.curated_tables))
