@@ -77,7 +77,7 @@ class RepeatSearch:
 
     def _spans(self, texts: DataFrame) -> DataFrame:
         anchors = texts.select("text").mapInArrow(self._anchors, "route long")
-        repeated = anchors.groupBy("route").count().where("count > 1")
+        repeated = settle(anchors.groupBy("route").count().where("count > 1").select("route"))
         places = settle(texts.mapInArrow(self._places, _PLACE).join(repeated, "route", "semi"))
 
         copied, blocks, width = [], [], self._choices
@@ -206,7 +206,8 @@ def maximal_spans(covered: pa.Array, bounds: np.ndarray) -> tuple[np.ndarray, np
     """Merge each row's ``covered`` spans: as flat starts and ends, and as a ``SPANS`` column."""
     spans, per_row = arrays.from_lists(covered)
     starts = bounds[arrays.row_numbers(per_row)] + spans.field("start").to_numpy()
-    row, starts, ends = _merge_within_rows(starts, starts + spans.field("length").to_numpy(), bounds)
+    ends = starts + spans.field("length").to_numpy()
+    row, starts, ends = _merge_within_rows(starts, ends, bounds)
     merged = arrays.to_struct(start=starts - bounds[row], length=ends - starts)
     return starts, ends, arrays.to_lists(merged, np.searchsorted(row, np.arange(len(bounds))))
 
@@ -224,7 +225,8 @@ def _undecided(distinct: DataFrame) -> DataFrame:
     routes = distinct.groupBy("route").agg(
         F.count("*").alias("variants"), F.min("copies").alias("fewest")
     )
-    return distinct.join(routes.where("variants > 1 AND fewest = 1").drop("fewest"), "route")
+    undecided = settle(routes.where("variants > 1 AND fewest = 1").drop("fewest"))
+    return distinct.join(undecided, "route")
 
 
 def _leftmost_minima(hashes: np.ndarray, width: int) -> np.ndarray:
