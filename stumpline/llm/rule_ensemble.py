@@ -8,6 +8,7 @@ The result is one Spark expression, so scoring needs no shuffle and no model fil
 from __future__ import annotations
 
 import operator
+from collections import defaultdict
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import reduce
@@ -24,7 +25,9 @@ from stumpline.operators.stages import spread
 _DEPTH = 3
 _LEAST_ROWS_IN_LEAF = 2
 _LEARNING_RATE = 0.3
-_LASSO_STEPS = 600
+_NEWTON_STEPS = 30
+_COORDINATE_STEPS = 500
+_LEAST_CURVATURE = 1e-3
 
 
 class Condition(NamedTuple):
@@ -124,16 +127,28 @@ def fit_quality_rules(
 def fit_rules(
     statistics: dict[str, np.ndarray], labels: np.ndarray, trees: int, penalty: float
 ) -> RuleEnsemble:
-    """Grow candidate rules and weigh them. Of rules that pick the same rows, the shortest stays."""
+    """Grow candidate rules and weigh them.
+
+    The examples cannot choose among rules that pick the same rows. The shortest of
+    those share one weight, so an unusual text is judged by their vote.
+    """
     prior = float(np.log((labels.sum() + 0.5) / (len(labels) - labels.sum() + 0.5)))
-    candidates = dict.fromkeys(_boosted_rules(statistics, labels, prior, trees))
-    longest_first = sorted(candidates, key=lambda rule: -len(rule.conditions))
-    rules = list({rule.holds(statistics).tobytes(): rule for rule in longest_first}.values())
-    if not rules:
+    alike = defaultdict(list)
+    for rule in _boosted_rules(statistics, labels, prior, trees):
+        alike[rule.holds(statistics).tobytes()].append(rule)
+    if not alike:
         return RuleEnsemble(prior, {})
-    design = np.column_stack([rule.holds(statistics) for rule in rules])
+    design = np.column_stack([np.frombuffer(rows, bool) for rows in alike])
     intercept, weights = lasso_logistic(design, labels, penalty)
-    return RuleEnsemble(intercept, {rule: w for rule, w in zip(rules, weights.tolist()) if w})
+    kept = [(_shortest(rules), w) for rules, w in zip(alike.values(), weights.tolist()) if w]
+    return RuleEnsemble(intercept, {rule: w / len(rules) for rules, w in kept for rule in rules})
+
+
+def _shortest(rules: list[Rule]) -> list[Rule]:
+    """The rules with the fewest conditions, one for each choice of statistics."""
+    by_statistics = {tuple(each.statistic for each in rule.conditions): rule for rule in rules}
+    fewest = min(map(len, by_statistics))
+    return [rule for names, rule in by_statistics.items() if len(names) == fewest]
 
 
 def lasso_logistic(
@@ -141,20 +156,38 @@ def lasso_logistic(
 ) -> tuple[float, np.ndarray]:
     """The intercept and weights of least mean log loss plus ``penalty`` times their L1 norm.
 
-    Uses accelerated proximal gradient steps on standardised columns.
+    Each Newton step is solved by coordinate descent (Friedman, Hastie and Tibshirani, 2010).
     """
-    means, scales = design.mean(axis=0), np.maximum(design.std(axis=0), 1e-6)
-    columns = np.column_stack([np.ones(len(design)), (design - means) / scales]).astype(np.float32)
-    step = 4 * len(columns) / np.linalg.eigvalsh(columns.T @ columns)[-1]
-    shrink = step * penalty * np.append(0, 1 / scales)
-
-    weights = ahead = np.zeros(columns.shape[1])
-    for number in range(_LASSO_STEPS):
-        errors = _sigmoid(columns @ ahead.astype(np.float32)) - labels.astype(np.float32)
-        moved = ahead - step * (errors @ columns) / len(columns)
-        before, weights = weights, np.sign(moved) * np.maximum(np.abs(moved) - shrink, 0)
-        ahead = weights + number / (number + 3) * (weights - before)
-    return float(weights[0] - weights[1:] @ (means / scales)), weights[1:] / scales
+    patterns = np.packbits(np.column_stack([design, labels > 0]), axis=1)
+    _, firsts, counts = np.unique(patterns, axis=0, return_index=True, return_counts=True)
+    design, labels, shares = design[firsts].astype(float), labels[firsts], counts / counts.sum()
+
+    intercept, weights = 0.0, np.zeros(design.shape[1])
+    for _ in range(_NEWTON_STEPS):
+        chances = _sigmoid(intercept + design @ weights)
+        errors = shares * (labels - chances)
+        curvatures = shares * np.maximum(chances * (1 - chances), _LEAST_CURVATURE)
+        # Centred on these means, the rules are independent of the intercept.
+        means = curvatures @ design / curvatures.sum()
+        centred = design - means
+        moved = _descend(centred.T * curvatures @ centred, errors @ centred, weights, penalty)
+        intercept += errors.sum() / curvatures.sum() - means @ (moved - weights)
+        weights = moved
+    return float(intercept), weights
+
+
+def _descend(gram: np.ndarray, pull: np.ndarray, start: np.ndarray, penalty: float) -> np.ndarray:
+    """Minimise a penalised quadratic, always along the coordinate that gains most."""
+    weights, own = start.copy(), np.maximum(gram.diagonal(), 1e-12)
+    for _ in range(_COORDINATE_STEPS):
+        free = weights + pull / own
+        changes = np.sign(free) * np.maximum(np.abs(free) - penalty / own, 0) - weights
+        gains = own * changes**2
+        if gains[best := gains.argmax()] < 1e-14:
+            break
+        weights[best] += changes[best]
+        pull = pull - changes[best] * gram[best]
+    return weights
 
 
 def _sigmoid(log_odds: np.ndarray) -> np.ndarray:
