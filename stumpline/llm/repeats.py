@@ -40,7 +40,6 @@ _PLACE = f"{_SPAN}, lead long, route long, content long"
 _PIECE = f"{_PLACE}, symbols binary"
 _IDENTITY = ["route", "content"]
 _WINDOWS_PER_SWEEP = 1 << 16
-_PIECES_PER_BLOCK = 256
 _FAN_OUT = 8
 
 Batches = Iterable[pa.RecordBatch]
@@ -54,7 +53,7 @@ class RepeatSearch:
     a block as a ragged array and the window, and returns the starts and ends of
     intervals that cover exactly the block's repeated windows. An anchor has
     ``anchor`` symbols and is split if it has more than ``crowd`` different pieces;
-    neither number changes the result.
+    a block has about ``block_pieces``. None of these numbers changes the result.
     """
 
     read: Callable[[pa.Array], tuple[np.ndarray, np.ndarray]]
@@ -63,6 +62,7 @@ class RepeatSearch:
     window: int
     anchor: int
     crowd: int
+    block_pieces: int = 256
 
     def __post_init__(self) -> None:
         if not 1 <= self.anchor <= self.window:
@@ -190,7 +190,7 @@ class RepeatSearch:
             )
 
     def _search_blocks(self, batches: Batches) -> Batches:
-        for block in frames.whole_groups(batches, "route", _PIECES_PER_BLOCK):
+        for block in frames.whole_groups(batches, "route", self.block_pieces):
             symbols, bounds = self._symbols(block)
             starts, ends = self.search(symbols, bounds, self.window)
             row, starts, ends = _merge_within_rows(starts, ends, bounds)

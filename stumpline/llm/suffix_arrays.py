@@ -17,6 +17,7 @@ from stumpline.llm import arrays, frames, repeats, text
 
 _ANCHOR_BYTES = 64
 _SENTINEL, _SEPARATOR, _FIRST_BYTE = 0, 1, 2
+_AWAITED = -1
 
 
 def suffix_array(symbols: np.ndarray) -> np.ndarray:
@@ -44,35 +45,51 @@ def _classify(symbols: np.ndarray) -> np.ndarray:
 
 
 class _Buckets:
-    """The part of the suffix array that each first symbol owns."""
+    """The part of the suffix array that each first symbol owns: larger suffixes, then smaller."""
 
     def __init__(self, symbols: np.ndarray, smaller: np.ndarray) -> None:
         self.symbols = symbols
-        self.bounds = arrays.bounds_of(np.bincount(symbols))
+        sizes = np.bincount(2 * symbols + smaller, minlength=2 * int(symbols.max()) + 2)
+        self.bounds = arrays.bounds_of(sizes)[::2]
+        self.for_smaller = np.repeat(np.arange(len(sizes)) % 2 == 1, sizes)
         # The symbol before each suffix if it starts a suffix of that type, else 0.
-        self.larger_before = [0, *(symbols * ~smaller)[:-1].tolist()]
-        self.smaller_before = [0, *(symbols * smaller)[:-1].tolist()]
+        self.larger_before = np.roll(symbols * ~smaller, 1)
+        self.smaller_before = np.roll(symbols * smaller, 1)
 
     def induce(self, seeds: np.ndarray) -> np.ndarray:
         """Order all suffixes from the order of the leftmost smaller ones, in two scans."""
         seeds = seeds[np.argsort(self.symbols[seeds], kind="stable")]
         counts = np.bincount(self.symbols[seeds], minlength=len(self.bounds) - 1)
-        seeded = np.zeros(len(self.symbols), np.int64)
-        seeded[arrays.ranges(self.bounds[1:] - counts, counts)] = seeds
-
-        # Each scan reads entries that it has itself written further along.
-        suffixes = seeded.tolist()
-        free, before = self.bounds.tolist(), self.larger_before
-        for suffix in suffixes:
-            if symbol := before[suffix]:
-                suffixes[slot := free[symbol]] = suffix - 1
-                free[symbol] = slot + 1
-        free, before = (self.bounds[1:] - 1).tolist(), self.smaller_before
-        for suffix in reversed(suffixes):
-            if symbol := before[suffix]:
-                suffixes[slot := free[symbol]] = suffix - 1
-                free[symbol] = slot - 1
-        return np.fromiter(suffixes, np.int64, len(suffixes))
+        suffixes = np.where(self.for_smaller, 0, _AWAITED)
+        suffixes[arrays.ranges(self.bounds[1:] - counts, counts)] = seeds
+        _scan(suffixes, self.bounds.copy(), self.larger_before)
+
+        suffixes[1:][self.for_smaller[1:]] = _AWAITED
+        _scan(suffixes[::-1], len(suffixes) - self.bounds[1:], self.smaller_before)
+        return suffixes
+
+
+def _scan(suffixes: np.ndarray, free: np.ndarray, before: np.ndarray) -> None:
+    """From left to right, put each suffix's predecessor into the next free slot of its bucket.
+
+    A scan reads what it has itself written further along. All slots up to the first
+    that it still awaits are final, so each step takes those at once.
+    """
+    done = reach = 0
+    while done < len(suffixes):
+        ready = suffixes[done : done + 2 * reach + 256]
+        if ready[first := ready.argmin()] == _AWAITED:
+            ready = ready[:first]
+        done, reach = done + len(ready), len(ready)
+
+        symbols = before[ready]
+        order = np.flatnonzero(symbols)
+        order = order[np.argsort(symbols[order], kind="stable")]
+        runs = arrays.run_bounds(symbols[order])
+        buckets, sizes = symbols[order[runs[:-1]]], runs[1:] - runs[:-1]
+        slots = np.repeat(free[buckets] - runs[:-1], sizes) + np.arange(len(order))
+        suffixes[slots] = ready[order] - 1
+        free[buckets] += sizes
 
 
 def _name_substrings(symbols: np.ndarray, leftmost: np.ndarray, order: np.ndarray) -> np.ndarray:
@@ -141,7 +158,7 @@ def remove_repeated_bytes(docs: DataFrame, length: int = 400, crowd: int = 1024)
     """
     anchor = min(_ANCHOR_BYTES, (length + 1) // 2)
     search = repeats.RepeatSearch(
-        arrays.from_binary, np.uint8, repeated_strings, length, anchor, crowd
+        arrays.from_binary, np.uint8, repeated_strings, length, anchor, crowd, block_pieces=1024
     )
     cut = text.text_function(_cut, f"n_bytes long, spans {repeats.SPANS}, kept binary")
     return frames.unstow(
