@@ -34,13 +34,16 @@ from stumpline.operators.stages import spread, union_all
 
 SPANS = "array<struct<start: long, length: long>>"
 
-_SPAN = "id_key long, text_key long, start long, length long"
+# ``also`` packs the ``_LOCATION`` of each further occurrence that the same task met.
+_LOCATION = [*ROW_KEY, "start"]
+_SPAN = "id_key long, text_key long, start long, also binary, length long"
 # ``lead`` is the number of symbols before the anchor; ``route`` decides the block.
 _PLACE = f"{_SPAN}, lead long, route long, content long"
 _PIECE = f"{_PLACE}, symbols binary"
 _IDENTITY = ["route", "content"]
 _WINDOWS_PER_SWEEP = 1 << 16
 _FAN_OUT = 8
+_SPANS_PER_BUCKET = 1_000_000
 
 Batches = Iterable[pa.RecordBatch]
 
@@ -69,24 +72,20 @@ class RepeatSearch:
             raise ValueError("a window needs at least one symbol, and no fewer than its anchor")
 
     def mark(self, docs: DataFrame) -> DataFrame:
-        """The stowed documents with their ``covered`` spans, which may overlap or be null."""
-        spans = self._spans(spread(docs.select(*frames.row_key(), "text")))
-        covered = F.collect_set(F.struct("start", "length")).alias("covered")
-        by_document = spans.groupBy(*ROW_KEY).agg(covered)
-        return frames.stow(docs, *frames.row_key()).join(by_document, ROW_KEY, "left")
+        """The stowed documents with their ``covered`` spans, or null if they have none."""
+        covered = self._covered(spread(docs.select(*frames.row_key(), "text")))
+        return frames.stow(docs, *frames.row_key()).join(covered, ROW_KEY, "left")
 
-    def _spans(self, texts: DataFrame) -> DataFrame:
+    def _covered(self, texts: DataFrame) -> DataFrame:
         anchors = texts.select("text").mapInArrow(self._anchors, "route long")
-        repeated = settle(anchors.groupBy("route").count().where("count > 1").select("route"))
+        repeated = settle(anchors.groupBy("route").count().where("count > 1"))
         places = settle(texts.mapInArrow(self._places, _PLACE).join(repeated, "route", "semi"))
 
         copied, blocks, width = [], [], self._choices
         while True:
-            others = [F.first(name).alias(name) for name in places.columns if name not in _IDENTITY]
-            distinct = places.groupBy(*_IDENTITY).agg(F.count("*").alias("copies"), *others)
-            distinct = settle(distinct)
+            distinct = settle(_distinct(places))
             copies = places.drop("symbols").join(distinct.where("copies > 1"), _IDENTITY, "semi")
-            copied.append(copies.select(*ROW_KEY, "start", "length"))
+            copied.append(copies.select(*_LOCATION, "also", "length"))
 
             pieces = _undecided(distinct)
             pieces = settle(pieces if blocks else self._fetched(pieces, texts))
@@ -99,12 +98,14 @@ class RepeatSearch:
 
         found = (
             union_all(blocks)
-            .select(*ROW_KEY, "start", "route", "symbols")
+            .select(*_LOCATION, "route", "symbols")
             .repartition(frames.shuffle_partitions(texts), "route")
             .sortWithinPartitions("route")
             .mapInArrow(self._search_blocks, _SPAN)
         )
-        return settle(union_all([found, *copied]))
+        spans = repeated.agg(F.sum("count")).first()[0] or 0
+        buckets = max(frames.shuffle_partitions(texts), spans // _SPANS_PER_BUCKET)
+        return settle(_by_document(union_all([settle(found), *copied]), buckets))
 
     @property
     def _choices(self) -> int:
@@ -141,7 +142,7 @@ class RepeatSearch:
                     row, start, length, lead, route = map(np.concatenate, zip(*sweeps))
                     place = {"start": start - bounds[row], "length": length, "lead": lead}
                     content = _digests(symbols, start, length)
-                    yield _keyed(docs, row, **place, route=route, content=content)
+                    yield _collapsed(_keyed(docs, row, **place, route=route, content=content))
 
     def _fetched(self, places: DataFrame, texts: DataFrame) -> DataFrame:
         """Add each place's ``symbols``, reading its document once for all its places."""
@@ -178,7 +179,7 @@ class RepeatSearch:
             route = arrays.mix((pieces["route"].to_numpy()[row] + low).view(np.uint64))
             lead = np.minimum(high, most[row])
             length = self.window + lead - np.maximum(low, least[row])
-            yield _keyed(
+            parts = _keyed(
                 pieces,
                 row,
                 start=pieces["start"].to_numpy()[row] + most[row] - lead,
@@ -188,6 +189,7 @@ class RepeatSearch:
                 content=_digests(symbols, at - lead, length),
                 symbols=_excerpts(symbols, at - lead, length),
             )
+            yield _collapsed(parts)
 
     def _search_blocks(self, batches: Batches) -> Batches:
         for block in frames.whole_groups(batches, "route", self.block_pieces):
@@ -220,6 +222,53 @@ def without(data: np.ndarray, bounds: np.ndarray, starts: np.ndarray, ends: np.n
     return arrays.to_binary(data[kept], bounds - removed_before)
 
 
+def _collapsed(places: pa.RecordBatch) -> pa.RecordBatch:
+    """One row for the identical pieces of a batch, with the others' locations in ``also``."""
+    route, content = (places[name].to_numpy() for name in _IDENTITY)
+    order = np.argsort(content)
+    runs = arrays.run_bounds(route[order], content[order])
+    others = _locations(places)[np.delete(order, runs[:-1])]
+    also = arrays.to_binary(others.ravel(), len(_LOCATION) * (runs - np.arange(len(runs))))
+    firsts = places.take(order[runs[:-1]])
+    return firsts.set_column(firsts.schema.get_field_index("also"), "also", also)
+
+
+def _distinct(places: DataFrame) -> DataFrame:
+    """Any one occurrence of each piece, and its number of ``copies``."""
+    copies = F.expr(f"sum(1 + length(also) div {8 * len(_LOCATION)}) AS copies")
+    one = (F.first(name).alias(name) for name in places.drop("also", *_IDENTITY).columns)
+    return places.groupBy(*_IDENTITY).agg(copies, *one)
+
+
+def _by_document(spans: DataFrame, buckets: int) -> DataFrame:
+    """Each document's maximal ``covered`` spans. The occurrences travel there in bulk."""
+
+    def deal(batches: Batches) -> Batches:
+        for batch in batches:
+            packed, bounds = arrays.from_binary(batch["also"])
+            further = packed.view(np.int64).reshape(-1, len(_LOCATION))
+            columns = dict(zip(_LOCATION, np.concatenate([_locations(batch), further]).T))
+            length = batch["length"].to_numpy()
+            length = np.append(length, length.repeat(np.diff(bounds) // (8 * len(_LOCATION))))
+            document = arrays.mix((columns["id_key"] ^ columns["text_key"]).view(np.uint64))
+            yield frames.scatter(document, buckets, **columns, length=length)
+
+    returns = "bucket int, id_key binary, text_key binary, start binary, length binary"
+    cells = spans.mapInArrow(deal, returns)
+    return frames.gather(cells, _merged, f"id_key long, text_key long, covered {SPANS}")
+
+
+def _merged(cells: pa.Table) -> pa.Table:
+    columns = [frames.unpack(cells, name, np.int64) for name in (*_LOCATION, "length")]
+    order = np.lexsort(columns[:2])
+    id_key, text_key, start, length = (column[order] for column in columns)
+    documents = arrays.run_bounds(id_key, text_key)
+    spans = arrays.to_lists(arrays.to_struct(start=start, length=length), documents)
+    extents = arrays.bounds_of(arrays.per_row(np.maximum, start + length, documents))
+    firsts, covered = documents[:-1], maximal_spans(spans, extents)[2]
+    return pa.table({"id_key": id_key[firsts], "text_key": text_key[firsts], "covered": covered})
+
+
 def _undecided(distinct: DataFrame) -> DataFrame:
     """Pieces whose route has several ``variants``, unless each is known to repeat already."""
     routes = distinct.groupBy("route").agg(
@@ -260,5 +309,11 @@ def _excerpts(symbols: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> p
     return arrays.to_binary(symbols[arrays.ranges(starts, lengths)], arrays.bounds_of(lengths))
 
 
-def _keyed(source: pa.RecordBatch, row: np.ndarray, **columns) -> pa.RecordBatch:
-    return pa.record_batch({**{name: source[name].take(row) for name in ROW_KEY}, **columns})
+def _locations(places: pa.RecordBatch) -> np.ndarray:
+    return np.column_stack([places[name].to_numpy() for name in _LOCATION])
+
+
+def _keyed(source: pa.RecordBatch, row: np.ndarray, start: np.ndarray, **columns) -> pa.RecordBatch:
+    """Single occurrences in the documents of some rows of ``source``."""
+    keys = {name: source[name].take(row) for name in ROW_KEY}
+    return pa.record_batch({**keys, "start": start, "also": pa.repeat(b"", len(row)), **columns})
