@@ -155,21 +155,26 @@ def _postings(texts: pa.Array, width: int, buckets: int) -> pa.RecordBatch:
 
     # A shingle met twice here is shared for certain. One posting tells its bucket so, and
     # the others go anywhere, which keeps a shingle that most documents have from being hot.
-    order = np.argsort(shingle)
-    again = np.flatnonzero(np.diff(shingle[order]) == 0)
+    earlier, later = _equal_neighbours(shingle)
     shared, route = np.zeros(len(shingle), bool), shingle.copy()
-    shared[order[again]] = shared[order[again + 1]] = True
-    route[order[again + 1]] ^= owner["digest"][order[again + 1]].view(np.uint64)
+    shared[earlier] = shared[later] = True
+    route[later] ^= owner["digest"][later].view(np.uint64)
     return frames.scatter(route, buckets, shingle=shingle, **owner, shared=shared)
 
 
+def _equal_neighbours(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The places of each two equal values that follow each other in sorted order."""
+    order = np.argsort(values).astype(np.uint32)
+    in_order = values[order]
+    again = in_order[1:] == in_order[:-1]
+    return order[:-1][again], order[1:][again]
+
+
 def _shared_postings(cells: pa.Table, buckets: int) -> pa.Table:
     """The postings of shingles that different sets have, each once, scattered by their set."""
-    shingle, digest = (frames.unpack(cells, name, np.int64) for name in ("shingle", "digest"))
-    shared = frames.unpack(cells, "shared", bool)
-    order = np.argsort(shingle)
-    again = np.flatnonzero(np.diff(shingle[order]) == 0)
-    earlier, later = order[again], order[again + 1]
+    shingle = frames.unpack(cells, "shingle", np.int64)
+    earlier, later = _equal_neighbours(shingle)
+    digest, shared = frames.unpack(cells, "digest", np.int64), frames.unpack(cells, "shared", bool)
     runs = arrays.run_bounds(shingle[later])
     several_owners = arrays.per_row(np.maximum, digest[earlier] != digest[later], runs)
     for side in (earlier, later):
