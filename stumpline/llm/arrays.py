@@ -123,6 +123,12 @@ def to_binary(values: np.ndarray, bounds: np.ndarray) -> pa.Array:
     return pa.Array.from_buffers(pa.binary(), len(bounds) - 1, [None, offsets, data])
 
 
+def release_memory() -> None:
+    """Hand freed memory back to the system. Spark reuses workers, which would keep their peak."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
 def to_struct(**fields: np.ndarray | pa.Array) -> pa.Array:
     """Equally long arrays as one struct column."""
     return pa.StructArray.from_arrays(list(fields.values()), list(fields))

@@ -79,8 +79,14 @@ def scatter(hashes: np.ndarray, buckets: int, **columns: np.ndarray) -> pa.Recor
 
 def gather(cells: DataFrame, reduce: Callable[[pa.Table], pa.Table], returns: str) -> DataFrame:
     """Run ``reduce`` on the rows that ``scatter`` made for each bucket."""
+
+    def reduce_and_release(bucket: pa.Table) -> pa.Table:
+        reduced = reduce(bucket)
+        arrays.release_memory()
+        return reduced
+
     dealt = cells.repartitionById(shuffle_partitions(cells), "bucket")
-    return dealt.groupBy("bucket").applyInArrow(reduce, returns)
+    return dealt.groupBy("bucket").applyInArrow(reduce_and_release, returns)
 
 
 def unpack(cells: pa.Table, column: str, dtype: type) -> np.ndarray:

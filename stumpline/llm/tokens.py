@@ -47,6 +47,8 @@ def token_pieces(
                 for rows, ids, bounds in encoder.encode(part["text"]):
                     ended = np.insert(ids, bounds[1:], end_id)
                     yield _pieces(part["doc_id"][rows], ended, np.diff(bounds) + 1, capacity)
+        del encoder
+        arrays.release_memory()
 
     texts = spread(docs.select(F.col("doc_id").cast("long"), "text"))
     return texts.mapInArrow(encode, "doc_id long, piece int, start long, length long, ids binary")
