@@ -2,7 +2,8 @@
 
 Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder that
 holds ``documents.parquet`` and ``labels.parquet``. All but the last return
-documents, with the columns that they were given.
+documents, with the columns that they were given. The same executors serve one
+stage after another, so each stage has the session send Python small batches.
 """
 
 from __future__ import annotations
@@ -26,6 +27,7 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
     A null text is judged as an empty one, and repeated rows are judged alike.
     """
+    frames.use_small_batches(spark)
     return fit_quality_rules(docs, read_table(spark, sf_dir, "labels")).keep_good(docs)
 
 
@@ -34,6 +36,7 @@ def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: st
 
     A text without words is in no group and stays. A repeated row stays once.
     """
+    frames.use_small_batches(spark)
     return drop_near_duplicates(docs)
 
 
@@ -43,6 +46,7 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     A cut document's ``n_chars`` is counted again. All others stay exactly as they
     are, also those with a null or empty text.
     """
+    frames.use_small_batches(spark)
     without_text = F.col("stowed").withField("text", F.lit(""))
     stowed = frames.stow(docs, "doc_id", "text").withColumn("stowed", without_text)
     left = remove_repeated_passages(stowed).where("n_removed = 0 OR n_removed < n_words")
@@ -58,6 +62,7 @@ def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
     A document appears at most twice, under its own id. A null source is a source.
     """
+    frames.use_small_batches(spark)
     return mix_sources(docs, cycling_weights(SOURCE_WEIGHTS))
 
 
@@ -66,6 +71,7 @@ def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
     Every row is packed, so a repeated document is packed again. A null text is empty.
     """
+    frames.use_small_batches(spark)
     return pack(token_pieces(docs))
 
 

@@ -7,7 +7,7 @@ from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stumpline.llm import arrays
@@ -17,6 +17,18 @@ ROW_KEY = ["id_key", "text_key"]
 
 # The words of this much text make a bucket that a task sorts in some 200 MB.
 _TEXT_BYTES_PER_BUCKET = 16 << 20
+BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def use_small_batches(spark: SparkSession, size: int = 4 << 20) -> None:
+    """From now on, send Python about ``size`` bytes at a time, unless the session names a size.
+
+    Spark's default lets a batch of documents grow to tens of megabytes. Each task
+    holds it several times over outside the heap, and the allocators of the JVM and
+    of the reused workers keep that memory afterwards. No result depends on the size.
+    """
+    if spark.conf.get(BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(BATCH_BYTES_SETTING, size)
 
 
 def settle(rows: DataFrame) -> DataFrame:
@@ -95,6 +107,26 @@ def unpack(cells: pa.Table, column: str, dtype: type) -> np.ndarray:
     return np.concatenate(parts).view(dtype)
 
 
+def merged_batches(batches: Iterable[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
+    """Join neighbouring batches as long as they stay within ``size`` bytes. None is cut."""
+    held, held_bytes = [], 0
+    for batch in batches:
+        if held and held_bytes + batch.nbytes > size:
+            yield _drained(held)
+            held_bytes = 0
+        held.append(batch)
+        held_bytes += batch.nbytes
+    if held:
+        yield _drained(held)
+
+
+def _drained(batches: list[pa.RecordBatch]) -> pa.RecordBatch:
+    """Empty the list into one batch, so that its rows are not held twice."""
+    merged = pa.concat_batches(batches) if len(batches) > 1 else batches[0]
+    batches.clear()
+    return merged
+
+
 def whole_groups(
     batches: Iterable[pa.RecordBatch], key: str, rows: int
 ) -> Iterator[pa.RecordBatch]:

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from stumpline.llm import arrays, text
+from stumpline.llm import arrays, frames, text
 from stumpline.operators.stages import spread
 
 _DEFAULT_VOCABULARY = "byte_bpe_50k.json"
@@ -41,7 +41,7 @@ def token_pieces(
 
     def encode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = None
-        for batch in batches:
+        for batch in frames.merged_batches(batches, _BYTES_PER_DICTIONARY):
             encoder = encoder or ChunkEncoder(definition.value)
             for part in map(batch.__getitem__, text.slices(batch["text"], _BYTES_PER_DICTIONARY)):
                 for rows, ids, bounds in encoder.encode(part["text"]):
