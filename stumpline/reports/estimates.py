@@ -32,8 +32,8 @@ def store_matchup_sketches(warehouse: Warehouse, deliveries: DataFrame, load: Lo
         *(F.xxhash64(*columns).alias(name) for name, columns in _COUNTED.items()),
     )
     sketches = (F.hll_sketch_agg(name, _REGISTER_BITS).alias(name) for name in _COUNTED)
-    # Sketches for many teams are built by sorting, so a cheap hash aggregation goes first.
-    warehouse.table(MATCHUP_SKETCHES).write(hashed.distinct().groupBy("team").agg(*sketches), load)
+    # Each task sketches its own rows, so only sketches are shuffled.
+    warehouse.table(MATCHUP_SKETCHES).write(hashed.groupBy("team").agg(*sketches), load)
 
 
 def estimate_matchups(warehouse: Warehouse) -> DataFrame:
