@@ -180,11 +180,15 @@ def boundary_chance_model(
 
     faced = F.col("batter_record.balls") + F.count("*").over(earlier("batter"))
     hit = F.col("batter_record.hits") + F.count_if("is_boundary").over(earlier("batter"))
-    balls = balls.withColumns(
-        {
-            "wickets_down": F.count_if("falls").over(earlier()),
-            "batter_odds": _boundary_odds("batter", faced, hit),
-        }
+    bowled, conceded = F.col("bowler_record.balls"), F.col("bowler_record.hits")
+    # Stored once, because fitting and scoring would each scan and sort all the balls.
+    balls = checkpoint(
+        balls.select(
+            "match_id", "event_date", "overs", "innings_pos", "over_pos", "ball_pos", "is_boundary",
+            F.count_if("falls").over(earlier()).alias("wickets_down"),
+            _boundary_odds("batter", faced, hit).alias("batter_odds"),
+            _boundary_odds("bowler", bowled, conceded).alias("bowler_odds"),
+        )
     )
     tenth = F.least(F.floor(10.0 * F.col("over_pos") / F.col("overs")), F.lit(9))
     features = [
@@ -193,7 +197,7 @@ def boundary_chance_model(
         ~in_main_innings(),
         F.least("wickets_down", F.lit(WICKETS_PER_INNINGS)),
         F.col("batter_odds"),
-        _boundary_odds("bowler", F.col("bowler_record.balls"), F.col("bowler_record.hits")),
+        F.col("bowler_odds"),
     ]
     training = _is_training(held_out_from)
     chance = fit_probability(balls.where(training), features, F.col("is_boundary"))
