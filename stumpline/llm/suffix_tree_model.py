@@ -4,33 +4,45 @@ A context enters the tree if it is frequent and a divergence test shows that it
 predicts differently from its own suffix. Each token is scored in the state of the
 longest context in the tree that precedes it.
 
-All counts cover the whole training corpus. At most ``1 / min_frequency`` sequences
-of any length can be frequent, which bounds the tree, so every task gets it. Only the
-root knows the rare tokens. They are unbounded, so they stay a table and are joined.
+All counts cover the whole training corpus, and frequent means the same count at any
+size. So the tree grows with the corpus and stays in tables, one per level; level ``n``
+has the sequences of ``n + 1`` tokens. A chunk of texts fetches the entries of its own
+sequences and is scored with them. Sequences are compared and dealt out by their 64-bit
+hashes, once per chunk, so neither a common word nor a common phrase crowds a bucket.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stumpline.llm import arrays, frames, text
 from stumpline.llm.frames import settle
-from stumpline.operators.stages import spread
+from stumpline.operators.stages import spread, union_all
 
 _END = 0
+# The key of the empty context.
+_ROOT = 1
 _ROOT_PSEUDOCOUNT = 0.1
 # A state's counts lose this much each, and gain this many draws from its suffix's distribution.
 _DISCOUNT = 0.75
 _PRIOR_DRAWS = 50
 _TEXT_BYTES_PER_SCATTER = 32 << 20
+_TEXT_BYTES_PER_CHUNK = 8 << 20
+# Lookups are several times as large as their texts, so shares of a corpus take turns on disk.
+_TEXT_BYTES_PER_TURN = 64 << 20
+_MOST_TURNS = 6
+_ENTRY = {"key": np.int64, "listed": np.float64, "backoff": np.float64}
+_PACKED_ENTRIES = "key binary, listed binary, backoff binary"
+
+Batches = Iterable[pa.RecordBatch]
 
 
 def tokens_of(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -40,138 +52,56 @@ def tokens_of(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return tokens, words.bounds + np.arange(len(words.bounds))
 
 
-class FrequentSequences:
-    """The frequent sequences of tokens and their counts; level ``n`` has those of ``n + 1``.
+class Entries:
+    """Some of the tree's sequences, in a task's memory.
 
-    A sequence is numbered within its level. Its key is made of the number of all
-    its tokens but the last, which is its context, and the number of the last.
+    ``listed`` is the log10 chance of a sequence's last token in the state of the others,
+    or NaN if they are no state. ``backoff`` is the log10 factor for the tokens that the
+    sequence's own state does not list, or 0 if it is no state.
     """
 
-    def __init__(self) -> None:
-        self.keys: list[pd.Index] = []
-        self.counts: list[np.ndarray] = []
-
-    def add_level(self, counted: DataFrame) -> None:
-        """Take the next level from a bounded table of ``key`` and ``count``."""
-        table = counted.toArrow().sort_by("key")
-        self.keys.append(pd.Index(table["key"].to_numpy()))
-        self.counts.append(table["count"].to_numpy())
-
-    def walk(self, tokens: np.ndarray, bounds: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
-        """Per level, the number of each token's context and of both together; -1 if rare."""
-        singles = numbers = self.keys[0].get_indexer(tokens)
-        yield np.zeros_like(singles), singles
-        for level in range(1, len(self.keys)):
-            contexts, places, keys = self.extend(level, numbers, singles, bounds)
-            numbers = np.full(len(tokens), -1)
-            numbers[places] = self.keys[level].get_indexer(keys)
-            yield contexts, numbers
-
-    def extend(
-        self, level: int, shorter: np.ndarray, singles: np.ndarray, bounds: np.ndarray
-    ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """A level's contexts, and the places and keys of the sequences that could be frequent."""
-        contexts = np.roll(shorter, 1)
-        # All that precedes a text is an end.
-        if level > 1:
-            contexts[bounds[:-1]] = -1
-        places = np.flatnonzero((contexts >= 0) & (shorter >= 0))
-        return contexts, places, contexts[places] * len(self.keys[0]) + singles[places]
+    def __init__(self, key: np.ndarray, listed: np.ndarray, backoff: np.ndarray) -> None:
+        self.keys = pd.Index(key)
+        # A sequence without an entry has the number -1, which picks the appended values.
+        self.listed, self.backoff = np.append(listed, np.nan), np.append(backoff, 0)
 
-    def candidates(self, tokens: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-        """The keys to count for the next level."""
-        numbers = [numbers for _, numbers in self.walk(tokens, bounds)]
-        return self.extend(len(numbers), numbers[-1], numbers[0], bounds)[2]
+    @classmethod
+    def unpack(cls, cells: pa.Table) -> Entries:
+        """The entries that some rows hold in bulk. No rows hold none."""
+        return cls(*(_ragged(cells[name], dtype)[0] for name, dtype in _ENTRY.items()))
 
 
 @dataclass(frozen=True)
-class _Followers:
-    """One level's sequences: the ``context`` and count of each, and each context's total."""
-
-    context: np.ndarray
-    counts: np.ndarray
-    totals: np.ndarray
-
-    def observed(self) -> np.ndarray:
-        return self.counts / self.totals[self.context]
-
-    def diverge_from(self, expected: np.ndarray, evidence: float) -> np.ndarray:
-        """For which contexts the count times the Kullback-Leibler divergence is large enough."""
-        observed, listed = self.observed(), self._sum(None)
-        rest = self._rest(observed)
-        divergence = self._sum(observed * np.log(observed / expected))
-        divergence = divergence + rest * np.log(rest / self._rest(expected))
-        return (listed > 0) & (self.totals * divergence >= evidence * listed)
-
-    def smoothed(self, inherited: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Each sequence's chance, and each context's factor for the tokens it does not list."""
-        draws = self.totals[self.context] + _PRIOR_DRAWS
-        chances = (self.counts - _DISCOUNT + _PRIOR_DRAWS * inherited) / draws
-        return chances, self._rest(chances) / self._rest(inherited)
-
-    def _sum(self, values: np.ndarray | None) -> np.ndarray:
-        return np.bincount(self.context, values, len(self.totals))
-
-    def _rest(self, chances: np.ndarray) -> np.ndarray:
-        return np.maximum(1 - self._sum(chances), 1e-15)
-
-
 class SuffixTree:
-    """The retained contexts and their smoothed distributions of the next token.
+    """The retained contexts that some texts need, and their distributions of the next token.
 
     A state lists the tokens that often follow it. The others share the rest of its
     probability as they do in the state of its suffix, so every state sums to 1.
     """
 
-    def __init__(self, sequences: FrequentSequences, root_total: float, evidence: float) -> None:
-        self.sequences = sequences
-        chances = observed = (sequences.counts[0] + _ROOT_PSEUDOCOUNT) / root_total
-        # Indexed by level: ``listed`` by a sequence's number, the other two by a context's.
-        self.listed, self.backoff, self.retained = [np.log10(chances)], [None], [None]
-        suffixes = [None]
-        for level in range(1, len(sequences.keys)):
-            context, suffix = np.divmod(sequences.keys[level].to_numpy(), len(sequences.keys[0]))
-            if level > 1:
-                suffix_keys = suffixes[-1][context] * len(sequences.keys[0]) + suffix
-                suffix = sequences.keys[level - 1].get_indexer(suffix_keys)
-            suffixes.append(suffix)
-
-            followers = _Followers(context, sequences.counts[level], sequences.counts[level - 1])
-            self.retained.append(followers.diverge_from(observed[suffix], evidence))
-            chances, backoff = followers.smoothed(chances[suffix])
-            observed = followers.observed()
-            self.listed.append(np.log10(chances))
-            self.backoff.append(np.log10(backoff))
-
-        # A state needs its suffixes, even those that did not pass the test themselves.
-        for level in range(len(sequences.keys) - 1, 1, -1):
-            self.retained[level - 1][suffixes[level - 1][self.retained[level]]] = True
+    entries: Entries
+    max_context: int
+    root_total: float
 
     def log_chances(self, tokens: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, ...]:
-        """Which tokens are rare, and all log10 chances at the root and in the longest state.
-
-        Both leave out the root's chance of a rare token, a factor that the caller adds.
-        """
-        levels = self.sequences.walk(tokens, bounds)
-        _, singles = next(levels)
-        at_root = np.zeros(len(tokens))
-        at_root[singles >= 0] = self.listed[0][singles[singles >= 0]]
-        in_state = at_root.copy()
-        for level, (contexts, numbers) in enumerate(levels, 1):
-            deeper = np.flatnonzero(contexts >= 0)
-            deeper = deeper[self.retained[level][contexts[deeper]]]
-            in_state[deeper] += self.backoff[level][contexts[deeper]]
-            listed = deeper[numbers[deeper] >= 0]
-            in_state[listed] = self.listed[level][numbers[listed]]
-        return singles < 0, at_root, in_state
+        """Which tokens are known, and all log10 chances at the root and in the longest state."""
+        in_state, backoff = math.log10(_ROOT_PSEUDOCOUNT / self.root_total), 0
+        for level, (fits, keys, _, _) in enumerate(_walk(tokens, bounds, self.max_context)):
+            numbers = np.where(fits, self.entries.keys.get_indexer(keys), -1)
+            listed = self.entries.listed[numbers]
+            in_state = np.where(np.isnan(listed), in_state + backoff, listed)
+            backoff = np.roll(self.entries.backoff[numbers], 1)
+            if level == 0:
+                known, at_root = numbers >= 0, in_state
+        return known, at_root, in_state
 
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """A tree, and the counts of the rare tokens that only its root knows."""
+    """The whole tree, as a table of ``Entries`` per level. It fits in tasks as ``buckets``."""
 
-    tree: SuffixTree
-    rare_counts: DataFrame
+    levels: list[DataFrame]
+    buckets: int
     train_tokens: int
     root_total: float
 
@@ -183,90 +113,218 @@ class LanguageModel:
         has one token, its end. Each row is scored, whether its id is null or
         repeated. Other columns are ignored. No rows give no rows.
         """
-        tree = self.tree
-
-        def in_tree(texts: pa.Array) -> pa.Array:
-            tokens, bounds = tokens_of(texts)
-            rare, at_root, in_state = tree.log_chances(tokens, bounds)
-            return arrays.to_struct(
-                n_tokens=np.diff(bounds),
-                base_score=arrays.per_row(np.add, at_root, bounds),
-                score=arrays.per_row(np.add, in_state, bounds),
-                rare=arrays.to_lists(tokens[rare], arrays.bounds_of(rare)[bounds]),
-            )
-
-        returns = "n_tokens long, base_score double, score double, rare array<long>"
-        scored = text.text_function(in_tree, returns)("text").alias("scored")
-        partial = settle(
-            spread(docs.select("doc_id", "text"))
-            .select("doc_id", scored)
-            .select("doc_id", "scored.*", F.monotonically_increasing_id().alias("serial"))
-        )
-        chance = (F.coalesce("count", F.lit(0)) + _ROOT_PSEUDOCOUNT) / self.root_total
-        rare = (
-            partial.select("serial", F.explode("rare").alias("key"))
-            .join(self.rare_counts, "key", "left")
-            .groupBy("serial")
-            .agg(F.sum(F.log10(chance)).alias("rest"), F.count_if(F.isnull("count")).alias("new"))
-        )
-        return partial.drop("rare").join(rare, "serial", "left").selectExpr(
-            "doc_id",
-            "n_tokens",
-            "n_tokens - coalesce(new, 0) AS n_known",
-            "base_score + coalesce(rest, 0) AS base_score",
-            "score + coalesce(rest, 0) AS score",
-        )
-
-
-def train_suffix_tree(
-    docs: DataFrame, max_context: int = 3, min_frequency: float = 1e-6, min_count: int = 5
-) -> LanguageModel:
+        size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 1
+        cores = docs.sparkSession.sparkContext.defaultParallelism
+        turns = min(_MOST_TURNS, math.ceil(size / _TEXT_BYTES_PER_TURN))
+        chunks = cores * math.ceil(size / turns / cores / _TEXT_BYTES_PER_CHUNK)
+        buckets = max(self.buckets, chunks)
+        offered = settle(_packed(union_all(self.levels), buckets))
+
+        share = F.pmod(F.xxhash64("doc_id", "text"), F.lit(turns * chunks))
+        chunk = F.floor(share / turns).cast("int").alias("chunk")
+        scored = []
+        for turn in range(turns):
+            texts = docs.where(share % turns == turn).select(chunk, "doc_id", "text")
+            scored.append(settle(self._score_chunks(texts, chunks, offered, buckets)))
+        return union_all(scored)
+
+    def _score_chunks(
+        self, texts: DataFrame, chunks: int, offered: DataFrame, buckets: int
+    ) -> DataFrame:
+        """Each ``chunk`` asks the buckets for all its sequences and is scored with the answers."""
+        max_context, root_total = len(self.levels) - 1, self.root_total
+
+        def ask(chunk: pa.Table) -> pa.Table:
+            keys = _distinct_keys(chunk["text"].combine_chunks(), max_context)
+            cells = pa.table(frames.scatter(keys.view(np.uint64), buckets, wanted=keys))
+            return cells.append_column("chunk", pa.repeat(chunk["chunk"][0], len(cells)))
+
+        def in_tree(chunk: pa.Table, cells: pa.Table) -> pa.Table:
+            scored = _scored(chunk, SuffixTree(Entries.unpack(cells), max_context, root_total))
+            arrays.release_memory()
+            return scored
+
+        own = texts.repartitionById(chunks, "chunk").groupBy("chunk")
+        asked = own.applyInArrow(ask, "bucket int, wanted binary, chunk int")
+        cells = asked.unionByName(offered, allowMissingColumns=True)
+        answers = frames.gather(cells, _answered, f"chunk int, {_PACKED_ENTRIES}")
+        together = own.cogroup(answers.repartitionById(chunks, "chunk").groupBy("chunk"))
+        returns = "n_tokens long, n_known long, base_score double, score double"
+        return together.applyInArrow(in_tree, f"doc_id {dict(texts.dtypes)['doc_id']}, {returns}")
+
+
+def train_suffix_tree(docs: DataFrame, max_context: int = 3, min_count: int = 5) -> LanguageModel:
     """Learn from every ``text`` of ``docs``, in one pass per length of context.
 
     Tokens are words with A to Z in lower case, and one end per text; a null text
     is empty, and a repeated row counts again. The root gives a token with count
     ``c`` the chance ``(c + 0.1) / (N + 0.1 * (V + 1))``, for ``N`` tokens of ``V``
-    kinds. A sequence is frequent if it makes up ``min_frequency`` of the tokens
-    and occurs ``min_count`` times. A context stays if its divergence exceeds the
-    Bayesian information criterion's price. Without rows, every token is unknown.
+    kinds. A sequence is frequent if it occurs ``min_count`` times, however large
+    the corpus is. A context stays if its divergence exceeds the Bayesian
+    information criterion's price. Without rows, every token is unknown.
     """
     texts, buckets = spread(docs.select("text")), frames.bucket_count(docs)
-    vocabulary = settle(_counted(texts, lambda tokens, _: tokens, buckets, at_least=1))
+    # The longest sequences need the most disk, so they are counted while nothing else is stored.
+    counted = [settle(_counted(texts, n, buckets, min_count)) for n in range(max_context, 0, -1)]
+    vocabulary = settle(_counted(texts, 0, buckets, at_least=1).select("key", "count"))
     total, kinds = vocabulary.agg(F.coalesce(F.sum("count"), F.lit(0)), F.count("*")).first()
-    frequent = max(min_count, math.ceil(min_frequency * total))
+    root_total = total + _ROOT_PSEUDOCOUNT * (kinds + 1)
+    at_root = (F.col("count") + _ROOT_PSEUDOCOUNT) / root_total
+
+    root = {"suffix": F.lit(_ROOT), "observed": at_root, "chance": at_root}
+    followers = [vocabulary.withColumns(root)]
+    while counted:
+        shorter = followers[-1].where(F.col("count") >= min_count)
+        followers.append(settle(_smoothed(counted.pop(), shorter)))
+
+    levels = []
+    longer = docs.sparkSession.createDataFrame([], "key long, parent long, backoff double").limit(0)
+    for sequences in reversed(followers[1:]):
+        states = settle(_states(sequences, longer, evidence=math.log(total + 1) / 2))
+        listed = sequences.join(states.selectExpr("key AS context"), "context", "semi")
+        levels.append(_entries(listed, longer))
+        longer = states
+    levels.append(_entries(followers[0], longer))
+    return LanguageModel(levels[::-1], buckets, total, root_total)
+
+
+def _key(contexts: np.ndarray, suffixes: np.ndarray) -> np.ndarray:
+    """A sequence's key, from the keys of all its tokens but the last and all but the first."""
+    both = contexts.view(np.uint64) * arrays.GOLDEN + suffixes.view(np.uint64)
+    return arrays.mix(both).view(np.int64)
+
+
+def _walk(tokens: np.ndarray, bounds: np.ndarray, deepest: int) -> Iterator[tuple[np.ndarray, ...]]:
+    """Level by level, at which tokens a sequence ends, and its key, context and suffix."""
+    position = arrays.ranges(0, np.diff(bounds))
+    contexts, suffixes = np.full_like(tokens, _ROOT), tokens
+    for level in range(deepest + 1):
+        keys = _key(contexts, suffixes)
+        # All that precedes a text is an end.
+        yield position >= level - 1, keys, contexts, suffixes
+        contexts, suffixes = np.roll(keys, 1), keys
 
-    sequences = FrequentSequences()
-    sequences.add_level(vocabulary.where(F.col("count") >= frequent))
-    while len(sequences.keys) <= max_context and len(sequences.keys[-1]):
-        sequences.add_level(settle(_counted(texts, sequences.candidates, buckets, frequent)))
 
-    root_total = total + _ROOT_PSEUDOCOUNT * (kinds + 1)
-    tree = SuffixTree(sequences, root_total, evidence=math.log(total + 1) / 2)
-    return LanguageModel(tree, vocabulary.where(F.col("count") < frequent), total, root_total)
+def _sequences(tokens: np.ndarray, bounds: np.ndarray, level: int) -> list[np.ndarray]:
+    """The key, context and suffix of every occurrence of one level's sequences."""
+    *_, (fits, *columns) = _walk(tokens, bounds, level)
+    return [column[fits] for column in columns]
 
 
-def _counted(
-    texts: DataFrame, keys_of: Callable[..., np.ndarray], buckets: int, at_least: int
-) -> DataFrame:
-    """Each ``key`` that the texts' tokens give ``at_least`` so often, with its ``count``."""
+def _counted(texts: DataFrame, level: int, buckets: int, at_least: int) -> DataFrame:
+    """Each sequence of a level that occurs ``at_least`` so often, with its ``count``."""
 
-    def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def deal(batches: Batches) -> Batches:
         for batch in batches:
             for part in text.slices(batch["text"], _TEXT_BYTES_PER_SCATTER):
                 own = batch["text"][part]
-                keys = np.concatenate([keys_of(*tokens_of(own[each])) for each in text.slices(own)])
-                keys.sort()
-                runs = arrays.run_bounds(keys)
-                keys = keys[runs[:-1]]
-                route = arrays.mix(keys.view(np.uint64))
-                yield frames.scatter(route, buckets, key=keys, count=np.diff(runs))
+                found = (_sequences(*tokens_of(own[each]), level) for each in text.slices(own))
+                keys, contexts, suffixes = map(np.concatenate, zip(*found))
+                at, counts = _added_up(keys, np.ones(len(keys), np.int32))
+                sequences = {"context": contexts[at], "suffix": suffixes[at]}
+                route, counts = keys[at].view(np.uint64), counts.astype(np.int32)
+                yield frames.scatter(route, buckets, **sequences, count=counts)
 
     def add_up(cells: pa.Table) -> pa.Table:
-        keys, counts = (frames.unpack(cells, name, np.int64) for name in ("key", "count"))
-        order = np.argsort(keys, kind="stable")
-        runs = arrays.run_bounds(keys[order])
-        totals = arrays.per_row(np.add, counts[order], runs)
-        return pa.table({"key": keys[order[runs[:-1]]], "count": totals}).filter(totals >= at_least)
-
-    cells = texts.mapInArrow(count, "bucket int, key binary, count binary")
-    return frames.gather(cells, add_up, "key long, count long")
+        context, suffix = (frames.unpack(cells, name, np.int64) for name in ("context", "suffix"))
+        key = _key(context, suffix)
+        at, counts = _added_up(key, frames.unpack(cells, "count", np.int32))
+        at, counts = at[counts >= at_least], counts[counts >= at_least]
+        return pa.table(dict(key=key[at], context=context[at], suffix=suffix[at], count=counts))
+
+    cells = texts.mapInArrow(deal, "bucket int, context binary, suffix binary, count binary")
+    return frames.gather(cells, add_up, "key long, context long, suffix long, count long")
+
+
+def _added_up(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """One place of each distinct key, and the sum of its counts."""
+    order = np.argsort(keys)
+    firsts = arrays.run_bounds(keys[order])[:-1]
+    return order[firsts], np.add.reduceat(counts[order], firsts, dtype=np.int64)
+
+
+def _smoothed(counted: DataFrame, shorter: DataFrame) -> DataFrame:
+    """Each sequence's ``observed`` share of its context and its ``chance``, and its suffix's."""
+    contexts = shorter.selectExpr("key AS context", "suffix AS parent", "count AS total")
+    suffixes = shorter.selectExpr("key AS suffix", "observed AS expected", "chance AS inherited")
+    draws = F.col("count") - _DISCOUNT + _PRIOR_DRAWS * F.col("inherited")
+    return (
+        counted.join(contexts, "context")
+        .join(suffixes, "suffix")
+        .withColumn("observed", F.col("count") / F.col("total"))
+        .withColumn("chance", draws / (F.col("total") + _PRIOR_DRAWS))
+    )
+
+
+def _states(followers: DataFrame, longer: DataFrame, evidence: float) -> DataFrame:
+    """The contexts whose count times their Kullback-Leibler divergence is large enough.
+
+    A ``longer`` state needs its suffix, the ``parent``, even if that did not pass the test.
+    """
+
+    def rest(chances: str) -> Column:
+        return F.greatest(1 - F.sum(chances), F.lit(1e-15))
+
+    divergence = F.expr("sum(observed * ln(observed / expected))")
+    divergence += rest("observed") * F.log(rest("observed") / rest("expected"))
+    tested = followers.groupBy(F.col("context").alias("key")).agg(
+        F.first("parent").alias("parent"),
+        F.log10(rest("chance") / rest("inherited")).alias("backoff"),
+        (F.first("total") * divergence >= evidence * F.count("*")).alias("diverges"),
+    )
+    needed = longer.selectExpr("parent AS key").distinct().withColumn("needed", F.lit(True))
+    return tested.join(needed, "key", "left").where("diverges OR needed").drop("diverges", "needed")
+
+
+def _entries(listed: DataFrame, states: DataFrame) -> DataFrame:
+    """A level's table, from its sequences that a state lists and those that are states."""
+    chances = listed.select("key", F.log10("chance").alias("listed"))
+    entries = chances.join(states.select("key", "backoff"), "key", "full")
+    return entries.fillna({"listed": math.nan, "backoff": 0.0})
+
+
+def _packed(entries: DataFrame, buckets: int) -> DataFrame:
+    """The entries in bulk, with the ``bucket`` in which their keys are looked up."""
+
+    def deal(batches: Batches) -> Batches:
+        for batch in frames.merged_batches(batches, _TEXT_BYTES_PER_SCATTER):
+            columns = {name: batch[name].to_numpy() for name in _ENTRY}
+            yield frames.scatter(columns["key"].view(np.uint64), buckets, **columns)
+
+    return entries.mapInArrow(deal, f"bucket int, {_PACKED_ENTRIES}")
+
+
+def _distinct_keys(texts: pa.Array, max_context: int) -> np.ndarray:
+    """The keys of the texts' sequences at all levels, each once."""
+    walks = (_walk(*tokens_of(texts[part]), max_context) for part in text.slices(texts))
+    keys = np.concatenate([keys[fits] for walk in walks for fits, keys, _, _ in walk])
+    keys.sort()
+    return keys[arrays.run_bounds(keys)[:-1]]
+
+
+def _answered(cells: pa.Table) -> pa.Table:
+    """Per ``chunk`` and in bulk, those of a bucket's entries that it ``wanted``."""
+    held, (wanted, bounds) = Entries.unpack(cells), _ragged(cells["wanted"], np.int64)
+    numbers = held.keys.get_indexer(wanted)
+    found = np.flatnonzero(numbers >= 0)
+    numbers, bounds = numbers[found], np.searchsorted(found, bounds)
+    columns = wanted[found], held.listed[numbers], held.backoff[numbers]
+    packed = {name: arrays.to_binary(values, bounds) for name, values in zip(_ENTRY, columns)}
+    return pa.table({"chunk": cells["chunk"], **packed}).filter(np.diff(bounds) > 0)
+
+
+def _scored(chunk: pa.Table, tree: SuffixTree) -> pa.Table:
+    """The result rows of one chunk, from the part of the tree that it fetched."""
+    texts, sums = chunk["text"].combine_chunks(), []
+    for part in text.slices(texts):
+        tokens, bounds = tokens_of(texts[part])
+        per_token = tree.log_chances(tokens, bounds)
+        sums.append([np.diff(bounds), *(arrays.per_row(np.add, own, bounds) for own in per_token)])
+    names = ["doc_id", "n_tokens", "n_known", "base_score", "score"]
+    return pa.table([chunk["doc_id"], *map(np.concatenate, zip(*sums))], names)
+
+
+def _ragged(column: pa.ChunkedArray, dtype: type) -> tuple[np.ndarray, np.ndarray]:
+    """The values and bounds of a binary column that holds each row's memory. Null is empty."""
+    data, bounds = arrays.from_binary(column.combine_chunks())
+    return data.view(dtype), bounds // np.dtype(dtype).itemsize

@@ -4,14 +4,16 @@ from __future__ import annotations
 
 import math
 import random
-from collections import Counter
+from collections import Counter, defaultdict
 
 import numpy as np
 import pyarrow as pa
 import pytest
 
-from stumpline.llm.suffix_tree_model import tokens_of, train_suffix_tree
-from tests.llm.corpus import documents, odd_rows, words_of
+from stumpline.llm import suffix_tree_model
+from stumpline.llm.suffix_tree_model import Entries, SuffixTree, tokens_of, train_suffix_tree
+from stumpline.operators.stages import union_all
+from tests.llm.corpus import documents, odd_rows, prose, words_of
 
 # Made-up phrases in which the word after "m n" depends on the word before them.
 PHRASES = ["A m n x", "b m n y"]
@@ -30,6 +32,46 @@ def model(spark):
     return train_suffix_tree(documents(spark, TRAINING))
 
 
+@pytest.fixture(scope="module")
+def tree(model):
+    table = union_all(model.levels).toArrow()
+    entries = Entries(*(column.to_numpy() for column in table.columns))
+    return SuffixTree(entries, len(model.levels) - 1, model.root_total)
+
+
+def plain_scores(training: list[str], texts: list[str]) -> list[float]:
+    def sequences(text):
+        tokens = (None, *words_of(text, lower=True), None)
+        return [tokens[max(0, at - 3) : at + 1] for at in range(1, len(tokens))]
+
+    seen = [each for text in training for each in sequences(text)]
+    counts = Counter(each[at:] for each in seen for at in range(len(each)))
+    root_total = len(seen) + 0.1 * (sum(len(each) == 1 for each in counts) + 1)
+    listed, states = defaultdict(list), set()
+    for each, count in counts.items():
+        if len(each) > 1 and count >= 5:
+            listed[each[:-1]].append(each)
+
+    def share(each):
+        return counts[each] / counts[each[:-1]] if each[1:] else (counts[each] + 0.1) / root_total
+
+    def chance(each):
+        if each[:-1] not in states:
+            return chance(each[1:]) if each[1:] else share(each)
+        if each in (own := listed[each[:-1]]):
+            return (counts[each] - 0.75 + 50 * chance(each[1:])) / (counts[each[:-1]] + 50)
+        inherited = sum(chance(other[1:]) for other in own)
+        return chance(each[1:]) * (1 - sum(map(chance, own))) / (1 - inherited)
+
+    for context, own in listed.items():
+        pairs = [(share(each), share(each[1:])) for each in own]
+        pairs.append([max(1 - sum(side), 1e-15) for side in zip(*pairs)])
+        divergence = sum(observed * math.log(observed / expected) for observed, expected in pairs)
+        if counts[context] * divergence >= len(own) * math.log(len(seen) + 1) / 2:
+            states.update(context[at:] for at in range(len(context)))
+    return [math.fsum(math.log10(chance(each)) for each in sequences(text)) for text in texts]
+
+
 def test_the_root_gives_the_smoothed_unigram_score_of_every_odd_row(spark):
     training, rows = [*TRAINING, *odd_rows()[:6]], [*odd_rows(), (1, phrases(99))]
     counts = Counter(token for _, text in training for token in [*words_of(text, True), None])
@@ -49,14 +91,13 @@ def test_the_root_gives_the_smoothed_unigram_score_of_every_odd_row(spark):
 
 
 @pytest.mark.parametrize("context", ["", "a", "a m", "a m n", "b m n", "unseen m n", "x unseen"])
-def test_the_chances_of_the_next_token_sum_to_one(model, context):
+def test_the_chances_of_the_next_token_sum_to_one(tree, context):
     counts = Counter(word for _, text in TRAINING for word in words_of(text, lower=True))
     following = [*counts, "unseen"]
     tokens, bounds = tokens_of(pa.array([context, *(f"{context} {word}" for word in following)]))
-    rare, _, log_chances = model.tree.log_chances(tokens, bounds)
+    _, _, log_chances = tree.log_chances(tokens, bounds)
     places = bounds[:-1] + len(context.split())
-    at_root = np.array([0, *(counts[word] + 0.1 for word in following)]) / model.root_total
-    assert 10 ** log_chances[places] @ np.where(rare[places], at_root, 1) == pytest.approx(1)
+    assert np.sum(10 ** log_chances[places]) == pytest.approx(1)
 
 
 def test_longer_contexts_stay_only_where_they_help_on_held_out_text(spark, model):
@@ -64,7 +105,27 @@ def test_longer_contexts_stay_only_where_they_help_on_held_out_text(spark, model
     shallow = train_suffix_tree(documents(spark, TRAINING), max_context=1).score(held_out).first()
     deep = model.score(held_out).first()
     assert deep.base_score + 50 < shallow.score < deep.score - 30 * math.log10(1.8)
-    assert model.tree.retained[3].sum() == len(PHRASES)
+    assert model.levels[2].where("backoff != 0").count() == len(PHRASES)
+
+
+def test_scores_taken_in_turns_equal_those_of_a_plain_tree(spark, as_if_large, monkeypatch):
+    monkeypatch.setattr(suffix_tree_model, "_TEXT_BYTES_PER_TURN", 25_000)
+    training = [text for _, text in TRAINING] + [prose(n, 200, vocabulary=12) for n in range(20)]
+    training += [prose(50, 80, vocabulary=30)] * 5 + [prose(51, 80, vocabulary=30)] * 4 + [""] * 5
+    texts = [*training, phrases(99), prose(52, 300, vocabulary=14), "unseen m n x", None]
+    trained = train_suffix_tree(documents(spark, list(enumerate(training))))
+    scored = sorted(trained.score(documents(spark, list(enumerate(texts)))).collect())
+    assert [row.score for row in scored] == pytest.approx(plain_scores(training, texts), rel=1e-10)
+
+
+def test_five_occurrences_are_enough_among_millions_of_tokens(spark):
+    texts = ["z " * 100_000] * 60 + ["p q r s"] * 5 + ["t u v w"] * 4
+    trained = train_suffix_tree(documents(spark, list(enumerate(texts))))
+    asked = documents(spark, [(1, "p q r s"), (2, "t u v w"), (3, "w v u t")])
+    scored = sorted(trained.score(asked).collect())
+    five, four, never = (row.score - row.base_score for row in scored)
+    assert trained.train_tokens > 6_000_000
+    assert five > never + 10 and four == pytest.approx(never)
 
 
 def test_without_training_rows_every_token_is_unknown(spark):
