@@ -15,9 +15,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stumpline.functions.scoring import or_zero
-from stumpline.operators.documents import identified, with_match_id
-from stumpline.operators.lookups import fit_broadcast, look_up
-from stumpline.operators.stages import checkpoint
+from stumpline.operators.documents import RECORD, identified, with_match_id
+from stumpline.operators.lookups import broadcast_if_small, collect_map, look_up
+from stumpline.operators.stages import checkpoint, gather_by
 from stumpline.plans.facts import NO_ENTRY
 from stumpline.schemas import FACT_HEADER, SIDES, side_column
 from stumpline.warehouse import Curated, read_curated
@@ -26,6 +26,9 @@ _SIDE_SUMS = (
     "rows", "last_over", "rows_with_extras", "fours", "sixes", "outs",
     "runs", "extras", "extra_runs",
 )
+_ROLES = ("bowler", "batter", "non_striker")
+# ``sending`` is a hash of the lineage, which keeps the documents of a hot match id apart.
+_SIDE = ("match_id", "sending", "country")
 
 
 def _surviving_headers(curated: Curated) -> DataFrame:
@@ -104,30 +107,34 @@ def match_fact_as_written(spark: SparkSession, data_dir: str) -> DataFrame:
     return legacy_match_fact(read_curated(spark, data_dir))
 
 
+def _teams_by_name(curated: Curated, rows: DataFrame) -> DataFrame:
+    """Per batting side and surviving header, the ``teams`` of each name that its balls mention."""
+    players = checkpoint(curated.roster.select("player_name", "country").distinct())
+    # The struct keeps a null team, which a list of plain values would leave out.
+    teams = F.collect_list(F.struct("country")).alias("teams")
+    namesakes = checkpoint(players.groupBy("player_name").agg(teams))
+    names = rows.select(*_SIDE, F.explode(F.array(*_ROLES)).alias("player_name")).distinct()
+    return (
+        names.join(broadcast_if_small(namesakes), "player_name")
+        .groupBy(*_SIDE)
+        .agg(collect_map("player_name", "teams").alias("teams"))
+        .join(players.select("country").distinct(), "country")
+        .join(_surviving_headers(curated).select("match_id"), "match_id")
+    )
+
+
 def delivery_fact_as_written(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The legacy delivery fact of the curated tables, with the team of each player it matched."""
+    """The legacy delivery fact of the curated tables, with the team of each player it matched.
+
+    Each side's few names are looked up once, and reach its balls in a single shuffle.
+    """
     curated = read_curated(spark, data_dir)
-    players = checkpoint(curated.roster.select("player_name", "country").distinct())
-    few_players = fit_broadcast(players)
-    roles = ("bowler", "batter", "non_striker")
-
-    def look_up_all(rows: DataFrame) -> DataFrame:
-        rows = rows.join(_surviving_headers(curated).select("match_id"), "match_id")
-        lookups = [(players.select("country").distinct(), "country")]
-        lookups += [(players.toDF(role, f"{role}_team"), role) for role in roles]
-        for members, key in lookups:
-            rows = rows.join(F.broadcast(members) if few_players else members, key)
-        return rows
-
-    rows = with_match_id(curated.deliveries)
-    if few_players:
-        rows = look_up_all(rows)
-    else:
-        # The balls are shuffled once, on all five keys together, instead of on each hot key.
-        cast = ["match_id", "country", *roles]
-        rows = rows.join(look_up_all(rows.select(cast).distinct()), cast)
-
-    named = [name for role in roles for name in (role, f"{role}_team")]
+    rows = with_match_id(curated.deliveries).withColumn("sending", F.hash(*RECORD))
+    rows = gather_by(rows, *_SIDE).join(checkpoint(_teams_by_name(curated, rows)), list(_SIDE))
+    for role in _ROLES:
+        rows = rows.withColumn(f"{role}_team", F.explode(F.try_element_at("teams", role).country))
+
+    named = [name for role in _ROLES for name in (role, f"{role}_team")]
     texts = ["extra_type", "player_out", "player_out_kind"]
     return rows.select(
         "match_id", F.col("country").alias("team"), *named, "over_no", "runs", "extra_runs", *texts
