@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stumpline.operators.documents import DOCUMENT, with_match_id
+from stumpline.operators.stages import gather_by
 
 # One 64-bit word has a bit for each of eight balls in each of eight overs.
 _WORD = ("shiftright(over_pos, 3) AS over_word", "shiftright(ball_pos, 3) AS ball_word")
@@ -35,6 +36,15 @@ def tally(deliveries: DataFrame, *by: Column | str, extremes: Sequence[Column] =
     return with_match_id(deliveries).groupBy(*keys).agg(*packing, *extremes)
 
 
+def tally_whole_rows(deliveries: DataFrame, *by: Column | str) -> DataFrame:
+    """A ``tally`` by so many columns that few rows agree, for a later join on the document.
+
+    Packing first would scatter nearly every ball and then shuffle it a second time.
+    So the documents are gathered first, unless one of them has too many copies.
+    """
+    return tally(gather_by(with_match_id(deliveries), *DOCUMENT), *by)
+
+
 def over_offset() -> Column:
     """Pack by this to get ``over_no`` back. Unlike the number itself, it rarely changes."""
     return (F.col("over_no").cast("bigint") - F.col("over_pos")).alias("over_offset")

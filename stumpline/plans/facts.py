@@ -15,7 +15,7 @@ from stumpline.functions.scoring import (
     or_zero,
     total,
 )
-from stumpline.operators.balls import over_offset, tally, unpack
+from stumpline.operators.balls import over_offset, tally, tally_whole_rows, unpack
 from stumpline.operators.documents import DOCUMENT, by_document, with_match_id
 from stumpline.operators.lookups import collect_map, fit_broadcast, look_up
 from stumpline.schemas import SIDE_MEASURE_DIGITS, SIDES, side_column
@@ -201,7 +201,7 @@ def delivery_fact_rows(
     one of its ball's rows only, so every column can simply be summed or counted.
     """
     values = ("runs", "extra_runs", "extra_type", "player_out", "player_out_kind")
-    packed = tally(deliveries, over_offset(), "country", *PLAYER_ROLES, *values)
+    packed = tally_whole_rows(deliveries, over_offset(), "country", *PLAYER_ROLES, *values)
     sides = matches.select(*DOCUMENT, "first_team", "second_team", "team_a_id", "team_b_id")
     if fit_broadcast(teams, players):
         keyed = _keyed_by_broadcast(packed, sides, teams, players)

@@ -7,7 +7,10 @@ import re
 import pytest
 
 from stumpline.operators import stages
+from stumpline.plans import star
 from stumpline.plans.legacy import delivery_fact_as_written
+from stumpline.sources.tables import FULL_LOAD
+from stumpline.warehouse import read_curated
 from tests.builders import ball_row, header_row, sent, sheet_rows, values, write_tables
 from tests.test_query_plans import plan_of
 
@@ -49,3 +52,15 @@ def test_legacy_balls_are_shuffled_by_side_into_tasks_of_one_size(
 def test_a_key_that_would_overfill_a_task_is_not_gathered(spark, one_match_per_task):
     rows = spark.range(100).selectExpr("least(id, 50) AS key")
     assert shuffles_by("key", stages.gather_by(rows, "key")) == 0
+
+
+def test_the_delivery_fact_does_not_scatter_its_balls(spark, warehouse, season, one_match_per_task):
+    curated = read_curated(spark, season)
+    star.store_teams(warehouse, curated.roster, FULL_LOAD)
+    star.store_players(warehouse, curated.roster, FULL_LOAD)
+    matches = star.choose_matches(warehouse, curated.headers, FULL_LOAD)
+    rows = star.delivery_rows(warehouse, matches, curated.deliveries)
+    assert shuffles_by("batter", rows) == 0
+    assert rows.rdd.getNumPartitions() == MATCHES
+    twice = star.delivery_rows(warehouse, matches, curated.deliveries.union(curated.deliveries))
+    assert values(twice, "match_id", "ball_pos") == values(rows, "match_id", "ball_pos")
