@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+import os
 import re
 
 import pytest
@@ -9,12 +11,14 @@ import pytest
 from stumpline.operators import stages
 from stumpline.plans import star
 from stumpline.plans.legacy import delivery_fact_as_written
+from stumpline.sources.matches import Matches
 from stumpline.sources.tables import FULL_LOAD
 from stumpline.warehouse import read_curated
 from tests.builders import ball_row, header_row, sent, sheet_rows, values, write_tables
 from tests.test_query_plans import plan_of
 
 MATCHES, BALLS = 40, 6
+SPLIT_BYTES = "spark.sql.files.maxPartitionBytes"
 
 
 @pytest.fixture
@@ -36,6 +40,22 @@ def one_match_per_task(spark, monkeypatch, as_if_large):
     monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", 4)
 
 
+@pytest.fixture
+def plain_spark(spark):
+    """A session of its own, without the recommended number of open files."""
+    session = spark.newSession()
+    session.conf.unset("spark.sql.maxConcurrentOutputFileWriters")
+    return session
+
+
+@pytest.fixture
+def stored_tasks(spark, season, monkeypatch) -> int:
+    """Let the season's stored balls call for more tasks than there are cores, and say how many."""
+    monkeypatch.setattr(stages, "STORED_BYTES_PER_TASK", 400, raising=False)
+    monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", 4)
+    return math.ceil(os.path.getsize(f"{season}/deliveries.parquet") / 400)
+
+
 def shuffles_by(column: str, rows) -> int:
     return len(re.findall(rf"Exchange hashpartitioning\(.*\b{column}#", plan_of(rows)))
 
@@ -64,3 +84,16 @@ def test_the_delivery_fact_does_not_scatter_its_balls(spark, warehouse, season,
     assert rows.rdd.getNumPartitions() == MATCHES
     twice = star.delivery_rows(warehouse, matches, curated.deliveries.union(curated.deliveries))
     assert values(twice, "match_id", "ball_pos") == values(rows, "match_id", "ball_pos")
+
+
+def test_unpacked_balls_get_tasks_by_the_size_of_their_table(plain_spark, season, stored_tasks):
+    rows = Matches.read(plain_spark, season).delivery_rows("batter", "bowler")
+    assert rows.rdd.getNumPartitions() == stored_tasks
+    assert rows.count() == MATCHES * BALLS
+    assert plain_spark.conf.get(SPLIT_BYTES) == "8m"
+
+
+def test_a_split_size_that_the_session_names_is_kept(plain_spark, season, stored_tasks):
+    plain_spark.conf.set(SPLIT_BYTES, "64m")
+    read_curated(plain_spark, season)
+    assert plain_spark.conf.get(SPLIT_BYTES) == "64m"
