@@ -17,6 +17,8 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from stumpline.operators.stages import use_small_batches
+
 BAD_JSON = "bad_json"
 TOO_LARGE = "too_large"
 
@@ -96,6 +98,7 @@ def split_records(files: DataFrame, members: Sequence[str]) -> DataFrame:
     null number. Its ``file_fault`` is null for an empty array, ``bad_json`` if it
     is malformed, and ``too_large`` if it nests thousands of levels deep.
     """
+    use_small_batches(files.sparkSession)
     carried = [name for name in files.columns if name != "file_text"]
     added = pa.schema(
         {"file_fault": pa.string(), "record_number": pa.int64(), "is_object": pa.bool_()}

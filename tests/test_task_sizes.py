@@ -9,15 +9,25 @@ import re
 import pytest
 
 from stumpline.operators import stages
-from stumpline.plans import star
+from stumpline.plans import raw, star
 from stumpline.plans.legacy import delivery_fact_as_written
 from stumpline.sources.matches import Matches
 from stumpline.sources.tables import FULL_LOAD
-from stumpline.warehouse import read_curated
-from tests.builders import ball_row, header_row, sent, sheet_rows, values, write_tables
+from stumpline.warehouse import Warehouse, read_curated
+from tests.builders import (
+    ball_row,
+    header_row,
+    land,
+    record,
+    sent,
+    sheet_rows,
+    values,
+    write_tables,
+)
 from tests.test_query_plans import plan_of
 
 MATCHES, BALLS = 40, 6
+BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 SPLIT_BYTES = "spark.sql.files.maxPartitionBytes"
 
 
@@ -48,6 +58,13 @@ def plain_spark(spark):
     return session
 
 
+@pytest.fixture
+def plain_warehouse(plain_spark, tmp_path, landing) -> Warehouse:
+    """An empty warehouse in that session, with one file waiting in ``landing``."""
+    land(landing, "1.json", record(1))
+    return Warehouse(plain_spark, str(tmp_path / "warehouse"))
+
+
 @pytest.fixture
 def stored_tasks(spark, season, monkeypatch) -> int:
     """Let the season's stored balls call for more tasks than there are cores, and say how many."""
@@ -97,3 +114,9 @@ def test_a_split_size_that_the_session_names_is_kept(plain_spark, season, stored
     plain_spark.conf.set(SPLIT_BYTES, "64m")
     read_curated(plain_spark, season)
     assert plain_spark.conf.get(SPLIT_BYTES) == "64m"
+
+
+def test_a_load_sends_python_small_batches_of_files(plain_warehouse, landing):
+    raw.load_new_files(plain_warehouse, str(landing))
+    assert values(plain_warehouse.match_raw.rows(), "stg_file_name") == ["1.json"]
+    assert plain_warehouse.spark.conf.get(BATCH_BYTES) == str(4 << 20)
