@@ -16,7 +16,7 @@ from stumpline.functions.scoring import ball_place, ball_score, is_ball, is_wick
 from stumpline.operators.balls import PLACE_BIT
 from stumpline.operators.documents import DOCUMENT, RECORD, SENDING_ORDER, identified
 from stumpline.operators.lookups import broadcast_if_small
-from stumpline.operators.stages import checkpoint, union_all
+from stumpline.operators.stages import checkpoint, union_all, use_small_tasks
 from stumpline.reports.teams import per_team
 from stumpline.schemas import TableSpec, typed
 from stumpline.sources.tables import Load, Table
@@ -57,6 +57,8 @@ def start_scoreboard(
     which a repeated row cannot change. Only the wickets, and the rare balls that
     lie outside those bitmaps, are kept singly.
     """
+    # Collecting sets makes a task sort its share of a batch, however large the backlog is.
+    use_small_tasks(deliveries.sparkSession)
     score = ball_score()
     fits = F.col("over_pos").between(0, 8 * _WORDS - 1) & F.col("ball_pos").between(0, 7)
     fits &= score.between(0, 2**_SCORE_BITS - 1)

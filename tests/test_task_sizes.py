@@ -7,12 +7,16 @@ import os
 import re
 
 import pytest
+from pyspark.sql import SparkSession
 
 from stumpline.operators import stages
 from stumpline.plans import raw, star
 from stumpline.plans.legacy import delivery_fact_as_written
+from stumpline.schemas import DELIVERIES
 from stumpline.sources.matches import Matches
-from stumpline.sources.tables import FULL_LOAD
+from stumpline.sources.tables import FULL_LOAD, watch_table
+from stumpline.streaming import live_tables
+from stumpline.streaming.runs import await_all
 from stumpline.warehouse import Warehouse, read_curated
 from tests.builders import (
     ball_row,
@@ -55,7 +59,9 @@ def plain_spark(spark):
     """A session of its own, without the recommended number of open files."""
     session = spark.newSession()
     session.conf.unset("spark.sql.maxConcurrentOutputFileWriters")
-    return session
+    yield session
+    # A stream's batches leave their own session behind as the default one.
+    SparkSession(spark.sparkContext, spark._jsparkSession)
 
 
 @pytest.fixture
@@ -120,3 +126,12 @@ def test_a_load_sends_python_small_batches_of_files(plain_warehouse, landing):
     raw.load_new_files(plain_warehouse, str(landing))
     assert values(plain_warehouse.match_raw.rows(), "stg_file_name") == ["1.json"]
     assert plain_warehouse.spark.conf.get(BATCH_BYTES) == str(4 << 20)
+
+
+def test_the_scoreboard_reads_a_backlog_in_small_splits(plain_spark, plain_warehouse, season):
+    backlog = plain_warehouse.deliveries
+    backlog.write(read_curated(plain_spark, season).deliveries, FULL_LOAD)
+    stream = watch_table(plain_spark, backlog.folder.path, DELIVERIES)
+    await_all([live_tables.start_scoreboard(plain_warehouse, stream, every=None)])
+    assert values(live_tables.scoreboard(plain_warehouse).read(), "score") == [BALLS] * MATCHES
+    assert plain_spark.conf.get(SPLIT_BYTES) == "8m"
