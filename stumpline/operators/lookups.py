@@ -18,6 +18,12 @@ from stumpline.operators.stages import union_all
 _BYTES_PER_ROW = 64
 # Parquet may compress thirtyfold, so this much makes a hash table of up to 240 MB.
 _STORED_BYTES_PER_HASH = 8 * 1024 * 1024
+# With fewer bits for each key, a bitmap would let too many other rows through to be of use.
+_BITS_PER_KEY = 4
+
+
+def _broadcast_limit(rows: DataFrame) -> int:
+    return rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
 
 
 def fit_broadcast(*sides: DataFrame) -> bool:
@@ -31,7 +37,7 @@ def fit_broadcast(*sides: DataFrame) -> bool:
         text = F.concat_ws("", *(name for name, kind in rows.dtypes if kind == "string"))
         return rows.select((F.octet_length(text) + _BYTES_PER_ROW).alias("bytes"))
 
-    limit = sides[0].sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    limit = _broadcast_limit(sides[0])
     return (union_all(map(row_sizes, sides)).agg(F.sum("bytes")).first()[0] or 0) <= limit
 
 
@@ -52,6 +58,32 @@ def broadcast_if_small(side: DataFrame) -> DataFrame:
     return side.hint("broadcast") if fit_broadcast(side) else hash_if_small(side)
 
 
+def sift(rows: DataFrame, keys: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Split rows, without a shuffle, into those that may match a row of ``keys`` and the others.
+
+    A bitmap of the keys' hashes still fits the broadcast limit when the keys do not.
+    Only the first part needs the exact join. It is all rows if the keys are too many.
+    """
+    bits = _broadcast_limit(rows) // _BYTES_PER_ROW * 64
+    hash_alike = keys.dtypes == rows.select(keys.columns).dtypes
+    if bits <= 0 or not hash_alike or keys.count() * _BITS_PER_KEY > bits:
+        return rows, rows.limit(0)
+    place = F.pmod(F.xxhash64(*keys.columns), F.lit(bits))
+    word = F.shiftright(place, 6)
+    bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), (place % 64).cast("int"))
+    bitmap = F.broadcast(keys.groupBy(word.alias("key_word")).agg(F.bit_or(bit).alias("key_bits")))
+    is_set = (word == F.col("key_word")) & (bit.bitwiseAND(F.col("key_bits")) != 0)
+    return rows.join(bitmap, is_set, "left_semi"), rows.join(bitmap, is_set, "left_anti")
+
+
+def without(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """The rows that match no row of ``keys``. Those that plainly do not are not shuffled."""
+    if fit_broadcast(keys):
+        return rows.join(F.broadcast(keys), keys.columns, "left_anti")
+    doubtful, clear = sift(rows, keys)
+    return doubtful.join(keys, keys.columns, "left_anti").unionByName(clear)
+
+
 def join_null_safe(
     left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner"
 ) -> DataFrame:

@@ -7,7 +7,7 @@ import os
 import re
 
 import pytest
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrameWriter, SparkSession
 
 from stumpline.operators import stages
 from stumpline.plans import raw, star
@@ -79,6 +79,20 @@ def stored_tasks(spark, season, monkeypatch) -> int:
     return math.ceil(os.path.getsize(f"{season}/deliveries.parquet") / 400)
 
 
+@pytest.fixture
+def partitioned_writes(monkeypatch) -> list[tuple[str, bool]]:
+    """For each write into folders by columns: the plan of its rows, and whether it sorts them."""
+    writes, partition_by = [], DataFrameWriter.partitionBy
+
+    def noted(writer, *columns):
+        sorts = writer._spark.conf.get("spark.sql.maxConcurrentOutputFileWriters") == "0"
+        writes.append((plan_of(writer._df), sorts))
+        return partition_by(writer, *columns)
+
+    monkeypatch.setattr(DataFrameWriter, "partitionBy", noted)
+    return writes
+
+
 def shuffles_by(column: str, rows) -> int:
     return len(re.findall(rf"Exchange hashpartitioning\(.*\b{column}#", plan_of(rows)))
 
@@ -135,3 +149,15 @@ def test_the_scoreboard_reads_a_backlog_in_small_splits(plain_spark, plain_wareh
     await_all([live_tables.start_scoreboard(plain_warehouse, stream, every=None)])
     assert values(live_tables.scoreboard(plain_warehouse).read(), "score") == [BALLS] * MATCHES
     assert plain_spark.conf.get(SPLIT_BYTES) == "8m"
+
+
+def test_rows_that_stay_are_neither_shuffled_nor_sorted(
+    plain_spark, plain_warehouse, season, partitioned_writes
+):
+    plain_spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "128")
+    table = plain_warehouse.deliveries
+    table.write(read_curated(plain_spark, season).deliveries, FULL_LOAD)
+    table.replace_rows(plain_spark.range(20).selectExpr("id || '.json' AS stg_file_name"))
+    assert values(table.rows(), "match_type_number") == sorted([*range(20, MATCHES)] * BALLS)
+    [(plan, sorts)] = partitioned_writes
+    assert re.search("BroadcastHashJoin .*LeftAnti", plan) and not sorts
