@@ -15,7 +15,7 @@ from stumpline.operators.lookups import (
     hash_if_small,
     look_up,
 )
-from stumpline.operators.stages import checkpoint
+from stumpline.operators.stages import checkpoint, gather_by
 from stumpline.plans.star import star_to_read
 from stumpline.schemas import POSITIONS, SIDES, TableSpec, side_column, typed
 from stumpline.sources.tables import FULL_LOAD
@@ -129,7 +129,9 @@ def _named_per_match(
 
     matches = matches.join(names(teams, "team", ["team"]), "match_id", "left")
     matches = matches.join(names(players, "player", PLAYER_ROLES), "match_id", "left")
-    return fact.join(hash_if_small(matches), "match_id").withColumns(
+    # Stored, or the balls would be dealt into the matches' partitions, however few those are.
+    matches = hash_if_small(checkpoint(matches))
+    return gather_by(fact, "match_id").join(matches, "match_id").withColumns(
         {
             "team": F.try_element_at("team_names", "team_id"),
             **{role: F.try_element_at("player_names", f"{role}_id") for role in PLAYER_ROLES},

@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import DataFrameWriter, SparkSession
 
 from stumpline.operators import stages
-from stumpline.plans import raw, star
+from stumpline.plans import exports, raw, star
 from stumpline.plans.legacy import delivery_fact_as_written
 from stumpline.schemas import DELIVERIES
 from stumpline.sources.matches import Matches
@@ -161,3 +161,9 @@ def test_rows_that_stay_are_neither_shuffled_nor_sorted(
     assert values(table.rows(), "match_type_number") == sorted([*range(20, MATCHES)] * BALLS)
     [(plan, sorts)] = partitioned_writes
     assert re.search("BroadcastHashJoin .*LeftAnti", plan) and not sorts
+
+
+def test_the_delivery_export_joins_in_tasks_of_one_size(spark, season, one_match_per_task):
+    rows = exports.labelled_deliveries(star.star_to_read(spark, season, None))
+    assert rows.rdd.getNumPartitions() == MATCHES
+    assert values(rows, "batter", "bowler_team") == [("A1", "Borealis")] * MATCHES * BALLS
