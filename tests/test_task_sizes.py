@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import DataFrameWriter, SparkSession
 
 from stumpline.operators import stages
-from stumpline.plans import exports, raw, star
+from stumpline.plans import end_to_end, exports, raw, star
 from stumpline.plans.legacy import delivery_fact_as_written
 from stumpline.schemas import DELIVERIES
 from stumpline.sources.matches import Matches
@@ -167,3 +167,9 @@ def test_the_delivery_export_joins_in_tasks_of_one_size(spark, season, one_match
     rows = exports.labelled_deliveries(star.star_to_read(spark, season, None))
     assert rows.rdd.getNumPartitions() == MATCHES
     assert values(rows, "batter", "bowler_team") == [("A1", "Borealis")] * MATCHES * BALLS
+
+
+def test_a_full_load_sets_rows_aside_without_a_sort(plain_warehouse, landing, partitioned_writes):
+    end_to_end.full_load(plain_warehouse.spark, str(landing), plain_warehouse.root.path)
+    assert values(plain_warehouse.delivery_fact.rows(), "runs") == [4]
+    assert [sorts for _, sorts in partitioned_writes] == [False] * 4
