@@ -12,10 +12,10 @@ from pyspark.sql import DataFrameWriter, SparkSession
 from stumpline.operators import stages
 from stumpline.plans import end_to_end, exports, raw, star
 from stumpline.plans.legacy import delivery_fact_as_written
-from stumpline.schemas import DELIVERIES
+from stumpline.schemas import DELIVERIES, MATCH_RAW
 from stumpline.sources.matches import Matches
-from stumpline.sources.tables import FULL_LOAD, watch_table
-from stumpline.streaming import live_tables
+from stumpline.sources.tables import FULL_LOAD, read_table, watch_table
+from stumpline.streaming import layers, live_tables
 from stumpline.streaming.runs import await_all
 from stumpline.warehouse import Warehouse, read_curated
 from tests.builders import (
@@ -173,3 +173,13 @@ def test_a_full_load_sets_rows_aside_without_a_sort(plain_warehouse, landing, pa
     end_to_end.full_load(plain_warehouse.spark, str(landing), plain_warehouse.root.path)
     assert values(plain_warehouse.delivery_fact.rows(), "runs") == [4]
     assert [sorts for _, sorts in partitioned_writes] == [False] * 4
+
+
+def test_a_consumer_sets_rows_aside_without_a_sort(
+    plain_spark, plain_warehouse, awkward_data, partitioned_writes
+):
+    plain_warehouse.match_raw.write(read_table(plain_spark, awkward_data, MATCH_RAW), FULL_LOAD)
+    table = plain_warehouse.deliveries
+    await_all([layers.start_curated_consumer(plain_warehouse, table, every=None)])
+    assert table.loads() == [1]
+    assert [sorts for _, sorts in partitioned_writes] == [False]
