@@ -12,6 +12,7 @@ from pyspark.sql import DataFrameWriter, SparkSession
 from stumpline.operators import stages
 from stumpline.plans import end_to_end, exports, raw, star
 from stumpline.plans.legacy import delivery_fact_as_written
+from stumpline.reports import innings
 from stumpline.schemas import DELIVERIES, MATCH_RAW
 from stumpline.sources.matches import Matches
 from stumpline.sources.tables import FULL_LOAD, read_table, watch_table
@@ -183,3 +184,9 @@ def test_a_consumer_sets_rows_aside_without_a_sort(
     await_all([layers.start_curated_consumer(plain_warehouse, table, every=None)])
     assert table.loads() == [1]
     assert [sorts for _, sorts in partitioned_writes] == [False]
+
+
+def test_partnerships_get_tasks_by_the_size_of_their_table(plain_spark, season, stored_tasks):
+    stands = innings.partnerships(plain_spark, season)
+    assert stands.rdd.getNumPartitions() == stored_tasks
+    assert values(stands, "score") == [BALLS] * MATCHES
