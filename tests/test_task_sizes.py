@@ -11,6 +11,7 @@ from pyspark.sql import DataFrameWriter, SparkSession
 
 from stumpline.operators import stages
 from stumpline.plans import end_to_end, exports, raw, star
+from stumpline.plans.curated import catch_up_curated
 from stumpline.plans.legacy import delivery_fact_as_written
 from stumpline.reports import innings
 from stumpline.schemas import DELIVERIES, MATCH_RAW
@@ -190,3 +191,11 @@ def test_partnerships_get_tasks_by_the_size_of_their_table(plain_spark, season,
     stands = innings.partnerships(plain_spark, season)
     assert stands.rdd.getNumPartitions() == stored_tasks
     assert values(stands, "score") == [BALLS] * MATCHES
+
+
+def test_catching_up_sets_rows_aside_without_a_sort(
+    plain_spark, plain_warehouse, awkward_data, partitioned_writes
+):
+    plain_warehouse.match_raw.write(read_table(plain_spark, awkward_data, MATCH_RAW), FULL_LOAD)
+    catch_up_curated(plain_warehouse)
+    assert [sorts for _, sorts in partitioned_writes] == [False] * 3
