@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stumpline.operators.lookups import fit_broadcast, hash_if_small
+from stumpline.operators.lookups import fit_broadcast, hash_if_small, sift
 
 RECORD = ("stg_file_name", "stg_file_row_number")
 DOCUMENT = ("match_id", *RECORD)
@@ -54,11 +54,11 @@ def by_document(rows: DataFrame, headers: DataFrame) -> DataFrame:
 
 
 def narrow_to(rows: DataFrame, headers: DataFrame) -> DataFrame:
-    """Drop other matches' rows during the scan, if the wanted ids are few enough to broadcast.
+    """Drop other matches' rows during the scan, as far as a broadcast can tell them apart.
 
     This only saves work. The caller must still join with the headers.
     """
     rows, wanted = with_match_id(rows), headers.select("match_id")
     if fit_broadcast(wanted):
         return rows.join(F.broadcast(wanted), "match_id", "left_semi")
-    return rows
+    return sift(rows, wanted)[0]

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from stumpline.functions.dates import is_before
 from stumpline.functions.scoring import ball_score, is_ball
-from stumpline.operators.balls import over_offset, tally, unpack
+from stumpline.operators.balls import over_offset, tally_whole_rows, unpack
 from stumpline.operators.documents import (
     DOCUMENT,
     RECORD,
@@ -22,7 +22,7 @@ from stumpline.operators.documents import (
     narrow_to,
     with_match_id,
 )
-from stumpline.operators.lookups import broadcast_if_small
+from stumpline.operators.lookups import broadcast_if_small, without
 from stumpline.operators.stages import checkpoint
 from stumpline.plans.backfill import MIDPOINT
 from stumpline.schemas import DELIVERIES, MATCH_DETAILS, POSITIONS, TableSpec
@@ -69,7 +69,7 @@ class CurrentMatches:
 
         placing = (_KEY, *RECORD, *POSITIONS, "over_no")
         values = [name for name in DELIVERIES.columns if name not in placing]
-        packed = tally(narrow_to(deliveries, newer), over_offset(), *values)
+        packed = tally_whole_rows(narrow_to(deliveries, newer), over_offset(), *values)
         packed = packed.join(newer, list(DOCUMENT), "left_semi").withColumnRenamed("match_id", _KEY)
         newer = newer.withColumnRenamed("match_id", _KEY)
         replaced = broadcast_if_small(newer.select(_KEY))
@@ -77,7 +77,7 @@ class CurrentMatches:
             (self.deliveries, unpack(self.deliveries.cluster(packed).sortWithinPartitions(_KEY))),
             (self.headers, self.headers.cluster(newer)),
         ):
-            kept = table.read(ranges).join(replaced, _KEY, "left_anti")
+            kept = without(table.read(ranges), replaced)
             table.replace_ranges(kept.unionByName(arrived), ranges)
 
     def _newer(self, headers: DataFrame) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stumpline.sources.folders import Folder
-from stumpline.sources.tables import Load, Table
+from stumpline.sources.tables import Load, Table, partitioned_writer
 
 
 @dataclass(frozen=True)
@@ -88,7 +88,7 @@ class RangedTable:
         """
         placed = rows.selectExpr(*self.table.spec.casts).select("*", self.range_of(self.key))
         with self.table.layer.staging(self.table.spec.name) as staged:
-            placed.write.partitionBy("key_range").parquet(staged.path)
+            partitioned_writer(placed, "key_range").parquet(staged.path)
             for number in ranges:
                 (staged / f"key_range={number}").create()
             staged.move_to(self._ready)

@@ -10,7 +10,8 @@ import pytest
 from pyspark.sql import DataFrameWriter, SparkSession
 
 from stumpline.operators import stages
-from stumpline.plans import end_to_end, exports, raw, star
+from stumpline.operators.documents import narrow_to
+from stumpline.plans import end_to_end, exports, raw, revisions, star
 from stumpline.plans.curated import catch_up_curated
 from stumpline.plans.legacy import delivery_fact_as_written
 from stumpline.reports import innings
@@ -199,3 +200,18 @@ def test_catching_up_sets_rows_aside_without_a_sort(
     plain_warehouse.match_raw.write(read_table(plain_spark, awkward_data, MATCH_RAW), FULL_LOAD)
     catch_up_curated(plain_warehouse)
     assert [sorts for _, sorts in partitioned_writes] == [False] * 3
+
+
+def test_ids_too_many_to_broadcast_still_narrow_the_scan(spark, configure):
+    configure("spark.sql.autoBroadcastJoinThreshold", "1k")
+    rows = spark.range(-1000, 1000).selectExpr("id * 1000003 AS match_id")
+    wanted = rows.where("match_id % 20 = 0")
+    kept = set(values(narrow_to(rows, wanted), "match_id"))
+    assert kept >= set(values(wanted, "match_id")) and len(kept) < 400
+
+
+def test_a_merge_neither_scatters_nor_sorts_its_balls(plain_spark, season, partitioned_writes):
+    merged = revisions.match_revision_upsert(plain_spark, season)
+    assert values(merged, "balls") == [BALLS] * MATCHES
+    plans, sorts = zip(*partitioned_writes)
+    assert not any(sorts) and not re.search(r"Exchange hashpartitioning.*batter#", "".join(plans))
