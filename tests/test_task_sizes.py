@@ -14,7 +14,7 @@ from stumpline.operators.documents import narrow_to
 from stumpline.plans import end_to_end, exports, raw, revisions, star
 from stumpline.plans.curated import catch_up_curated
 from stumpline.plans.legacy import delivery_fact_as_written
-from stumpline.reports import innings
+from stumpline.reports import bowling, innings
 from stumpline.schemas import DELIVERIES, MATCH_RAW
 from stumpline.sources.matches import Matches
 from stumpline.sources.tables import FULL_LOAD, read_table, watch_table
@@ -215,3 +215,9 @@ def test_a_merge_neither_scatters_nor_sorts_its_balls(plain_spark, season, parti
     assert values(merged, "balls") == [BALLS] * MATCHES
     plans, sorts = zip(*partitioned_writes)
     assert not any(sorts) and not re.search(r"Exchange hashpartitioning.*batter#", "".join(plans))
+
+
+def test_bowling_figures_get_tasks_by_the_size_of_their_table(plain_spark, season, stored_tasks):
+    figures = bowling.bowling_figures(plain_spark, season)
+    assert figures.rdd.getNumPartitions() == stored_tasks
+    assert values(figures, "runs_conceded") == [BALLS] * MATCHES
