@@ -17,7 +17,7 @@ from stumpline.plans.legacy import delivery_fact_as_written
 from stumpline.reports import bowling, innings
 from stumpline.schemas import DELIVERIES, MATCH_RAW
 from stumpline.sources.matches import Matches
-from stumpline.sources.tables import FULL_LOAD, read_table, watch_table
+from stumpline.sources.tables import FULL_LOAD, Load, read_table, watch_table
 from stumpline.streaming import layers, live_tables
 from stumpline.streaming.runs import await_all
 from stumpline.warehouse import Warehouse, read_curated
@@ -221,3 +221,14 @@ def test_bowling_figures_get_tasks_by_the_size_of_their_table(plain_spark, seaso
     figures = bowling.bowling_figures(plain_spark, season)
     assert figures.rdd.getNumPartitions() == stored_tasks
     assert values(figures, "runs_conceded") == [BALLS] * MATCHES
+
+
+def test_a_compaction_is_shared_among_tasks_by_its_rows(spark, warehouse, season, monkeypatch):
+    monkeypatch.setattr(stages, "ROWS_PER_TASK", 2 * MATCHES * BALLS, raising=False)
+    table = warehouse.deliveries
+    for number in range(1, 5):
+        table.write(read_curated(spark, season).deliveries, Load(number))
+    before = values(table.read())
+    table.compact(through=4)
+    assert len(table.read().inputFiles()) == 2
+    assert values(table.read()) == before
