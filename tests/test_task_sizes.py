@@ -11,7 +11,7 @@ from pyspark.sql import DataFrameWriter, SparkSession
 
 from stumpline.operators import stages
 from stumpline.operators.documents import narrow_to
-from stumpline.plans import end_to_end, exports, raw, revisions, star
+from stumpline.plans import conformed, end_to_end, exports, raw, revisions, star
 from stumpline.plans.curated import catch_up_curated
 from stumpline.plans.legacy import delivery_fact_as_written
 from stumpline.reports import bowling, innings
@@ -232,3 +232,9 @@ def test_a_compaction_is_shared_among_tasks_by_its_rows(spark, warehouse, season
     table.compact(through=4)
     assert len(table.read().inputFiles()) == 2
     assert values(table.read()) == before
+
+
+def test_an_append_sets_rows_aside_without_a_sort(plain_spark, season, partitioned_writes):
+    appended = conformed.delivery_conformed_append(plain_spark, season)
+    assert values(appended, "appended_rows") == [BALLS] * MATCHES
+    assert [sorts for _, sorts in partitioned_writes] == [False] * 2
