@@ -12,7 +12,7 @@ from pyspark.sql import DataFrameWriter, SparkSession
 from stumpline.operators import stages
 from stumpline.operators.documents import narrow_to
 from stumpline.plans import conformed, end_to_end, exports, raw, revisions, star
-from stumpline.plans.curated import catch_up_curated
+from stumpline.plans.curated import catch_up_curated, curated_layer_build
 from stumpline.plans.legacy import delivery_fact_as_written
 from stumpline.reports import bowling, innings
 from stumpline.schemas import DELIVERIES, MATCH_RAW
@@ -238,3 +238,10 @@ def test_an_append_sets_rows_aside_without_a_sort(plain_spark, season, partition
     appended = conformed.delivery_conformed_append(plain_spark, season)
     assert values(appended, "appended_rows") == [BALLS] * MATCHES
     assert [sorts for _, sorts in partitioned_writes] == [False] * 2
+
+
+def test_a_curated_build_sets_rows_aside_without_a_sort(
+    plain_spark, awkward_data, partitioned_writes
+):
+    curated_layer_build(plain_spark, awkward_data)
+    assert [sorts for _, sorts in partitioned_writes] == [False] * 3
