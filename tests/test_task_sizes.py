@@ -14,6 +14,7 @@ from stumpline.operators.documents import narrow_to
 from stumpline.plans import conformed, end_to_end, exports, raw, revisions, star
 from stumpline.plans.curated import catch_up_curated, curated_layer_build
 from stumpline.plans.legacy import delivery_fact_as_written
+from stumpline.quality.landing import inspect_records
 from stumpline.reports import bowling, innings
 from stumpline.schemas import DELIVERIES, MATCH_RAW
 from stumpline.sources.matches import Matches
@@ -245,3 +246,9 @@ def test_a_curated_build_sets_rows_aside_without_a_sort(
 ):
     curated_layer_build(plain_spark, awkward_data)
     assert [sorts for _, sorts in partitioned_writes] == [False] * 3
+
+
+def test_a_query_in_place_sends_python_small_batches_of_files(plain_spark, landing):
+    land(landing, "1.json", [record(1), record(2)])
+    assert values(inspect_records(plain_spark, str(landing)), "record_number") == [1, 2]
+    assert plain_spark.conf.get(BATCH_BYTES) == str(4 << 20)
