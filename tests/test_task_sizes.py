@@ -18,7 +18,7 @@ from stumpline.quality.landing import inspect_records
 from stumpline.reports import bowling, innings
 from stumpline.schemas import DELIVERIES, MATCH_RAW
 from stumpline.sources.matches import Matches
-from stumpline.sources.tables import FULL_LOAD, Load, read_table, watch_table
+from stumpline.sources.tables import FULL_LOAD, Load, Table, read_table, watch_table
 from stumpline.streaming import layers, live_tables
 from stumpline.streaming.runs import await_all
 from stumpline.warehouse import Warehouse, read_curated
@@ -252,3 +252,18 @@ def test_a_query_in_place_sends_python_small_batches_of_files(plain_spark, landi
     land(landing, "1.json", [record(1), record(2)])
     assert values(inspect_records(plain_spark, str(landing)), "record_number") == [1, 2]
     assert plain_spark.conf.get(BATCH_BYTES) == str(4 << 20)
+
+
+def test_a_refresh_neither_sorts_nor_scatters_its_balls(
+    plain_warehouse, landing, partitioned_writes, monkeypatch
+):
+    scattered, write = {}, Table.write
+
+    def noted(table, rows, *more, **options):
+        scattered[table.spec.name] = shuffles_by("batter", rows)
+        write(table, rows, *more, **options)
+
+    monkeypatch.setattr(Table, "write", noted)
+    end_to_end.refresh(plain_warehouse, str(landing))
+    assert scattered["delivery_fact"] == 0
+    assert [sorts for _, sorts in partitioned_writes] == [False] * 4
