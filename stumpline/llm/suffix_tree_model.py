@@ -238,8 +238,8 @@ def _counted(texts: DataFrame, level: int, buckets: int, at_least: int) -> DataF
 
 def _added_up(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """One place of each distinct key, and the sum of its counts."""
-    order = np.argsort(keys)
-    firsts = arrays.run_bounds(keys[order])[:-1]
+    order, ordered = arrays.hash_order(keys)
+    firsts = arrays.run_bounds(ordered)[:-1]
     return order[firsts], np.add.reduceat(counts[order], firsts, dtype=np.int64)
 
 

@@ -10,7 +10,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from stumpline.llm import suffix_tree_model
+from stumpline.llm import arrays, suffix_tree_model
 from stumpline.llm.suffix_tree_model import Entries, SuffixTree, tokens_of, train_suffix_tree
 from stumpline.operators.stages import union_all
 from tests.llm.corpus import documents, odd_rows, prose, words_of
@@ -132,3 +132,18 @@ def test_without_training_rows_every_token_is_unknown(spark):
     untrained = train_suffix_tree(documents(spark, []))
     assert untrained.score(documents(spark, [])).count() == 0
     assert tuple(untrained.score(documents(spark, [(1, "a b")])).first()) == (1, 3, 0, 0, 0)
+
+
+def test_hashes_are_counted_without_an_indirect_sort(monkeypatch):
+    drawn = np.random.default_rng(3).integers(0, 500, 5000, np.uint64)
+    keys = arrays.mix(drawn).view(np.int64)
+    monkeypatch.delattr(np, "argsort")
+    at, counts = suffix_tree_model._added_up(keys, np.ones(len(keys), np.int32))
+    assert sorted(zip(keys[at].tolist(), counts.tolist())) == sorted(Counter(keys.tolist()).items())
+
+
+@pytest.mark.parametrize("hashes", [[], [7], [3, 1, 3, -2, 1, -1, 2**63 - 1, -(2**63), 0, 2]])
+def test_hashes_that_differ_only_in_their_lowest_bits_are_ordered(hashes):
+    order, ordered = arrays.hash_order(np.array(hashes, np.int64))
+    assert order.tolist() == sorted(range(len(hashes)), key=hashes.__getitem__)
+    assert ordered.tolist() == sorted(hashes)
