@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from stumpline.operators.stages import scratch_folder
+from stumpline.operators.stages import scratch_folder, use_small_tasks
 from stumpline.plans.curated import store_curated
 from stumpline.plans.raw import load_new_files
 from stumpline.sources.tables import Load, Table
@@ -58,6 +58,8 @@ def start_curated_consumer(
         if loads:
             store_curated(table, rows, [*map(Load, loads)])
 
+    # A task that meets more loads than it may keep files open sorts all that its split unpacks to.
+    use_small_tasks(warehouse.spark)
     # A micro-batch reads every column of its stream, and only deliveries need the innings.
     unused = ["meta"] if table == warehouse.deliveries else ["meta", "innings"]
     return feed(table, raw.read_stream().drop(*unused), store, every)

@@ -267,3 +267,18 @@ def test_a_refresh_neither_sorts_nor_scatters_its_balls(
     end_to_end.refresh(plain_warehouse, str(landing))
     assert scattered["delivery_fact"] == 0
     assert [sorts for _, sorts in partitioned_writes] == [False] * 4
+
+
+def test_a_consumer_reads_a_backlog_in_small_splits(plain_warehouse, landing, monkeypatch):
+    splits, store = [], layers.store_curated
+
+    def noted(table, rows, loads):
+        splits.append(rows.sparkSession.conf.get(SPLIT_BYTES))
+        store(table, rows, loads)
+
+    monkeypatch.setattr(layers, "store_curated", noted)
+    raw.load_new_files(plain_warehouse, str(landing))
+    table = plain_warehouse.deliveries
+    await_all([layers.start_curated_consumer(plain_warehouse, table, every=None)])
+    assert values(table.rows(), "runs") == [4]
+    assert splits == ["8m"]
