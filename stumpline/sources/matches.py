@@ -8,7 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 
 from stumpline.operators import balls, documents
-from stumpline.operators.stages import tasks_for_files
+from stumpline.operators.stages import allow_tasks, tasks_for_files
 from stumpline.schemas import DELIVERIES, MATCH_DETAILS, MATCH_PLAYERS
 from stumpline.sources.tables import read_table
 
@@ -54,6 +54,7 @@ class Matches:
         """Counts, ``n``, of the delivery rows, partitioned by document; see ``balls.tally``."""
         counts = balls.tally(self._deliveries(where), *by, extremes=extremes)
         tasks = tasks_for_files(counts)
+        allow_tasks(counts.sparkSession, tasks)
         if tasks > counts.sparkSession.sparkContext.defaultParallelism:
             # Adaptive execution would go by the packed rows, not by the balls that they unpack to.
             counts = counts.repartition(tasks, *documents.DOCUMENT)

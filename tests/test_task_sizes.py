@@ -37,6 +37,7 @@ from tests.test_query_plans import plan_of
 MATCHES, BALLS = 40, 6
 BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 SPLIT_BYTES = "spark.sql.files.maxPartitionBytes"
+FIRST_PARTITIONS = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
 
 
 @pytest.fixture
@@ -56,6 +57,9 @@ def season(tmp_path) -> str:
 def one_match_per_task(spark, monkeypatch, as_if_large):
     monkeypatch.setattr(stages, "ROWS_PER_TASK", BALLS, raising=False)
     monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", 4)
+    yield
+    for setting in (FIRST_PARTITIONS, "spark.stumpline.allowedTasks"):
+        spark.conf.unset(setting)
 
 
 @pytest.fixture
@@ -101,6 +105,11 @@ def shuffles_by(column: str, rows) -> int:
     return len(re.findall(rf"Exchange hashpartitioning\(.*\b{column}#", plan_of(rows)))
 
 
+def partitions_by(column: str, rows) -> list[int]:
+    shuffle = rf"Exchange hashpartitioning\(.*\b{column}#.*, (\d+)\), [A-Z]"
+    return [*map(int, re.findall(shuffle, plan_of(rows)))]
+
+
 def test_legacy_balls_are_shuffled_by_side_into_tasks_of_one_size(
     spark, season, one_match_per_task
 ):
@@ -282,3 +291,19 @@ def test_a_consumer_reads_a_backlog_in_small_splits(plain_warehouse, landing, mo
     await_all([layers.start_curated_consumer(plain_warehouse, table, every=None)])
     assert values(table.rows(), "runs") == [4]
     assert splits == ["8m"]
+
+
+def test_partnerships_are_packed_in_tasks_by_the_size_of_their_table(
+    plain_spark, season, stored_tasks
+):
+    assert partitions_by("extra_pos", innings.partnerships(plain_spark, season)) == [stored_tasks]
+
+
+def test_allowed_tasks_only_rise_and_yield_to_the_session(plain_spark):
+    assert stages.allow_tasks(plain_spark, 3) == 8
+    assert plain_spark.conf.get(FIRST_PARTITIONS, None) is None
+    assert [stages.allow_tasks(plain_spark, tasks) for tasks in (20, 30, 10)] == [20, 30, 30]
+    plain_spark.conf.set("spark.sql.shuffle.partitions", 35)
+    assert stages.allow_tasks(plain_spark, 10) == int(plain_spark.conf.get(FIRST_PARTITIONS)) == 35
+    plain_spark.conf.set(FIRST_PARTITIONS, 40)
+    assert stages.allow_tasks(plain_spark, 50) == int(plain_spark.conf.get(FIRST_PARTITIONS)) == 40
