@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stumpline.operators.documents import DOCUMENT, with_match_id
-from stumpline.operators.stages import gather_by
+from stumpline.operators.stages import allow_tasks, gather_by, tasks_for_files
 
 # One 64-bit word has a bit for each of eight balls in each of eight overs.
 _WORD = ("shiftright(over_pos, 3) AS over_word", "shiftright(ball_pos, 3) AS ball_word")
@@ -31,6 +31,7 @@ def tally(deliveries: DataFrame, *by: Column | str, extremes: Sequence[Column] =
     ``by``. A combination may take several rows, so sum ``n`` and weigh by it.
     ``extremes`` are further aggregates that copies cannot change, such as ``max``.
     """
+    allow_tasks(deliveries.sparkSession, tasks_for_files(deliveries))
     keys = [*DOCUMENT, "innings_pos", "extra_pos", "wicket_pos", *by, *map(F.expr, _WORD)]
     packing = F.expr(f"{_PLACES} AS places"), F.expr(f"bigint(bit_count({_PLACES})) AS n")
     return with_match_id(deliveries).groupBy(*keys).agg(*packing, *extremes)

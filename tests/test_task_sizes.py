@@ -11,7 +11,7 @@ from pyspark.sql import DataFrameWriter, SparkSession
 
 from stumpline.operators import stages
 from stumpline.operators.documents import narrow_to
-from stumpline.plans import conformed, end_to_end, exports, raw, revisions, star
+from stumpline.plans import conformed, end_to_end, exports, facts, raw, revisions, star
 from stumpline.plans.curated import catch_up_curated, curated_layer_build
 from stumpline.plans.legacy import delivery_fact_as_written
 from stumpline.quality.landing import inspect_records
@@ -307,3 +307,11 @@ def test_allowed_tasks_only_rise_and_yield_to_the_session(plain_spark):
     assert stages.allow_tasks(plain_spark, 10) == int(plain_spark.conf.get(FIRST_PARTITIONS)) == 35
     plain_spark.conf.set(FIRST_PARTITIONS, 40)
     assert stages.allow_tasks(plain_spark, 50) == int(plain_spark.conf.get(FIRST_PARTITIONS)) == 40
+
+
+def test_the_match_fact_sums_balls_in_tasks_by_the_size_of_their_table(
+    plain_spark, season, stored_tasks
+):
+    totals = facts.side_totals(read_table(plain_spark, season, DELIVERIES))
+    assert partitions_by("country", totals) == [stored_tasks] * 2
+    assert values(totals, "total_score") == [BALLS] * MATCHES
