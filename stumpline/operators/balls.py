@@ -67,6 +67,26 @@ def unpack(packed: DataFrame) -> DataFrame:
     return rows
 
 
+def split_overs(packed: DataFrame) -> DataFrame:
+    """Cut packed rows into one for each ``over_pos``, with that over's ``places`` and ``n``."""
+    own = "places & shiftleft(255L, nth * 8)"
+    return (
+        packed.selectExpr("*", "explode(sequence(0, 7)) AS nth")
+        .where(f"({own}) != 0")
+        .selectExpr(
+            "* EXCEPT (places, n, nth)",
+            f"{own} AS places",
+            f"bigint(bit_count({own})) AS n",
+            "over_word * 8 + nth AS over_pos",
+        )
+    )
+
+
+def count_at(places: Column) -> Column:
+    """How many of a packed row's balls stand at some ``places`` of its own word."""
+    return F.bit_count(F.col("places").bitwiseAND(places))
+
+
 def per_role(rows: DataFrame, **roles: Column | str) -> DataFrame:
     """Repeat each row for every ``role`` in which it names a ``player``.
 

@@ -16,7 +16,7 @@ from stumpline.functions.scoring import (
     or_zero,
     total,
 )
-from stumpline.operators.balls import per_role
+from stumpline.operators.balls import count_at, per_role, split_overs
 from stumpline.operators.documents import DOCUMENT, RECORD
 from stumpline.operators.lookups import join_null_safe
 from stumpline.operators.sequences import leaders
@@ -36,22 +36,33 @@ _FIELDING_CREDITS = {
 def bowling_figures(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every bowler's legal balls, maidens, runs conceded, wickets and economy per innings."""
     is_fault = is_extra_entry() & F.col("extra_type").isin(*_BOWLER_FAULTS)
-    rows = Matches.read(spark, data_dir).delivery_rows(
+    packed = Matches.read(spark, data_dir).tally(
         "bowler",
         "runs",
         F.when(is_fault, or_zero("extra_runs")).alias("fault_runs"),
         is_bowler_wicket().alias("takes_wicket"),
     )
     innings = [*DOCUMENT, "innings_pos"]
-    faults = F.sum("fault_runs").over(Window.partitionBy(*innings, "over_pos", "ball_pos"))
+    # A fault may stand on another row of its ball. Packed rows find it by the place they share.
+    word = Window.partitionBy(*innings, "over_word", "ball_word")
+    fault = F.when(F.col("fault_runs").isNotNull(), F.struct("places", "fault_runs"))
+    marked = packed.withColumns(
+        {"faults": F.collect_list(fault).over(word), "faulty": F.bit_or(fault["places"]).over(word)}
+    )
+    conceded = F.aggregate(
+        "faults",
+        F.col("n") * or_zero("runs"),
+        lambda runs, each: runs + count_at(each["places"]) * each["fault_runs"],
+    )
     overs = (
-        rows.withColumn("faults", faults)
+        split_overs(marked)
+        .withColumn("conceded", F.when(is_ball(), conceded))
         .groupBy(*innings, "bowler", "over_pos")
         .agg(
-            F.count_if(is_ball()).alias("balls"),
-            F.count_if(is_ball() & F.col("faults").isNull()).alias("legal_balls"),
-            total(or_zero("runs") + or_zero("faults"), is_ball()).alias("runs_conceded"),
-            F.count_if("takes_wicket").alias("wickets"),
+            total("n", is_ball()).alias("balls"),
+            total(F.col("n") - count_at(or_zero("faulty")), is_ball()).alias("legal_balls"),
+            total("conceded", is_ball()).alias("runs_conceded"),
+            total("n", F.col("takes_wicket")).alias("wickets"),
         )
     )
     is_maiden = (F.col("legal_balls") >= BALLS_PER_OVER) & (F.col("runs_conceded") == 0)

@@ -315,3 +315,19 @@ def test_the_match_fact_sums_balls_in_tasks_by_the_size_of_their_table(
     totals = facts.side_totals(read_table(plain_spark, season, DELIVERIES))
     assert partitions_by("country", totals) == [stored_tasks] * 2
     assert values(totals, "total_score") == [BALLS] * MATCHES
+
+
+def test_bowling_figures_find_faults_without_sorting_single_balls(spark, tmp_path):
+    document, wide = sent(1), {"extra_type": "wides", "extra_runs": 1}
+    deliveries = [
+        *(ball_row(document, 7, n, runs=0) for n in range(6)),
+        *(ball_row(document, 7, n, runs=0, **wide) for n in (6, 7, 8)),
+        *(ball_row(document, 8, n, runs=0) for n in range(6)),
+        ball_row(document, 9, 0, runs=4, extra_type="byes", extra_runs=2),
+        ball_row(document, 9, 0, runs=4, extra_pos=1, extra_type="noballs", extra_runs=1),
+        ball_row(document, 9, 1, runs=0, extra_pos=1, **wide),
+    ]
+    tables = {"match_details": [header_row(document)], "deliveries": deliveries * 2}
+    figures = bowling.bowling_figures(spark, write_tables(tmp_path, **tables))
+    assert not re.search(r"Sort .*ball_pos#", plan_of(figures))
+    assert values(figures, "legal_balls", "maidens", "runs_conceded") == [(12, 1, 8)]
