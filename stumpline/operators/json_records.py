@@ -7,6 +7,7 @@ So the standard library's scanner checks each file once and finds the places.
 
 from __future__ import annotations
 
+import hashlib
 import json
 import re
 import sys
@@ -90,31 +91,41 @@ def _rows_of(content: bytes, members: Sequence[str]) -> list[dict]:
     ] or [{}]
 
 
-def split_records(files: DataFrame, members: Sequence[str]) -> DataFrame:
+def split_records(
+    files: DataFrame, members: Sequence[str], reader: Callable | None = None, digest: str = ""
+) -> DataFrame:
     """Replace ``file_text`` by one row per record: the whole file, or each element of its array.
 
     Adds ``record_number`` (from 1), ``is_object`` and the text of each of
     ``members``, null if it is absent. A file without records keeps one row with a
     null number. Its ``file_fault`` is null for an empty array, ``bad_json`` if it
     is malformed, and ``too_large`` if it nests thousands of levels deep.
+    ``digest`` names a further column for the MD5 of the record's whole file.
+
+    With a ``reader``, which adds ``file_text`` to Arrow batches, ``files`` is only a
+    listing. One worker then opens and cuts each file, and Spark sends it no content.
     """
     use_small_batches(files.sparkSession)
     carried = [name for name in files.columns if name != "file_text"]
+    texts = [*members, digest] if digest else members
     added = pa.schema(
         {"file_fault": pa.string(), "record_number": pa.int64(), "is_object": pa.bool_()}
-        | dict.fromkeys(members, pa.string())
+        | dict.fromkeys(texts, pa.string())
     )
 
     def split(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in reader(batches) if reader else batches:
             origins, rows, held = [], [], 0
-            for origin, content in enumerate(batch["file_text"]):
-                for row in _rows_of(content.as_py() or b"", members):
+            for origin, text in enumerate(batch["file_text"]):
+                content, of_file = text.as_py() or b"", {}
+                if digest and text.is_valid:
+                    of_file[digest] = hashlib.md5(content, usedforsecurity=False).hexdigest()
+                for row in _rows_of(content, members):
                     if held >= _BYTES_PER_BATCH:
                         yield joined(batch, origins, rows)
                         origins, rows, held = [], [], 0
                     origins.append(origin)
-                    rows.append(row)
+                    rows.append(row | of_file)
                     held += sum(len(row.get(name, "")) for name in members)
             if rows:
                 yield joined(batch, origins, rows)
@@ -125,10 +136,11 @@ def split_records(files: DataFrame, members: Sequence[str]) -> DataFrame:
 
     schema = files.select(carried).schema[:]
     schema.add("file_fault", "string").add("record_number", "long").add("is_object", "boolean")
-    for name in members:
+    for name in texts:
         schema.add(name, "string")
-    as_bytes = files.withColumn("file_text", F.col("file_text").cast("binary"))
-    return as_bytes.mapInArrow(split, schema)
+    if not reader:
+        files = files.withColumn("file_text", F.col("file_text").cast("binary"))
+    return files.mapInArrow(split, schema)
 
 
 # Tasks carry this code with them, so executors need not have the package installed.

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
@@ -11,7 +12,7 @@ from stumpline.functions.json_values import kind_of
 from stumpline.functions.labels import first_that_applies
 from stumpline.operators.json_records import TOO_LARGE, split_records
 from stumpline.operators.stages import checkpoint, union_all
-from stumpline.sources.landing import is_unfinished, list_files, read_files
+from stumpline.sources.landing import file_reader, is_unfinished, list_files, share_out
 from stumpline.sources.tables import Load, StaleTableError, Table
 from stumpline.warehouse import Warehouse
 
@@ -30,18 +31,14 @@ def _is_too_large(text: Column) -> Column:
     return (F.octet_length(text) > _SURELY_PARSED_BYTES) & F.try_parse_json(text).isNull()
 
 
-def raw_records(files: DataFrame) -> DataFrame:
+def raw_records(files: DataFrame, reader: Callable | None = None) -> DataFrame:
     """Raw rows for the files' records, with the ``reason`` of each that cannot be loaded.
 
     A file without records gives one rejected row without a record number. A valid
     record that the curated layer could not parse for its size is ``too_large``.
+    With a ``reader``, the files need no ``file_text``; see ``split_records``.
     """
-    with_lineage = files.select(
-        F.col("file_name").alias("stg_file_name"),
-        F.md5("file_text").alias("stg_file_hashkey"),
-        F.col("modified_ts").alias("stg_modified_ts"),
-        "file_text",
-    )
+    files = files.select("file_name", "modified_ts", *([] if reader else ["file_text"]))
     meta, info, innings = map(F.col, MEMBERS)
     reason = first_that_applies(
         {
@@ -53,11 +50,13 @@ def raw_records(files: DataFrame) -> DataFrame:
             TOO_LARGE: _is_too_large(info) | _is_too_large(innings),
         }
     )
-    return (
-        split_records(with_lineage, MEMBERS)
-        .withColumn("reason", F.coalesce("file_fault", reason))
-        .withColumnRenamed("record_number", "stg_file_row_number")
-        .drop("file_fault", "is_object")
+    return split_records(files, MEMBERS, reader, digest="stg_file_hashkey").select(
+        F.col("file_name").alias("stg_file_name"),
+        "stg_file_hashkey",
+        F.col("modified_ts").alias("stg_modified_ts"),
+        F.col("record_number").alias("stg_file_row_number"),
+        *MEMBERS,
+        F.coalesce("file_fault", reason).alias("reason"),
     )
 
 
@@ -85,10 +84,10 @@ def unseen_files(files: DataFrame, seen: DataFrame) -> DataFrame:
     return files.join(seen.withColumnRenamed("file_name", "seen_name"), dealt_with, "left_anti")
 
 
-def store_files(raw: Table, files: DataFrame, load: Load) -> None:
+def store_files(raw: Table, listing: DataFrame, landing: str, load: Load) -> None:
     """Write the files' good records and their rejects as one load, and verify the row count."""
     seen = Observation()
-    records = raw_records(files).observe(
+    records = raw_records(share_out(listing), file_reader(raw.spark, landing)).observe(
         seen,
         F.count_if(F.col("reason").isNull()).alias("accepted"),
         F.count("reason").alias("rejected"),
@@ -113,7 +112,7 @@ def load_all_files(
     raw = warehouse.match_raw
     listing = list_files(warehouse.spark, landing, prefix).where(~is_unfinished(unfinished))
     # The numbering goes on, so that tables built from the old rows can tell that they are stale.
-    store_files(raw, read_files(listing, landing), raw.next_load(replaces=True))
+    store_files(raw, listing, landing, raw.next_load(replaces=True))
     note_seen_files(warehouse)
 
 
@@ -131,6 +130,6 @@ def load_new_files(
     if listing.isEmpty():
         return None
     load = warehouse.match_raw.next_load()
-    store_files(warehouse.match_raw, read_files(listing, landing), load)
+    store_files(warehouse.match_raw, listing, landing, load)
     note_seen_files(warehouse)
     return load

@@ -14,7 +14,7 @@ from __future__ import annotations
 import math
 import os
 import posixpath
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from itertools import chain, islice
 
 import pyarrow as pa
@@ -110,13 +110,23 @@ def is_unfinished(pattern: str) -> Column:
     return F.col("file_name").rlike(pattern) if pattern else F.lit(False)
 
 
-def read_files(listing: DataFrame, landing: str) -> DataFrame:
-    """Add each listed file's content as ``file_text``.
+def share_out(listing: DataFrame) -> DataFrame:
+    """Deal a listing out to tasks that are sized by the bytes to read.
+
+    That takes a pass over the listing, so checkpoint it first; a retried task
+    then also reads the same files again.
+    """
+    cores = listing.sparkSession.sparkContext.defaultParallelism
+    total_bytes = listing.agg(F.sum("size_bytes")).first()[0] or 0
+    tasks = max(cores, math.ceil(total_bytes / _BYTES_PER_TASK))
+    return listing.select("file_name", "size_bytes", "modified_ts").repartition(tasks, "file_name")
+
+
+def file_reader(spark: SparkSession, landing: str) -> Callable:
+    """A function for tasks that adds ``file_text``, as bytes, to Arrow batches of a listing.
 
-    Tasks are sized by the bytes to read. That takes a pass over the listing, so
-    checkpoint it first; a retried task then also reads the same files again.
+    It hands on a few megabytes at a time, however many names a batch has.
     """
-    spark = listing.sparkSession
     uri = _arrow_uri(spark, landing)
 
     def fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -129,16 +139,14 @@ def read_files(listing: DataFrame, landing: str) -> DataFrame:
                 held += len(contents[-1])
                 if held >= _BYTES_PER_BATCH or end == len(batch):
                     described = batch.slice(end - len(contents), len(contents))
-                    yield described.append_column("content", pa.array(contents, pa.binary()))
+                    yield described.append_column("file_text", pa.array(contents, pa.binary()))
                     contents, held = [], 0
 
-    total_bytes = listing.agg(F.sum("size_bytes")).first()[0] or 0
-    tasks = max(spark.sparkContext.defaultParallelism, math.ceil(total_bytes / _BYTES_PER_TASK))
-    schema = "file_name string, size_bytes bigint, modified_ts timestamp_ntz, content binary"
-    return (
-        listing.select("file_name", "size_bytes", "modified_ts")
-        .repartition(tasks, "file_name")
-        .mapInArrow(fetch, schema)
-        .withColumn("file_text", F.col("content").cast("string"))
-        .drop("content")
-    )
+    return fetch
+
+
+def read_files(listing: DataFrame, landing: str) -> DataFrame:
+    """Add each listed file's content as ``file_text``, in the tasks of ``share_out``."""
+    schema = "file_name string, size_bytes bigint, modified_ts timestamp_ntz, file_text binary"
+    files = share_out(listing).mapInArrow(file_reader(listing.sparkSession, landing), schema)
+    return files.withColumn("file_text", F.col("file_text").cast("string"))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import math
 import os
 import re
@@ -331,3 +332,11 @@ def test_bowling_figures_find_faults_without_sorting_single_balls(spark, tmp_pat
     figures = bowling.bowling_figures(spark, write_tables(tmp_path, **tables))
     assert not re.search(r"Sort .*ball_pos#", plan_of(figures))
     assert values(figures, "legal_balls", "maidens", "runs_conceded") == [(12, 1, 8)]
+
+
+def test_a_load_opens_and_cuts_a_file_in_one_worker(plain_warehouse, landing, partitioned_writes):
+    raw.load_new_files(plain_warehouse, str(landing))
+    [(plan, _)] = partitioned_writes
+    assert plan.count("MapInArrow") == 1 and "file_text" not in plan
+    digest = hashlib.md5((landing / "1.json").read_bytes()).hexdigest()
+    assert values(plain_warehouse.match_raw.rows(), "stg_file_hashkey") == [digest]
