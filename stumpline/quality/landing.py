@@ -13,7 +13,7 @@ from stumpline.operators.json_records import split_records
 from stumpline.operators.stages import spread, union_all
 from stumpline.plans.raw import MEMBERS, NO_RECORDS, raw_records
 from stumpline.schemas import LANDED_FILES, MATCH_RAW
-from stumpline.sources.landing import is_unfinished, list_files, read_files
+from stumpline.sources.landing import file_reader, is_unfinished, list_files, read_files, share_out
 from stumpline.sources.tables import read_table
 
 
@@ -49,7 +49,8 @@ def inspect_records(spark: SparkSession, landing: str, prefix: str = "") -> Data
 
     ``prefix`` names one file or subfolder; by default the whole folder is read.
     """
-    records = split_records(read_files(list_files(spark, landing, prefix), landing), MEMBERS)
+    listing = share_out(list_files(spark, landing, prefix))
+    records = split_records(listing, MEMBERS, file_reader(spark, landing))
     kinds = (kind_of(F.col(name)).alias(f"{name}_kind") for name in MEMBERS)
     info = F.nullif(F.col("info"), F.lit("null"))
     return records.where(F.col("record_number").isNotNull()).select(

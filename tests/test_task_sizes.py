@@ -340,3 +340,10 @@ def test_a_load_opens_and_cuts_a_file_in_one_worker(plain_warehouse, landing, pa
     assert plan.count("MapInArrow") == 1 and "file_text" not in plan
     digest = hashlib.md5((landing / "1.json").read_bytes()).hexdigest()
     assert values(plain_warehouse.match_raw.rows(), "stg_file_hashkey") == [digest]
+
+
+def test_a_query_in_place_opens_and_cuts_a_file_in_one_worker(spark, landing):
+    land(landing, "1.json", [record(1), record(2)])
+    records = inspect_records(spark, str(landing))
+    assert plan_of(records).count("MapInArrow") == 1 and "file_text" not in plan_of(records)
+    assert values(records, "record_number", "innings_kind") == [(1, "array"), (2, "array")]
