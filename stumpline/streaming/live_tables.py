@@ -207,6 +207,8 @@ def start_document_readiness(
     Their union is aggregated per document. A join of streams would have to keep
     every row, and could not report a part as missing without a deadline.
     """
+    # A task holds an entry for each document in its split, however large the backlog is.
+    use_small_tasks(streams.headers.sparkSession)
     sightings = union_all(
         [
             identified(streams.headers).selectExpr(*DOCUMENT, "'header' AS part", "event_date"),

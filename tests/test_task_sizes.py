@@ -22,7 +22,7 @@ from stumpline.sources.matches import Matches
 from stumpline.sources.tables import FULL_LOAD, Load, Table, read_table, watch_table
 from stumpline.streaming import layers, live_tables
 from stumpline.streaming.runs import await_all
-from stumpline.warehouse import Warehouse, read_curated
+from stumpline.warehouse import Curated, Warehouse, read_curated
 from tests.builders import (
     ball_row,
     header_row,
@@ -347,3 +347,14 @@ def test_a_query_in_place_opens_and_cuts_a_file_in_one_worker(spark, landing):
     records = inspect_records(spark, str(landing))
     assert plan_of(records).count("MapInArrow") == 1 and "file_text" not in plan_of(records)
     assert values(records, "record_number", "innings_kind") == [(1, "array"), (2, "array")]
+
+
+def test_readiness_reads_a_backlog_in_small_splits(plain_spark, plain_warehouse, season):
+    tables = plain_warehouse.curated_tables
+    for table in tables:
+        table.write(read_table(plain_spark, season, table.spec), FULL_LOAD)
+    streams = Curated(*(table.read_stream() for table in tables))
+    await_all([live_tables.start_document_readiness(plain_warehouse, streams, every=None)])
+    statuses = values(live_tables.document_readiness(plain_warehouse).read(), "status")
+    assert statuses == ["ready"] + ["waiting"] * (MATCHES - 1)
+    assert plain_spark.conf.get(SPLIT_BYTES) == "8m"
