@@ -43,6 +43,11 @@ def latest_headers(headers: DataFrame, *columns: str) -> DataFrame:
     return identified(headers).groupBy("match_id").agg(latest).select("match_id", "header.*")
 
 
+def has_copies(headers: DataFrame) -> bool:
+    """Whether any document occurs more than once among some headers."""
+    return not identified(headers).groupBy(*DOCUMENT).count().where("count > 1").isEmpty()
+
+
 def by_document(rows: DataFrame, headers: DataFrame) -> DataFrame:
     """The rows of the given documents with the headers' columns, each document in one partition.
 

@@ -17,7 +17,8 @@ from stumpline.functions.scoring import (
 )
 from stumpline.operators.balls import over_offset, tally, tally_whole_rows, unpack
 from stumpline.operators.documents import DOCUMENT, by_document, with_match_id
-from stumpline.operators.lookups import collect_map, fit_broadcast, look_up
+from stumpline.operators.lookups import collect_map, fit_broadcast, hash_if_small, look_up
+from stumpline.operators.stages import deal_out
 from stumpline.schemas import SIDE_MEASURE_DIGITS, SIDES, side_column
 
 # The fact describes every match as a one-day match, whatever its header says.
@@ -142,10 +143,10 @@ def _with_team_id(rows: DataFrame, teams: DataFrame) -> DataFrame:
 
 
 def _keyed_by_broadcast(
-    packed: DataFrame, sides: DataFrame, teams: DataFrame, players: DataFrame
+    balls: DataFrame, sides: DataFrame, teams: DataFrame, players: DataFrame
 ) -> DataFrame:
     """Look the four ids up row by row, in dimensions that are known to be small."""
-    rows = _with_team_id(by_document(packed, sides), F.broadcast(teams))
+    rows = _with_team_id(by_document(balls, sides), F.broadcast(teams))
     rows = rows.withColumn("fielding_team_id", _fielding_team_id())
     for role in PLAYER_ROLES:
         team = "fielding_team_id" if role == "bowler" else "team_id"
@@ -154,10 +155,10 @@ def _keyed_by_broadcast(
     return rows
 
 
-def _keyed_per_match(
-    packed: DataFrame, deliveries: DataFrame, sides: DataFrame, teams: DataFrame, players: DataFrame
+def _ids_per_match(
+    deliveries: DataFrame, sides: DataFrame, teams: DataFrame, players: DataFrame
 ) -> DataFrame:
-    """Look each match's few names up once, and hand their ids to its balls in a map.
+    """Look each match's few names up once, and keep their ``ids`` for its balls in a map.
 
     This costs a second scan, but spares the balls four shuffles on skewed keys.
     """
@@ -178,10 +179,12 @@ def _keyed_per_match(
         collect_map("name", "player_id", bowls).alias("bowling"),
     )
     per_side = names.repartition(*DOCUMENT).groupBy(*_BATTING_SIDE).agg(ids.alias("ids"))
-    per_match = per_side.groupBy(*DOCUMENT).agg(collect_map("country", "ids").alias("ids"))
+    return per_side.groupBy(*DOCUMENT).agg(collect_map("country", "ids").alias("ids"))
 
+
+def _keyed_per_match(balls: DataFrame, ids: DataFrame) -> DataFrame:
     side = F.try_element_at("ids", "country")
-    return by_document(packed, per_match).withColumns(
+    return balls.join(ids, list(DOCUMENT)).withColumns(
         {
             "team_id": side["team"],
             "batter_id": F.try_element_at(side["batting"], "batter"),
@@ -192,21 +195,32 @@ def _keyed_per_match(
 
 
 def delivery_fact_rows(
-    matches: DataFrame, deliveries: DataFrame, teams: DataFrame, players: DataFrame
+    matches: DataFrame,
+    deliveries: DataFrame,
+    teams: DataFrame,
+    players: DataFrame,
+    copies: bool = True,
 ) -> DataFrame:
     """One fact row per delivery row of the screened matches.
 
     Players are found by team and name, so namesakes stay apart, and a miss gives
     a null id instead of losing the ball. Each run, extra and wicket appears on
     one of its ball's rows only, so every column can simply be summed or counted.
+
+    Rows that are known to hold no ``copies`` are not packed and unpacked to drop them.
     """
     values = ("runs", "extra_runs", "extra_type", "player_out", "player_out_kind")
-    packed = tally_whole_rows(deliveries, over_offset(), "country", *PLAYER_ROLES, *values)
+    if copies:
+        balls = tally_whole_rows(deliveries, over_offset(), "country", *PLAYER_ROLES, *values)
+    else:
+        balls = deal_out(with_match_id(deliveries), deliveries.count(), *DOCUMENT)
     sides = matches.select(*DOCUMENT, "first_team", "second_team", "team_a_id", "team_b_id")
     if fit_broadcast(teams, players):
-        keyed = _keyed_by_broadcast(packed, sides, teams, players)
+        keyed = _keyed_by_broadcast(balls, sides, teams, players)
     else:
-        keyed = _keyed_per_match(packed, deliveries, sides, teams, players)
+        ids = _ids_per_match(deliveries, sides, teams, players)
+        # Without copies a task's balls are bounded, and with them the ids that it must hash.
+        keyed = _keyed_per_match(balls, hash_if_small(ids) if copies else ids.hint("shuffle_hash"))
 
     shows_extra, shows_wicket = F.col("wicket_pos") == 0, F.col("extra_pos") == 0
 
@@ -223,4 +237,5 @@ def delivery_fact_rows(
         }
     )
     # Sorted files let Parquet's statistics answer a lookup of one match.
-    return unpack(counted_once.sortWithinPartitions("match_id"))
+    ordered = counted_once.sortWithinPartitions("match_id")
+    return unpack(ordered) if copies else ordered

@@ -19,6 +19,7 @@ from stumpline.operators.documents import (
     DOCUMENT,
     SENDING_ORDER,
     first_headers,
+    has_copies,
     narrow_to,
     with_match_id,
 )
@@ -36,6 +37,7 @@ _FACT_RUNS = {
     "match_fact": ("total_score_by_team_a", "total_score_by_team_b"),
     "delivery_fact": ("runs", "extra_runs"),
 }
+_BALLS_TRIED_FIRST = 10_000
 
 
 class BrokenStarError(RuntimeError):
@@ -102,28 +104,43 @@ def match_rows(warehouse: Warehouse, matches: DataFrame, deliveries: DataFrame)
     return match_fact_rows(matches, deliveries, *(table.read() for table in dimensions))
 
 
-def delivery_rows(warehouse: Warehouse, matches: DataFrame, deliveries: DataFrame) -> DataFrame:
+def delivery_rows(
+    warehouse: Warehouse, matches: DataFrame, deliveries: DataFrame, copies: bool = True
+) -> DataFrame:
     """The delivery fact's rows for screened matches, keyed by the stored dimensions."""
     teams, players = warehouse.team_dim.read(), warehouse.player_dim.read()
-    return delivery_fact_rows(matches, deliveries, teams, players)
+    return delivery_fact_rows(matches, deliveries, teams, players, copies)
 
 
 def store_facts(
-    warehouse: Warehouse, matches: DataFrame, deliveries: DataFrame, load: Load, settled: int = 0
+    warehouse: Warehouse,
+    matches: DataFrame,
+    deliveries: DataFrame,
+    load: Load,
+    settled: int = 0,
+    copies: bool = True,
 ) -> None:
-    """Insert what each fact lacks. Both are computed at once; the match fact is published first."""
+    """Insert what each fact lacks. Both are computed at once; the match fact is published first.
+
+    ``copies`` says whether a delivery row may occur more than once.
+    """
     store_matches = partial(store_match_fact, warehouse, matches, deliveries, load, settled)
     with in_background(warehouse.spark, store_matches) as match_fact:
         fact = warehouse.delivery_fact
         matches, deliveries = _still_to_store(fact, matches, deliveries, load, settled)
         if load.replaces or _has_balls(matches, deliveries):
-            fact.write(delivery_rows(warehouse, matches, deliveries), load, not_before=match_fact)
+            rows = delivery_rows(warehouse, matches, deliveries, copies)
+            fact.write(rows, load, not_before=match_fact)
 
 
 def _has_balls(matches: DataFrame, deliveries: DataFrame) -> bool:
     """A match without balls stays absent from the delivery fact, which is no reason to write."""
-    documents = with_match_id(deliveries).select(*DOCUMENT).distinct()
-    return not matches.join(documents, list(DOCUMENT), "left_semi").isEmpty()
+    documents = with_match_id(deliveries).select(*DOCUMENT)
+    # The first few documents nearly always settle it, which saves a pass over all balls.
+    return any(
+        not matches.join(some.distinct(), list(DOCUMENT), "left_semi").isEmpty()
+        for some in (documents.limit(_BALLS_TRIED_FIRST), documents)
+    )
 
 
 def _prepare(
@@ -205,14 +222,28 @@ def catch_up_star(warehouse: Warehouse) -> Load | None:
     candidates = union_all([with_match_id(headers), skipped]).join(loaded, "match_id", "left_anti")
     matches = _prepare(warehouse, headers, roster, candidates, load)
 
-    sources = matches.agg(F.collect_set("source_load")).first()[0]
-    deliveries = warehouse.deliveries.read(sorted(sources))
-    store_facts(warehouse, matches, deliveries, load, settled)
+    sources = sorted(matches.agg(F.collect_set("source_load")).first()[0])
+    deliveries = _balls_to_load(warehouse, matches, sources, settled)
+    # A raw row is flattened into one header and distinct balls, so they only repeat together.
+    copies = has_copies(warehouse.match_details.read(sources))
+    store_facts(warehouse, matches, deliveries, load, settled, copies)
     warehouse.delivery_fact.mark(load)
     log.info("the star is settled up to load %d", load.number)
     return load
 
 
+def _balls_to_load(
+    warehouse: Warehouse, matches: DataFrame, sources: Sequence[int], settled: int
+) -> DataFrame:
+    """The delivery rows of the new ``sources``, and of settled ones those of retried matches."""
+    new = with_match_id(warehouse.deliveries.read([n for n in sources if n > settled]))
+    earlier = [n for n in sources if n <= settled]
+    if not earlier:
+        return new
+    retried = matches.where(F.col("source_load") <= settled)
+    return union_all([new, narrow_to(warehouse.deliveries.read(earlier), retried)])
+
+
 def table_totals(
     tables: Iterable[Table], run_columns: Mapping[str, Sequence[str]] = _FACT_RUNS
 ) -> DataFrame:

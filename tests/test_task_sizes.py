@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+import json
 import math
 import os
 import re
@@ -11,7 +12,7 @@ import pytest
 from pyspark.sql import DataFrameWriter, SparkSession
 
 from stumpline.operators import stages
-from stumpline.operators.documents import narrow_to
+from stumpline.operators.documents import narrow_to, with_match_id
 from stumpline.plans import conformed, end_to_end, exports, facts, raw, revisions, star
 from stumpline.plans.curated import catch_up_curated, curated_layer_build
 from stumpline.plans.legacy import delivery_fact_as_written
@@ -24,6 +25,7 @@ from stumpline.streaming import layers, live_tables
 from stumpline.streaming.runs import await_all
 from stumpline.warehouse import Curated, Warehouse, read_curated
 from tests.builders import (
+    as_frame,
     ball_row,
     header_row,
     land,
@@ -358,3 +360,47 @@ def test_readiness_reads_a_backlog_in_small_splits(plain_spark, plain_warehouse,
     statuses = values(live_tables.document_readiness(plain_warehouse).read(), "status")
     assert statuses == ["ready"] + ["waiting"] * (MATCHES - 1)
     assert plain_spark.conf.get(SPLIT_BYTES) == "8m"
+
+
+def test_a_retried_match_brings_back_no_other_balls_of_its_load(warehouse, landing, monkeypatch):
+    taken, store = [], star.store_facts
+
+    def noted(warehouse, matches, deliveries, *more):
+        taken.append(values(with_match_id(deliveries), "match_id"))
+        store(warehouse, matches, deliveries, *more)
+
+    monkeypatch.setattr(star, "store_facts", noted)
+    land(landing, "1.json", [record(1), record(2, teams=["Avalon", "Arcadia"])])
+    end_to_end.refresh(warehouse, str(landing))
+    land(landing, "3.json", record(3, players={"Arcadia": ["C1"]}))
+    end_to_end.refresh(warehouse, str(landing))
+    assert taken == [[1, 2], [2, 3]]
+    assert values(warehouse.delivery_fact.read(), "match_id", "load") == [(1, 1), (2, 2), (3, 2)]
+
+
+@pytest.mark.parametrize("times_loaded", [1, 2])
+def test_a_refresh_packs_balls_only_to_drop_copies(
+    warehouse, as_if_large, monkeypatch, times_loaded
+):
+    plans, write = {}, Table.write
+
+    def noted(table, rows, *more, **options):
+        plans[table.spec.name] = plan_of(rows)
+        write(table, rows, *more, **options)
+
+    members = {name: json.dumps(member) for name, member in record(1).items()}
+    rows = as_frame(warehouse.spark, MATCH_RAW, [sent(1) | members] * times_loaded)
+    warehouse.match_raw.write(rows, FULL_LOAD)
+    monkeypatch.setattr(Table, "write", noted)
+    end_to_end.carry_forward(warehouse)
+    assert ("bit_or" in plans["delivery_fact"]) == (times_loaded > 1)
+    columns = "team_id", "batter_id", "non_striker_id", "bowler_id", "over_no", "runs"
+    assert values(warehouse.delivery_fact.read(), *columns) == [(1, 1, 2, 3, 1, 4)]
+
+
+def test_a_match_has_balls_wherever_they_lie(spark, season):
+    headers, _, deliveries = read_curated(spark, season)
+    first, last = (with_match_id(headers).where(f"match_id = {n}") for n in (0, MATCHES - 1))
+    assert star._has_balls(first, deliveries) and star._has_balls(last, deliveries)
+    assert not star._has_balls(first, deliveries.where("match_type_number > 0"))
+    assert not star._has_balls(first, deliveries.limit(0))
