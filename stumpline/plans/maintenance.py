@@ -9,11 +9,11 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stumpline.operators.documents import SENDING_ORDER, first_headers, identified, narrow_to
+from stumpline.operators.documents import SENDING_ORDER, first_headers, identified
 from stumpline.operators.lookups import broadcast_if_small
 from stumpline.operators.stages import checkpoint, side_by_side
 from stumpline.plans.facts import screen_matches
-from stumpline.plans.star import catch_up_star, delivery_rows, match_rows
+from stumpline.plans.star import catch_up_star, delivery_rows, match_rows, stored_balls
 from stumpline.schemas import FACT_HEADER
 from stumpline.sources.tables import Table
 from stumpline.warehouse import Warehouse
@@ -87,11 +87,11 @@ def _replace_matches(warehouse: Warehouse, names: DataFrame) -> None:
     remaining = documents.join(names, _FILE, "left_anti").join(affected, "match_id", "left_semi")
     screened = checkpoint(screen_matches(first(remaining, *FACT_HEADER), warehouse.team_dim.read()))
     loadable = screened.where(F.size("reasons") == 0).drop("reasons")
-    balls = narrow_to(warehouse.deliveries.read(), loadable)
-    replacements = (
-        (warehouse.match_fact, match_rows(warehouse, loadable, balls)),
-        (warehouse.delivery_fact, delivery_rows(warehouse, loadable, balls)),
-        (warehouse.skipped_matches, screened.where(F.size("reasons") > 0)),
-    )
-    jobs = (partial(table.replace_rows, affected, rows) for table, rows in replacements)
-    side_by_side(warehouse.spark, *jobs)
+    with stored_balls(warehouse, loadable) as balls:
+        replacements = (
+            (warehouse.match_fact, match_rows(warehouse, loadable, balls)),
+            (warehouse.delivery_fact, delivery_rows(warehouse, loadable, balls)),
+            (warehouse.skipped_matches, screened.where(F.size("reasons") > 0)),
+        )
+        jobs = (partial(table.replace_rows, affected, rows) for table, rows in replacements)
+        side_by_side(warehouse.spark, *jobs)

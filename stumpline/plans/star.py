@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Iterable, Mapping, Sequence
+from contextlib import AbstractContextManager, nullcontext
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -112,6 +113,21 @@ def delivery_rows(
     return delivery_fact_rows(matches, deliveries, teams, players, copies)
 
 
+def stored_balls(
+    warehouse: Warehouse, matches: DataFrame, loads: Sequence[int] | None = None
+) -> AbstractContextManager[DataFrame]:
+    """Curated delivery rows that include those of a few matches, during a ``with`` block.
+
+    The facts pass over their balls several times, so these are picked out of the table
+    once. Where the scan cannot be narrowed, that would only copy the table.
+    """
+    stored = warehouse.deliveries.read(loads)
+    balls = narrow_to(stored, matches)
+    if balls.sameSemantics(with_match_id(stored)):
+        return nullcontext(balls)
+    return warehouse.deliveries.excerpt(balls)
+
+
 def store_facts(
     warehouse: Warehouse,
     matches: DataFrame,
