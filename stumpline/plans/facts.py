@@ -18,7 +18,7 @@ from stumpline.functions.scoring import (
 from stumpline.operators.balls import over_offset, tally, tally_whole_rows, unpack
 from stumpline.operators.documents import DOCUMENT, by_document, with_match_id
 from stumpline.operators.lookups import collect_map, fit_broadcast, hash_if_small, look_up
-from stumpline.operators.stages import deal_out
+from stumpline.operators.stages import deal_out, rows_for_files
 from stumpline.schemas import SIDE_MEASURE_DIGITS, SIDES, side_column
 
 # The fact describes every match as a one-day match, whatever its header says.
@@ -207,13 +207,14 @@ def delivery_fact_rows(
     a null id instead of losing the ball. Each run, extra and wicket appears on
     one of its ball's rows only, so every column can simply be summed or counted.
 
-    Rows that are known to hold no ``copies`` are not packed and unpacked to drop them.
+    Stored rows that are known to hold no ``copies`` are not packed and unpacked to drop
+    them. Nor are they counted, since the size of their files tells how many tasks they need.
     """
     values = ("runs", "extra_runs", "extra_type", "player_out", "player_out_kind")
     if copies:
         balls = tally_whole_rows(deliveries, over_offset(), "country", *PLAYER_ROLES, *values)
     else:
-        balls = deal_out(with_match_id(deliveries), deliveries.count(), *DOCUMENT)
+        balls = deal_out(with_match_id(deliveries), rows_for_files(deliveries), *DOCUMENT)
     sides = matches.select(*DOCUMENT, "first_team", "second_team", "team_a_id", "team_b_id")
     if fit_broadcast(teams, players):
         keyed = _keyed_by_broadcast(balls, sides, teams, players)

@@ -236,7 +236,11 @@ def catch_up_star(warehouse: Warehouse) -> Load | None:
     skipped = warehouse.skipped_matches.rows().withColumnRenamed("source_load", "load")
     loaded = warehouse.match_fact.read().where(F.col("load") <= settled).select("match_id")
     candidates = union_all([with_match_id(headers), skipped]).join(loaded, "match_id", "left_anti")
-    matches = _prepare(warehouse, headers, roster, candidates, load)
+    if warehouse.match_fact.last_load() == warehouse.player_dim.last_load() == load.number:
+        # A stopped run came as far as the match fact, which is written after the dimensions.
+        matches = choose_matches(warehouse, candidates, load)
+    else:
+        matches = _prepare(warehouse, headers, roster, candidates, load)
 
     sources = sorted(matches.agg(F.collect_set("source_load")).first()[0])
     deliveries = _balls_to_load(warehouse, matches, sources, settled)

@@ -6,14 +6,27 @@ from pathlib import Path
 
 import pytest
 
-from stumpline.plans import star
+from stumpline.plans import dimensions, star
+from stumpline.plans.curated import catch_up_curated
+from stumpline.plans.end_to_end import refresh
 from stumpline.plans.maintenance import withdraw_files
+from stumpline.plans.raw import load_new_files
 from stumpline.schemas import TableSpec
 from stumpline.sources.tables import FULL_LOAD, Load, Table
 from stumpline.warehouse import Warehouse, read_curated
-from tests.builders import ball_row, header_row, land, sent, sheet_rows, values, write_tables
+from tests.builders import (
+    ball_row,
+    header_row,
+    land,
+    record,
+    sent,
+    sheet_rows,
+    values,
+    write_tables,
+)
 
 BROADCAST_LIMIT = "spark.sql.autoBroadcastJoinThreshold"
+NEWCOMERS = {"teams": ["Avalon", "Arcadia"], "players": {"Avalon": ["A1"], "Arcadia": ["B1"]}}
 
 
 @pytest.fixture
@@ -116,3 +129,37 @@ def test_only_folders_with_a_matching_row_are_rewritten(spark, numbers, configur
     numbers.replace_rows(ids(spark, 1, 3, 3, None))
     assert [part.label for part in numbers.parts()] == ["1to1r1", "2", "3to3r1"]
     assert values(numbers.read(), "id") == [2, 2, None, None, None]
+
+
+def test_a_restart_after_the_match_fact_leaves_the_dimensions_alone(
+    warehouse, landing, monkeypatch
+):
+    publish, refreshed = Table.publish, []
+
+    def dying(table, staged, load):
+        if table.spec.name == "delivery_fact":
+            raise InterruptedError(table.spec.name)
+        publish(table, staged, load)
+
+    odd = [record(1), record(None), record(3, []), record(4, venue=None)]
+    land(landing, "1.json", [record(1), record(2, **NEWCOMERS), *odd])
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(Table, "publish", dying)
+        refresh(warehouse, str(landing))
+
+    monkeypatch.setattr(dimensions, "store_members", lambda *given, **_: refreshed.append(given))
+    assert refresh(warehouse, str(landing)) == Load(1)
+    balls = values(warehouse.delivery_fact.read(), "match_id", "batter_id", "bowler_id", "runs")
+    assert balls == [(1, 2, 4, 4), (2, 2, 1, 4)]
+    assert values(warehouse.match_fact.read(), "match_id") == [1, 2, 3]
+    assert values(star.waiting_matches(warehouse), "match_id") == [4]
+    assert not refreshed
+
+
+def test_a_match_fact_that_was_built_alone_still_gets_its_players(spark, warehouse, landing):
+    land(landing, "1.json", record(1))
+    load_new_files(warehouse, str(landing))
+    catch_up_curated(warehouse)
+    star.match_fact_build(spark, warehouse.root.path, warehouse.root.path)
+    star.catch_up_star(warehouse)
+    assert values(warehouse.delivery_fact.read(), "batter_id", "bowler_id") == [(1, 3)]

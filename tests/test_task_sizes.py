@@ -404,3 +404,16 @@ def test_a_match_has_balls_wherever_they_lie(spark, season):
     assert star._has_balls(first, deliveries) and star._has_balls(last, deliveries)
     assert not star._has_balls(first, deliveries.where("match_type_number > 0"))
     assert not star._has_balls(first, deliveries.limit(0))
+
+
+def test_balls_without_copies_get_their_tasks_without_a_count(
+    plain_spark, plain_warehouse, season, stored_tasks, monkeypatch
+):
+    headers, roster, balls = read_curated(plain_spark, season)
+    star.store_teams(plain_warehouse, roster, FULL_LOAD)
+    star.store_players(plain_warehouse, roster, FULL_LOAD)
+    matches = star.choose_matches(plain_warehouse, headers, FULL_LOAD)
+    monkeypatch.setattr(type(balls), "count", lambda rows: pytest.fail("the balls were counted"))
+    rows = star.delivery_rows(plain_warehouse, matches, balls, copies=False)
+    assert rows.rdd.getNumPartitions() == stored_tasks
+    assert values(rows, "match_id") == sorted([*range(MATCHES)] * BALLS)
