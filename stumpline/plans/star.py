scheduled_star_refresh: scan a retried match's load only once

Symptom: When a skipped match could load at last, every pass of the facts scanned the whole earlier load that held its balls.
Evidence: On ten times sf0.1 the second refresh read the first load's 1,871,900 balls four times to find 355 of them.
Fix: Pick the retried matches' balls once into a staging folder, and build both facts from those and the new load.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 2975 -> 1980 s, shuffle 2.29 -> 2.29 GB, spill 0.00 -> 0.00 GB, read 3.33 -> 3.03 GB, longest task 19 -> 12 s, peak JVM execution memory of a task 271 -> 271 MB; at 6 GB of input CPU 10430 -> 7191 s, shuffle 16.84 -> 16.73 GB, spill 0.00 -> 0.00 GB, read 19.57 -> 17.79 GB, longest task 20 -> 14 s, peak JVM execution memory of a task 280 -> 280 MB; with hot keys, at 1 GB of input CPU 2861 -> 2402 s, shuffle 2.29 -> 2.29 GB, spill 0.00 -> 0.00 GB, read 3.33 -> 3.03 GB, longest task 18 -> 21 s, peak JVM execution memory of a task 271 -> 271 MB.

@@ -7,8 +7,8 @@ simply be started again.
 from __future__ import annotations
 
 import logging
-from collections.abc import Iterable, Mapping, Sequence
-from contextlib import AbstractContextManager, nullcontext
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from contextlib import AbstractContextManager, contextmanager, nullcontext
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -243,25 +243,28 @@ def catch_up_star(warehouse: Warehouse) -> Load | None:
         matches = _prepare(warehouse, headers, roster, candidates, load)
 
     sources = sorted(matches.agg(F.collect_set("source_load")).first()[0])
-    deliveries = _balls_to_load(warehouse, matches, sources, settled)
     # A raw row is flattened into one header and distinct balls, so they only repeat together.
     copies = has_copies(warehouse.match_details.read(sources))
-    store_facts(warehouse, matches, deliveries, load, settled, copies)
+    with _balls_to_load(warehouse, matches, sources, settled) as deliveries:
+        store_facts(warehouse, matches, deliveries, load, settled, copies)
     warehouse.delivery_fact.mark(load)
     log.info("the star is settled up to load %d", load.number)
     return load
 
 
+@contextmanager
 def _balls_to_load(
     warehouse: Warehouse, matches: DataFrame, sources: Sequence[int], settled: int
-) -> DataFrame:
+) -> Iterator[DataFrame]:
     """The delivery rows of the new ``sources``, and of settled ones those of retried matches."""
     new = with_match_id(warehouse.deliveries.read([n for n in sources if n > settled]))
     earlier = [n for n in sources if n <= settled]
     if not earlier:
-        return new
+        yield new
+        return
     retried = matches.where(F.col("source_load") <= settled)
-    return union_all([new, narrow_to(warehouse.deliveries.read(earlier), retried)])
+    with stored_balls(warehouse, retried, earlier) as old:
+        yield union_all([new, old])
 
 
 def table_totals(

@@ -163,3 +163,30 @@ def test_a_match_fact_that_was_built_alone_still_gets_its_players(spark, warehou
     star.match_fact_build(spark, warehouse.root.path, warehouse.root.path)
     star.catch_up_star(warehouse)
     assert values(warehouse.delivery_fact.read(), "batter_id", "bowler_id") == [(1, 3)]
+
+
+def test_retried_matches_are_picked_out_of_their_load_once(warehouse, landing, monkeypatch):
+    rescans, store = [], star.store_facts
+
+    def stopping_once(warehouse, matches, deliveries, *more):
+        rescans.append(reads(deliveries, warehouse.deliveries.load_folder(1)))
+        if len(rescans) == 1:
+            raise InterruptedError("facts")
+        store(warehouse, matches, deliveries, *more)
+
+    unknown = {"teams": NEWCOMERS["teams"]}
+    waiting = [record(2, **unknown), record(2, **unknown), record(3, [], **unknown)]
+    land(landing, "1.json", [record(1), record(None), *waiting])
+    refresh(warehouse, str(landing))
+
+    land(landing, "4.json", record(4, [], **NEWCOMERS))
+    monkeypatch.setattr(star, "store_facts", stopping_once)
+    with pytest.raises(InterruptedError):
+        refresh(warehouse, str(landing))
+    refresh(warehouse, str(landing))
+
+    scores = values(warehouse.match_fact.read(), "match_id", "load", "total_score_by_team_a")
+    assert scores == [(1, 1, 4), (2, 2, 4), (3, 2, 0), (4, 2, 0)]
+    assert values(warehouse.delivery_fact.read(), "match_id", "bowler_id") == [(1, 3), (2, 5)]
+    assert warehouse.leftovers() == []
+    assert rescans == [False, False]
